@@ -22,13 +22,16 @@ PAIR_PART_ROWS = 512
 BLOCKS_PER_TASK = 4
 
 
-def _estimated_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _sample(rows: DataFrame, keys: Sequence[str], weight: str, part_rows: int) -> DataFrame:
+    """The keys of a hashed sample, each with the ``weight`` in parts of the rows that it stands for."""
     sampled = F.pmod(F.xxhash64(*rows.columns), F.lit(SAMPLE_STEP)) == 0
-    return rows.where(sampled).select(*keys, F.lit(SAMPLE_STEP).alias(name))
+    return rows.where(sampled).select(*keys, F.lit(SAMPLE_STEP / part_rows).alias(weight))
 
 
-def _most_crowded(sizes: DataFrame, keys: Sequence[str], load: Column) -> DataFrame:
-    return sizes.where(load > 1).orderBy(load.desc(), *keys).limit(MAX_SALTED_KEYS)
+def _most_crowded(sizes: DataFrame, keys: Sequence[str], load: Column, parts: Sequence[Column]) -> DataFrame | None:
+    """A broadcast table of the keys whose ``load`` exceeds one part, or ``None`` if there are none."""
+    crowded = sizes.where(load > 1).orderBy(load.desc()).select(*keys, *parts).limit(MAX_SALTED_KEYS).toArrow()
+    return F.broadcast(sizes.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
 
 
 def _one_part(rows: DataFrame, parts: str) -> Column:
@@ -47,9 +50,11 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     most_parts = BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = _estimated_rows(rows, keys, "_rows").groupBy(*keys).agg((F.sum("_rows") / part_rows).alias("_load"))
-    parts = F.least(F.ceil("_load"), F.lit(most_parts))
-    crowded = F.broadcast(_most_crowded(sizes, keys, F.col("_load")).select(*keys, parts.alias("_parts")))
+    sizes = _sample(rows, keys, "_load", part_rows).groupBy(*keys).agg(F.sum("_load").alias("_load"))
+    parts = F.least(F.ceil("_load"), F.lit(most_parts)).alias("_parts")
+    crowded = _most_crowded(sizes, keys, F.col("_load"), [parts])
+    if crowded is None:
+        return rows.join(table, list(keys), how)
     salted = rows.join(crowded, list(keys), "left").withColumn("_salt", _one_part(rows, "_parts"))
     repeated = table.join(crowded, list(keys), "left").withColumn("_salt", _every_part("_parts"))
     return salted.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
@@ -63,34 +68,31 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], part_rows:
     block of its own. Filters on the result are evaluated inside the join.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    crowded = F.broadcast(_block_counts(left, right, keys, part_rows, BLOCKS_PER_TASK * tasks))
-    block = [*keys, "_left_part", "_right_part"]
+    crowded = _block_counts(left, right, keys, part_rows, BLOCKS_PER_TASK * tasks)
+    salts = [] if crowded is None else ["_left_part", "_right_part"]
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(crowded, list(keys), "left")
-            .withColumn(f"{own}_part", _one_part(rows, own))
-            .withColumn(f"{other}_part", _every_part(other))
-            .drop(own, other)
-            .repartition(tasks, *block)
-        )
+        if crowded is not None:
+            parts = [_one_part(rows, own).alias(f"{own}_part"), _every_part(other).alias(f"{other}_part")]
+            rows = rows.join(crowded, list(keys), "left").select(*rows.columns, *parts)
+        return rows.repartition(tasks, *keys, *salts)
 
-    joined = in_blocks(left, "_left", "_right").join(in_blocks(right, "_right", "_left").hint("merge"), block)
-    return joined.drop("_left_part", "_right_part")
+    left, right = in_blocks(left, "_left", "_right"), in_blocks(right, "_right", "_left")
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
 
 
 def _block_counts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], part_rows: int, most_blocks: int
-) -> DataFrame:
+) -> DataFrame | None:
     """Into how many parts (``_left``, ``_right``) to cut each side of the crowded keys."""
     sides = ("_left", "_right")
     sizes = (
-        _estimated_rows(left, keys, "_left")
-        .unionByName(_estimated_rows(right, keys, "_right"), allowMissingColumns=True)
+        _sample(left, keys, "_left", part_rows)
+        .unionByName(_sample(right, keys, "_right", part_rows), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*[F.greatest(F.sum(side) / part_rows, F.lit(1)).alias(side) for side in sides])
+        .agg(*[F.greatest(F.sum(side), F.lit(1)).alias(side) for side in sides])
     )
-    blocks = F.col("_left") * F.col("_right")
+    blocks = F.expr("_left * _right")
     shrink = F.least(F.sqrt(most_blocks / blocks), F.lit(1))
     parts = [F.least(F.ceil(F.col(side) * shrink), F.lit(most_blocks)).alias(side) for side in sides]
-    return _most_crowded(sizes, keys, blocks).select(*keys, *parts)
+    return _most_crowded(sizes, keys, blocks, parts)

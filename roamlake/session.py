@@ -12,12 +12,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make plans and stored files better.
+# No result depends on these settings; they make jobs faster and stored times searchable.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_ACTIONS = 4
 
