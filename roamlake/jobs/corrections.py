@@ -60,13 +60,15 @@ class StoredLog:
 
 def repair_zone_mart(stored: Table, rebuilt: DataFrame) -> DataFrame:
     """Merge into a stored zone mart the rows in which ``rebuilt`` differs from it, and return those changes."""
-    changes = materialize(diff(stored.read_for_update(), rebuilt, ZONE_MART_KEYS))
-    stored.apply(changes)
+    with exclusive_run(stored.spark, stored.path):
+        changes = materialize(diff(stored.read_for_update(), rebuilt, ZONE_MART_KEYS))
+        stored.apply(changes)
     return changes.select(*ZONE_MART_KEYS, "change", *ZONE_MART_COUNTS)
 
 
 def publish_suggestions(current: Table, suggested: DataFrame) -> DataFrame:
     """Bring the table of current suggestions in line with a new run, and return only what changed."""
-    changes = materialize(suggestion_changes(current.read_for_update(), suggested))
-    current.apply(changes)
+    with exclusive_run(current.spark, current.path):
+        changes = materialize(suggestion_changes(current.read_for_update(), suggested))
+        current.apply(changes)
     return change_feed(changes)

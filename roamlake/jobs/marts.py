@@ -90,15 +90,15 @@ class NotPublishedError(LookupError):
     """A mart was asked for that has not been written completely."""
 
 
-def is_published(spark: SparkSession, run: MartRun, mart: str) -> bool:
-    return (Location(spark, run.path(mart)) / PUBLISHED_MARKER).exists()
+def is_published(spark: SparkSession, path: str) -> bool:
+    return (Location(spark, path) / PUBLISHED_MARKER).exists()
 
 
-def read_mart(spark: SparkSession, run: MartRun, mart: str) -> DataFrame:
-    """A published mart. One that is missing or half written raises ``NotPublishedError``."""
-    if not is_published(spark, run, mart):
-        raise NotPublishedError(run.path(mart))
-    return read_table(spark, run.path(mart), _MARTS[mart].schema)
+def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
+    """The published mart in a run's folder. One that is missing or half written raises ``NotPublishedError``."""
+    if not is_published(spark, path):
+        raise NotPublishedError(path)
+    return read_table(spark, path, _MARTS[mart].schema)
 
 
 def _publish(
@@ -132,7 +132,7 @@ def run_daily(
     """
     with exclusive_run(spark, run.target):
         due = MARTS[: MARTS.index(stop_after) + 1]
-        missing = [mart for mart in due if not is_published(spark, run, mart)]
+        missing = [mart for mart in due if not is_published(spark, run.path(mart))]
         if missing:
             _publish(spark, run, missing, load_zones(spark, run.city_file), processed_at)
     return missing
@@ -154,7 +154,7 @@ def backfill(
 def control_totals(spark: SparkSession, runs: Iterable[MartRun]) -> DataFrame:
     """The rows and a control total of every published mart of these runs, to reconcile them with others."""
     totals = [
-        read_mart(spark, run, mart).select(
+        read_mart(spark, run.path(mart), mart).select(
             F.lit(mart).alias("mart"),
             F.lit(run.run_date).alias("run_date"),
             F.lit(run.depth).alias("depth"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.operators.components import connected_components
-from roamlake.operators.graph import page_rank, propagate_labels, spread_labels
+from roamlake.operators.graph import page_rank, propagate_labels
 from roamlake.operators.pairs import PAIR, both_directions
 from roamlake.operators.ranking import most_frequent
+from roamlake.operators.search import spread_labels
 from roamlake.operators.sets import common_items
 from roamlake.operators.skew import lookup_join
 from roamlake.plans.channels import audience_sizes

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
+_FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _DISTANCE_CALL = re.compile(r"great_circle_km\(([\w.]+), ([\w.]+), ([\w.]+), ([\w.]+)\)")
 _DISTANCE_FORMULA = (
@@ -18,8 +19,12 @@ _DISTANCE_FORMULA = (
 )
 
 
+def is_defined(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def _text(name: str) -> str:
-    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _dependencies(name: str) -> list[str]:

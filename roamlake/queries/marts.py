@@ -29,7 +29,7 @@ def _mart_run(data: Snapshot, run_date: date, depth: int) -> MartRun:
 def _built(mart: str, data: Snapshot, run_date: date, depth: int) -> DataFrame:
     run = _mart_run(data, run_date, depth)
     build_marts(data.spark, run, [mart], processed_at=midnight_after(run_date))
-    return read_mart(data.spark, run, mart)
+    return read_mart(data.spark, run.path(mart), mart)
 
 
 def user_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, depth: int = DEPTH) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from roamlake.functions.times import DayRange
-from roamlake.sources.folders import folder_values, read_folders
+from roamlake.sources.folders import day_folders, folder_values, read_folders
 
 LOG_SCHEMA = """
     event_id bigint,
@@ -51,17 +50,16 @@ def _mismatches(expected: StructType, found: StructType, parent: str = "") -> It
             yield f"{name} is {stored.simpleString()}, not {wanted.simpleString()}"
 
 
-def _check_schema(spark: SparkSession, source: str, paths: Sequence[str], schema: str) -> None:
+def _check_schema(reader: DataFrameReader, path: str, schema: str) -> None:
     """Compare a file footer with the declared schema, which alone would read a missing field as null."""
-    reader = spark.read if paths == [source] else spark.read.option("basePath", source)
     try:
-        found = reader.parquet(*paths).schema
+        found = reader.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return
         raise
     if problems := list(_mismatches(StructType.fromDDL(schema), found)):
-        raise SchemaError(f"{source} does not have the expected layout: {'; '.join(problems)}")
+        raise SchemaError(f"{path} does not have the expected layout: {'; '.join(problems)}")
 
 
 def read_log(spark: SparkSession, source: str, days: DayRange | None = None, schema: str = LOG_SCHEMA) -> DataFrame:
@@ -69,15 +67,15 @@ def read_log(spark: SparkSession, source: str, days: DayRange | None = None, sch
 
     If the source has a folder per ``date``, only the folders of those days are listed and read, and a day
     without a folder is simply empty. If ``date`` is an ordinary column, the range is pushed to the scan.
+    Raises ``SchemaError`` if the oldest or newest of the folders does not fit the declared schema.
     """
-    filed = folder_values(spark, source, "date")
-    if not filed:
-        _check_schema(spark, source, [source], schema)
+    if not folder_values(spark, source, "date"):
+        _check_schema(spark.read, source, schema)
         rows = spark.read.schema(schema).parquet(source)
         return rows.where(days.covers()) if days else rows
-    wanted = [day for day in filed if days is None or date.fromisoformat(day) in days]
-    if wanted:
-        _check_schema(spark, source, [f"{source}/date={day}" for day in wanted], schema)
+    wanted = day_folders(spark, source, days or DayRange())
+    for day in dict.fromkeys(wanted[:1] + wanted[-1:]):
+        _check_schema(spark.read.option("basePath", source), f"{source}/date={day}", schema)
     return read_folders(spark, source, schema, "date", wanted)
 
 

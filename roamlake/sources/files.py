@@ -49,16 +49,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+    def new_text_file(self, name: str, text: str) -> OwnedLocation:
+        """Make a small file inside this folder that appears whole or not at all."""
+        file, draft = OwnedLocation(self.spark, f"{self.path}/{name}"), self / f"draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft._path, self._path):
-            raise OSError(f"could not create {self.path}")
+        if not self._fs.rename(draft._path, file._path):
+            raise OSError(f"could not create {file.path}")
+        return file
 
     def new_folder(self, prefix: str) -> OwnedLocation:
         """Make a folder with an unused name inside this one."""

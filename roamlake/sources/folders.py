@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -65,3 +66,13 @@ def write_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str
 def refresh_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> None:
     """Replace the folders that ``rows`` fall into and leave the others alone."""
     folder_writer(rows, column, sort_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+
+
+def append_to_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> None:
+    """Add files to the folders that ``rows`` fall into.
+
+    Appends normally share one temporary folder, so each would also commit the files that a killed job left
+    there. An attempt number of its own prevents that.
+    """
+    writer = folder_writer(rows, column, sort_by)
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)).parquet(path, "append")

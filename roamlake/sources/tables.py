@@ -17,7 +17,14 @@ from pyspark.sql.types import StructType
 from roamlake.operators.changes import DELETE
 from roamlake.scratch import materialize
 from roamlake.sources.files import Location
-from roamlake.sources.folders import folder_values, folder_writer, no_rows, read_folders, write_folders
+from roamlake.sources.folders import (
+    append_to_folders,
+    folder_values,
+    folder_writer,
+    no_rows,
+    read_folders,
+    write_folders,
+)
 
 BUCKETS = 8
 
@@ -85,7 +92,7 @@ class Table:
         if among is not None:
             stored = stored.where(among)
         missing = self._as_stored(rows.join(stored, list(self.layout.keys), "left_anti"))
-        folder_writer(missing, self.layout.folder, self.layout.keys).parquet(self.path, "append")
+        append_to_folders(missing, self.path, self.layout.folder, self.layout.keys)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, label: str | None = None) -> None:
         """Store ``rows`` in place of those that match ``replacing``, by default those with the same key.
@@ -124,8 +131,9 @@ class Table:
             return
         change = self._pending.new_folder("change")
         folder_writer(self._as_stored(rows), self.layout.folder, self.layout.keys).parquet(f"{change.path}/rows")
-        (change / "plan.json").write_text(json.dumps({"folders": list(folders), "label": label}))
+        plan = change.new_text_file("plan.json", json.dumps({"folders": list(folders), "label": label}))
         self._install(change)
+        plan.remove()
         change.remove()
 
     def _recover(self) -> None:
@@ -133,6 +141,7 @@ class Table:
             change = self._pending / name
             if (change / "plan.json").exists() and not (self._applied / name).exists():
                 self._install(change)
+                (self._applied / name).touch()
 
     def _install(self, change: Location) -> None:
         plan = json.loads((change / "plan.json").read_text())
@@ -143,8 +152,8 @@ class Table:
         present = folder_values(self.spark, self.path, column)
         for emptied in set(plan["folders"]).intersection(present).difference(filled):
             no_rows(self.spark, schema).drop(column).write.parquet(f"{self.path}/{column}={emptied}", "overwrite")
-        for marker in filter(None, (plan["label"], change.name)):
-            (self._applied / marker).touch()
+        if plan["label"]:
+            (self._applied / plan["label"]).touch()
 
     def _with_folder(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.layout.folder, self.layout.derive()) if self.layout.derive else rows
