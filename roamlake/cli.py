@@ -14,7 +14,8 @@ from roamlake.functions.times import DayRange
 from roamlake.jobs import corrections, dimensions, layers, marts, summaries
 from roamlake.jobs.dimensions import load_zones
 from roamlake.jobs.history import IncrementalUserMart
-from roamlake.plans.zone_mart import zone_mart_of_log
+from roamlake.plans.staging import event_rows
+from roamlake.plans.zone_mart import zone_mart
 from roamlake.queries.catalog import QUERIES
 from roamlake.session import job_session
 from roamlake.sources.event_log import read_log, read_updates
@@ -95,7 +96,7 @@ def extend_user_mart(spark: SparkSession, days, source, cities, target) -> None:
 @command
 def repair_zone_mart(spark: SparkSession, source, cities, target) -> None:
     """Bring the zone mart of the whole history in line with a log."""
-    rebuilt = zone_mart_of_log(read_log(spark, source), load_zones(spark, cities))
+    rebuilt = zone_mart(event_rows(read_log(spark, source)), load_zones(spark, cities))
     changes = corrections.repair_zone_mart(Table(spark, target, corrections.ZONE_MART_LAYOUT), rebuilt)
     changes.groupBy("change").count().show()
 

@@ -46,13 +46,12 @@ def parse_utc_time(text: ColumnOrName) -> Column:
 
 
 @functools.cache
-def _zone_names() -> tuple[str, ...]:
+def _zone_names() -> str:
     jvm = SparkContext.getOrCreate()._jvm
     listed = jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    return tuple(sorted({name for name in listed if not name.startswith("SystemV/")}.union(UNLISTED_ZONES)))
+    return " ".join(sorted({name for name in listed if not name.startswith("SystemV/")}.union(UNLISTED_ZONES)))
 
 
-def parse_timezone(column: str) -> Column:
+def parse_timezone(text: ColumnOrName) -> Column:
     """An IANA zone name in exact case. The JVM's list decides, so a kept name cannot fail a job later."""
-    names = ", ".join(f"'{name}'" for name in _zone_names())
-    return F.when(F.expr(f"trim(`{column}`) IN ({names})"), F.trim(column))
+    return F.when(F.array_contains(F.split(F.lit(_zone_names()), " "), F.trim(text)), F.trim(text))

@@ -13,6 +13,7 @@ from roamlake.functions.columns import ColumnOrName, as_column
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 MICROS_PER_SECOND = 1_000_000
+EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,12 @@ class DayRange:
         """The given number of days after ``run_date``."""
         return cls(run_date + timedelta(days=1), run_date + timedelta(days=days))
 
+    @classmethod
+    def of_day_numbers(cls, first: int, last: int) -> DayRange:
+        """The range between two days counted from 1970. An end beyond Python's calendar is open."""
+        ordinals = (min(max(EPOCH.toordinal() + number, 1), date.max.toordinal()) for number in (first, last))
+        return cls(*map(date.fromordinal, ordinals))
+
     @classmethod
     def parse(cls, text: str) -> DayRange:
         """Read ``2022-05-31`` or ``2022-05-01..2022-05-31``, the form that ``str`` gives."""
@@ -48,9 +55,18 @@ class DayRange:
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 
+    def overlaps(self, other: DayRange) -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+    def widened(self, days: int) -> DayRange:
+        """The range with the given number of days added at both ends."""
+        return self.of_day_numbers((self.first - EPOCH).days - days, (self.last - EPOCH).days + days)
+
     def covers(self, day: ColumnOrName = "date") -> Column:
         """Whether a date column lies in the range."""
-        return as_column(day).between(F.lit(str(self.first)).cast("date"), F.lit(str(self.last)).cast("date"))
+        first, last = (F.lit(str(end)).cast("date") for end in (self.first, self.last))
+        has_begun = F.lit(True) if self.first == date.min else as_column(day) >= first
+        return has_begun if self.last == date.max else has_begun & (as_column(day) <= last)
 
 
 def midnight_after(day: date) -> datetime:

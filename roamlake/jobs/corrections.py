@@ -49,7 +49,7 @@ class StoredLog:
             leaving = self.events.read_for_update().join(winners, "event_id", "left_semi")
             outdated = materialize(leaving.select("event_id", "date").union(arriving.select("event_id", "date")))
             self.events.upsert(arriving, replacing=outdated)
-            self._versions.append_missing(winners)
+            self._versions.append_missing(winners, self._versions.folders_of(winners))
 
     def _newer_than_applied(self, winners: DataFrame) -> DataFrame:
         version = F.struct("received_at", "update_id")

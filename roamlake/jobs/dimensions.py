@@ -14,6 +14,7 @@ from roamlake.plans.cities import CITY_SCHEMA, Zones, clean_cities, rejected_cit
 from roamlake.plans.places import PLACE_LINE_SCHEMA, PLACE_SCHEMA, clean_places, invalid_place_lines
 from roamlake.plans.staging import EVENT_SCHEMA, distinct_events, event_rows, is_located
 from roamlake.scratch import materialize
+from roamlake.session import concurrently
 from roamlake.sources.city_file import CITY_FILE_SCHEMA, read_city_file
 from roamlake.sources.event_log import read_log
 from roamlake.sources.folders import read_table
@@ -82,14 +83,32 @@ def rezone(spark: SparkSession, revised_city_file: str, lake: str) -> DataFrame:
     Returns the events that moved to another zone.
     """
     zones = load_zones(spark, revised_city_file)
-    cities, events = city_table(spark, lake), zoned_table(spark, lake)
     with exclusive_run(spark, lake):
-        stored = events.read_for_update().where(is_located()).withColumn("old", F.struct(*ZONE_COLUMNS))
-        changed = materialize(zones.locate(stored.drop(*ZONE_COLUMNS)).where(F.struct(*ZONE_COLUMNS) != F.col("old")))
-        events.upsert(changed, replacing=changed.select("event_id", "date"))
-        cities.apply(materialize(diff(cities.read_for_update(), zones.cities, ["city_id"])))
-    return changed.where(~F.col("zone_id").eqNullSafe(F.col("old.zone_id"))).select(
-        "event_id",
-        F.col("old.zone_id").alias("old_zone_id"),
-        *[F.col(name).alias(f"new_{name}") for name in ZONE_COLUMNS],
+        changed, _ = concurrently(
+            spark,
+            [
+                lambda: _relocate(zoned_table(spark, lake), zones),
+                lambda: _merge_cities(city_table(spark, lake), zones),
+            ],
+        )
+    return changed.where(~F.col("zone_id").eqNullSafe(F.col("old_zone_id"))).select(
+        "event_id", "old_zone_id", *[F.col(name).alias(f"new_{name}") for name in ZONE_COLUMNS]
     )
+
+
+def _merge_cities(cities: Table, zones: Zones) -> None:
+    cities.apply(materialize(diff(cities.read_for_update(), zones.cities, ["city_id"])))
+
+
+def _relocate(events: Table, zones: Zones) -> DataFrame:
+    """Find the stored events for which anything changes, and zone their dates afresh, which needs no join."""
+    outcome = F.struct(*ZONE_COLUMNS)
+    stored = events.read_for_update().where(is_located()).withColumn("old", outcome).drop(*ZONE_COLUMNS)
+    changed = materialize(
+        zones.locate(stored)
+        .where(outcome != F.col("old"))
+        .select("event_id", "date", F.col("old.zone_id").alias("old_zone_id"), *ZONE_COLUMNS)
+    )
+    dates = events.folders_of(changed)
+    events.rewrite(dates, zones.locate(events.read(dates).drop(*ZONE_COLUMNS)))
+    return changed

@@ -5,63 +5,52 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
 from roamlake.jobs.lock import exclusive_run
-from roamlake.operators.timeline import EVENT_ORDER
+from roamlake.jobs.seen import SeenEvents
 from roamlake.plans.cities import Zones
-from roamlake.plans.staging import distinct_events, event_rows
+from roamlake.plans.staging import event_rows
 from roamlake.plans.visits import (
     USER_MART_SCHEMA,
     VISIT_SCHEMA,
-    as_stretches,
     is_trail_message,
+    revised_visits,
+    revision_starts,
     user_mart,
-    visits_from_stretches,
 )
 from roamlake.scratch import materialize, scratch_scope
 from roamlake.sources.event_log import read_log
 from roamlake.sources.files import Location
-from roamlake.sources.tables import Layout, Ledger, Table
+from roamlake.sources.ledgers import Journal
+from roamlake.sources.tables import Layout, Table
 
-MESSAGE_SCHEMA = "event_id bigint, user_id bigint, event_ts timestamp, zone_id bigint, date date"
-VISIT_LAYOUT = Layout.bucketed(VISIT_SCHEMA, ["user_id", "visit_no"])
 USER_MART_LAYOUT = Layout.bucketed(USER_MART_SCHEMA, ["user_id"])
 
 log = logging.getLogger(__name__)
 
 
 class VisitHistory:
-    """A table of visits that takes in messages in any order.
-
-    Stored visits that end before a user's earliest new message stand in for their messages. Single messages
-    are fetched from the ledger only for the visits that a late message may split.
-    """
+    """A table of visits that takes in numbered batches of messages, in any order of time."""
 
     def __init__(self, spark: SparkSession, path: str, zones: Zones) -> None:
-        self.visits = Table(spark, f"{path}/visits", VISIT_LAYOUT)
-        self._messages = Ledger(spark, f"{path}/messages", MESSAGE_SCHEMA)
+        self.visits = Journal(spark, f"{path}/visits", VISIT_SCHEMA, ["user_id", "visit_no"])
+        self._seen = SeenEvents(spark, f"{path}/messages", zones)
         self._zones = zones
 
-    def absorb(self, raw: DataFrame, label: str) -> DataFrame:
-        """Merge in a batch of raw rows and return the users it has new messages of. Safe to repeat."""
-        messages = self._zones.zoned(distinct_events(event_rows(raw).where(is_trail_message())))
-        fresh = self._messages.admit(label, messages)
-        changed = fresh.groupBy("user_id").agg(F.min("event_ts").alias("changed_from"))
-        if not self.visits.is_applied(label):
-            stretches = as_stretches(fresh).unionByName(self._known_stretches(changed, label))
-            self.visits.upsert(visits_from_stretches(stretches), changed.select("user_id"), label)
-        return changed.select("user_id")
-
-    def _known_stretches(self, changed: DataFrame, label: str) -> DataFrame:
-        stored = self.visits.read_for_update().join(changed, "user_id")
-        stored = stored.withColumnsRenamed({"start_ts": "event_ts", "first_event_id": "event_id"})
-        is_intact, position = F.col("last_ts") < F.col("changed_from"), F.struct(*EVENT_ORDER)
-        reopened = stored.where(~is_intact).groupBy("user_id").agg(F.min(position).alias("reopened_from"))
-        earlier = self._messages.read(without=label).join(reopened, "user_id")
-        single = as_stretches(earlier.where(position >= F.col("reopened_from")))
-        return single.unionByName(stored.where(is_intact).select(single.columns))
+    def messages_of(self, raw: DataFrame) -> DataFrame:
+        """The part of raw log rows, stored or streaming, that ``absorb`` takes."""
+        return event_rows(raw).where(is_trail_message() & self._zones.has_zone()).select(self._seen.input_columns)
+
+    def absorb(self, messages: DataFrame, batch: int) -> DataFrame:
+        """Merge in a batch and return the users that it has new messages of. Safe to repeat."""
+        fresh, days = self._seen.admit(batch, messages)
+        starts = materialize(revision_starts(fresh))
+        users = starts.select("user_id")
+        stored = self.visits.read(before=batch, among=users)
+        earlier = self._seen.earlier(batch, DayRange(first=days.first))
+        self.visits.upsert(batch, revised_visits(stored, earlier, fresh, starts))
+        return users
 
 
 class IncrementalUserMart:
@@ -81,17 +70,16 @@ class IncrementalUserMart:
     def load(self, days: DayRange) -> None:
         """Apply the raw ``days``, after finishing a load that was stopped. A repeated load does nothing."""
         with exclusive_run(self.spark, self.target):
-            finished = self._finished.names()
-            for label in dict.fromkeys([*self._started.names(), str(days)]):
-                if label not in finished:
-                    self._apply(label)
-
-    def _apply(self, label: str) -> None:
-        raw = read_log(self.spark, self.source, DayRange.parse(label))
-        (self._started / label).touch()
+            finished = self.loaded()
+            requested = dict.fromkeys([*map(DayRange.parse, self._started.names()), days])
+            for batch, due in enumerate([each for each in requested if each not in finished], start=len(finished)):
+                self._apply(due, batch)
+
+    def _apply(self, days: DayRange, batch: int) -> None:
+        messages = self._history.messages_of(read_log(self.spark, self.source, days))
+        (self._started / str(days)).touch()
         with scratch_scope(self.spark):
-            users = self._history.absorb(raw, label)
-            their_visits = self._history.visits.read().join(users, "user_id", "left_semi")
-            self.mart.upsert(user_mart(their_visits, self.zones), replacing=users)
-        (self._finished / label).touch()
-        log.info("loaded %s into %s", label, self.mart.path)
+            users = self._history.absorb(messages, batch)
+            self.mart.upsert(user_mart(self._history.visits.read(among=users), self.zones), replacing=users)
+        (self._finished / str(days)).touch()
+        log.info("loaded %s into %s", days, self.mart.path)

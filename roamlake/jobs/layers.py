@@ -50,8 +50,9 @@ def load_days(spark: SparkSession, source: str, lake: str, days: DayRange) -> No
     """
     with exclusive_run(spark, lake):
         refresh_folders(_staged_events(spark, source, days), f"{lake}/staged", "date")
-        staged = read_days(spark, f"{lake}/staged", EVENT_SCHEMA, days)
-        detail_layer(spark, lake).append_missing(staged.withColumn("event_day", utc_day("event_ts")), days.covers())
+        staged = read_days(spark, f"{lake}/staged", EVENT_SCHEMA, days).withColumn("event_day", utc_day("event_ts"))
+        detail = detail_layer(spark, lake)
+        detail.append_missing(staged, detail.folders_of(staged), among=days.covers())
 
 
 def load_text_events(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -17,10 +17,10 @@ from roamlake.jobs.lock import exclusive_run
 from roamlake.operators.pairs import PAIR
 from roamlake.plans.cities import Zones
 from roamlake.plans.friends import FRIEND_MART_SCHEMA, friend_mart, suggestions
-from roamlake.plans.staging import distinct_events, event_rows
+from roamlake.plans.staging import event_rows
 from roamlake.plans.visits import USER_MART_SCHEMA, user_mart, visits
 from roamlake.plans.zone_mart import ZONE_MART_SCHEMA, zone_mart
-from roamlake.scratch import materialize, scratch_scope
+from roamlake.scratch import scratch_scope
 from roamlake.session import concurrently
 from roamlake.sources.event_log import read_log
 from roamlake.sources.files import Location
@@ -47,23 +47,19 @@ class MartRun:
 
 @dataclass(frozen=True)
 class _Inputs:
-    """What the marts of one run share, so that the log is scanned, deduplicated and zoned only once."""
+    """What a mart is built from. The events are a lazy scan, so each mart reads only its own rows and columns."""
 
     events: DataFrame
     zones: Zones
     processed_at: datetime
 
-    @property
-    def zoned(self) -> DataFrame:
-        return self.events.where(F.col("zone_id").isNotNull())
-
 
 def _write_user_mart(inputs: _Inputs, path: str) -> None:
-    write_sorted(user_mart(visits(inputs.zoned), inputs.zones), path, ["user_id"])
+    write_sorted(user_mart(visits(inputs.events, inputs.zones), inputs.zones), path, ["user_id"])
 
 
 def _write_zone_mart(inputs: _Inputs, path: str) -> None:
-    write_folders(zone_mart(inputs.zoned, inputs.zones), path, "zone_id", ["month", "week"])
+    write_folders(zone_mart(inputs.events, inputs.zones), path, "zone_id", ["month", "week"])
 
 
 def _write_friend_mart(inputs: _Inputs, path: str) -> None:
@@ -107,8 +103,7 @@ def _publish(
     """Write the marts in order. Replacing a folder drops its marker, which is set again only at the end."""
     with scratch_scope(spark):
         raw = read_log(spark, run.source, DayRange.lookback(run.run_date, run.depth))
-        events = materialize(zones.assign(distinct_events(event_rows(raw))))
-        inputs = _Inputs(events, zones, processed_at or datetime.now(timezone.utc))
+        inputs = _Inputs(event_rows(raw), zones, processed_at or datetime.now(timezone.utc))
         for mart in marts:
             _MARTS[mart].write(inputs, run.path(mart))
             (Location(spark, run.path(mart)) / PUBLISHED_MARKER).touch()

@@ -12,6 +12,7 @@ from roamlake.functions.times import DayRange
 from roamlake.models.classifier import learn_probability
 from roamlake.operators.pairs import PAIR, both_directions
 from roamlake.operators.sets import common_items
+from roamlake.operators.skew import splittable
 from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import contact_pairs, subscribers, with_contact_flag
 from roamlake.plans.friends import suggestions
@@ -31,7 +32,7 @@ def _affinities(pairs: DataFrame, subscribed: DataFrame, known: DataFrame) -> Da
     weight = 1 / F.col("count")
     return (
         common_items(pairs.select(*PAIR), PAIR, ties, "user_id")
-        .join(ties.groupBy(*tie).count(), tie)
+        .join(splittable(ties.groupBy(*tie).count()), tie)
         .groupBy(*PAIR)
         .agg(
             F.sum(F.when(F.col("is_channel"), weight)).alias("channels"),

@@ -63,5 +63,6 @@ def churn_scores(events: DataFrame, zones: Zones, run_date: date, depth: int) ->
         .where("was_active")
     )
     probability = learn_probability(cases.where(F.col("as_of") < run_date), list(features), "churned")
-    scored = cases.where(F.col("as_of") == run_date).select("user_id", "last.*", "churned", probability.alias("probability"))
+    current = cases.where(F.col("as_of") == run_date)
+    scored = current.select("user_id", "last.*", "churned", probability.alias("probability"))
     return zones.assign(scored).select("user_id", "zone_id", "churned", "probability")

@@ -41,7 +41,8 @@ def activity_forecast(zoned: DataFrame, run_date: date, horizon: int = 14) -> Da
         )
     )
     known = daily.where(F.col("known") > 0)
-    first_day = F.greatest(known.agg(F.min("event_day")).scalar(), F.lit(DayRange.lookback(run_date, RHYTHM_DAYS).first))
+    rhythm_days = DayRange.lookback(run_date, RHYTHM_DAYS)
+    first_day = F.greatest(known.agg(F.min("event_day")).scalar(), F.lit(rhythm_days.first))
     zones = known.select("zone_id", first_day.alias("first_day")).distinct()
     calendar = materialize(
         zones.select("zone_id", _each_day(F.col("first_day"), DayRange.following(run_date, horizon).last))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roamlake.operators.pairs import both_directions
 from roamlake.operators.ranking import most_frequent
+from roamlake.operators.skew import lookup_join
 from roamlake.scratch import materialize
 from roamlake.session import shuffle_partitions
 
@@ -67,7 +68,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     if size == 0:
         return scores
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
+    shares = lookup_join(edges, totals, ["src"]).select("src", "dst", F.expr("weight / total").alias("share"))
     # Weightless loops keep the nodes that nobody writes to in every iteration's result.
     with messaging(materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))) as send:
         inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")

@@ -11,13 +11,14 @@ import functools
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.functions.geo import AXES, KM_PER_DEGREE, squared_chord, unit_vector
 from roamlake.operators.components import connected_components
 from roamlake.operators.grid import Grid, cell_number
 from roamlake.operators.pairs import as_other
+from roamlake.operators.ranking import top_per_group
 from roamlake.operators.skew import lookup_join, pair_join
 from roamlake.scratch import materialize
 
@@ -152,25 +153,46 @@ def _linked_clumps(sites: DataFrame, km: float) -> DataFrame:
     return proven.union(found.select(*link)).toDF("src", "dst")
 
 
+def _small_groups(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """The rows of the groups that have at most ``most``. Larger groups are cut short before the shuffle."""
+    heads = top_per_group(rows, [group], [key], most + 1, "_rank")
+    sized = heads.withColumn("_size", F.max("_rank").over(Window.partitionBy(group)))
+    return sized.where(F.col("_size") <= most).select(rows.columns)
+
+
+def _clump_areas(cores: DataFrame, key: str, km: float) -> DataFrame:
+    """The ``area_id`` of each ``clump`` that holds core points."""
+    sites = cores.groupBy("clump", "lat", "lon").agg(F.min(key).alias("lowest"))
+    sites = materialize(sites.withColumns(unit_vector()))
+    components = connected_components(_linked_clumps(sites, km)).withColumnRenamed("node", "clump")
+    clumps = materialize(
+        sites.groupBy("clump")
+        .agg(F.min("lowest").alias("lowest"))
+        .join(components, "clump", "left")
+        .withColumn("component", F.coalesce("component", "clump"))
+    )
+    names = clumps.groupBy("component").agg(F.min("lowest").alias("area_id"))
+    return materialize(lookup_join(clumps, names, ["component"]).select("clump", "area_id"))
+
+
 def with_dense_areas(points: DataFrame, key: str, km: float, min_neighbours: int) -> DataFrame:
-    """Add ``is_core`` and ``area_id`` as DBSCAN defines them, computed on a grid (Gan and Tao, 2015).
+    """Add ``is_core`` and ``area_id`` to stored points as DBSCAN defines them, on a grid (Gan and Tao, 2015).
 
     A core point has at least ``min_neighbours`` others within ``km``. Chains of close core points form an
     area, named by its lowest core ``key``. Another point takes the lowest area with a close core point,
-    or none. The points of a clump are all close to each other, so the graph to connect is one of clumps.
+    or none. The points of a clump are all close to each other, so neighbours are listed only for those of
+    nearly empty clumps, and the graph to connect is one of clumps.
     """
-    is_core = (F.col("neighbours") >= min_neighbours).alias("is_core")
-    flagged = materialize(with_neighbour_counts(points, km).select(*points.columns, is_core))
-    cores = flagged.where("is_core").groupBy("lat", "lon").agg(F.min(key).alias("lowest"))
-    cores = materialize(cores.withColumns({"clump": _clump(_clump_degrees(km)), **unit_vector()}))
-
-    components = connected_components(_linked_clumps(cores, km)).withColumnRenamed("node", "clump")
-    grouped = cores.join(components, "clump", "left").withColumn("component", F.coalesce("component", "clump"))
-    grouped = materialize(grouped.select("lat", "lon", "component", "lowest"))
-    names = grouped.groupBy("component").agg(F.min("lowest").alias("area_id"))
-    core_areas = materialize(lookup_join(grouped, names, ["component"]).select("lat", "lon", "area_id"))
-
-    # A point that is not core has fewer than min_neighbours partners here.
-    fringe = flagged.where(~F.col("is_core")).select("lat", "lon")
-    fringe_areas = pairs_within(core_areas, fringe, km).groupBy("other_lat", "other_lon").agg(F.min("area_id"))
-    return lookup_join(flagged, core_areas.union(fringe_areas), ["lat", "lon"], "left")
+    clumped, other = points.withColumn("clump", _clump(_clump_degrees(km))), f"other_{key}"
+    sparse = materialize(_small_groups(clumped, "clump", key, min_neighbours).select(key, "lat", "lon"))
+    # Every point that is not core (``other``) with all that are close to it, itself included.
+    fringe = materialize(
+        _small_groups(pairs_within(clumped, sparse, km).select(other, key, "clump"), other, key, min_neighbours)
+    )
+    not_core = fringe.where(F.col(key) == F.col(other)).select(key)
+    cores = clumped.join(not_core, key, "left_anti")
+    areas = _clump_areas(cores, key, km)
+    fringe_areas = fringe.join(not_core, key, "left_anti").join(areas, "clump").groupBy(other).agg(F.min("area_id"))
+    outside = points.join(not_core, key, "left_semi").join(fringe_areas.toDF(key, "area_id"), key, "left")
+    inside = lookup_join(cores, areas, ["clump"]).select(*points.columns, F.lit(True).alias("is_core"), "area_id")
+    return inside.unionByName(outside.withColumn("is_core", F.lit(False)))

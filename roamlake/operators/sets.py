@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.operators.pairs import as_other
-from roamlake.operators.skew import pair_join
+from roamlake.operators.skew import pair_join, splittable
 from roamlake.operators.timeline import Timeline, with_running_sum
 from roamlake.scratch import materialize
 
@@ -24,11 +24,11 @@ def common_items(pairs: DataFrame, sides: Sequence[str], members: DataFrame, own
 
     ``sides`` names the two owner columns of ``pairs``. All columns of the stored table ``members`` but
     ``owner`` make up the item. Only the smaller set of a pair is listed, so a hub costs no more than its
-    partners do.
+    partners do, and its many pairs are split between tasks in every join.
     """
     left, right = sides
     item = [name for name in members.columns if name != owner]
-    sizes = members.groupBy(owner).count()
+    sizes = splittable(members.groupBy(owner).count())
     left_is_smaller = F.col("_left_size") <= F.col("_right_size")
     return (
         pairs.join(sizes.toDF(left, "_left_size"), left)
@@ -49,9 +49,9 @@ def _rarest_first(members: DataFrame, min_shared: int) -> DataFrame:
     frequency_class = F.floor(2 * F.log2(F.count("*")))
     rarity = frequency_class * SLICES_PER_FREQUENCY + F.pmod(F.hash("item"), F.lit(SLICES_PER_FREQUENCY))
     items = members.groupBy("item").agg(rarity.alias("rarity"))
-    described = members.join(items, "item").join(owners.where(F.col("size") >= min_shared), "owner")
+    described = members.join(splittable(items), "item").join(splittable(owners), "owner")
     line = Timeline(["owner"], ["rarity", "item"], F.col("rarity"))
-    return with_running_sum(described, line, F.lit(1), "position").drop("rarity")
+    return with_running_sum(described.where(F.col("size") >= min_shared), line, F.lit(1), "position").drop("rarity")
 
 
 def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:

@@ -42,6 +42,21 @@ def _every_part(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a plain join in which adaptive execution is to split the other side's crowded keys.
+
+    It splits them only if both sides are shuffled for the join, which a table just grouped by the key is not.
+    This needs no second pass over the other side, but does not work if the result is grouped by the key again.
+    """
+    return table.hint("rebalance")
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of the size is within the session's broadcast threshold."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", part_rows: int = LOOKUP_PART_ROWS
 ) -> DataFrame:
@@ -49,6 +64,8 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(keys), how)
     most_parts = BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
     sizes = _sample(rows, keys, "_load", part_rows).groupBy(*keys).agg(F.sum("_load").alias("_load"))
     parts = F.least(F.ceil("_load"), F.lit(most_parts)).alias("_parts")

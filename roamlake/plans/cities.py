@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from roamlake.functions.geo import AXES, haversine_km, unit_vector
+from roamlake.functions.geo import haversine_km, unit_vector
 from roamlake.functions.parsing import parse_degrees, parse_id, parse_timezone, trimmed
 from roamlake.operators.nearest import nearest
 from roamlake.operators.ranking import first_per_group
@@ -21,8 +19,9 @@ from roamlake.scratch import materialize
 
 CITY_SCHEMA = "city_id bigint, city_name string, city_lat double, city_lon double, timezone string"
 INLINE_CITY_LIMIT = 200
-# Cosines that differ by less than this cannot tell which of two cities is nearer.
-COSINE_TOLERANCE = 1e-14
+# A city's cosine is lowered by this much for each city with a lower id. That just outweighs rounding errors, so
+# true ties go to the lowest id; the border between two cities 40 km apart moves by a micrometre per step.
+TIE_BREAK = 1e-15
 
 
 def _required_fields() -> dict[str, Column]:
@@ -47,13 +46,13 @@ def clean_cities(rows: DataFrame) -> DataFrame:
     return first_per_group(typed.dropna(subset=list(required)), ["city_id"], order)
 
 
-def _local_table(spark: SparkSession, cities: Sequence[Row]) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(CITY_SCHEMA))
-    return spark.createDataFrame(pa.Table.from_pylist([city.asDict() for city in cities], schema))
+def _local_table(like: DataFrame, rows: Sequence[Row]) -> DataFrame:
+    table = pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(like.schema))
+    return like.sparkSession.createDataFrame(table)
 
 
 class Zones:
-    """Nearest-city lookups against a table of ``CITY_SCHEMA``.
+    """Nearest-city lookups against a table with ``city_id``, ``city_lat``, ``city_lon`` and further attributes.
 
     A list of at most ``inline_limit`` cities becomes part of the generated code, so that zoning needs no join
     and no shuffle. A longer list stays a table and goes through the distributed nearest-neighbour join.
@@ -63,7 +62,7 @@ class Zones:
     def __init__(self, cities: DataFrame, inline_limit: int = INLINE_CITY_LIMIT) -> None:
         head = cities.withColumns(unit_vector("city_lat", "city_lon")).take(inline_limit + 1)
         self._is_inline = len(head) <= inline_limit
-        self.cities = _local_table(cities.sparkSession, head) if self._is_inline else materialize(cities)
+        self.cities = _local_table(cities, head) if self._is_inline else materialize(cities)
         centres: dict[tuple[float, float], Row] = {}
         for city in sorted(head, key=lambda city: city.city_id):
             centres.setdefault((city.city_lat, city.city_lon), city)
@@ -75,9 +74,13 @@ class Zones:
             return points.withColumn("zone_id", F.lit(None).cast("bigint"))
         return self._assign_inline(points) if self._is_inline else self._assign_by_join(points)
 
+    def has_zone(self) -> Column:
+        """Whether a row gets a zone, which is known without finding it."""
+        return is_located() & F.lit(bool(self._centres))
+
     def zoned(self, points: DataFrame) -> DataFrame:
         """Only the rows that have a zone, with their ``zone_id``."""
-        return self.assign(points.where(is_located() & F.lit(bool(self._centres))))
+        return self.assign(points.where(self.has_zone()))
 
     def describe(self, rows: DataFrame, zone: str = "zone_id", **columns: str) -> DataFrame:
         """Add attributes of the city in the column ``zone``, as in ``describe(rows, zone_name="city_name")``."""
@@ -97,25 +100,21 @@ class Zones:
         return ends.select(*rows.columns, haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance_km"))
 
     def _assign_inline(self, points: DataFrame) -> DataFrame:
-        """The greatest dot product of unit vectors wins; distances are computed only to settle a close call."""
-        cosines = ", ".join(f"x * {city.x!r}D + y * {city.y!r}D + z * {city.z!r}D" for city in self._centres)
-        centres = F.from_json(
-            F.lit(json.dumps([{"id": c.city_id, "lat": c.city_lat, "lon": c.city_lon} for c in self._centres])),
-            "array<struct<id: bigint, lat: double, lon: double>>",
+        """The nearest city has the greatest cosine, which is a dot product and needs no trigonometry per city."""
+        ids = ", ".join(f"{city.city_id}L" for city in self._centres)
+        cosines = ", ".join(
+            f"x * {city.x!r}D + y * {city.y!r}D + z * {city.z!r}D - {place * TIE_BREAK!r}D"
+            for place, city in enumerate(self._centres)
         )
-        best, second = (F.try_element_at(F.sort_array("_cosines"), F.lit(place)) for place in (-1, -2))
-        by_cosine = F.element_at(centres["id"], F.array_position("_cosines", best).cast("int"))
-        by_distance = F.array_min(
-            F.transform(centres, lambda city: F.struct(haversine_km("lat", "lon", city.lat, city.lon), city.id))
-        )["id"]
-        zone = F.when(best - second < COSINE_TOLERANCE, by_distance).otherwise(by_cosine)
+        zone = F.expr(f"element_at(array({ids}), int(array_position(_cosines, array_max(_cosines))))")
         # Factors that cannot be null keep the generated code small enough for the JVM to compile.
         vector = {axis: F.coalesce(value, F.lit(1.0)) for axis, value in unit_vector().items()}
+        # No filter on the zone is pushed through the explode; each would get its own copy of the whole formula.
+        computed_once = F.explode(F.array(F.when(is_located(), zone)))
         return (
             points.withColumns(vector)
             .withColumn("_cosines", F.expr(f"array({cosines})"))
-            .withColumn("zone_id", F.when(is_located(), zone))
-            .drop(*AXES, "_cosines")
+            .select(*points.columns, computed_once.alias("zone_id"))
         )
 
     def _assign_by_join(self, points: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from roamlake.operators.pairs import PAIR, user_pair
 from roamlake.plans.staging import SUBSCRIPTION, is_direct_message, is_type
 
 
+def social_acts(events: DataFrame) -> DataFrame:
+    """The subscriptions and direct messages, which are all that friend suggestions depend on."""
+    return events.where(is_type(SUBSCRIPTION) | is_direct_message())
+
+
 def letters(events: DataFrame) -> DataFrame:
     """The direct messages that go to somebody other than the sender."""
     return events.where(is_direct_message() & (F.col("message_to") != F.col("user_id")))

@@ -13,7 +13,7 @@ from roamlake.operators.changes import DELETE, INSERT, diff
 from roamlake.operators.pairs import PAIR, as_other, both_directions, user_pair
 from roamlake.operators.proximity import pairs_within
 from roamlake.operators.ranking import top_per_group
-from roamlake.operators.skew import pair_join
+from roamlake.operators.skew import pair_join, splittable
 from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import contact_pairs, subscribers, with_contact_flag
 from roamlake.plans.positions import last_locations
@@ -27,9 +27,9 @@ FRIEND_MART_SCHEMA = (
 )
 
 
-def placed_subscribers(subscribed: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each user's channels with the user's last position and zone."""
-    return subscribed.join(locations.select("user_id", "lat", "lon", "zone_id"), "user_id")
+def placed_subscribers(subscribed: DataFrame, locations: DataFrame, *extra: str) -> DataFrame:
+    """Each user's channels with the user's last position and zone, and the ``extra`` columns of ``locations``."""
+    return subscribed.join(splittable(locations.select("user_id", "lat", "lon", "zone_id", *extra)), "user_id")
 
 
 def _once_per_pair(meetings: DataFrame, keep: Column) -> DataFrame:
@@ -64,7 +64,8 @@ def nearby_co_subscribers_of(placed: DataFrame, flag: str, km: float = NEARBY_KM
 
 def nearby_pairs(events: DataFrame, zones: Zones, km: float = NEARBY_KM) -> DataFrame:
     """The ``nearby_co_subscribers`` according to these events. Ignores copies."""
-    return nearby_co_subscribers(materialize(placed_subscribers(subscribers(events), last_locations(events, zones))), km)
+    placed = placed_subscribers(subscribers(events), last_locations(events, zones))
+    return nearby_co_subscribers(materialize(placed), km)
 
 
 def suggestions(events: DataFrame, zones: Zones, km: float = NEARBY_KM) -> DataFrame:
@@ -120,12 +121,13 @@ def suggestion_outcomes(suggested: DataFrame, later_contacts: DataFrame) -> Data
 def friends_of_friends(friendships: DataFrame, known: DataFrame, locations: DataFrame) -> DataFrame:
     """Pairs in one zone with common friends and no direct message, scored as by Adamic and Adar (2003).
 
-    Users meet on common friend and zone together, so every combination made belongs to a result or to one of
-    the ``known`` pairs.
+    The users of the stored ``friendships`` meet on common friend and zone together, so every combination made
+    belongs to a result or to one of the ``known`` pairs.
     """
     links = both_directions(friendships, "user_id", "via")
     degrees = links.groupBy("via").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
-    placed = materialize(links.join(locations.select("user_id", "zone_id"), "user_id").join(degrees, "via"))
+    zones = locations.select("user_id", "zone_id")
+    placed = materialize(links.join(splittable(zones), "user_id").join(splittable(degrees), "via"))
     keys = ["via", "zone_id"]
     return (
         pair_join(placed, as_other(placed.drop("degree"), keys), keys)

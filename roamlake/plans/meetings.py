@@ -10,6 +10,7 @@ from roamlake.functions.times import HOUR_SECONDS, seconds_between, time_slot, u
 from roamlake.operators.pairs import PAIR, both_directions, user_pair
 from roamlake.operators.ranking import first_per_group
 from roamlake.operators.sets import common_items
+from roamlake.operators.skew import splittable
 from roamlake.operators.timeline import EVENT_ORDER, as_of_join
 from roamlake.plans.contacts import letters
 from roamlake.plans.friends import NEARBY_KM
@@ -18,23 +19,31 @@ from roamlake.scratch import materialize
 # A position older than this no longer says where somebody is.
 POSITION_LIFETIME_SECONDS = HOUR_SECONDS
 QUIET_DAYS = 7
+FIRST_LETTER_SCHEMA = "user_left bigint, user_right bigint, left_ts timestamp, right_ts timestamp"
 MEETING_SCHEMA = """
     user_left bigint, user_right bigint, event_day date, event_ts timestamp, event_id bigint,
     zone_id bigint, distance_km double
 """
 
 
-def first_letters(events: DataFrame) -> DataFrame:
-    """The time at which each ``user_id`` first wrote to each ``message_to``. Ignores copies."""
-    return letters(events).groupBy("user_id", "message_to").agg(F.min("event_ts").alias("event_ts"))
+def earlier_first_letters(events: DataFrame, known: DataFrame) -> DataFrame:
+    """When each user of a pair first wrote to the other, for the pairs where ``events`` change what is ``known``."""
+    from_left = F.col("user_id") < F.col("message_to")
+    sides = {"left_ts": from_left, "right_ts": ~from_left}
+    return (
+        letters(events)
+        .groupBy(*user_pair("user_id", "message_to"))
+        .agg(*[F.min(F.when(sent, F.col("event_ts"))).alias(side) for side, sent in sides.items()])
+        .join(known.select(*PAIR, F.struct(*sides).alias("known")), PAIR, "left")
+        .withColumns({side: F.least(side, f"known.{side}") for side in sides})
+        .where(~F.struct(*sides).eqNullSafe(F.col("known")))
+        .drop("known")
+    )
 
 
-def friends_since(firsts: DataFrame) -> DataFrame:
-    """The mutual pairs among any number of ``first_letters``, with the moment ``since`` when both have written."""
-    from_left = F.col("user_id") < F.col("message_to")
-    one, other = (F.min(F.when(side, F.col("event_ts"))) for side in (from_left, ~from_left))
-    since = F.when(one.isNotNull() & other.isNotNull(), F.greatest(one, other))
-    return firsts.groupBy(*user_pair("user_id", "message_to")).agg(since.alias("since")).dropna()
+def friends_since(first_letters: DataFrame) -> DataFrame:
+    """The pairs in which both have written, with the moment ``since`` when."""
+    return first_letters.dropna().select(*PAIR, F.greatest("left_ts", "right_ts").alias("since"))
 
 
 def meetings(sightings: DataFrame, friends: DataFrame, fresh: DataFrame, km: float = NEARBY_KM) -> DataFrame:
@@ -46,7 +55,7 @@ def meetings(sightings: DataFrame, friends: DataFrame, fresh: DataFrame, km: flo
     """
     slot = time_slot("event_ts", POSITION_LIFETIME_SECONDS)
     lasts_into = F.explode(F.array(slot, slot + 1)).alias("slot")
-    hours = fresh.select(lasts_into).distinct()
+    hours = splittable(fresh.select(lasts_into).distinct())
     around = materialize(sightings.select("user_id", lasts_into).distinct().join(hours, "slot", "left_semi"))
     together = both_directions(common_items(friends, PAIR, around, "user_id"), "mover", "user_id")
     moves = sightings.select(F.col("user_id").alias("mover"), slot.alias("slot"), *EVENT_ORDER, "lat", "lon", "zone_id")

@@ -79,7 +79,8 @@ def encounters(located: DataFrame, known: DataFrame, km: float = 0.1, seconds: i
 
 def dense_areas(locations: DataFrame, km: float = 0.5, min_neighbours: int = 3) -> DataFrame:
     """The neighbourhood in which each user is clustered, if any, and its number of users."""
-    users = materialize(with_dense_areas(locations.select("user_id", "zone_id", "lat", "lon"), "user_id", km, min_neighbours))
+    points = locations.select("user_id", "zone_id", "lat", "lon")
+    users = materialize(with_dense_areas(points, "user_id", km, min_neighbours))
     in_area = F.col("area_id").isNotNull()
     sizes = users.groupBy("area_id").agg(F.count("*").alias("area_users"))
     return (
@@ -91,15 +92,17 @@ def dense_areas(locations: DataFrame, km: float = 0.5, min_neighbours: int = 3)
 
 def _moved_centres(zones: Zones, points: DataFrame) -> Zones:
     """One step of k-means on the sphere: every centre moves to the mean direction of its points."""
+    pulls = zones.zoned(points).select(F.col("zone_id").alias("city_id"), "lat", "lon").withColumns(unit_vector())
+    # Aggregating each city together with its points takes one shuffle, and keeps the cities that have none.
     means = (
-        zones.zoned(points)
-        .groupBy(F.col("zone_id").alias("city_id"))
-        .agg(*[F.avg(value).alias(axis) for axis, value in unit_vector().items()])
+        zones.cities.unionByName(pulls, allowMissingColumns=True)
+        .groupBy("city_id")
+        .agg(*[F.avg(name).alias(name) for name in (*AXES, "city_lat", "city_lon")])
     )
     has_direction = F.hypot(F.hypot("x", "y"), "z") > MIN_MEAN_LENGTH
     moved = {"city_lat": F.atan2("z", F.hypot("x", "y")), "city_lon": F.atan2("y", "x")}
     centres = {name: F.when(has_direction, F.degrees(angle)).otherwise(F.col(name)) for name, angle in moved.items()}
-    return Zones(zones.cities.join(means, "city_id", "left").withColumns(centres).drop(*AXES))
+    return Zones(means.withColumns(centres).drop(*AXES))
 
 
 def refitted_centres(positions: DataFrame, zones: Zones, iterations: int = 10) -> DataFrame:

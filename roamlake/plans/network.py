@@ -49,7 +49,7 @@ def components(users: DataFrame, friendships: DataFrame) -> DataFrame:
 def influence(contacts: DataFrame, locations: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank over who writes to whom and how often, with the zone where each user was last seen."""
     directions = [
-        F.struct(F.col(f"user_{one}").alias("src"), F.col(f"user_{other}").alias("dst"), F.col(f"{one}_sent").alias("weight"))
+        F.expr(f"struct(user_{one} AS src, user_{other} AS dst, {one}_sent AS weight)")
         for one, other in (("left", "right"), ("right", "left"))
     ]
     edges = materialize(contacts.select(F.inline(F.array(*directions))).where(F.col("weight") > 0))

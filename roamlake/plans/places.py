@@ -27,7 +27,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
             "place_name": trimmed(name),
             "place_lat": parse_degrees(lat, 90),
             "place_lon": parse_degrees(lon, 180),
-            "timezone": zone,
+            "timezone": parse_timezone(zone),
         }
     )
 
@@ -39,9 +39,8 @@ def _is_valid() -> Column:
 
 def clean_places(lines: DataFrame) -> DataFrame:
     """One typed row per place id, from its first valid line of ``id;name;lat;lng;timezone``."""
-    valid = _parsed(lines).where(_is_valid())
-    typed = valid.select("line_id", *REQUIRED_FIELDS, parse_timezone("timezone").alias("timezone"))
-    return first_per_group(typed, ["place_id"], ["line_id"]).drop("line_id")
+    valid = _parsed(lines).where(_is_valid()).select("line_id", *REQUIRED_FIELDS, "timezone")
+    return first_per_group(valid, ["place_id"], ["line_id"]).drop("line_id")
 
 
 def invalid_place_lines(lines: DataFrame) -> DataFrame:

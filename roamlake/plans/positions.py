@@ -38,8 +38,7 @@ def registrations(events: DataFrame, zones: Zones) -> DataFrame:
         events.where(is_located())
         .groupBy("user_id")
         .agg(*[F.min(sighting(counts)).alias(basis) for basis, counts in bases.items()])
-        .unpivot("user_id", list(bases), "basis", "first")
-        .select("user_id", "basis", "first.*")
+        .select("user_id", F.inline(F.array(*[F.struct(F.lit(basis).alias("basis"), f"{basis}.*") for basis in bases])))
     )
     day = utc_day("event_ts")
     return zones.zoned(firsts).select(

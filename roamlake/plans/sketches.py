@@ -101,4 +101,5 @@ def co_subscriber_estimates(subscribers: DataFrame) -> DataFrame:
         .agg((F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("merged"))
     )
     estimate = F.least(F.greatest(F.coalesce("merged", F.ceil((low + high) / 2)), low), high)
-    return users.join(merged, "user_id", "left").select("user_id", "channels", estimate.alias("co_subscribers_estimate"))
+    bounded = users.join(merged, "user_id", "left")
+    return bounded.select("user_id", "channels", estimate.alias("co_subscribers_estimate"))

@@ -13,6 +13,7 @@ TYPE_COUNTS = ("messages", "reactions", "subscriptions")
 EVENT_COLUMNS = [
     "event_id", "event_type", "user_id", "event_ts", "message_id", "message_to", "channel_id", "lat", "lon", "date",
 ]
+EVENT_IDENTITY = ["event_id", "event_type", "date"]
 EVENT_SCHEMA = """
     event_id bigint, event_type string, user_id bigint, event_ts timestamp, message_id bigint,
     message_to bigint, channel_id bigint, lat double, lon double, date date
@@ -91,7 +92,7 @@ def distinct_events(rows: DataFrame) -> DataFrame:
     Rows with one ``event_id`` are equal, so the further keys change no result: they let filters on type and
     date pass through to the scan, and keep text out of the aggregation buffer so that it is hashed, not sorted.
     """
-    return rows.dropDuplicates(["event_id", "event_type", "date"])
+    return rows.dropDuplicates(EVENT_IDENTITY)
 
 
 def located_events(raw: DataFrame) -> DataFrame:

@@ -136,13 +136,14 @@ def daily_presence(visits: DataFrame) -> DataFrame:
     arrival = F.struct(utc_day("start_ts").alias("day"), F.lit(1).alias("step"))
     departure = F.struct((utc_day("end_ts") + F.col("is_last").cast("int")).alias("day"), F.lit(-1).alias("step"))
     calendar = Window.partitionBy("zone_id").orderBy("day")
+    head_counts = {name: F.sum(name).over(calendar) for name in groups}
     return (
         visits.where((F.col("stay_days") > 0) | F.col("is_last"))
         .withColumn("home", latest_long_stay().over(Window.partitionBy("user_id")))
         .select("zone_id", "home", F.inline(F.array(arrival, departure)))
         .groupBy("zone_id", "day")
         .agg(*[F.sum(F.when(member, F.col("step")).otherwise(0)).alias(name) for name, member in groups.items()])
-        .withColumns({"next_day": F.lead("day").over(calendar), **{name: F.sum(name).over(calendar) for name in groups}})
+        .withColumns({"next_day": F.lead("day").over(calendar), **head_counts})
         .where(F.greatest(*groups) > 0)
         .select("zone_id", F.explode(F.sequence("day", F.col("next_day") - 1)).alias("presence_day"), *groups)
     )
@@ -153,7 +154,7 @@ def travel_companions(visits: DataFrame, friendships: DataFrame) -> DataFrame:
 
     Visits meet on user, zone and day, and an overlap is counted on the day when it begins.
     """
-    away = with_home_zone(visits).where((F.col("zone_id") != F.col("home_zone")) & (F.col("start_ts") < F.col("end_ts")))
+    away = with_home_zone(visits).where("zone_id != home_zone AND start_ts < end_ts")
     days = F.explode(F.sequence(utc_day("start_ts"), utc_day("end_ts"))).alias("day")
     stays = materialize(away.select("user_id", "zone_id", days, F.struct("start_ts", "end_ts").alias("stay")))
     place = ["zone_id", "day"]

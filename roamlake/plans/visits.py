@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import utc_day, wall_clock
 from roamlake.operators.timeline import EVENT_ORDER, runs
 from roamlake.plans.cities import Zones
-from roamlake.plans.staging import MESSAGE, is_located, is_type
+from roamlake.plans.staging import MESSAGE, distinct_events, is_located, is_type
+from roamlake.scratch import materialize
 
 HOME_DAYS = 27
 VISIT_COLUMNS = ["user_id", "visit_no", "zone_id", "start_ts", "end_ts", "stay_days", "messages"]
 VISIT_SCHEMA = """
     user_id bigint, visit_no bigint, zone_id bigint, start_ts timestamp, end_ts timestamp, stay_days int,
-    messages bigint, first_event_id bigint, last_ts timestamp, is_last boolean
+    messages bigint, is_last boolean
 """
 USER_MART_SCHEMA = """
     user_id bigint, act_city string, home_city string, home_since date, travel_count bigint,
@@ -27,22 +30,10 @@ def is_trail_message() -> Column:
     return is_type(MESSAGE) & F.col("message_id").isNotNull() & is_located()
 
 
-def as_stretches(messages: DataFrame) -> DataFrame:
-    """Zoned messages in the form that ``visits_from_stretches`` takes."""
-    return messages.select(
-        "user_id", *EVENT_ORDER, "zone_id", F.col("event_ts").alias("last_ts"), F.lit(1).alias("messages")
-    )
-
-
-def visits_from_stretches(stretches: DataFrame) -> DataFrame:
-    """Visits from rows that each stand for consecutive ``messages`` in one zone, up to ``last_ts``.
-
-    A stored visit that nothing interrupts can thus take the place of all its messages.
-    """
-    measures = {"zone_id": F.min, "last_ts": F.max, "messages": F.sum, "first": F.min}
-    found = runs(
-        stretches.withColumn("first", F.struct(*EVENT_ORDER)), "zone_id", lambda old, new: old != new, measures
-    )
+def _cut_into_visits(trail: DataFrame) -> DataFrame:
+    """Visits from zoned rows that each stand for a number of ``messages``."""
+    measures = {"zone_id": F.min, "last_ts": F.max, "messages": F.sum}
+    found = runs(trail.withColumn("last_ts", F.col("event_ts")), "zone_id", operator.ne, measures)
     end_ts = F.coalesce("next_ts", "last_ts")
     return found.select(
         "user_id",
@@ -52,18 +43,53 @@ def visits_from_stretches(stretches: DataFrame) -> DataFrame:
         end_ts.alias("end_ts"),
         F.datediff(utc_day(end_ts), utc_day("start_ts")).alias("stay_days"),
         "messages",
-        F.col("first.event_id").alias("first_event_id"),
-        "last_ts",
         F.col("next_ts").isNull().alias("is_last"),
     )
 
 
-def visits(zoned: DataFrame) -> DataFrame:
-    """Maximal runs of a user's messages in one zone, as ``VISIT_SCHEMA``, from distinct zoned events.
+def visits(events: DataFrame, zones: Zones) -> DataFrame:
+    """Maximal runs of a user's messages in one zone, as ``VISIT_SCHEMA``. Ignores copies.
 
     A visit ends when the next one starts; the last one ends with its last message.
     """
-    return visits_from_stretches(as_stretches(zoned.where(is_trail_message())))
+    trail = zones.zoned(distinct_events(events.where(is_trail_message())))
+    return _cut_into_visits(trail.withColumn("messages", F.lit(1)))
+
+
+def revision_starts(fresh: DataFrame) -> DataFrame:
+    """For each user of the ``fresh`` messages, the time (``revised_from``) of the earliest."""
+    return fresh.groupBy("user_id").agg(F.min("event_ts").alias("revised_from"))
+
+
+def revised_visits(stored: DataFrame, earlier: DataFrame, fresh: DataFrame, starts: DataFrame) -> DataFrame:
+    """The visits that ``fresh`` zoned messages add to the ``stored`` ones or change, under their new numbers.
+
+    Only the history from a user's stored ``revision_starts`` on is cut again, so ``earlier`` need not hold older
+    messages: one row stands in for the part of the visit under way that lies before. A message never joins two
+    visits, so every stored visit that changes has its number taken by one of the result.
+    """
+    since, columns = F.col("revised_from"), ["user_id", *EVENT_ORDER, "zone_id"]
+    reopened = earlier.join(starts, "user_id").where(F.col("event_ts") >= since).select(columns)
+    began_before = [
+        F.max(F.when(F.col("start_ts") < since, F.col(name))).alias(name)
+        for name in ("visit_no", "zone_id", "start_ts")
+    ]
+    under_way = materialize(
+        stored.join(starts, "user_id")
+        .where(F.col("is_last") | (F.col("end_ts") >= since))
+        .unionByName(reopened.select("user_id", F.lit(-1).alias("messages")), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(*began_before, F.sum("messages").alias("messages"))
+        .dropna()
+    )
+    stand_ins = under_way.select("user_id", F.col("start_ts").alias("event_ts"), "zone_id", "messages")
+    single = reopened.union(fresh.select(columns)).withColumn("messages", F.lit(1))
+    return (
+        _cut_into_visits(single.unionByName(stand_ins, allowMissingColumns=True))
+        .join(under_way.select("user_id", (F.col("visit_no") - 1).alias("unchanged")), "user_id", "left")
+        .withColumn("visit_no", F.col("visit_no") + F.zeroifnull("unchanged"))
+        .drop("unchanged")
+    )
 
 
 def latest_long_stay(home_days: int = HOME_DAYS) -> Column:

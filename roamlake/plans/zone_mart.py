@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import month_start, utc_day, week_start
+from roamlake.operators.ranking import first_per_group
 from roamlake.operators.timeline import EVENT_ORDER
 from roamlake.plans.cities import Zones
-from roamlake.plans.staging import EVENT_TYPES, MESSAGE, is_type, located_events
-from roamlake.scratch import materialize
+from roamlake.plans.staging import EVENT_TYPES, MESSAGE, distinct_events, is_located, is_type
 
 ZONE_MART_KEYS = ["month", "week", "zone_id"]
 PERIODS = ("week", "month")
@@ -23,10 +23,10 @@ ZONE_MART_SCHEMA = "month date, week date, zone_id bigint, zone_name string, " +
 )
 
 
-def first_events(zoned: DataFrame, event_types: Sequence[str] = (MESSAGE,)) -> DataFrame:
-    """The event that registers each user: their first of the given types."""
-    first = F.min(F.struct(*EVENT_ORDER, "zone_id")).alias("first")
-    return zoned.where(is_type(*event_types)).groupBy("user_id").agg(first).select("user_id", "first.*")
+def first_events(events: DataFrame, columns: Sequence[str], event_types: Sequence[str] = (MESSAGE,)) -> DataFrame:
+    """Time, id and ``columns`` of the event that registers each user: their first of the given types."""
+    candidates = events.where(is_type(*event_types)).select("user_id", *EVENT_ORDER, *columns)
+    return first_per_group(candidates, ["user_id"], EVENT_ORDER)
 
 
 def tallies(rows: DataFrame, metric: Column, amount: int = 1) -> DataFrame:
@@ -53,16 +53,12 @@ def mart_from_tallies(entries: DataFrame, zones: Zones) -> DataFrame:
     return named.select(*ZONE_MART_KEYS, "zone_name", *counts)
 
 
-def zone_mart(zoned: DataFrame, zones: Zones, registering_types: Sequence[str] = (MESSAGE,)) -> DataFrame:
-    """The mart of distinct zoned events, which are read twice and should be stored."""
-    registrations = tallies(first_events(zoned, registering_types), F.lit(REGISTRATION))
-    return mart_from_tallies(tallies(zoned, F.col("event_type")).union(registrations), zones)
-
-
-def zone_mart_of_log(raw: DataFrame, zones: Zones) -> DataFrame:
-    """The mart of raw log rows."""
-    zoned = zones.zoned(located_events(raw)).select("user_id", *EVENT_ORDER, "event_type", "zone_id")
-    return zone_mart(materialize(zoned), zones)
+def zone_mart(events: DataFrame, zones: Zones, registering_types: Sequence[str] = (MESSAGE,)) -> DataFrame:
+    """The mart of the located events. Ignores copies."""
+    located = events.where(is_located())
+    activity = tallies(zones.zoned(distinct_events(located)), F.col("event_type"))
+    registered = zones.zoned(first_events(located, ["lat", "lon"], registering_types))
+    return mart_from_tallies(activity.union(tallies(registered, F.lit(REGISTRATION))), zones)
 
 
 def sum_of_marts(one: DataFrame, other: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def friend_suggestion_outcomes(
 def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in one city who have friends in common but have never written to each other."""
     data = Snapshot(spark, data_dir)
-    return friends.friends_of_friends(friendships(data.rows), contact_pairs(data.rows), data.locations)
+    return friends.friends_of_friends(materialize(friendships(data.rows)), contact_pairs(data.rows), data.locations)
 
 
 def similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from roamlake.functions.times import DayRange, midnight_after
 from roamlake.jobs.corrections import SUGGESTION_LAYOUT, ZONE_MART_LAYOUT, publish_suggestions, repair_zone_mart
 from roamlake.jobs.history import IncrementalUserMart
 from roamlake.jobs.marts import MARTS, MartRun, backfill, build_marts, control_totals, read_mart, run_daily
+from roamlake.plans import zone_mart as zone_counts
 from roamlake.plans.corrections import corrected_log, winning_updates
-from roamlake.plans.zone_mart import period_view, zone_mart_of_log
+from roamlake.plans.staging import event_rows
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
@@ -83,12 +84,12 @@ def zone_mart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a stored all-time zone mart that the corrections to the log insert, update or delete."""
     data = Snapshot(spark, data_dir)
     stored, zones = Table(spark, data.workspace(), ZONE_MART_LAYOUT), data.zones
-    corrected = corrected_log(data.raw, winning_updates(data.updates))
+    corrected = event_rows(corrected_log(data.raw, materialize(winning_updates(data.updates))))
     _, rebuilt = concurrently(
         spark,
         [
-            lambda: stored.replace(zone_mart_of_log(data.raw, zones)),
-            lambda: materialize(zone_mart_of_log(corrected, zones)),
+            lambda: stored.replace(zone_counts.zone_mart(data.rows, zones)),
+            lambda: materialize(zone_counts.zone_mart(corrected, zones)),
         ],
     )
     return repair_zone_mart(stored, rebuilt)
@@ -107,10 +108,10 @@ def friend_mart_changes(
 def zone_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and registrations over all history, with one row per city and week."""
     data = Snapshot(spark, data_dir)
-    return period_view(zone_mart_of_log(data.raw, data.zones), "week")
+    return zone_counts.period_view(zone_counts.zone_mart(data.rows, data.zones), "week")
 
 
 def zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and registrations over all history, with one row per city and month."""
     data = Snapshot(spark, data_dir)
-    return period_view(zone_mart_of_log(data.raw, data.zones), "month")
+    return zone_counts.period_view(zone_counts.zone_mart(data.rows, data.zones), "month")

@@ -13,7 +13,7 @@ from roamlake.plans.friends import suggestions
 from roamlake.plans.places import PLACE_LINE_SCHEMA, clean_places
 from roamlake.plans.positions import last_locations
 from roamlake.plans.staging import distinct_events, event_rows, located_events
-from roamlake.plans.visits import is_trail_message, visits
+from roamlake.plans.visits import visits
 from roamlake.scratch import materialize, scratch_path
 from roamlake.sources.city_file import CITY_FILE_SCHEMA, write_city_file
 from roamlake.sources.event_log import read_log, read_updates
@@ -90,7 +90,7 @@ class Snapshot:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return visits(self.zones.zoned(distinct_events(self.rows.where(is_trail_message()))))
+        return visits(self.rows, self.zones)
 
     @cached_property
     def locations(self) -> DataFrame:

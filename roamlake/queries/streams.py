@@ -12,12 +12,13 @@ from roamlake.streaming.friends import FriendMartStream
 from roamlake.streaming.ingest import ZonedIngest
 from roamlake.streaming.job import StreamJob
 from roamlake.streaming.reactions import ReactionMatchStream
+from roamlake.streaming.replay import replay
 from roamlake.streaming.users import LastLocationStream, VisitStream
 
 
 def _replay_log(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
-    return job(spark, data.zones, data.workspace()).replay(data.raw)
+    return replay(job(spark, data.zones, data.workspace()), data.log_path)
 
 
 def stream_zoned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +66,4 @@ def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     job = CorrectedCounts(spark, data.zones, data.workspace())
     job.start_from(data.raw)
-    return job.replay(data.updates)
+    return replay(job, data.path("event_updates"))

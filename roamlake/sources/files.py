@@ -38,6 +38,9 @@ class Location:
         """The time since the file was last written or touched."""
         return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
+    def set_modified(self, unix_seconds: float) -> None:
+        self._fs.setTimes(self._path, int(unix_seconds * 1000), -1)
+
     def touch(self) -> None:
         """Write an empty marker file."""
         self._fs.create(self._path, True).close()

@@ -24,8 +24,12 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_sorted(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace a table without folders. Each key is in one file, sorted, so a lookup reads few row groups."""
-    rows.hint("rebalance", *keys).sortWithinPartitions(*keys).write.parquet(path, "overwrite")
+    """Replace a table with rows that were grouped by ``keys``.
+
+    The grouping has already spread the keys over the files by their hash. Each file is sorted by them, so a lookup
+    reads few row groups.
+    """
+    rows.sortWithinPartitions(*keys).write.parquet(path, "overwrite")
 
 
 def folder_values(spark: SparkSession, path: str, column: str) -> list[str]:

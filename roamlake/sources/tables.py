@@ -1,11 +1,10 @@
-"""Stored Parquet tables that jobs change in place, and ledgers of what they have already seen.
+"""Stored Parquet tables that jobs change in place.
 
-Both assume one writer at a time. Readers need nothing from this module: a table is plain partitioned Parquet.
+They assume one writer at a time. Readers need nothing from this module: a table is plain partitioned Parquet.
 """
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamlake.operators.changes import DELETE
-from roamlake.scratch import materialize
 from roamlake.sources.files import Location
 from roamlake.sources.folders import (
     append_to_folders,
@@ -83,12 +81,13 @@ class Table:
         """Make ``rows`` the whole table."""
         write_folders(self._as_stored(rows), self.path, self.layout.folder, self.layout.keys)
 
-    def append_missing(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Add the rows, distinct by key, that are not stored yet. No existing file is rewritten.
+    def append_missing(self, rows: DataFrame, folders: Collection[str], among: Column | None = None) -> None:
+        """Add the rows, distinct by key and all of the given folders, that are not stored yet.
 
-        ``among`` is a condition that all the rows meet; it narrows the search of the stored ones.
+        No existing file is rewritten. ``among`` is a condition that all the rows meet; it narrows the search of
+        the stored ones.
         """
-        stored = self.read_for_update(self.folders_of(rows))
+        stored = self.read_for_update(folders)
         if among is not None:
             stored = stored.where(among)
         missing = self._as_stored(rows.join(stored, list(self.layout.keys), "left_anti"))
@@ -117,7 +116,7 @@ class Table:
             .unionByName(deltas)
             .groupBy(*self.layout.keys)
             .agg(*[F.sum(name).alias(name) for name in counts])
-            .where(functools.reduce(lambda a, b: a | b, [F.col(name) != 0 for name in counts]))
+            .where(" OR ".join(f"{name} != 0" for name in counts))
         )
         self.rewrite(folders, totals, label)
 
@@ -160,44 +159,3 @@ class Table:
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return self._with_folder(rows).select(self._stored_columns)
-
-
-def spanned_by(rows: DataFrame, day: str, margin_days: int = 0) -> Column:
-    """Whether the date column ``day`` lies in the range that ``rows`` span, as constants that a scan can use."""
-    number = F.unix_date(day)
-    first, last = rows.agg(F.min(number) - margin_days, F.max(number) + margin_days).first()
-    return F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
-
-
-class Ledger:
-    """Rows recorded batch by batch, one folder each.
-
-    A batch that runs again sees what it saw the first time and replaces its own folder, so whatever is
-    derived from a ledger comes out the same after a stop.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self.columns = StructType.fromDDL(schema).names
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows of all batches but the one labelled ``without``."""
-        labels = [label for label in folder_values(self.spark, self.path, "batch") if label != without]
-        return self._read(labels)
-
-    def record(self, label: str, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        rows.select(self.columns).write.parquet(f"{self.path}/batch={label}", "overwrite")
-        return self._read([label])
-
-    def admit(self, label: str, events: DataFrame) -> DataFrame:
-        """Record and return those of the distinct ``events`` that no other batch has brought.
-
-        Copies of an event share its ``date``, so only files that overlap the batch's dates are scanned.
-        """
-        events = materialize(events.select(self.columns))
-        seen = self.read(without=label).where(spanned_by(events, "date"))
-        return self.record(label, events.join(seen, "event_id", "left_anti").sortWithinPartitions("date"))
-
-    def _read(self, labels: Sequence[str]) -> DataFrame:
-        return read_folders(self.spark, self.path, f"{self.schema}, batch string", "batch", labels).drop("batch")

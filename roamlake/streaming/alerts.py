@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roamlake.functions.times import utc_day
+from roamlake.jobs.seen import SeenEvents
+from roamlake.operators.pairs import PAIR
 from roamlake.plans.cities import Zones
 from roamlake.plans.meetings import (
+    FIRST_LETTER_SCHEMA,
     MEETING_SCHEMA,
     QUIET_DAYS,
-    first_letters,
+    earlier_first_letters,
     friends_since,
     meetings,
     new_meetings,
     notifications,
 )
-from roamlake.plans.staging import event_rows, located_events
-from roamlake.sources.tables import Ledger, spanned_by
+from roamlake.plans.staging import event_rows, is_located
+from roamlake.session import concurrently
+from roamlake.sources.ledgers import Journal, Ledger
 from roamlake.streaming.job import StreamJob
 
-SIGHTING_SCHEMA = """
-    event_id bigint, user_id bigint, event_ts timestamp, lat double, lon double, zone_id bigint,
-    event_day date, date date
-"""
-LETTER_SCHEMA = "user_id bigint, message_to bigint, event_ts timestamp"
-
 
 class NearbyAlertStream(StreamJob):
     """Alerts both friends when one is seen within a kilometre of where the other was in the last hour.
@@ -37,23 +33,24 @@ class NearbyAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.meetings = Ledger(spark, f"{target}/meetings", f"{MEETING_SCHEMA}, is_alert boolean")
-        self._sightings = Ledger(spark, f"{target}/sightings", SIGHTING_SCHEMA)
-        self._letters = Ledger(spark, f"{target}/letters", LETTER_SCHEMA)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._record_first_letters(first_letters(event_rows(batch)), label)
-        located = self.zones.assign(located_events(batch))
-        fresh = self._sightings.admit(label, located.withColumn("event_day", utc_day("event_ts")))
-        around = self._sightings.read().where(spanned_by(fresh, "event_day", margin_days=1))
-        known = self.meetings.read(without=label).where(spanned_by(fresh, "event_day", margin_days=QUIET_DAYS + 1))
-        found = meetings(around, friends_since(self._letters.read()), fresh)
-        self.meetings.record(label, new_meetings(found, known))
-
-    def _record_first_letters(self, firsts: DataFrame, label: str) -> None:
-        direction = ["user_id", "message_to"]
-        known = self._letters.read(without=label).groupBy(*direction).agg(F.min("event_ts").alias("known_ts"))
-        is_earlier = F.col("known_ts").isNull() | (F.col("event_ts") < F.col("known_ts"))
-        self._letters.record(label, firsts.join(known, direction, "left").where(is_earlier))
+        self._sightings = SeenEvents(spark, f"{target}/sightings", zones, "lat double", "lon double")
+        self._letters = Journal(spark, f"{target}/first_letters", FIRST_LETTER_SCHEMA, PAIR)
+
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        return event_rows(arriving).select(*self._sightings.input_columns, "message_to")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        (fresh, days), _ = concurrently(
+            self.spark,
+            [
+                lambda: self._sightings.admit(batch, rows.where(is_located())),
+                lambda: self._letters.upsert(batch, earlier_first_letters(rows, self._letters.read(before=batch))),
+            ],
+        )
+        sightings = self._sightings.earlier(batch, days.widened(1)).unionByName(fresh)
+        found = meetings(sightings, friends_since(self._letters.read()), fresh)
+        known = self.meetings.read(self.meetings.batches(before=batch))
+        self.meetings.record(batch, new_meetings(found, known.where(days.widened(QUIET_DAYS + 1).covers("event_day"))))
 
     def read(self) -> DataFrame:
         return notifications(self.meetings.read().where("is_alert"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.times import month_start, utc_day, week_start
 from roamlake.jobs.corrections import ZONE_MART_LAYOUT
+from roamlake.jobs.seen import SeenEvents
 from roamlake.operators.changes import diff
-from roamlake.operators.ranking import last_per_group
+from roamlake.operators.skew import splittable
 from roamlake.operators.timeline import EVENT_ORDER
 from roamlake.plans.cities import Zones
 from roamlake.plans.corrections import VERSION_ORDER, winning_updates
@@ -16,6 +17,7 @@ from roamlake.plans.staging import (
     EVENT_TYPES,
     TYPE_COUNTS,
     counts_by_type,
+    event_rows,
     flat_columns,
     is_event,
     is_type,
@@ -31,17 +33,20 @@ from roamlake.plans.zone_mart import (
 )
 from roamlake.scratch import materialize
 from roamlake.sources.event_log import UPDATE_SCHEMA
-from roamlake.sources.tables import Layout, Ledger, Table
+from roamlake.sources.folders import no_rows
+from roamlake.sources.ledgers import Journal
+from roamlake.sources.tables import Layout, Table
 from roamlake.streaming.job import StreamJob
 
 COUNTS_SCHEMA = "messages bigint, reactions bigint, subscriptions bigint"
-SEEN_SCHEMA = "event_id bigint, event_type string, user_id bigint, event_ts timestamp, zone_id bigint, date date"
 REGISTRATION_SCHEMA = """
     user_id bigint, event_ts timestamp, event_id bigint, zone_id bigint,
     replaced struct<event_ts: timestamp, event_id: bigint, zone_id: bigint>
 """
 CELL_TYPE = "struct<zone_id: bigint, event_day: date, event_type: string>"
 VERSION_SCHEMA = f"event_id bigint, received_at timestamp, update_id bigint, cell {CELL_TYPE}, replaced {CELL_TYPE}"
+# The uncorrected log is recorded as the batch before the stream's first.
+LOG_BATCH = -1
 WINDOW_LAYOUT = Layout(
     f"zone_id bigint, window_start timestamp, {COUNTS_SCHEMA}, week date",
     ["zone_id", "window_start"],
@@ -56,35 +61,45 @@ DAILY_LAYOUT = Layout(
 )
 
 
-class SlidingCounts(StreamJob):
+class _EventCounter(StreamJob):
+    """A job that counts every event with a zone exactly once."""
+
+    def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
+        super().__init__(spark, zones, target)
+        self._seen = SeenEvents(spark, f"{target}/seen", zones)
+
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        return event_rows(arriving).where(self.zones.has_zone()).select(self._seen.input_columns)
+
+
+class SlidingCounts(_EventCounter):
     """Events per zone and type in windows of an hour that start every quarter of an hour."""
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.windows = Table(spark, f"{target}/windows", WINDOW_LAYOUT)
-        self._seen = Ledger(spark, f"{target}/seen", SEEN_SCHEMA)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        fresh = self._seen.admit(label, self.zones.zoned(located_events(batch)))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        fresh = self._seen.admit(batch, rows).events
         counts = fresh.groupBy("zone_id", F.window("event_ts", "1 hour", "15 minutes")).agg(*counts_by_type())
-        self.windows.add(counts.select("zone_id", F.col("window.start").alias("window_start"), *TYPE_COUNTS), label)
+        deltas = counts.select("zone_id", F.col("window.start").alias("window_start"), *TYPE_COUNTS)
+        self.windows.add(deltas, label=str(batch))
 
     def read(self) -> DataFrame:
         return self.windows.read()
 
 
-class ZoneMartStream(StreamJob):
+class ZoneMartStream(_EventCounter):
     """The zone mart over the whole history. A late first message moves its user's registration."""
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.mart = Table(spark, f"{target}/zone_mart", ZONE_MART_LAYOUT)
-        self._seen = Ledger(spark, f"{target}/seen", SEEN_SCHEMA)
-        self._registrations = Ledger(spark, f"{target}/registrations", REGISTRATION_SCHEMA)
+        self._registrations = Journal(spark, f"{target}/registrations", REGISTRATION_SCHEMA, ["user_id"])
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        fresh = self._seen.admit(label, self.zones.zoned(located_events(batch)))
-        registered = self._register(fresh, label)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        fresh = self._seen.admit(batch, rows).events
+        registered = self._register(fresh, batch)
         withdrawn = registered.where(F.col("replaced").isNotNull()).select("replaced.*")
         entries = (
             tallies(fresh, F.col("event_type"))
@@ -93,14 +108,17 @@ class ZoneMartStream(StreamJob):
         )
         stored = self.mart.read_for_update()
         updated = sum_of_marts(stored, mart_from_tallies(entries, self.zones))
-        self.mart.apply(materialize(diff(stored, updated, ZONE_MART_KEYS)), label)
+        self.mart.apply(materialize(diff(stored, updated, ZONE_MART_KEYS)), label=str(batch))
 
-    def _register(self, fresh: DataFrame, label: str) -> DataFrame:
+    def _register(self, fresh: DataFrame, batch: int) -> DataFrame:
         """Record the batch's messages that are their users' first so far, each with the one it ``replaced``."""
-        known = self._registrations.read(without=label).groupBy("user_id")
-        known = known.agg(F.min(F.struct(*EVENT_ORDER, "zone_id")).alias("replaced"))
-        is_first = F.col("replaced").isNull() | (F.struct(*EVENT_ORDER, "zone_id") < F.col("replaced"))
-        return self._registrations.record(label, first_events(fresh).join(known, "user_id", "left").where(is_first))
+        registration = F.struct(*EVENT_ORDER, "zone_id")
+        known = self._registrations.read(before=batch, among=splittable(fresh.select("user_id").distinct()))
+        offered = first_events(fresh, ["zone_id"]).join(
+            known.select("user_id", registration.alias("replaced")), "user_id", "left"
+        )
+        is_first = F.col("replaced").isNull() | (registration < F.col("replaced"))
+        return self._registrations.upsert(batch, offered.where(is_first))
 
     def read(self) -> DataFrame:
         return self.mart.read()
@@ -109,55 +127,52 @@ class ZoneMartStream(StreamJob):
 class CorrectedCounts(StreamJob):
     """Daily counts per zone that start from the log and follow a stream of corrections and withdrawals.
 
-    A ledger tells for each event its latest version and the ``cell`` (zone, day and type) that it counts in,
+    A journal tells for each event its latest version and the ``cell`` (zone, day and type) that it counts in,
     if any. An update that wins moves the event from that cell to its own.
     """
 
     schema = UPDATE_SCHEMA
-    arrival_order = VERSION_ORDER
-    INITIAL = "log"
+    arrival_column = "received_at"
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.counts = Table(spark, f"{target}/counts", DAILY_LAYOUT)
-        self._versions = Ledger(spark, f"{target}/versions", VERSION_SCHEMA)
+        self._versions = Journal(spark, f"{target}/versions", VERSION_SCHEMA, ["event_id"])
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the counts of the uncorrected log. Call this before the stream starts; only the first call acts."""
-        if self.counts.is_applied(self.INITIAL):
+        if self.counts.is_applied(str(LOG_BATCH)):
             return
-        logged = self.zones.zoned(located_events(raw)).select("event_id", self._cell().alias("cell"))
-        no_versions = self._versions.read().limit(0)
-        self._move(no_versions.unionByName(logged, allowMissingColumns=True), self.INITIAL)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        flat = batch.select(*flat_columns(), *VERSION_ORDER, (is_event() & ~F.col("deleted")).alias("counts"))
-        cell = F.when(F.col("counts") & F.col("zone_id").isNotNull(), self._cell())
-        offered = self.zones.assign(winning_updates(flat)).select("event_id", *VERSION_ORDER, cell.alias("cell"))
-        offered = materialize(offered)
-        history = self._versions.read(without=label).join(offered, "event_id", "left_semi")
+        logged = self.zones.zoned(located_events(raw)).select("event_id", _cell().alias("cell"))
+        self._move(no_rows(self.spark, VERSION_SCHEMA).unionByName(logged, allowMissingColumns=True), LOG_BATCH)
+
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        flat = arriving.select(*flat_columns(), *VERSION_ORDER, (is_event() & ~F.col("deleted")).alias("counts"))
+        return flat.select("event_id", *VERSION_ORDER, "event_type", "event_ts", "lat", "lon", "counts")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        cell = F.when(F.col("counts") & F.col("zone_id").isNotNull(), _cell()).alias("cell")
+        offered = materialize(self.zones.assign(winning_updates(rows)).select("event_id", *VERSION_ORDER, cell))
         version = F.struct(*VERSION_ORDER)
-        current = last_per_group(history, ["event_id"], VERSION_ORDER).select(
+        current = self._versions.read(before=batch, among=offered.select("event_id")).select(
             "event_id", version.alias("current"), F.col("cell").alias("replaced")
         )
         wins = F.col("current").isNull() | (version > F.col("current"))
-        self._move(offered.join(current, "event_id", "left").where(wins), label)
-
-    @staticmethod
-    def _cell() -> Column:
-        return F.struct("zone_id", utc_day("event_ts").alias("event_day"), "event_type")
-
-    def _move(self, versions: DataFrame, label: str) -> None:
-        step = F.when(F.col("side") == "cell", 1).otherwise(-1)
-        deltas = (
-            self._versions.record(label, versions)
-            .unpivot([], ["cell", "replaced"], "side", "place")
-            .where(F.col("place").isNotNull())
-            .select("side", "place.*")
-            .groupBy("zone_id", "event_day")
-            .agg(*[F.sum(F.when(is_type(kind), step).otherwise(0)).alias(name) for kind, name in zip(EVENT_TYPES, TYPE_COUNTS)])
-        )
-        self.counts.add(deltas, label)
+        self._move(offered.join(current, "event_id", "left").where(wins), batch)
+
+    def _move(self, versions: DataFrame, batch: int) -> None:
+        """Record new versions, counting each into its ``cell`` and out of the one it ``replaced``."""
+        steps = [F.struct(f"{side}.*", F.lit(step).alias("step")) for side, step in (("cell", 1), ("replaced", -1))]
+        totals = [
+            F.sum(F.when(is_type(kind), F.col("step")).otherwise(0)).alias(name)
+            for kind, name in zip(EVENT_TYPES, TYPE_COUNTS)
+        ]
+        moves = self._versions.upsert(batch, versions).select(F.inline(F.array(*steps))).dropna()
+        self.counts.add(moves.groupBy("zone_id", "event_day").agg(*totals), label=str(batch))
 
     def read(self) -> DataFrame:
         return self.counts.read()
+
+
+def _cell() -> Column:
+    return F.struct("zone_id", utc_day("event_ts").alias("event_day"), "event_type")

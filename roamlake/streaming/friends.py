@@ -6,73 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
-from roamlake.jobs.corrections import SUGGESTION_LAYOUT
+from roamlake.operators.changes import DELETE
 from roamlake.operators.pairs import PAIR
 from roamlake.plans.cities import Zones
-from roamlake.plans.contacts import contact_pairs, subscribers
-from roamlake.plans.friends import nearby_co_subscribers_of, placed_subscribers, suggestion_changes
-from roamlake.plans.positions import last_locations
+from roamlake.plans.contacts import contact_pairs, social_acts, subscribers
+from roamlake.plans.friends import SUGGESTION_SCHEMA, nearby_co_subscribers_of, placed_subscribers, suggestion_changes
+from roamlake.plans.positions import LOCATION_SCHEMA, last_locations
 from roamlake.plans.staging import event_rows
-from roamlake.scratch import materialize, materialize_all
+from roamlake.scratch import materialize
 from roamlake.session import concurrently
-from roamlake.sources.tables import Layout, Table
+from roamlake.sources.ledgers import Journal
 from roamlake.streaming.job import StreamJob
-from roamlake.streaming.users import LOCATION_LAYOUT
 
-SUBSCRIBER_LAYOUT = Layout.bucketed("user_id bigint, channel_id bigint", ["user_id", "channel_id"])
-CONTACT_LAYOUT = Layout.bucketed("user_left bigint, user_right bigint", PAIR)
+SUBSCRIBER_SCHEMA = "user_id bigint, channel_id bigint"
+CONTACT_SCHEMA = "user_left bigint, user_right bigint"
 
 
 class FriendMartStream(StreamJob):
     """The current suggestions over the whole history.
 
-    Positions, subscriptions and contacts only ever advance, so applying a batch to them twice does no harm.
-    Pairs are searched again only for the users who moved or subscribed in the batch.
+    A suggestion can only change if one of its users acts, so pairs are searched again just for the users
+    of the batch.
     """
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
-        self.suggestions = Table(spark, f"{target}/suggestions", SUGGESTION_LAYOUT)
-        self._locations = Table(spark, f"{target}/locations", LOCATION_LAYOUT)
-        self._subscribers = Table(spark, f"{target}/subscribers", SUBSCRIBER_LAYOUT)
-        self._contacts = Table(spark, f"{target}/contacts", CONTACT_LAYOUT)
+        self.suggestions = Journal(spark, f"{target}/suggestions", SUGGESTION_SCHEMA, PAIR)
+        self._locations = Journal(spark, f"{target}/locations", LOCATION_SCHEMA, ["user_id"])
+        self._subscribers = Journal(spark, f"{target}/subscribers", SUBSCRIBER_SCHEMA, ["user_id", "channel_id"])
+        self._contacts = Journal(spark, f"{target}/contacts", CONTACT_SCHEMA, PAIR)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        rows = event_rows(batch)
-        seen_at, subscribed, wrote = materialize_all(
-            last_locations(rows, self.zones), subscribers(rows), contact_pairs(rows)
-        )
-        concurrently(
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        return social_acts(event_rows(arriving))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        acting, *_ = concurrently(
             self.spark,
             [
-                lambda: self._advance_locations(seen_at),
-                lambda: self._subscribers.append_missing(subscribed),
-                lambda: self._contacts.append_missing(wrote),
+                lambda: materialize(rows.select("user_id").distinct()),
+                lambda: self._locations.upsert(batch, self._newer_locations(rows, batch)),
+                lambda: self._subscribers.upsert(batch, subscribers(rows)),
+                lambda: self._contacts.upsert(batch, contact_pairs(rows)),
             ],
         )
-        touched = seen_at.select("user_id").union(subscribed.select("user_id")).distinct()
-        stored = self.suggestions.read_for_update()
-        in_question = (
-            stored.join(touched.toDF("user_left"), "user_left", "left_semi")
-            .unionByName(stored.join(touched.toDF("user_right"), "user_right", "left_semi"))
-            .unionByName(stored.join(wrote, PAIR, "left_semi"))
-            .distinct()
-        )
-        self.suggestions.apply(materialize(suggestion_changes(in_question, self._suggestions_of(touched))))
+        is_in_question = F.col("user_left").isin(acting) | F.col("user_right").isin(acting)
+        stored = self.suggestions.read(before=batch).where(is_in_question)
+        changes = suggestion_changes(stored, self._suggestions_of(acting))
+        self.suggestions.upsert(batch, changes, removed=F.col("change") == DELETE)
 
-    def _advance_locations(self, seen_at: DataFrame) -> None:
+    def _newer_locations(self, rows: DataFrame, batch: int) -> DataFrame:
         moment = F.struct("act_ts", "event_id")
-        known = self._locations.read_for_update().select("user_id", moment.alias("known"))
-        newer = seen_at.join(known, "user_id", "left").where(F.col("known").isNull() | (moment > F.col("known")))
-        self._locations.upsert(newer)
+        known = self._locations.read(before=batch).select("user_id", moment.alias("known"))
+        offered = last_locations(rows, self.zones).join(known, "user_id", "left")
+        return offered.where(F.col("known").isNull() | (moment > F.col("known")))
 
     def _suggestions_of(self, users: DataFrame) -> DataFrame:
-        placed = (
-            placed_subscribers(self._subscribers.read(), self._locations.read())
-            .join(users.withColumn("touched", F.lit(True)), "user_id", "left")
-            .withColumn("touched", is_true("touched"))
-        )
-        return nearby_co_subscribers_of(materialize(placed), "touched").join(self._contacts.read(), PAIR, "left_anti")
+        locations = self._locations.read().join(users.withColumn("acts", F.lit(True)), "user_id", "left")
+        placed = placed_subscribers(self._subscribers.read(), locations.withColumn("acts", is_true("acts")), "acts")
+        return nearby_co_subscribers_of(materialize(placed), "acts").join(self._contacts.read(), PAIR, "left_anti")
 
     def read(self) -> DataFrame:
         return self.suggestions.read()

@@ -8,7 +8,6 @@ from roamlake.jobs.dimensions import zoned_table
 from roamlake.plans.cities import Zones
 from roamlake.plans.quality import faulty_rows
 from roamlake.plans.staging import distinct_events, event_rows, fatal_faults
-from roamlake.scratch import materialize
 from roamlake.session import concurrently
 from roamlake.sources.event_log import LOG_SCHEMA
 from roamlake.sources.tables import Layout, Table
@@ -28,13 +27,16 @@ class ZonedIngest(StreamJob):
         self.events = zoned_table(spark, target)
         self.quarantine = Table(spark, f"{target}/quarantine", REJECTED_LAYOUT)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        events = self.zones.locate(distinct_events(event_rows(batch)))
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        return arriving
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        dates = self.events.folders_of(rows)
         concurrently(
             self.spark,
             [
-                lambda: self.events.append_missing(materialize(events)),
-                lambda: self.quarantine.append_missing(materialize(faulty_rows(batch, fatal_faults()))),
+                lambda: self.events.append_missing(self.zones.locate(distinct_events(event_rows(rows))), dates),
+                lambda: self.quarantine.append_missing(faulty_rows(rows, fatal_faults()), dates),
             ],
         )
 

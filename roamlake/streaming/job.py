@@ -7,15 +7,14 @@ asks for them.
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roamlake.plans.cities import Zones
-from roamlake.scratch import scratch_path, scratch_scope
-from roamlake.session import shuffle_partitions
+from roamlake.scratch import scratch_scope
 from roamlake.sources.event_log import LOG_SCHEMA
 
 
@@ -23,18 +22,18 @@ class StreamJob(ABC):
     """Keeps the tables under ``target`` current with the Parquet files that arrive in a folder."""
 
     schema = LOG_SCHEMA
-    arrival_order = ("date", "event_id")
+    arrival_column = "date"
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         self.spark, self.zones, self.target = spark, zones, target
 
+    @abstractmethod
     def transform(self, arriving: DataFrame) -> DataFrame:
-        """The part of the work that runs in the streaming query itself."""
-        return arriving
+        """The part of the work that runs in the streaming query itself, where it can prune the scan."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Store the effects of one batch. After a stop it is called again with the same rows and label."""
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the effects of one transformed batch. After a stop it is called again with the same arguments."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -43,16 +42,16 @@ class StreamJob(ABC):
     def start(self, source: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every ``interval`` (such as ``1 minute``), or else until caught up."""
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
+        def on_batch(rows: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):
-                self.apply(batch, str(batch_id))
+                self.apply(rows, batch)
 
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(reader.parquet(source))
+            self.transform(reader.parquet(source).select(StructType.fromDDL(self.schema).names))
             .writeStream.foreachBatch(on_batch)
             .outputMode("update")
             .option("checkpointLocation", f"{self.target}/_checkpoint")
@@ -64,10 +63,3 @@ class StreamJob(ABC):
         """Process the files that have arrived so far and return the result."""
         self.start(source, files_per_batch).awaitTermination()
         return self.read()
-
-    def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:
-        """Play stored rows to a new job in several batches, roughly as they once arrived, and return the result."""
-        files_per_batch = math.ceil(shuffle_partitions(self.spark) / batches)
-        inbox = scratch_path(self.spark, "inbox")
-        rows.repartitionByRange(batches * files_per_batch, *self.arrival_order).write.parquet(inbox)
-        return self.catch_up(inbox, files_per_batch)

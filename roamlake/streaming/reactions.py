@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roamlake.functions.times import utc_day
+from roamlake.jobs.seen import SeenEvents
+from roamlake.operators.skew import splittable
 from roamlake.plans.cities import Zones
 from roamlake.plans.messaging import match_reactions, thread_events
-from roamlake.plans.staging import MESSAGE, REACTION, distinct_events, event_rows, is_type
+from roamlake.plans.staging import MESSAGE, REACTION, event_rows, is_type
 from roamlake.scratch import materialize
-from roamlake.sources.tables import Ledger, spanned_by
+from roamlake.sources.ledgers import Ledger
 from roamlake.streaming.job import StreamJob
 
-THREAD_SCHEMA = """
-    event_id bigint, event_type string, message_id bigint, event_ts timestamp, zone_id bigint,
-    event_day date, date date
-"""
 MATCH_SCHEMA = """
     reaction_event_id bigint, message_event_id bigint, message_id bigint, reaction_zone_id bigint,
     message_zone_id bigint, delay_seconds bigint
@@ -29,17 +25,19 @@ class ReactionMatchStream(StreamJob):
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.matches = Ledger(spark, f"{target}/matches", MATCH_SCHEMA)
-        self._seen = Ledger(spark, f"{target}/seen", THREAD_SCHEMA)
+        self._seen = SeenEvents(spark, f"{target}/seen", zones, "message_id bigint")
+
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        return thread_events(event_rows(arriving)).select(self._seen.input_columns)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        events = self.zones.assign(distinct_events(thread_events(event_rows(batch))))
-        fresh = self._seen.admit(label, events.withColumn("event_day", utc_day("event_ts")))
-        close_in_time = self._seen.read(without=label).where(spanned_by(fresh, "event_day", margin_days=1))
-        waiting = materialize(close_in_time.join(fresh, "message_id", "left_semi"))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        fresh, days = self._seen.admit(batch, rows)
+        threads = splittable(fresh.select("message_id").distinct())
+        waiting = materialize(self._seen.earlier(batch, days.widened(1)).join(threads, "message_id", "left_semi"))
         reaction, message = is_type(REACTION), is_type(MESSAGE)
         with_new_reaction = match_reactions(fresh.where(reaction), fresh.unionByName(waiting).where(message))
         with_new_message = match_reactions(waiting.where(reaction), fresh.where(message))
-        self.matches.record(label, with_new_reaction.union(with_new_message))
+        self.matches.record(batch, with_new_reaction.union(with_new_message))
 
     def read(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("batch")

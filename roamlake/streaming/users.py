@@ -9,12 +9,9 @@ from roamlake.plans.cities import Zones
 from roamlake.plans.positions import LOCATION_SCHEMA, last_positions
 from roamlake.plans.staging import event_rows
 from roamlake.plans.visits import VISIT_COLUMNS
-from roamlake.scratch import materialize
-from roamlake.sources.tables import Layout, Table
+from roamlake.sources.ledgers import Journal
 from roamlake.streaming.job import StreamJob
 
-LOCATION_LAYOUT = Layout.bucketed(LOCATION_SCHEMA, ["user_id"])
-
 
 class LastLocationStream(StreamJob):
     """Every user's latest position and zone.
@@ -25,13 +22,13 @@ class LastLocationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
-        self.locations = Table(spark, f"{target}/locations", LOCATION_LAYOUT)
+        self.locations = Journal(spark, f"{target}/locations", LOCATION_SCHEMA, ["user_id"])
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return last_positions(event_rows(arriving))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.locations.upsert(self.zones.assign(materialize(batch)))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.locations.upsert(batch, self.zones.assign(rows))
 
     def read(self) -> DataFrame:
         return self.locations.read()
@@ -44,8 +41,11 @@ class VisitStream(StreamJob):
         super().__init__(spark, zones, target)
         self._history = VisitHistory(spark, target, zones)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._history.absorb(batch, label)
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        return self._history.messages_of(arriving)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._history.absorb(rows, batch)
 
     def read(self) -> DataFrame:
         return self._history.visits.read().select(VISIT_COLUMNS)

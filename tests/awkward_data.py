@@ -128,7 +128,8 @@ def _text_events(rng: random.Random) -> list[dict]:
     def row(event_id: int) -> dict:
         ids = ["message_id", "message_from", "message_to", "user", "subscription_channel"]
         pick = rng.choice if event_id % 2 else lambda values: rng.choice(values[:2])
-        payload = {name: pick(TEXT_IDS) for name in ids} | {"message_ts": pick(TEXT_TIMES), "datetime": pick(TEXT_TIMES)}
+        payload = {name: pick(TEXT_IDS) for name in ids}
+        payload |= {"message_ts": pick(TEXT_TIMES), "datetime": pick(TEXT_TIMES)}
         position = {"lat": pick(TEXT_ANGLES), "lon": pick(TEXT_ANGLES)}
         return message(event_id, 1, "2022-05-31") | {"event": payload if event_id % 25 else None} | position
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import os
+import time
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -96,8 +99,10 @@ def write_tables(folder: Path, geo_events=(), geo_cities=CITIES, **others) -> st
 
 
 def write_day_folders(folder: Path, events: Iterable[dict]) -> str:
-    """Write a log with one folder per date."""
+    """Write a log with one folder per date, its files dated in that order."""
     pq.write_to_dataset(pa.Table.from_pylist(list(events), pa.schema(LOG)), folder, partition_cols=["date"])
+    for age, file in enumerate(sorted(folder.rglob("*.parquet"), reverse=True)):
+        os.utime(file, (0, time.time() - age))
     return str(folder)
 
 
@@ -119,6 +124,10 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
+def north_of(position: tuple[float, float], km: float) -> tuple[float, float]:
+    return position[0] + math.degrees(km / 6371), position[1]
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """Each Parquet file below a folder with the time it was written, to tell whether it was touched."""
     return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}

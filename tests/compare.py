@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from roamlake.queries.definitions import definition
+from roamlake.queries.definitions import definition, is_defined
+from tests.builders import SCHEMAS, tuples
 
-TABLES = ("geo_events", "event_updates", "text_events", "geo_cities", "geo_cities_revised", "place_lines")
 
+def query(name: str, *data: str):
+    """Mark a test to get the ``result`` of the named query on each of these folders."""
+    return pytest.mark.parametrize("name, data", [(name, each) for each in data])
 
-def run_definition(name: str, data_dir: str) -> pa.Table:
-    """The result of a SQL definition over the tables of a folder."""
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables of a folder and the SQL definitions."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(definition(name)).to_arrow_table()
+        for name in filter(is_defined, set(re.findall(r"\w+", statement))):
+            database.sql(definition(name)).create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
+def run_definition(name: str, data_dir: str) -> pa.Table:
+    return run_sql(f"SELECT * FROM {name}", data_dir)
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return tuples(run_sql(statement, data_dir))
 
 
 def _in_order(table: pa.Table) -> pa.Table:

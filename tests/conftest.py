@@ -1,24 +1,32 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from roamlake.queries.catalog import QUERIES
+from roamlake.queries.snapshot import RUN_DATE
 from roamlake.session import SETTINGS
 from tests import awkward_data
+from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session whose time zone is far from UTC, on which no result may depend."""
     settings = SETTINGS | {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
-        "spark.ui.enabled": "false",
+        # Most generated code runs on a few rows only, so the JVM's optimising compiler would be wasted on it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").appName("roamlake-tests").config(map=settings).getOrCreate()
@@ -29,22 +37,58 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
+    changed = {}
 
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            changed.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    for name, before in changed.items():
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture
+def no_broadcasts(configure):
+    """Make joins take the way that they take on large data."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return awkward_data.write(tmp_path_factory.mktemp("awkward"))
+def folders(tmp_path_factory) -> dict[str, str]:
+    """The folders of input tables that tests choose from with their ``data`` parameter."""
+    events = awkward_data.events()
+    filed_in_time = [event for event in events if event["date"] <= RUN_DATE]
+    return {
+        "awkward": awkward_data.write(tmp_path_factory.mktemp("awkward")),
+        "awkward_past": write_tables(tmp_path_factory.mktemp("past"), filed_in_time, awkward_data.CITIES),
+        "no_cities": write_tables(tmp_path_factory.mktemp("no_cities"), events, geo_cities=()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), geo_cities=()),
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+    }
+
+
+@pytest.fixture
+def data_dir(folders, data) -> str:
+    return folders[data]
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, folders):
+    """The queries of a module's selected tests. One small query leaves most cores idle, so several run at once."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = dict.fromkeys((test.callspec.params["name"], test.callspec.params["data"]) for test in tests)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {case: pool.submit(lambda name, data: QUERIES[name](spark, folders[data]).toArrow(), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, name, data):
+    """The rows of the query ``name`` on the tables ``data``, as an Arrow table."""
+    return started_queries[name, data].result()

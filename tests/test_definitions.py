@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from roamlake.queries.catalog import QUERIES
 from roamlake.queries.definitions import is_defined
-from tests.builders import write_tables
 from tests.compare import assert_same_table, run_definition
 
 # Queries whose definition goes by the name of what they compute.
@@ -27,34 +24,21 @@ DEFINED = [name for name in QUERIES if is_defined(DEFINED_AS.get(name, name))]
 ROWS_WITHOUT_INPUT = {"daily_marts_run": 3, "marts_backfill": 12}
 
 
-@pytest.fixture(scope="module")
-def folders(awkward_dir, sample_dir, tmp_path_factory):
-    empty = write_tables(tmp_path_factory.mktemp("empty"), geo_cities=())
-    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The future result of each selected case. One small query leaves most cores idle, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def run(name: str, data: str):
-        return QUERIES[name](spark, folders[data]).toArrow()
-
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data", ["awkward", "sample"])
-def test_query_equals_its_definition(results, folders, name, data):
-    expected = run_definition(DEFINED_AS.get(name, name), folders[data])
+def test_query_equals_its_definition(result, name, data_dir):
+    expected = run_definition(DEFINED_AS.get(name, name), data_dir)
     assert expected.num_rows > 0
-    assert_same_table(results[name, data].result(), expected)
+    assert_same_table(result, expected)
+
+
+@pytest.mark.parametrize("name", ["nearest_city", "last_location", "user_sessions", "user_mart", "friend_mart"])
+@pytest.mark.parametrize("data", ["no_cities"])
+def test_query_without_a_valid_city(result, name, data_dir):
+    assert_same_table(result, run_definition(name, data_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["empty"])
-def test_query_without_input_rows(results, name, data):
-    assert results[name, data].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_without_input_rows(result, name):
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
