@@ -14,7 +14,8 @@ from roamlake.functions.times import DayRange
 from roamlake.jobs import corrections, dimensions, layers, marts, summaries
 from roamlake.jobs.dimensions import load_zones
 from roamlake.jobs.history import IncrementalUserMart
-from roamlake.plans.staging import event_rows
+from roamlake.jobs.marts import MartRules, MartRun
+from roamlake.plans.staging import EVENT_TYPES, event_rows
 from roamlake.plans.zone_mart import zone_mart
 from roamlake.queries.catalog import QUERIES
 from roamlake.session import job_session
@@ -61,6 +62,14 @@ OPTIONS = {
     "interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop when caught up"},
     "files_per_batch": {"type": int, "help": "the most files that one batch takes"},
 }
+# The options of a command that takes ``**rules``.
+RULE_OPTIONS = {
+    "home_days": {"type": int, "help": f"a longer stay makes a home; {MartRules.home_days} by default"},
+    "registering_types": {"nargs": "+", "choices": EVENT_TYPES, "help": "what registers a user; a message by default"},
+    "nearby_km": {"type": float, "help": f"the reach of friend suggestions; {MartRules.nearby_km:g} by default"},
+    "symmetric": {"action": "store_true", "help": "store each suggestion in both directions"},
+    "spoof_scores": {"help": "a stored location_spoof_scores report, whose suspicious users are left out"},
+}
 COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -70,21 +79,21 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def build_mart(spark: SparkSession, mart, run_date, depth, source, cities, target, processed_at=None) -> None:
+def build_mart(spark: SparkSession, mart, run_date, depth, source, cities, target, processed_at=None, **rules) -> None:
     """Build one mart of a run date, replacing an earlier version."""
-    marts.build_marts(spark, marts.MartRun(run_date, depth, source, cities, target), [mart], processed_at)
+    marts.build_marts(spark, MartRun(run_date, depth, source, cities, target, MartRules(**rules)), [mart], processed_at)
 
 
 @command
-def daily(spark: SparkSession, run_date, depth, source, cities, target, processed_at=None) -> None:
+def daily(spark: SparkSession, run_date, depth, source, cities, target, processed_at=None, **rules) -> None:
     """Publish the user, zone and friend marts of a run date that are still missing."""
-    marts.run_daily(spark, marts.MartRun(run_date, depth, source, cities, target), processed_at)
+    marts.run_daily(spark, MartRun(run_date, depth, source, cities, target, MartRules(**rules)), processed_at)
 
 
 @command
-def backfill(spark: SparkSession, run_dates, depth, source, cities, target) -> None:
+def backfill(spark: SparkSession, run_dates, depth, source, cities, target, **rules) -> None:
     """Rebuild all three marts for past run dates."""
-    marts.backfill(spark, run_dates, depth, source, cities, target)
+    marts.backfill(spark, run_dates, depth, source, cities, target, MartRules(**rules))
 
 
 @command
@@ -127,6 +136,12 @@ def load_days(spark: SparkSession, days, source, target) -> None:
     layers.load_days(spark, source, target, days)
 
 
+@command
+def number_log(spark: SparkSession, source, target, days=None) -> None:
+    """Give the events of a log that has no event ids the ids that all other jobs need."""
+    layers.number_log(spark, source, target, days)
+
+
 @command
 def load_text(spark: SparkSession, source, target) -> None:
     """Type the events of a source that sends text."""
@@ -203,14 +218,22 @@ def report(spark: SparkSession, query, source, target=None, run_date=None, depth
         result.show(truncate=60)
 
 
+def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.kind is parameter.VAR_KEYWORD:
+        options = {name: option | {"default": argparse.SUPPRESS} for name, option in RULE_OPTIONS.items()}
+    else:
+        options = {parameter.name: OPTIONS[parameter.name] | {"required": parameter.default is parameter.empty}}
+    for name, option in options.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", **option)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamlake", description="Geo-analytics for a social network's event log.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            options.add_argument(flag, required=parameter.default is parameter.empty, **OPTIONS[parameter.name])
+            _add_options(options, parameter)
     return parser
 
 

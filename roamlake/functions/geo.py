@@ -39,6 +39,11 @@ def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> dict[st
     return {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
 
 
+def vector_position() -> dict[str, Column]:
+    """``lat`` and ``lon`` of the direction of ``x``, ``y`` and ``z``, such as a sum of unit vectors."""
+    return {"lat": F.degrees(F.atan2("z", F.hypot("x", "y"))), "lon": F.degrees(F.atan2("y", "x"))}
+
+
 def squared_chord(km: float) -> float:
     """The squared straight-line distance between unit vectors that lie ``km`` apart on the surface."""
     return (2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2

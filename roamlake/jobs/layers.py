@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from roamlake.functions.times import DayRange, utc_day
 from roamlake.jobs.lock import exclusive_run
 from roamlake.plans.quality import all_faults, faulty_rows
-from roamlake.plans.staging import EVENT_COLUMNS, EVENT_SCHEMA, distinct_events, event_rows
+from roamlake.plans.staging import EVENT_COLUMNS, EVENT_SCHEMA, distinct_events, event_rows, with_event_ids
 from roamlake.plans.text_events import as_log_rows, parse_text_events
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
-from roamlake.sources.event_log import LOG_SCHEMA, read_log, read_text_log
+from roamlake.sources.event_log import LOG_SCHEMA, UNNUMBERED_LOG_SCHEMA, read_log, read_text_log
 from roamlake.sources.folders import read_days, read_table, refresh_folders
 from roamlake.sources.tables import Layout, Table
 
@@ -24,6 +24,11 @@ def _staged_events(spark: SparkSession, source: str, days: DayRange | None) -> D
     return distinct_events(event_rows(read_log(spark, source, days))).select(EVENT_COLUMNS)
 
 
+def number_log(spark: SparkSession, source: str, target: str, days: DayRange | None = None) -> None:
+    """Copy the ``days``, or all, of a log without ``event_id`` to ``target``, giving each distinct row one."""
+    refresh_folders(with_event_ids(read_log(spark, source, days, UNNUMBERED_LOG_SCHEMA)), target, "date")
+
+
 def stage_log(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace ``target`` with all events of the log, flat and distinct, and return them as stored."""
     _staged_events(spark, source, None).write.parquet(target, "overwrite")

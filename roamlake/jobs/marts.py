@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from roamlake.functions.times import DayRange, midnight_after
 from roamlake.jobs.dimensions import load_zones
 from roamlake.jobs.lock import exclusive_run
-from roamlake.operators.pairs import PAIR
+from roamlake.operators.pairs import PAIR, both_directions
+from roamlake.operators.skew import lookup_join
 from roamlake.plans.cities import Zones
-from roamlake.plans.friends import FRIEND_MART_SCHEMA, friend_mart, suggestions
-from roamlake.plans.staging import event_rows
-from roamlake.plans.visits import USER_MART_SCHEMA, user_mart, visits
+from roamlake.plans.friends import FRIEND_MART_SCHEMA, NEARBY_KM, friend_mart, suggestions
+from roamlake.plans.staging import MESSAGE, event_rows
+from roamlake.plans.visits import HOME_DAYS, USER_MART_SCHEMA, user_mart, visits
 from roamlake.plans.zone_mart import ZONE_MART_SCHEMA, zone_mart
-from roamlake.scratch import scratch_scope
+from roamlake.scratch import materialize, scratch_scope
 from roamlake.session import concurrently
 from roamlake.sources.event_log import read_log
 from roamlake.sources.files import Location
@@ -31,6 +32,22 @@ PUBLISHED_MARKER = "_PUBLISHED"
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class MartRules:
+    """The business rules that a team may want to change.
+
+    A stay of more than ``home_days`` makes a home. A user's first event of the ``registering_types`` is their
+    registration. Users within ``nearby_km`` are suggested to each other, if ``symmetric`` in a row for each.
+    ``spoof_scores`` is the path of a table of such scores, whose suspicious users are then left out.
+    """
+
+    home_days: int = HOME_DAYS
+    registering_types: Sequence[str] = (MESSAGE,)
+    nearby_km: float = NEARBY_KM
+    symmetric: bool = False
+    spoof_scores: str | None = None
+
+
 @dataclass(frozen=True)
 class MartRun:
     """The marts of the ``depth`` days up to ``run_date``: where their inputs lie and where they go."""
@@ -40,6 +57,7 @@ class MartRun:
     source: str
     city_file: str
     target: str
+    rules: MartRules = MartRules()
 
     def path(self, mart: str) -> str:
         return f"{self.target}/{mart}/run_date={self.run_date}/depth={self.depth}"
@@ -51,20 +69,24 @@ class _Inputs:
 
     events: DataFrame
     zones: Zones
+    rules: MartRules
     processed_at: datetime
 
 
 def _write_user_mart(inputs: _Inputs, path: str) -> None:
-    write_sorted(user_mart(visits(inputs.events, inputs.zones), inputs.zones), path, ["user_id"])
+    mart = user_mart(visits(inputs.events, inputs.zones), inputs.zones, inputs.rules.home_days)
+    write_sorted(mart, path, ["user_id"])
 
 
 def _write_zone_mart(inputs: _Inputs, path: str) -> None:
-    write_folders(zone_mart(inputs.events, inputs.zones), path, "zone_id", ["month", "week"])
+    mart = zone_mart(inputs.events, inputs.zones, inputs.rules.registering_types)
+    write_folders(mart, path, "zone_id", ["month", "week"])
 
 
 def _write_friend_mart(inputs: _Inputs, path: str) -> None:
-    suggested = suggestions(inputs.events, inputs.zones)
-    write_sorted(friend_mart(suggested, inputs.zones, inputs.processed_at), path, PAIR)
+    suggested = suggestions(inputs.events, inputs.zones, inputs.rules.nearby_km)
+    mart = friend_mart(suggested, inputs.zones, inputs.processed_at)
+    write_sorted(both_directions(mart, *PAIR) if inputs.rules.symmetric else mart, path, PAIR)
 
 
 @dataclass(frozen=True)
@@ -97,13 +119,21 @@ def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
     return read_table(spark, path, _MARTS[mart].schema)
 
 
+def _events(spark: SparkSession, run: MartRun) -> DataFrame:
+    events = event_rows(read_log(spark, run.source, DayRange.lookback(run.run_date, run.depth)))
+    if run.rules.spoof_scores is None:
+        return events
+    # Stored on their own, the few suspects have a known size, so the planner can spare the log a shuffle.
+    suspects = materialize(spark.read.parquet(run.rules.spoof_scores).where("suspicious").select("user_id"))
+    return lookup_join(events, suspects, ["user_id"], "left_anti")
+
+
 def _publish(
     spark: SparkSession, run: MartRun, marts: Sequence[str], zones: Zones, processed_at: datetime | None
 ) -> None:
     """Write the marts in order. Replacing a folder drops its marker, which is set again only at the end."""
     with scratch_scope(spark):
-        raw = read_log(spark, run.source, DayRange.lookback(run.run_date, run.depth))
-        inputs = _Inputs(event_rows(raw), zones, processed_at or datetime.now(timezone.utc))
+        inputs = _Inputs(_events(spark, run), zones, run.rules, processed_at or datetime.now(timezone.utc))
         for mart in marts:
             _MARTS[mart].write(inputs, run.path(mart))
             (Location(spark, run.path(mart)) / PUBLISHED_MARKER).touch()
@@ -134,10 +164,16 @@ def run_daily(
 
 
 def backfill(
-    spark: SparkSession, run_dates: Iterable[date], depth: int, source: str, city_file: str, target: str
+    spark: SparkSession,
+    run_dates: Iterable[date],
+    depth: int,
+    source: str,
+    city_file: str,
+    target: str,
+    rules: MartRules = MartRules(),
 ) -> list[MartRun]:
     """Rebuild all marts of the listed dates as if each had run at the end of its day; others stay as they are."""
-    runs = [MartRun(run_date, depth, source, city_file, target) for run_date in sorted(set(run_dates))]
+    runs = [MartRun(run_date, depth, source, city_file, target, rules) for run_date in sorted(set(run_dates))]
     with exclusive_run(spark, target):
         zones = load_zones(spark, city_file)
         concurrently(

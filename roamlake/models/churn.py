@@ -11,7 +11,7 @@ from roamlake.functions.times import DayRange, utc_day
 from roamlake.models.classifier import learn_probability
 from roamlake.plans.cities import Zones
 from roamlake.plans.positions import sighting
-from roamlake.plans.staging import is_located
+from roamlake.plans.staging import distinct_events, is_located
 from roamlake.scratch import materialize
 
 # Training looks back from the last date whose outcomes are all known, and from these many days before it.
@@ -19,20 +19,15 @@ TRAINING_OFFSETS = (0, 10, 20)
 
 
 def _features(seen: Column, depth: int) -> dict[str, Column]:
-    """Aggregates over a user's days, of which only the ``seen`` ones were known at the ``as_of`` date."""
-    age = F.when(seen, F.greatest(F.datediff("as_of", "event_day"), F.lit(0)))
+    """Aggregates over the dates with a user's events, of which only the ``seen`` ones were known ``as_of``."""
+    age = F.when(seen, F.greatest(F.datediff("as_of", "last_day"), F.lit(0)))
     silence = F.least(F.min(age), F.lit(depth))
-
-    def active_days(span: int) -> Column:
-        return F.log1p(F.size(F.collect_set(F.when(age < span, age))))
-
+    spans = {"days_in_week": 7, "days_in_fortnight": 14, "days_in_window": depth}
     return {
         "silence": silence,
         "log_silence": F.log1p(silence),
         "events": F.log(F.sum(F.when(seen, F.col("count")))),
-        "days_in_week": active_days(7),
-        "days_in_fortnight": active_days(14),
-        "days_in_window": active_days(depth),
+        **{name: F.log1p(F.count_if(age < span)) for name, span in spans.items()},
     }
 
 
@@ -40,7 +35,7 @@ def churn_scores(events: DataFrame, zones: Zones, run_date: date, depth: int) ->
     """For each user active in the ``depth`` days up to the run date, the chance of no event in as many after it.
 
     The model learns from earlier dates whose outcomes were known by the run date. Later events only fill
-    ``churned``, against which the ``probability`` can be judged.
+    ``churned``, against which the ``probability`` can be judged. Ignores copies.
     """
     as_of_dates = [run_date, *[run_date - timedelta(days=depth + offset) for offset in TRAINING_OFFSETS]]
     needed = DayRange(DayRange.lookback(min(as_of_dates), depth).first, DayRange.following(run_date, depth).last)
@@ -48,21 +43,22 @@ def churn_scores(events: DataFrame, zones: Zones, run_date: date, depth: int) ->
     seen = days_after <= 0
     features = _features(seen, depth)
     cases = materialize(
-        events.where(needed.covers())
-        .groupBy("user_id", "date", utc_day("event_ts").alias("event_day"))
-        .agg(F.count("*").alias("count"), F.max(sighting(is_located())).alias("last"))
+        distinct_events(events.where(needed.covers()))
+        .groupBy("user_id", "date")
+        .agg(F.count("*").alias("count"), utc_day(F.max("event_ts")).alias("last_day"))
         .withColumn("as_of", F.explode(F.array(*map(F.lit, as_of_dates))))
         .where(days_after.between(1 - depth, depth))
         .groupBy("user_id", "as_of")
         .agg(
             *[value.alias(name) for name, value in features.items()],
-            F.max(F.when(seen, F.col("last"))).alias("last"),
             F.bool_or(seen).alias("was_active"),
             F.bool_and(seen).alias("churned"),
         )
         .where("was_active")
     )
     probability = learn_probability(cases.where(F.col("as_of") < run_date), list(features), "churned")
-    current = cases.where(F.col("as_of") == run_date)
+    recent = events.where(DayRange.lookback(run_date, depth).covers())
+    last_seen = recent.groupBy("user_id").agg(F.max(sighting(is_located())).alias("last"))
+    current = cases.where(F.col("as_of") == run_date).join(last_seen, "user_id")
     scored = current.select("user_id", "last.*", "churned", probability.alias("probability"))
     return zones.assign(scored).select("user_id", "zone_id", "churned", "probability")

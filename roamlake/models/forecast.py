@@ -20,19 +20,30 @@ def _each_day(first: Column, last: date) -> Column:
     return F.explode(F.sequence(first, F.lit(last))).alias("event_day")
 
 
-def _weekday_factors(history: DataFrame) -> DataFrame:
-    """How each ``weekday`` compares with the week around it, over all cities. The window sees a row per day."""
-    week = Window.orderBy("event_day").rowsBetween(-3, 3)
+def _rhythm(history: DataFrame) -> DataFrame:
+    """For each ``weekday``, its ``factor`` against the week around it and the daily ``growth`` of all cities.
+
+    Both are medians, which single busy days do not move. The windows see one row per day.
+    """
+    calendar = Window.orderBy("event_day")
+    week = calendar.rowsBetween(-3, 3)
     ratio = F.when(F.count("*").over(week) == 7, F.try_divide("events", F.avg("events").over(week)))
-    days = history.groupBy("event_day", "weekday").agg(F.sum("known").alias("events")).withColumn("ratio", ratio)
-    return days.groupBy("weekday").agg(F.median("ratio").alias("factor"))
+    growth = F.log(F.try_divide("events", F.lag("events", LEVEL_DAYS).over(calendar))) / LEVEL_DAYS
+    return (
+        history.groupBy("event_day", "weekday")
+        .agg(F.sum("known").alias("events"))
+        .withColumns({"ratio": ratio, "growth": growth})
+        .withColumn("growth", F.median("growth").over(Window.partitionBy()))
+        .groupBy("weekday", "growth")
+        .agg(F.median("ratio").alias("factor"))
+    )
 
 
 def activity_forecast(zoned: DataFrame, run_date: date, horizon: int = 14) -> DataFrame:
     """Forecast each zone's events on the ``horizon`` days after the run date, next to what ``actual``ly came.
 
-    The forecast is the zone's recent level, with spikes cut off, times a weekday factor shared by all zones.
-    It learns only from events that had both happened and been filed by the run date.
+    The forecast is the zone's recent level, with spikes cut off, times a weekday factor and a trend that all zones
+    share. It learns only from events that had both happened and been filed by the run date.
     """
     day = utc_day("event_ts")
     daily = materialize(
@@ -50,15 +61,16 @@ def activity_forecast(zoned: DataFrame, run_date: date, horizon: int = 14) -> Da
         .fillna(0)
         .withColumn("weekday", iso_weekday("event_day"))
     )
-    factors = _weekday_factors(calendar.where(F.col("event_day") <= run_date))
+    rhythm = _rhythm(calendar.where(F.col("event_day") <= run_date))
 
     zone, recent = Window.partitionBy("zone_id"), DayRange.lookback(run_date, LEVEL_DAYS).covers("event_day")
     adjusted, median = F.col("adjusted"), F.col("median")
     ceiling = median + SPIKE_DEVIATIONS * F.sqrt(median)
     level = F.avg(F.when(adjusted > ceiling, ceiling).otherwise(adjusted)).over(zone)
     return (
-        calendar.join(F.broadcast(factors), "weekday", "left")
-        .fillna({"factor": 1.0})
+        calendar.join(F.broadcast(rhythm), "weekday", "left")
+        .fillna({"factor": 1.0, "growth": 0.0})
+        .withColumn("factor", F.col("factor") * F.exp(F.col("growth") * F.datediff("event_day", F.lit(run_date))))
         .withColumn("adjusted", F.when(recent, F.try_divide("known", "factor")))
         .withColumn("median", F.median(adjusted).over(zone))
         .select("zone_id", "event_day", "actual", (F.zeroifnull(level) * F.col("factor")).alias("forecast"))

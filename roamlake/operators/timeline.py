@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.times import HOUR_SECONDS, time_slot
 
+USER = ("user_id",)
 EVENT_ORDER = ("event_ts", "event_id")
 POSITIONS_PER_SLICE = 4_096
 
 _SLICE, _LANE = "_slice", "_lane"
+# Gives 1 if a run starts between a previous mark and the one in the named column, else 0.
+_Starts = Callable[[Column, str], Column]
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,14 @@ class Timeline:
     slice: Column
 
     @classmethod
-    def of_events(cls, order: Sequence[str] = EVENT_ORDER) -> Timeline:
+    def of_events(cls, order: Sequence[str] = EVENT_ORDER, keys: Sequence[str] = USER) -> Timeline:
         """Each user's events by time, then id, in slices of an hour."""
-        return cls(["user_id"], order, time_slot("event_ts", HOUR_SECONDS))
+        return cls(keys, order, time_slot("event_ts", HOUR_SECONDS))
 
     @classmethod
     def of_positions(cls, position: str) -> Timeline:
         """Each user's rows by a column that numbers them."""
-        return cls(["user_id"], [position], F.floor(F.col(position) / POSITIONS_PER_SLICE))
+        return cls(USER, [position], F.floor(F.col(position) / POSITIONS_PER_SLICE))
 
     def within(self, part: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(*self.order)
@@ -127,13 +130,14 @@ def runs(
     mark: str,
     breaks: Callable[[Column, Column], Column],
     measures: Mapping[str, Callable[[str], Column]],
+    keys: Sequence[str] = USER,
 ) -> DataFrame:
-    """Cut each user's events into maximal runs and summarise them.
+    """Cut the events of each user, or other ``keys``, into maximal runs and summarise them.
 
     A run ends where ``breaks(previous mark, mark)`` holds; ``mark`` is never null. ``measures`` maps columns
     to aggregates that can be applied to their own results, such as sum, min and max.
 
-    Returns ``user_id``, ``run_no`` (from 1), ``start_ts``, ``next_ts`` (the start of the user's next run,
+    Returns the keys, ``run_no`` (from 1), ``start_ts``, ``next_ts`` (the start of the next run,
     null for the last) and the measures.
     """
     totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
@@ -141,23 +145,21 @@ def runs(
     def starts_run(before: Column, current: str) -> Column:
         return F.coalesce(breaks(before, F.col(current)), F.lit(True)).cast("long")
 
-    whole = _join_pieces(_pieces(events, mark, starts_run, totals), starts_run, totals)
+    whole = _join_pieces(_pieces(events, keys, mark, starts_run, totals), keys, starts_run, totals)
     # Runs inside a slice learn their number from the run that starts with the slice's last piece.
-    offset = F.max(F.col("run_no") - F.col("_piece")).over(Window.partitionBy("user_id", _SLICE))
-    return whole.select("user_id", (offset + F.col("_piece")).alias("run_no"), "start_ts", "next_ts", *measures)
+    offset = F.max(F.col("run_no") - F.col("_piece")).over(Window.partitionBy(*keys, _SLICE))
+    return whole.select(*keys, (offset + F.col("_piece")).alias("run_no"), "start_ts", "next_ts", *measures)
 
 
-def _pieces(
-    events: DataFrame, mark: str, starts_run: Callable[[Column, str], Column], totals: list[Column]
-) -> DataFrame:
+def _pieces(events: DataFrame, keys: Sequence[str], mark: str, starts_run: _Starts, totals: list[Column]) -> DataFrame:
     """The runs of each slice on its own. The first has its first mark in ``_head``, the last ``_tail``."""
-    line = Timeline.of_events()
+    line = Timeline.of_events(keys=keys)
     inside = line.within(_SLICE)
     return (
         events.withColumn(_SLICE, line.slice)
         .withColumns({"_before": F.lag(mark).over(inside), "_after_ts": F.lead("event_ts").over(inside)})
         .withColumn("_piece", F.sum(starts_run(F.col("_before"), mark)).over(_so_far(inside)))
-        .groupBy("user_id", _SLICE, "_piece")
+        .groupBy(*keys, _SLICE, "_piece")
         .agg(
             F.min("event_ts").alias("start_ts"),
             F.max("_after_ts").alias("next_ts"),
@@ -168,10 +170,10 @@ def _pieces(
     )
 
 
-def _join_pieces(pieces: DataFrame, starts_run: Callable[[Column, str], Column], totals: list[Column]) -> DataFrame:
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], starts_run: _Starts, totals: list[Column]) -> DataFrame:
     """Merge pieces that continue across slices. Only runs that touch a slice's edge get their ``run_no``."""
     is_head, is_tail, is_edge = F.col("_head").isNotNull(), F.col("_tail").isNotNull(), F.col(_LANE).isNull()
-    lane = Window.partitionBy("user_id", _LANE).orderBy(_SLICE, "_piece")
+    lane = Window.partitionBy(*keys, _LANE).orderBy(_SLICE, "_piece")
     new_runs = F.when(is_head, starts_run(F.lag("_tail").over(lane), "_head")).otherwise(
         F.col("_piece") - F.lag("_piece").over(lane)
     )
@@ -180,7 +182,7 @@ def _join_pieces(pieces: DataFrame, starts_run: Callable[[Column, str], Column],
         pieces.withColumn(_LANE, F.when(~is_head & ~is_tail, F.col(_SLICE)))
         .withColumns({"_new_runs": new_runs, "next_ts": next_ts})
         .withColumn("run_no", F.when(is_edge, F.sum("_new_runs").over(_so_far(lane))))
-        .groupBy("user_id", _LANE, "run_no", F.when(~is_edge, F.col("_piece")).alias("_inner_piece"))
+        .groupBy(*keys, _LANE, "run_no", F.when(~is_edge, F.col("_piece")).alias("_inner_piece"))
         .agg(
             F.min(_SLICE).alias(_SLICE),
             F.max("_piece").alias("_piece"),

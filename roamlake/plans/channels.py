@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.operators.pairs import PAIR
-from roamlake.operators.ranking import top_per_group
+from roamlake.operators.ranking import first_per_group, top_per_group
 from roamlake.operators.sets import common_items, similar_sets
 from roamlake.plans.contacts import with_contact_flag
+from roamlake.scratch import materialize
 
 
 def audience_sizes(subscribers: DataFrame) -> DataFrame:
@@ -60,6 +62,10 @@ def overlapping_channels(subscribers: DataFrame, min_jaccard: Fraction = Fractio
     )
 
 
+def _zone_users(locations: DataFrame) -> DataFrame:
+    return locations.groupBy("zone_id").agg(F.count("*").alias("zone_users"))
+
+
 def top_channels(subscribers: DataFrame, locations: DataFrame, size: int = 10) -> DataFrame:
     """The channels that reach most of each zone's users; ``lift`` compares that with their reach overall."""
     audience = locations.select("user_id", "zone_id")
@@ -72,7 +78,7 @@ def top_channels(subscribers: DataFrame, locations: DataFrame, size: int = 10) -
     best = top_per_group(counts, ["zone_id"], [F.col("subscribers").desc(), "channel_id"], size, "channel_rank")
     reach = F.col("subscribers") / F.col("zone_users")
     overall_reach = F.col("everywhere") / audience.agg(F.count("*")).scalar()
-    return best.join(audience.groupBy("zone_id").agg(F.count("*").alias("zone_users")), "zone_id").select(
+    return best.join(_zone_users(locations), "zone_id").select(
         "zone_id",
         "channel_rank",
         "channel_id",
@@ -80,3 +86,25 @@ def top_channels(subscribers: DataFrame, locations: DataFrame, size: int = 10) -
         reach.alias("reach"),
         (reach / overall_reach).alias("lift"),
     )
+
+
+def campaign_plan(subscribers: DataFrame, locations: DataFrame, size: int = 5) -> DataFrame:
+    """The channels to advertise in so that as many different users of each zone as possible are reached.
+
+    The largest channels mostly share their audience. Each pick is therefore the channel with the most users not
+    reached yet, which is within 1 - 1/e of the best plan (Nemhauser et al., 1978). All zones pick at once.
+    """
+    unreached, picks = subscribers.join(locations.select("user_id", "zone_id"), "user_id"), []
+    for number in range(1, size + 1):
+        unreached = materialize(unreached)
+        gains = unreached.groupBy("zone_id", "channel_id").agg(F.count("*").alias("new_users"))
+        best = materialize(first_per_group(gains, ["zone_id"], [-F.col("new_users"), "channel_id"]))
+        picks.append(best.select("zone_id", F.lit(number).alias("pick_no"), "channel_id", "new_users"))
+        unreached = unreached.join(unreached.join(best, ["zone_id", "channel_id"], "left_semi"), "user_id", "left_anti")
+    reached = F.sum("new_users").over(Window.partitionBy("zone_id").orderBy("pick_no"))
+    return (
+        functools.reduce(DataFrame.union, picks)
+        .join(_zone_users(locations), "zone_id")
+        .withColumn("reach", reached / F.col("zone_users"))
+        .drop("zone_users")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
 from roamlake.operators.pairs import PAIR, user_pair
-from roamlake.plans.staging import SUBSCRIPTION, is_direct_message, is_type
+from roamlake.plans.staging import SUBSCRIPTION, distinct_events, is_direct_message, is_type
 
 
 def social_acts(events: DataFrame) -> DataFrame:
@@ -21,10 +21,10 @@ def letters(events: DataFrame) -> DataFrame:
 
 
 def contacts(events: DataFrame) -> DataFrame:
-    """Each pair of users with a direct message in either direction, and the traffic between them."""
+    """Each pair of users with a direct message in either direction, and the traffic between them. Ignores copies."""
     from_left = F.col("user_id") < F.col("message_to")
     return (
-        letters(events)
+        distinct_events(letters(events))
         .groupBy(*user_pair("user_id", "message_to"))
         .agg(
             F.count_if(from_left).alias("left_sent"),
@@ -41,9 +41,21 @@ def contact_pairs(events: DataFrame) -> DataFrame:
     return letters(events).select(*user_pair("user_id", "message_to")).distinct()
 
 
+def first_letters(events: DataFrame) -> DataFrame:
+    """When each user of a pair first wrote to the other, as ``left_ts`` and ``right_ts``. Ignores copies."""
+    from_left, time = F.col("user_id") < F.col("message_to"), F.col("event_ts")
+    pairs = letters(events).groupBy(*user_pair("user_id", "message_to"))
+    return pairs.agg(F.min(F.when(from_left, time)).alias("left_ts"), F.min(F.when(~from_left, time)).alias("right_ts"))
+
+
+def friends_since(firsts: DataFrame) -> DataFrame:
+    """The pairs of ``first_letters`` in which both have written, with the moment ``since`` when."""
+    return firsts.dropna().select(*PAIR, F.greatest("left_ts", "right_ts").alias("since"))
+
+
 def friendships(events: DataFrame) -> DataFrame:
     """The pairs who have each written to the other. Ignores copies."""
-    return contacts(events).where("mutual").select(*PAIR)
+    return friends_since(first_letters(events)).select(*PAIR)
 
 
 def with_contact_flag(pairs: DataFrame, known: DataFrame, name: str = "in_contact") -> DataFrame:

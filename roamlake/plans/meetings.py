@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import haversine_km
+from roamlake.functions.geo import haversine_km, unit_vector
 from roamlake.functions.times import HOUR_SECONDS, seconds_between, time_slot, utc_day
-from roamlake.operators.pairs import PAIR, both_directions, user_pair
+from roamlake.operators.pairs import PAIR, as_other, both_directions, user_pair
+from roamlake.operators.proximity import bounding_box, touches_other_box
 from roamlake.operators.ranking import first_per_group
 from roamlake.operators.sets import common_items
 from roamlake.operators.skew import splittable
-from roamlake.operators.timeline import EVENT_ORDER, as_of_join
-from roamlake.plans.contacts import letters
+from roamlake.operators.timeline import as_of_join
+from roamlake.plans.contacts import first_letters
 from roamlake.plans.friends import NEARBY_KM
 from roamlake.scratch import materialize
 
@@ -21,19 +22,16 @@ POSITION_LIFETIME_SECONDS = HOUR_SECONDS
 QUIET_DAYS = 7
 FIRST_LETTER_SCHEMA = "user_left bigint, user_right bigint, left_ts timestamp, right_ts timestamp"
 MEETING_SCHEMA = """
-    user_left bigint, user_right bigint, event_day date, event_ts timestamp, event_id bigint,
-    zone_id bigint, distance_km double
+    user_left bigint, user_right bigint, event_day date, event_ts timestamp, zone_id bigint, distance_km double,
+    is_alert boolean
 """
 
 
 def earlier_first_letters(events: DataFrame, known: DataFrame) -> DataFrame:
-    """When each user of a pair first wrote to the other, for the pairs where ``events`` change what is ``known``."""
-    from_left = F.col("user_id") < F.col("message_to")
-    sides = {"left_ts": from_left, "right_ts": ~from_left}
+    """The ``first_letters`` of the pairs for which ``events`` change those that are ``known``."""
+    sides = ["left_ts", "right_ts"]
     return (
-        letters(events)
-        .groupBy(*user_pair("user_id", "message_to"))
-        .agg(*[F.min(F.when(sent, F.col("event_ts"))).alias(side) for side, sent in sides.items()])
+        first_letters(events)
         .join(known.select(*PAIR, F.struct(*sides).alias("known")), PAIR, "left")
         .withColumns({side: F.least(side, f"known.{side}") for side in sides})
         .where(~F.struct(*sides).eqNullSafe(F.col("known")))
@@ -41,38 +39,63 @@ def earlier_first_letters(events: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def friends_since(first_letters: DataFrame) -> DataFrame:
-    """The pairs in which both have written, with the moment ``since`` when."""
-    return first_letters.dropna().select(*PAIR, F.greatest("left_ts", "right_ts").alias("since"))
+def _on_each_day_it_counts(sightings: DataFrame) -> DataFrame:
+    """Sightings with their ``event_day``; one from just before midnight is repeated for the next day."""
+    expiry = F.timestamp_seconds(F.unix_seconds("event_ts") + POSITION_LIFETIME_SECONDS)
+    days = F.array_distinct(F.array(utc_day("event_ts"), utc_day(expiry)))
+    return sightings.withColumn("event_day", F.explode(days))
 
 
-def meetings(sightings: DataFrame, friends: DataFrame, fresh: DataFrame, km: float = NEARBY_KM) -> DataFrame:
-    """For each pair of ``friends_since`` and UTC day, the first event of one within ``km`` of the other.
+def _days_of_friends(sightings: DataFrame, friends: DataFrame) -> DataFrame:
+    """For each user and day, the friends seen on it with the time span and box of their sightings.
 
-    The other is where their latest sighting put them, if that is recent enough. ``sightings`` is a stored table
-    of located events, of which only the hours that the ``fresh`` ones bear on are searched. An event is looked at
-    only for the friends who were seen around the same hour, not for all that its user has.
+    Only days on which one of the two has a fresh sighting are listed.
     """
-    slot = time_slot("event_ts", POSITION_LIFETIME_SECONDS)
-    lasts_into = F.explode(F.array(slot, slot + 1)).alias("slot")
-    hours = splittable(fresh.select(lasts_into).distinct())
-    around = materialize(sightings.select("user_id", lasts_into).distinct().join(hours, "slot", "left_semi"))
-    together = both_directions(common_items(friends, PAIR, around, "user_id"), "mover", "user_id")
-    moves = sightings.select(F.col("user_id").alias("mover"), slot.alias("slot"), *EVENT_ORDER, "lat", "lon", "zone_id")
-    probes = moves.join(together, ["mover", "slot"]).where(F.col("event_ts") >= F.col("since"))
+    days = materialize(
+        _on_each_day_it_counts(sightings.withColumns(unit_vector()))
+        .groupBy("user_id", "event_day")
+        .agg(
+            F.bool_or("is_fresh").alias("is_fresh"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            *bounding_box(),
+        )
+    )
+    both_seen = common_items(friends, PAIR, days.select("user_id", "event_day"), "user_id")
+    return materialize(
+        both_directions(both_seen, "user_id", "other_user_id")
+        .join(days.select("user_id", "event_day", "is_fresh"), ["user_id", "event_day"])
+        .join(as_other(days, ["event_day"]), ["other_user_id", "event_day"])
+        .where("is_fresh OR other_is_fresh")
+    )
+
+
+def meetings(sightings: DataFrame, friends: DataFrame, km: float = NEARBY_KM) -> DataFrame:
+    """For each pair of ``friends_since`` and UTC day, the first time that one turned up within ``km`` of the other.
+
+    Users turn up with their first event of an hour at a position. The other is where their latest sighting put
+    them, if that is recent enough; it is looked up only where the other's day comes close in space and time.
+    ``sightings`` is a stored table of located events. Only days on which one of them ``is_fresh`` are searched.
+    """
+    hour = time_slot("event_ts", HOUR_SECONDS).alias("hour")
+    arrivals = sightings.groupBy("user_id", hour, "lat", "lon", "zone_id").agg(F.min("event_ts").alias("event_ts"))
+    probes = materialize(
+        arrivals.withColumns({"event_day": utc_day("event_ts"), **unit_vector()})
+        .join(_days_of_friends(sightings, friends), ["user_id", "event_day"])
+        .where(touches_other_box(km) & (F.col("event_ts") >= F.greatest("since", "other_first_ts")))
+        .where(seconds_between("other_last_ts", "event_ts") <= POSITION_LIFETIME_SECONDS)
+        .select(*user_pair(), F.col("other_user_id").alias("user_id"), "event_day", "event_ts", "lat", "lon", "zone_id")
+    )
+    sought = splittable(probes.select("user_id", "event_day").distinct())
+    sources = _on_each_day_it_counts(sightings).join(sought, sought.columns, "left_semi")
     near = (
-        as_of_join(probes, sightings, ["event_ts", "lat", "lon"])
+        as_of_join(probes, sources, ["event_ts", "lat", "lon"])
         .where(seconds_between("source.event_ts", "event_ts") <= POSITION_LIFETIME_SECONDS)
-        .select(
-            *user_pair("mover", "user_id"),
-            utc_day("event_ts").alias("event_day"),
-            *EVENT_ORDER,
-            "zone_id",
-            haversine_km("lat", "lon", "source.lat", "source.lon").alias("distance_km"),
-        )
+        .withColumn("distance_km", haversine_km("lat", "lon", "source.lat", "source.lon"))
         .where(F.col("distance_km") <= km)
     )
-    return first_per_group(near, [*PAIR, "event_day"], EVENT_ORDER)
+    details = ["event_ts", "zone_id", "distance_km"]
+    return first_per_group(near.select(*PAIR, "event_day", *details), [*PAIR, "event_day"], details)
 
 
 def new_meetings(found: DataFrame, known: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
@@ -95,5 +118,5 @@ def new_meetings(found: DataFrame, known: DataFrame, quiet_days: int = QUIET_DAY
 
 def notifications(alerts: DataFrame) -> DataFrame:
     """Meetings as one message to each of the two users."""
-    told = alerts.select(*PAIR, F.col("event_ts").alias("alert_ts"), "event_id", "zone_id", "distance_km")
+    told = alerts.select(*PAIR, F.col("event_ts").alias("alert_ts"), "zone_id", "distance_km")
     return both_directions(told, "user_id", "contact_id")

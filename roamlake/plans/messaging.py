@@ -1,20 +1,25 @@
-"""How far messages travel: between cities, and to the people who react to them."""
+"""How far messages travel, and what comes back: answers and reactions."""
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.geo import haversine_km
 from roamlake.functions.times import DAY_SECONDS, seconds_between, time_slot
-from roamlake.operators.pairs import as_other
+from roamlake.operators.pairs import PAIR, as_other, user_pair
 from roamlake.operators.ranking import first_per_group
 from roamlake.operators.skew import lookup_join, pair_join
-from roamlake.operators.timeline import EVENT_ORDER, as_of_join
+from roamlake.operators.timeline import EVENT_ORDER, as_of_join, runs
+from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import letters
-from roamlake.plans.staging import MESSAGE, REACTION, is_type
+from roamlake.plans.positions import sighting
+from roamlake.plans.staging import MESSAGE, REACTION, distinct_events, is_located, is_type
 
 MAX_REACTION_DELAY_SECONDS = DAY_SECONDS
+DISTANCE_BANDS_KM = (0, 1, 3, 10, 30, 100, 300, 1_000, 3_000)
 
 
 def message_flows(zoned: DataFrame) -> DataFrame:
@@ -34,6 +39,47 @@ def message_flows(zoned: DataFrame) -> DataFrame:
     )
 
 
+def reply_times(events: DataFrame, zones: Zones) -> DataFrame:
+    """How often and how soon direct messages are answered, by the zone that they were sent from.
+
+    A turn is what one user of a pair writes before the other does. It belongs to the zone of its first located
+    message, or to none, and its wait runs from its start. The exact median keeps one counter per minute.
+    Ignores copies.
+    """
+    sent = distinct_events(letters(events)).select(
+        *user_pair("user_id", "message_to"), "user_id", *EVENT_ORDER, sighting(is_located()).alias("first")
+    )
+    wait = F.col("wait_minutes")
+    turns = runs(sent, "user_id", operator.ne, {"first": F.min}, keys=PAIR).select(
+        "first.lat", "first.lon", F.floor(seconds_between("start_ts", "next_ts") / 60).alias("wait_minutes")
+    )
+    return zones.assign(turns).groupBy("zone_id").agg(
+        F.count("*").alias("turns"),
+        F.count(wait).alias("answered"),
+        F.count_if(wait < 24 * 60).alias("answered_in_a_day"),
+        F.median(wait).alias("median_wait_minutes"),
+    )
+
+
+def contact_distances(contacts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Contacts and their traffic by how far apart the two were last seen, according to stored ``locations``."""
+    positions = locations.select("user_id", "lat", "lon")
+    distance = haversine_km("lat", "lon", "other_lat", "other_lon")
+    band = F.greatest(*[F.when(F.col("distance_km") >= start, start) for start in DISTANCE_BANDS_KM])
+    return (
+        contacts.withColumnsRenamed({"user_left": "user_id", "user_right": "other_user_id"})
+        .join(positions, "user_id")
+        .join(as_other(positions), "other_user_id")
+        .withColumn("distance_km", distance)
+        .groupBy(band.alias("from_km"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if("mutual").alias("mutual_pairs"),
+            F.sum(F.col("left_sent") + F.col("right_sent")).alias("messages"),
+        )
+    )
+
+
 def thread_events(events: DataFrame) -> DataFrame:
     """The messages and reactions that carry a ``message_id``."""
     return events.where(is_type(MESSAGE, REACTION) & F.col("message_id").isNotNull())

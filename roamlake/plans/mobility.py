@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import haversine_km, spot
+from roamlake.functions.geo import AXES, haversine_km, spot, unit_vector, vector_position
 from roamlake.functions.times import HOUR_SECONDS, iso_weekday, seconds_between, utc_day, utc_hour
+from roamlake.operators.ranking import first_per_group
 from roamlake.operators.skew import lookup_join
 from roamlake.operators.timeline import EVENT_ORDER, runs, with_previous
 from roamlake.plans.cities import Zones
@@ -16,6 +17,7 @@ from roamlake.plans.staging import is_located
 SESSION_GAP_SECONDS = 30 * 60
 MIN_JUMP_KM = 100
 MAX_SPEED_KMH = 1_000
+STEP_COLUMNS = ["event_id", "user_id", "previous_event_id", "distance_km", "gap_seconds", "speed_kmh"]
 
 
 def sessions(events: DataFrame, zones: Zones, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -32,6 +34,20 @@ def sessions(events: DataFrame, zones: Zones, gap_seconds: int = SESSION_GAP_SEC
     return zones.assign(placed).drop("lat", "lon")
 
 
+def stay_points(located: DataFrame, zones: Zones, km: float = 0.2, min_seconds: int = 20 * 60) -> DataFrame:
+    """Where users linger: runs of events, each within ``km`` of the one before, that last ``min_seconds`` or more."""
+    found = runs(
+        located.withColumns(
+            {"position": F.struct("lat", "lon"), "end_ts": F.col("event_ts"), "events": F.lit(1), **unit_vector()}
+        ),
+        mark="position",
+        breaks=lambda before, now: haversine_km(before.lat, before.lon, now.lat, now.lon) > km,
+        measures={"end_ts": F.max, "events": F.sum, **dict.fromkeys(AXES, F.sum)},
+    )
+    stays = found.where(seconds_between("start_ts", "end_ts") >= min_seconds).withColumns(vector_position())
+    return zones.assign(stays.select("user_id", "start_ts", "end_ts", "events", "lat", "lon"))
+
+
 def with_steps(located: DataFrame) -> DataFrame:
     """Add the step from the user's previous located event: its id, distance, duration and speed."""
     return (
@@ -54,8 +70,7 @@ def is_impossible_step() -> Column:
 
 def impossible_travel(located: DataFrame) -> DataFrame:
     """The events that no traveller could have reached from the user's previous position."""
-    jumps = with_steps(located).where(is_impossible_step())
-    return jumps.select("event_id", "user_id", "previous_event_id", "distance_km", "gap_seconds", "speed_kmh")
+    return with_steps(located).where(is_impossible_step()).select(STEP_COLUMNS)
 
 
 def user_mobility(located: DataFrame, zones: Zones) -> DataFrame:
@@ -80,6 +95,16 @@ def user_mobility(located: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
+def preferred_hours(zoned: DataFrame, zones: Zones) -> DataFrame:
+    """The local hour in which each user is active on the most days, the earliest on ties. Ignores copies."""
+    hours = (
+        with_local_time(zoned, zones)
+        .groupBy("user_id", utc_hour("local_ts").alias("local_hour"))
+        .agg(F.count_distinct(utc_day("local_ts")).alias("days_active"))
+    )
+    return first_per_group(hours, ["user_id"], [-F.col("days_active"), "local_hour"])
+
+
 def commute_anchors(zoned: DataFrame, zones: Zones) -> DataFrame:
     """The map square where each user is seen on most nights, and on most working days. Ignores copies."""
     hour, day = utc_hour("local_ts"), utc_day("local_ts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
-from roamlake.functions.geo import AXES, unit_vector
+from roamlake.functions.geo import AXES, unit_vector, vector_position
 from roamlake.functions.times import utc_day
 from roamlake.operators.nearest import nearest
 from roamlake.operators.pairs import PAIR, as_other, user_pair
@@ -100,8 +100,8 @@ def _moved_centres(zones: Zones, points: DataFrame) -> Zones:
         .agg(*[F.avg(name).alias(name) for name in (*AXES, "city_lat", "city_lon")])
     )
     has_direction = F.hypot(F.hypot("x", "y"), "z") > MIN_MEAN_LENGTH
-    moved = {"city_lat": F.atan2("z", F.hypot("x", "y")), "city_lon": F.atan2("y", "x")}
-    centres = {name: F.when(has_direction, F.degrees(angle)).otherwise(F.col(name)) for name, angle in moved.items()}
+    moved = {f"city_{name}": angle for name, angle in vector_position().items()}
+    centres = {name: F.when(has_direction, angle).otherwise(F.col(name)) for name, angle in moved.items()}
     return Zones(means.withColumns(centres).drop(*AXES))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
@@ -18,6 +18,8 @@ EVENT_SCHEMA = """
     event_id bigint, event_type string, user_id bigint, event_ts timestamp, message_id bigint,
     message_to bigint, channel_id bigint, lat double, lon double, date date
 """
+IDS_PER_DATE = 10**12
+SLICES_PER_DATE = 65_536
 
 
 def is_type(*event_types: str) -> Column:
@@ -81,6 +83,18 @@ def flat_columns() -> list[Column]:
     ]
 
 
+def with_event_ids(raw: DataFrame) -> DataFrame:
+    """The distinct rows of a log that has no ids, numbered within their ``date``.
+
+    Unlike hashes, such ids never collide. They depend only on the rows of that date, so days can be numbered
+    one by one and again. Each slice of a date has its own residue of ids and so needs nothing from the others.
+    """
+    part = F.pmod(F.xxhash64(*raw.columns), F.lit(SLICES_PER_DATE))
+    number = F.row_number().over(Window.partitionBy("date", part).orderBy(*raw.columns)).cast("bigint")
+    event_id = F.unix_date("date") * F.lit(IDS_PER_DATE) + number * SLICES_PER_DATE + part
+    return raw.distinct().select(event_id.alias("event_id"), *raw.columns)
+
+
 def event_rows(raw: DataFrame, *extra: str) -> DataFrame:
     """The valid raw rows, flattened. Copies are still there, so this needs no shuffle."""
     return raw.where(is_event()).select(*flat_columns(), *extra)

@@ -55,6 +55,21 @@ def popular_destinations(visits: DataFrame, zones: Zones) -> DataFrame:
     return named.select("zone_id", "zone_name", "arrivals", "travellers", "median_stay_days", rank)
 
 
+def visitor_origins(visits: DataFrame) -> DataFrame:
+    """Where each zone's visitors have their home, from stored visits; ``share`` is of the zone's visitors."""
+    return (
+        with_home_zone(visits)
+        .where(F.col("zone_id") != F.col("home_zone"))
+        .groupBy("zone_id", "home_zone")
+        .agg(
+            F.count_distinct("user_id").alias("visitors"),
+            F.count("*").alias("stays"),
+            F.sum("stay_days").alias("stay_days"),
+        )
+        .withColumn("share", F.col("visitors") / F.sum("visitors").over(Window.partitionBy("zone_id")))
+    )
+
+
 def city_flows(visits: DataFrame, zones: Zones) -> DataFrame:
     """The monthly origin-destination matrix; ``net_moves`` subtracts the moves in the opposite direction."""
     both_ways = Window.partitionBy("month", F.least("from_zone", "to_zone"), F.greatest("from_zone", "to_zone"))

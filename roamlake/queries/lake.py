@@ -12,7 +12,9 @@ from roamlake.jobs.dimensions import ZONE_COLUMNS, load_cities, load_places, rez
 from roamlake.jobs.layers import detail_layer, load_days, load_text_events, quarantine_log, stage_log
 from roamlake.plans import quality
 from roamlake.plans.cities import Zones
+from roamlake.plans.contacts import social_acts
 from roamlake.plans.staging import EVENT_COLUMNS, distinct_events, event_rows
+from roamlake.plans.visits import is_trail_message
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.sources.event_log import read_log
 
@@ -43,6 +45,19 @@ def events_lookback(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return distinct_events(event_rows(raw)).select(EVENT_COLUMNS)
 
 
+def user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that visits and homes are cut from, with their zones: the evidence behind the user mart."""
+    data = Snapshot(spark, data_dir)
+    trail = data.zones.zoned(distinct_events(data.rows.where(is_trail_message())))
+    return trail.select("event_id", "user_id", "event_ts", "message_id", "lat", "lon", "zone_id")
+
+
+def friend_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriptions and direct messages, with the time by which each places its user for friend suggestions."""
+    acts = distinct_events(social_acts(Snapshot(spark, data_dir).rows))
+    return acts.select("event_id", "event_type", "user_id", "act_ts", "message_to", "channel_id", "lat", "lon")
+
+
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty event of the raw log with each check that it fails."""
     data = Snapshot(spark, data_dir)

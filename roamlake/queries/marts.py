@@ -13,7 +13,7 @@ from roamlake.jobs.history import IncrementalUserMart
 from roamlake.jobs.marts import MARTS, MartRun, backfill, build_marts, control_totals, read_mart, run_daily
 from roamlake.plans import zone_mart as zone_counts
 from roamlake.plans.corrections import corrected_log, winning_updates
-from roamlake.plans.staging import event_rows
+from roamlake.plans.staging import EVENT_TYPES, event_rows
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
@@ -115,3 +115,10 @@ def zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and registrations over all history, with one row per city and month."""
     data = Snapshot(spark, data_dir)
     return zone_counts.period_view(zone_counts.zone_mart(data.rows, data.zones), "month")
+
+
+def registrations_any_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per city by week and month over all history, if a first event of any type registers a user."""
+    data = Snapshot(spark, data_dir)
+    mart = zone_counts.zone_mart(data.rows, data.zones, registering_types=EVENT_TYPES)
+    return mart.select(*zone_counts.ZONE_MART_KEYS, "zone_name", "week_user", "month_user")

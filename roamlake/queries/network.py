@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roamlake.plans import contacts as relations
 from roamlake.plans import messaging, network
 from roamlake.plans.contacts import friendships, subscribers
+from roamlake.plans.positions import last_positions
 from roamlake.queries.snapshot import Snapshot
 from roamlake.scratch import materialize
 
 
 def contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users who have written to each other, with the traffic in each direction."""
-    return relations.contacts(Snapshot(spark, data_dir).events)
+    return relations.contacts(Snapshot(spark, data_dir).rows)
 
 
 def message_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's PageRank in the direct-message network, with their city."""
     data = Snapshot(spark, data_dir)
-    return network.influence(relations.contacts(data.events), data.locations)
+    return network.influence(relations.contacts(data.rows), data.locations)
 
 
 def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,15 @@ def zone_from_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A city for users without a known location, inferred from the people they correspond with."""
     data = Snapshot(spark, data_dir)
     return network.inferred_zones(data.users, friendships(data.rows), data.locations)
+
+
+def zone_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon the direct messages sent from each city are answered."""
+    data = Snapshot(spark, data_dir)
+    return messaging.reply_times(data.rows, data.zones)
+
+
+def contact_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the users who write to each other are, which shows what a suggestion radius can catch."""
+    data = Snapshot(spark, data_dir)
+    return messaging.contact_distances(relations.contacts(data.rows), materialize(last_positions(data.rows)))

@@ -40,7 +40,7 @@ def friend_acceptance_model(
 def user_churn_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, depth: int = DEPTH) -> DataFrame:
     """How likely each active user is to fall silent in the following month, and whether they did."""
     data = Snapshot(spark, data_dir)
-    return churn_scores(data.events, data.zones, run_date, depth)
+    return churn_scores(data.rows, data.zones, run_date, depth)
 
 
 def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:

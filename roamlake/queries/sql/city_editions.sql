@@ -13,4 +13,6 @@ WITH fields AS (
       AND regexp_full_match(lat, '[+-]?[0-9]+([.,][0-9]+)?') AND regexp_full_match(lng, '[+-]?[0-9]+([.,][0-9]+)?')
 )
 SELECT * FROM typed WHERE abs(city_lat) <= 90 AND abs(city_lon) <= 180
-QUALIFY row_number() OVER (PARTITION BY edition, city_id ORDER BY city_name, city_lat, city_lon, timezone NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY edition, city_id ORDER BY city_name, city_lat, city_lon, timezone NULLS LAST
+) = 1

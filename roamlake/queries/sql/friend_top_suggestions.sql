@@ -1,7 +1,7 @@
--- uses: weekly_suggestions
+-- uses: run_suggestions
 WITH offers AS (
     SELECT unnest([user_left, user_right]) AS user_id, unnest([user_right, user_left]) AS suggested_id, *
-    FROM weekly_suggestions WHERE run_date = DATE '2022-05-31'
+    FROM run_suggestions WHERE run_date = DATE '2022-05-31'
 )
 SELECT user_id,
        row_number() OVER (PARTITION BY user_id ORDER BY shared_channels DESC, distance_km, suggested_id)::INTEGER

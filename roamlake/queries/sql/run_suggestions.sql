@@ -1,8 +1,7 @@
--- uses: located_acts, social_events, letters
--- The friend suggestions of two daily runs a week apart.
-WITH runs(run_date) AS (VALUES (DATE '2022-05-24'), (DATE '2022-05-31')),
-positions AS (
-    SELECT * FROM runs JOIN located_acts ON date BETWEEN run_date - 29 AND run_date
+-- uses: run_dates, located_acts, social_events, letters
+-- The friend suggestions of each daily run.
+WITH positions AS (
+    SELECT * FROM run_dates JOIN located_acts ON date BETWEEN run_date - 29 AND run_date
     QUALIFY row_number() OVER (PARTITION BY run_date, user_id ORDER BY act_ts DESC, event_id DESC) = 1
 ), members AS (
     SELECT DISTINCT run_date, user_id, channel_id, p.lat, p.lon, zone_id

@@ -1,5 +1,5 @@
--- uses: zoned_events
--- The zoned events as the two kinds of run see them: all dates, and the window of the daily run.
+-- uses: zoned_events, run_dates
+-- The zoned events as each run sees them: all dates, or the window that ends with a run date.
 SELECT 'all' AS scope, * FROM zoned_events
 UNION ALL
-SELECT 'window', * FROM zoned_events WHERE date BETWEEN DATE '2022-05-02' AND DATE '2022-05-31'
+SELECT run_date::VARCHAR, e.* FROM zoned_events e JOIN run_dates ON date BETWEEN run_date - 29 AND run_date

@@ -1,6 +1,7 @@
 -- uses: scoped_events
 WITH flagged AS (
-    SELECT *, zone_id IS DISTINCT FROM lag(zone_id) OVER (PARTITION BY scope, user_id ORDER BY event_ts, event_id) AS moved
+    SELECT *,
+           zone_id IS DISTINCT FROM lag(zone_id) OVER (PARTITION BY scope, user_id ORDER BY event_ts, event_id) AS moved
     FROM scoped_events WHERE event_type = 'message' AND message_id IS NOT NULL
 ), numbered AS (
     SELECT *, sum(moved::INTEGER) OVER (PARTITION BY scope, user_id ORDER BY event_ts, event_id)::BIGINT AS visit_no

@@ -1,0 +1,14 @@
+-- uses: steps, social_events, city_dim
+WITH numbered AS (
+    SELECT e.*, count(*) FILTER (distance_km > 0.2) OVER (PARTITION BY e.user_id ORDER BY event_ts, event_id) AS run
+    FROM social_events e JOIN steps USING (event_id)
+), stays AS (
+    SELECT user_id, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS events,
+           sum(cos(radians(lat)) * cos(radians(lon))) AS x, sum(cos(radians(lat)) * sin(radians(lon))) AS y,
+           sum(sin(radians(lat))) AS z
+    FROM numbered GROUP BY user_id, run HAVING end_ts >= start_ts + INTERVAL 20 MINUTE
+), placed AS (
+    SELECT * EXCLUDE (x, y, z), degrees(atan2(z, sqrt(x * x + y * y))) AS lat, degrees(atan2(y, x)) AS lon FROM stays
+)
+SELECT p.*, first(city_id ORDER BY round(great_circle_km(lat, lon, city_lat, city_lon), 9), city_id) AS zone_id
+FROM placed p LEFT JOIN city_dim ON lat IS NOT NULL GROUP BY ALL

@@ -1,7 +1,7 @@
--- uses: weekly_suggestions, letters
+-- uses: run_suggestions, letters
 SELECT user_left, user_right, zone_id, shared_channels, EXISTS (
     SELECT 1 FROM letters l
     WHERE l.user_left = s.user_left AND l.user_right = s.user_right
       AND date BETWEEN DATE '2022-06-01' AND DATE '2022-06-30'
 ) AS wrote
-FROM weekly_suggestions s WHERE run_date = DATE '2022-05-31'
+FROM run_suggestions s WHERE run_date = DATE '2022-05-31'

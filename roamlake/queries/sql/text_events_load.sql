@@ -13,7 +13,8 @@ WITH fields AS (
                  AND regexp_full_match(text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?Z?')
                 THEN try_cast(left(rtrim(text, 'Z'), 26) AS TIMESTAMP) END AS moment,
            CASE WHEN regexp_full_match(text, '[+-]?[0-9]+([.,][0-9]+)?')
-                 AND abs(try_cast(replace(text, ',', '.') AS DOUBLE)) <= CASE field WHEN 'lat' THEN 90 WHEN 'lon' THEN 180 END
+                 AND abs(try_cast(replace(text, ',', '.') AS DOUBLE))
+                     <= CASE field WHEN 'lat' THEN 90 WHEN 'lon' THEN 180 END
                 THEN try_cast(replace(text, ',', '.') AS DOUBLE) END AS angle
     FROM fields
 )

@@ -1,6 +1,7 @@
 -- uses: steps, zoned_events
 WITH shares AS (
-    SELECT s.*, zone_id, count(*) OVER (PARTITION BY s.user_id, zone_id) / count(*) OVER (PARTITION BY s.user_id) AS share
+    SELECT s.*, zone_id,
+           count(*) OVER (PARTITION BY s.user_id, zone_id) / count(*) OVER (PARTITION BY s.user_id) AS share
     FROM steps s JOIN zoned_events USING (event_id)
 )
 SELECT user_id, count(*) AS events, count(DISTINCT zone_id) AS zones, coalesce(sum(distance_km), 0) AS total_km,

@@ -1,6 +1,7 @@
 -- uses: visits, home_city
 WITH days AS (
-    SELECT user_id, unnest(generate_series(min(start_ts)::DATE, max(end_ts)::DATE, INTERVAL 1 DAY))::DATE AS presence_day
+    SELECT user_id,
+           unnest(generate_series(min(start_ts)::DATE, max(end_ts)::DATE, INTERVAL 1 DAY))::DATE AS presence_day
     FROM visits GROUP BY user_id
 ), present AS (
     SELECT user_id, presence_day, arg_max(zone_id, visit_no) AS zone_id

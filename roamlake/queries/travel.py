@@ -52,3 +52,8 @@ def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual contacts who were away from home in the same city at the same time."""
     data = Snapshot(spark, data_dir)
     return travel.travel_companions(materialize(data.visits), friendships(data.rows))
+
+
+def visitor_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home cities of each city's visitors, and how long they stay in all."""
+    return travel.visitor_origins(materialize(Snapshot(spark, data_dir).visits))

@@ -76,3 +76,20 @@ def commute_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's usual spot at night and during working hours."""
     data = Snapshot(spark, data_dir)
     return mobility.commute_anchors(data.zones.zoned(data.rows), data.zones)
+
+
+def step_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The great-circle distance, time and speed from each located event's predecessor, if it has one."""
+    return mobility.with_steps(Snapshot(spark, data_dir).located).select(mobility.STEP_COLUMNS)
+
+
+def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spots at which a user stayed for at least 20 minutes, much finer than visits to a city."""
+    data = Snapshot(spark, data_dir)
+    return mobility.stay_points(data.located, data.zones)
+
+
+def preferred_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local hour at which each user is most often online, and so best reached by a notification."""
+    data = Snapshot(spark, data_dir)
+    return mobility.preferred_hours(data.zones.zoned(data.rows), data.zones)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamlake.plans import audience, places
-from roamlake.plans.channels import top_channels
+from roamlake.plans import audience, growth, maps, places
+from roamlake.plans.channels import campaign_plan, top_channels
 from roamlake.plans.contacts import subscribers
 from roamlake.plans.nearby import refitted_centres
 from roamlake.plans.positions import last_positions, registrations
@@ -80,3 +80,32 @@ def place_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, users and returning users within 500 metres of each venue."""
     data = Snapshot(spark, data_dir)
     return places.footfall(data.located, materialize(data.places))
+
+
+def zone_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each city's weekly audience grew or shrank: its new, retained, returning and lost users."""
+    data = Snapshot(spark, data_dir)
+    return growth.growth_accounting(data.zones.zoned(data.rows))
+
+
+def zone_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each city's newcomers react, subscribe, write and find a friend in their first two weeks."""
+    data = Snapshot(spark, data_dir)
+    return growth.activation_funnel(data.rows, data.zones)
+
+
+def zone_campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five channels per city that together reach as many of its users as possible."""
+    data = Snapshot(spark, data_dir)
+    return campaign_plan(subscribers(data.rows), materialize(data.locations))
+
+
+def anonymous_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users were last seen, in map squares that are never so small that they hold fewer than five."""
+    return maps.anonymous_heat_map(last_positions(Snapshot(spark, data_dir).rows))
+
+
+def city_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places far from every listed city where several users are active."""
+    data = Snapshot(spark, data_dir)
+    return maps.city_list_gaps(data.rows, data.zones)

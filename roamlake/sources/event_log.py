@@ -11,14 +11,15 @@ from pyspark.sql.types import StructType
 from roamlake.functions.times import DayRange
 from roamlake.sources.folders import day_folders, folder_values, read_folders
 
-LOG_SCHEMA = """
-    event_id bigint,
-    event struct<
-        message_id: bigint, message_from: bigint, message_to: bigint, message_ts: timestamp,
-        datetime: timestamp, user: bigint, subscription_channel: bigint, reaction_type: string, message: string
-    >,
-    event_type string, lat double, lon double, date date
+_PAYLOAD = """
+    message_id: bigint, message_from: bigint, message_to: bigint, message_ts: timestamp, datetime: timestamp,
+    user: bigint, subscription_channel: bigint
 """
+_ENVELOPE = "event_type string, lat double, lon double, date date"
+
+UNNUMBERED_LOG_SCHEMA = f"event struct<{_PAYLOAD}, reaction_type: string, message: string>, {_ENVELOPE}"
+LOG_SCHEMA = f"event_id bigint, {UNNUMBERED_LOG_SCHEMA}"
+LOG_WITHOUT_TEXTS_SCHEMA = f"event_id bigint, event struct<{_PAYLOAD}>, {_ENVELOPE}"
 UPDATE_SCHEMA = f"update_id bigint, received_at timestamp, deleted boolean, {LOG_SCHEMA}"
 TEXT_LOG_SCHEMA = """
     event_id bigint,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -15,15 +16,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -34,6 +34,9 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def age_seconds(self) -> float:
         """The time since the file was last written or touched."""
         return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
@@ -48,7 +51,7 @@ class Location:
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return self._java_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -6,6 +6,7 @@ They assume one writer at a time. Readers need nothing from this module: a table
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from roamlake.sources.folders import (
 )
 
 BUCKETS = 8
+MANY_FILES = 64
+SMALL_FILE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -84,14 +87,14 @@ class Table:
     def append_missing(self, rows: DataFrame, folders: Collection[str], among: Column | None = None) -> None:
         """Add the rows, distinct by key and all of the given folders, that are not stored yet.
 
-        No existing file is rewritten. ``among`` is a condition that all the rows meet; it narrows the search of
-        the stored ones.
+        ``among`` is a condition that all the rows meet; it narrows the search of the stored ones. Existing files
+        are rewritten only to merge them, once a folder has collected many small ones.
         """
         stored = self.read_for_update(folders)
-        if among is not None:
-            stored = stored.where(among)
-        missing = self._as_stored(rows.join(stored, list(self.layout.keys), "left_anti"))
-        append_to_folders(missing, self.path, self.layout.folder, self.layout.keys)
+        missing = rows.join(stored if among is None else stored.where(among), list(self.layout.keys), "left_anti")
+        append_to_folders(self._as_stored(missing), self.path, self.layout.folder, self.layout.keys)
+        if fragmented := self._fragmented_folders(stored):
+            self.rewrite(fragmented, self.read(fragmented))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, label: str | None = None) -> None:
         """Store ``rows`` in place of those that match ``replacing``, by default those with the same key.
@@ -135,6 +138,15 @@ class Table:
         plan.remove()
         change.remove()
 
+    def _fragmented_folders(self, stored: DataFrame) -> list[str]:
+        files = Counter(file.split("/")[-2] for file in stored.inputFiles())
+        table = Location(self.spark, self.path)
+        return [
+            name.partition("=")[2]
+            for name, count in files.items()
+            if count >= MANY_FILES and (table / name).size_bytes() < count * SMALL_FILE_BYTES
+        ]
+
     def _recover(self) -> None:
         for name in self._pending.names():
             change = self._pending / name

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamlake.jobs.seen import SeenEvents
 from roamlake.operators.pairs import PAIR
 from roamlake.plans.cities import Zones
+from roamlake.plans.contacts import friends_since
 from roamlake.plans.meetings import (
     FIRST_LETTER_SCHEMA,
     MEETING_SCHEMA,
     QUIET_DAYS,
     earlier_first_letters,
-    friends_since,
     meetings,
     new_meetings,
     notifications,
 )
 from roamlake.plans.staging import event_rows, is_located
 from roamlake.session import concurrently
-from roamlake.sources.ledgers import Journal, Ledger
+from roamlake.sources.ledgers import Journal
 from roamlake.streaming.job import StreamJob
 
 
@@ -32,7 +33,7 @@ class NearbyAlertStream(StreamJob):
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
-        self.meetings = Ledger(spark, f"{target}/meetings", f"{MEETING_SCHEMA}, is_alert boolean")
+        self.meetings = Journal(spark, f"{target}/meetings", MEETING_SCHEMA, [*PAIR, "event_day"])
         self._sightings = SeenEvents(spark, f"{target}/sightings", zones, "lat double", "lon double")
         self._letters = Journal(spark, f"{target}/first_letters", FIRST_LETTER_SCHEMA, PAIR)
 
@@ -47,10 +48,11 @@ class NearbyAlertStream(StreamJob):
                 lambda: self._letters.upsert(batch, earlier_first_letters(rows, self._letters.read(before=batch))),
             ],
         )
-        sightings = self._sightings.earlier(batch, days.widened(1)).unionByName(fresh)
-        found = meetings(sightings, friends_since(self._letters.read()), fresh)
-        known = self.meetings.read(self.meetings.batches(before=batch))
-        self.meetings.record(batch, new_meetings(found, known.where(days.widened(QUIET_DAYS + 1).covers("event_day"))))
+        earlier = self._sightings.earlier(batch, days.widened(1)).withColumn("is_fresh", F.lit(False))
+        sightings = earlier.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+        found = meetings(sightings, friends_since(self._letters.read()))
+        known = self.meetings.read(before=batch).where(days.widened(QUIET_DAYS + 1).covers("event_day"))
+        self.meetings.upsert(batch, new_meetings(found, known))
 
     def read(self) -> DataFrame:
         return notifications(self.meetings.read().where("is_alert"))

@@ -22,6 +22,8 @@ class ZonedIngest(StreamJob):
     Copies share their date, so the stored folders of a batch's dates are all the state that is needed.
     """
 
+    schema = LOG_SCHEMA
+
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.events = zoned_table(spark, target)

@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from roamlake.plans.cities import Zones
 from roamlake.scratch import scratch_scope
-from roamlake.sources.event_log import LOG_SCHEMA
+from roamlake.sources.event_log import LOG_WITHOUT_TEXTS_SCHEMA
 
 
 class StreamJob(ABC):
     """Keeps the tables under ``target`` current with the Parquet files that arrive in a folder."""
 
-    schema = LOG_SCHEMA
+    schema = LOG_WITHOUT_TEXTS_SCHEMA
     arrival_column = "date"
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:

@@ -39,7 +39,8 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [f.name for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
-    return table.sort_by([(name, "ascending") for name in exact])
+    rounded = [f.name for f in table.schema if pa.types.is_floating(f.type)]
+    return table.sort_by([(name, "ascending") for name in exact + rounded])
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

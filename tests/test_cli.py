@@ -16,11 +16,12 @@ MART = "run_date=2022-05-31/depth=30"
 # The commands of each scenario, and the table that then has so many rows.
 SCENARIOS = [
     ([f"daily {WINDOW} {INPUTS} --processed-at 2022-06-01T00:00"], f"user_mart/{MART}", 1),
-    ([f"backfill --run-dates 2022-05-30 2022-05-31 --depth 30 {INPUTS}"], "friend_mart", 2),
+    ([f"backfill --run-dates 2022-05-30 2022-05-31 --depth 30 {INPUTS} --symmetric"], "friend_mart", 4),
     ([f"build-mart --mart zone_mart {WINDOW} {INPUTS}"], f"zone_mart/{MART}", 1),
     ([f"extend-user-mart --days 2022-05-01..2022-05-31 {INPUTS}"], "user_mart", 1),
     ([f"repair-zone-mart {INPUTS}"], "", 1),
     ([f"publish-suggestions --source {{marts}}/friend_mart/{MART}"], "", 1),
+    (["number-log --source {log}"], "", 4),
     (["stage --source {log}"], "", 3),
     (["quarantine --source {log}"], "", 1),
     (["load-days --days 2022-05-10 --source {log}"], "detail", 3),

@@ -1,4 +1,4 @@
-"""The graph and clustering queries agree with brute force."""
+"""The graph, clustering and other iterative queries agree with brute force."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roamlake.plans.maps import SQUARE_SIDES
 from tests import brute_force
 from tests.builders import tuples
 from tests.compare import query, sql_rows
@@ -92,3 +93,27 @@ def test_refitted_centres(result, data_dir, position_of):
     users = [np.bincount(brute_force.nearest_indexes(points, each), minlength=len(cities)) for each in (listed, fitted)]
     expected = np.column_stack([[city[0] for city in cities], fitted, *users])
     np.testing.assert_allclose(tuples(result), expected, rtol=0, atol=1e-9)
+
+
+@query("zone_campaign_plan", *DATA)
+def test_campaign_plan(result, data_dir, zone_of):
+    subscribed, expected = sql_rows("SELECT user_id, channel_id FROM subscribers", data_dir), []
+    for zone, size in sorted(Counter(zone_of.values()).items()):
+        unreached = {user for user in zone_of if zone_of[user] == zone}
+        for pick_no in range(1, 6):
+            best = brute_force.most_frequent(channel for user, channel in subscribed if user in unreached)
+            if gained := unreached.intersection(user for user, channel in subscribed if channel == best):
+                unreached -= gained
+                expected.append((zone, pick_no, best, len(gained), (size - len(unreached)) / size))
+    assert tuples(result) == expected
+
+
+@query("anonymous_heat_map", *DATA)
+def test_heat_map_counts_everybody_once_and_never_a_few(result, position_of):
+    unplaced, expected = list(position_of.values()), []
+    for side in SQUARE_SIDES:
+        corners = [((lat + 90) // side * side - 90, (lon + 180) // side * side - 180) for lat, lon in unplaced]
+        shown = {corner: users for corner, users in Counter(corners).items() if users >= 5 or side > 360}
+        expected += [(side, *corner, users) for corner, users in shown.items()]
+        unplaced = [position for position, corner in zip(unplaced, corners) if corner not in shown]
+    assert not unplaced and tuples(result) == sorted(expected)

@@ -62,6 +62,16 @@ def test_a_log_with_another_layout_is_refused(spark, source, lake):
         read_log(spark, lake)
 
 
+def test_a_log_without_ids_gets_the_same_ones_every_time(spark, source, lake):
+    read_log(spark, source).drop("event_id").write.parquet(f"{lake}/unnumbered", partitionBy="date")
+    numberings = []
+    for days in (None, MAY_3):
+        layers.number_log(spark, f"{lake}/unnumbered", f"{lake}/log", days)
+        numberings.append(dict(tuples(read_log(spark, f"{lake}/log"), "event_id", "event.message_from")))
+    assert numberings[0] == numberings[1]
+    assert len(numberings[0]) == 4 and set(numberings[0].values()) == {1, 2, 3, None}
+
+
 def test_staging_and_quarantine_split_the_log_and_can_be_repeated(spark, source, lake):
     for _ in range(2):
         staged = layers.stage_log(spark, source, f"{lake}/staged")

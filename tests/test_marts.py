@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -10,12 +11,13 @@ import pytest
 
 from roamlake.jobs import marts
 from roamlake.jobs.lock import TargetBusyError, exclusive_run
-from roamlake.jobs.marts import MARTS, MartRun
+from roamlake.jobs.marts import MARTS, MartRules, MartRun
 from tests.builders import (
     EASTON,
     MIDWAY,
     WESTON,
     files_under,
+    frame,
     message,
     north_of,
     reaction,
@@ -123,6 +125,16 @@ def test_friend_mart(spark, finished):
     ]
 
 
+def test_other_rules(spark, run, tmp_path):
+    scores = str(tmp_path / "scores")
+    frame(spark, "user_id bigint, suspicious boolean", [(12, False), (14, True)]).write.parquet(scores)
+    rules = MartRules(26, registering_types=["subscription"], nearby_km=0.3, symmetric=True, spoof_scores=scores)
+    marts.build_marts(spark, dataclasses.replace(run, rules=rules))
+    assert [row[2] for row in stored(spark, run, "user_mart")] == ["Easton", "Mid Way"]
+    assert {(row[2], row[-1]) for row in stored(spark, run, "zone_mart")} == {(1, 0), (2, 4), (3, 0), (4, 1)}
+    assert [row[:2] for row in stored(spark, run, "friend_mart")] == [(12, 13), (13, 12)]
+
+
 def test_a_rerun_replaces_the_mart_and_is_stamped_with_the_present(spark, run):
     marts.build_marts(spark, run, ["friend_mart"], PROCESSED_AT)
     write_day_folders(Path(run.source), [message(20, 12, "2022-05-20", EASTON, to=99)])

@@ -9,7 +9,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from roamlake.models.forecast import activity_forecast
 from roamlake.queries.catalog import QUERIES
+from roamlake.queries.snapshot import RUN_DATE
 from tests import brute_force
 from tests.builders import EASTON, WESTON, message, subscription, tuples, utc, write_tables
 from tests.compare import query, run_sql, sql_rows
@@ -141,6 +143,18 @@ def test_forecast_beats_repeating_the_last_week(result, data_dir):
     assert error < sum(abs(actual - last_week[zone, day.isoweekday()]) for zone, day, actual, _ in tuples(result))
 
 
+def test_forecast_follows_steady_growth_and_ignores_a_spike(spark):
+    on_day = "1000 * pow(1.003, day) * (1 + day % 7 / 10)"
+    events = (
+        spark.range(106)
+        .toDF("day")
+        .selectExpr("date_add('2022-03-01', int(day)) AS date", f"int({on_day} * if(day = 88, 3, 1)) AS events")
+        .selectExpr("1 AS zone_id", "date", "timestamp(date) AS event_ts", "explode(sequence(1, events))")
+    )
+    actual, forecast = zip(*tuples(activity_forecast(events, RUN_DATE), "actual", "forecast"))
+    assert forecast == pytest.approx(actual, rel=0.01)
+
+
 @query("traveller_segments", "sample", "large")
 def test_segments_are_five_tight_clusters(result, data_dir):
     statement = "SELECT user_id, ln(zones), ln(1 + total_km), ln(1 + reach_km), zone_entropy FROM user_mobility"

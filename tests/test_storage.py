@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roamlake.jobs.lock import TargetBusyError, exclusive_run
 from roamlake.operators.changes import diff
 from roamlake.scratch import materialize, scratch_scope, shared_folder
-from roamlake.sources import ledgers
+from roamlake.sources import ledgers, tables
 from roamlake.sources.files import Location
 from roamlake.sources.ledgers import Journal
 from roamlake.sources.tables import Layout, Table
@@ -38,6 +38,16 @@ def test_changes_rewrite_only_their_folders(spark, table, tmp_path):
     assert files_under(tmp_path / "part=3") == untouched
 
 
+def test_appends_merge_the_small_files_of_a_folder(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MANY_FILES", 2)
+    files = []
+    for key in (5, 6):
+        table.append_missing(frame(spark, SCHEMA, [(3, 4, 0), (3, key, key)]), ["3"])
+        files.append(len(files_under(tmp_path / "part=3")))
+    assert files == [2, 1]
+    assert tuples(table.read(["3"])) == [(3, 4, 40), (3, 5, 5), (3, 6, 6)]
+
+
 @pytest.mark.parametrize("after_it", [False, True], ids=["before the swap", "after the swap"])
 def test_a_stopped_addition_counts_once(spark, table, after_it):
     deltas = frame(spark, SCHEMA, [(1, 1, 5), (2, 3, -30)])

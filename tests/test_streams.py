@@ -95,5 +95,5 @@ def test_friends_are_alerted_once_per_spell_of_meetings(spark, tmp_path):
     alerts = replay(job, write_day_folders(tmp_path / "log", events))
     times = [utc("2022-05-02 00:10"), utc("2022-05-30 10:00")]
     expected = [(user, contact, time) for user, contact in ((1, 2), (2, 1)) for time in times]
-    assert job.meetings.batches() == [0, 1, 2]
+    assert len(list((tmp_path / "target" / "meetings" / "changes").glob("batch=*"))) == 3
     assert tuples(alerts, "user_id", "contact_id", "alert_ts") == expected

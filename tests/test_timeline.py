@@ -27,7 +27,8 @@ def _made_up_events() -> list[Event]:
     rng = random.Random(7)
     users = rng.choices(range(6), weights=[40, 8, 4, 1, 1, 0.1], k=900)
     times = [utc("2022-05-01") + timedelta(minutes=20 * rng.randrange(180)) for _ in users]
-    return sorted(Event(user, ts, index, rng.choice([1, 1, 1, 2])) for index, (user, ts) in enumerate(zip(users, times)))
+    marks = rng.choices([1, 2], weights=[3, 1], k=len(users))
+    return sorted(map(Event, users, times, itertools.count(), marks))
 
 
 EVENTS = _made_up_events()
