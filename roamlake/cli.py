@@ -20,7 +20,6 @@ from roamlake.plans.zone_mart import zone_mart
 from roamlake.queries.catalog import QUERIES
 from roamlake.session import job_session
 from roamlake.sources.event_log import read_log, read_updates
-from roamlake.sources.tables import Table
 from roamlake.streaming.alerts import NearbyAlertStream
 from roamlake.streaming.counts import CorrectedCounts, SlidingCounts, ZoneMartStream
 from roamlake.streaming.friends import FriendMartStream
@@ -55,7 +54,7 @@ OPTIONS = {
     "source": {"help": "the folder to read"},
     "log": {"help": "the folder of the uncorrected event log"},
     "cities": {"help": "the semicolon-separated city file"},
-    "target": {"help": "the folder to write to"},
+    "target": {"help": "the folder that holds the tables to write"},
     "mart": {"choices": marts.MARTS},
     "job": {"choices": list(STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -106,14 +105,14 @@ def extend_user_mart(spark: SparkSession, days, source, cities, target) -> None:
 def repair_zone_mart(spark: SparkSession, source, cities, target) -> None:
     """Bring the zone mart of the whole history in line with a log."""
     rebuilt = zone_mart(event_rows(read_log(spark, source)), load_zones(spark, cities))
-    changes = corrections.repair_zone_mart(Table(spark, target, corrections.ZONE_MART_LAYOUT), rebuilt)
+    changes = corrections.repair_zone_mart(corrections.zone_mart_table(spark, target), rebuilt)
     changes.groupBy("change").count().show()
 
 
 @command
 def publish_suggestions(spark: SparkSession, source, target) -> None:
     """Bring the table of current suggestions in line with one run's friend mart."""
-    current = Table(spark, target, corrections.SUGGESTION_LAYOUT)
+    current = corrections.suggestion_table(spark, target)
     changes = corrections.publish_suggestions(current, marts.read_mart(spark, source, "friend_mart"))
     changes.groupBy("change").count().show()
 
@@ -125,9 +124,9 @@ def stage(spark: SparkSession, source, target) -> None:
 
 
 @command
-def quarantine(spark: SparkSession, source, target) -> None:
+def quarantine(spark: SparkSession, source, target, days=None) -> None:
     """Write the faulty rows of the log with their reasons."""
-    layers.quarantine_log(spark, source, target)
+    layers.quarantine_log(spark, source, target, days)
 
 
 @command

@@ -22,6 +22,15 @@ ZONE_MART_LAYOUT = Layout(ZONE_MART_SCHEMA, ZONE_MART_KEYS, "month")
 SUGGESTION_LAYOUT = Layout.bucketed(SUGGESTION_SCHEMA, PAIR)
 
 
+def zone_mart_table(spark: SparkSession, lake: str) -> Table:
+    """The zone mart of a lake's whole history."""
+    return Table(spark, f"{lake}/all_time_zone_mart", ZONE_MART_LAYOUT)
+
+
+def suggestion_table(spark: SparkSession, lake: str) -> Table:
+    return Table(spark, f"{lake}/current_suggestions", SUGGESTION_LAYOUT)
+
+
 class StoredLog:
     """The log with one row per event, in one folder per date, into which updates are merged."""
 

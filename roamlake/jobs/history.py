@@ -58,7 +58,7 @@ class IncrementalUserMart:
 
     def __init__(self, spark: SparkSession, source: str, zones: Zones, target: str) -> None:
         self.spark, self.source, self.zones, self.target = spark, source, zones, target
-        self.mart = Table(spark, f"{target}/user_mart", USER_MART_LAYOUT)
+        self.mart = Table(spark, f"{target}/all_time_user_mart", USER_MART_LAYOUT)
         self._history = VisitHistory(spark, target, zones)
         self._started = Location(spark, f"{target}/_loads/started")
         self._finished = Location(spark, f"{target}/_loads/finished")

@@ -17,29 +17,28 @@ from roamlake.sources.folders import read_days, read_table, refresh_folders
 from roamlake.sources.tables import Layout, Table
 
 DETAIL_LAYOUT = Layout(f"{EVENT_SCHEMA}, event_day date", ["event_id"], "event_day")
-QUARANTINE_LAYOUT = Layout(f"{LOG_SCHEMA}, copies bigint, reasons array<string>", ["event_id"], "date")
+QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, copies bigint, reasons array<string>"
 
 
 def _staged_events(spark: SparkSession, source: str, days: DayRange | None) -> DataFrame:
     return distinct_events(event_rows(read_log(spark, source, days))).select(EVENT_COLUMNS)
 
 
-def number_log(spark: SparkSession, source: str, target: str, days: DayRange | None = None) -> None:
-    """Copy the ``days``, or all, of a log without ``event_id`` to ``target``, giving each distinct row one."""
-    refresh_folders(with_event_ids(read_log(spark, source, days, UNNUMBERED_LOG_SCHEMA)), target, "date")
+def number_log(spark: SparkSession, source: str, lake: str, days: DayRange | None = None) -> None:
+    """Copy the ``days``, or all, of a log without ``event_id`` to the lake's ``raw``, giving each distinct row one."""
+    refresh_folders(with_event_ids(read_log(spark, source, days, UNNUMBERED_LOG_SCHEMA)), f"{lake}/raw", "date")
 
 
-def stage_log(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replace ``target`` with all events of the log, flat and distinct, and return them as stored."""
-    _staged_events(spark, source, None).write.parquet(target, "overwrite")
-    return read_table(spark, target, EVENT_SCHEMA)
+def stage_log(spark: SparkSession, source: str, lake: str) -> DataFrame:
+    """Replace the lake's ``social_events`` with the whole log, flat and distinct, and return them as stored."""
+    _staged_events(spark, source, None).write.parquet(f"{lake}/social_events", "overwrite")
+    return read_table(spark, f"{lake}/social_events", EVENT_SCHEMA)
 
 
-def quarantine_log(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replace ``target`` with the log's faulty rows and their reasons, by date, and return them as stored."""
-    quarantine = Table(spark, target, QUARANTINE_LAYOUT)
-    quarantine.replace(faulty_rows(read_log(spark, source), all_faults()))
-    return quarantine.read()
+def quarantine_log(spark: SparkSession, source: str, lake: str, days: DayRange | None = None) -> DataFrame:
+    """Replace the ``days``, or all, of the lake's ``faulty`` rows and their reasons, and return them as stored."""
+    refresh_folders(faulty_rows(read_log(spark, source, days), all_faults()), f"{lake}/faulty", "date")
+    return read_days(spark, f"{lake}/faulty", QUARANTINE_SCHEMA, days or DayRange())
 
 
 def detail_layer(spark: SparkSession, lake: str) -> Table:
@@ -60,8 +59,8 @@ def load_days(spark: SparkSession, source: str, lake: str, days: DayRange) -> No
         detail.append_missing(staged, detail.folders_of(staged), among=days.covers())
 
 
-def load_text_events(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Type a text source: clean rows go to ``target/events`` in the log's layout, others to ``target/quarantine``.
+def load_text_events(spark: SparkSession, source: str, lake: str) -> DataFrame:
+    """Type a text source: clean rows go to the lake's ``text_events`` in the log's layout, others to ``text_faulty``.
 
     The dates that the source has rows for are replaced. Returns all its events, flat and typed.
     """
@@ -71,8 +70,8 @@ def load_text_events(spark: SparkSession, source: str, target: str) -> DataFrame
     concurrently(
         spark,
         [
-            lambda: refresh_folders(as_log_rows(parsed.where(is_clean)), f"{target}/events", "date"),
-            lambda: refresh_folders(faulty, f"{target}/quarantine", "date"),
+            lambda: refresh_folders(as_log_rows(parsed.where(is_clean)), f"{lake}/text_events", "date"),
+            lambda: refresh_folders(faulty, f"{lake}/text_faulty", "date"),
         ],
     )
     return parsed.drop("original")

@@ -21,9 +21,9 @@ def _each_day(first: Column, last: date) -> Column:
 
 
 def _rhythm(history: DataFrame) -> DataFrame:
-    """For each ``weekday``, its ``factor`` against the week around it and the daily ``growth`` of all cities.
+    """For each of the seven values of ``weekday``, its ``factor`` against the week around it, and the daily ``growth``.
 
-    Both are medians, which single busy days do not move. The windows see one row per day.
+    Both are medians over all cities, which single busy days do not move. The windows see one row per day.
     """
     calendar = Window.orderBy("event_day")
     week = calendar.rowsBetween(-3, 3)

@@ -42,7 +42,8 @@ def earlier_first_letters(events: DataFrame, known: DataFrame) -> DataFrame:
 def _on_each_day_it_counts(sightings: DataFrame) -> DataFrame:
     """Sightings with their ``event_day``; one from just before midnight is repeated for the next day."""
     expiry = F.timestamp_seconds(F.unix_seconds("event_ts") + POSITION_LIFETIME_SECONDS)
-    days = F.array_distinct(F.array(utc_day("event_ts"), utc_day(expiry)))
+    first, last = utc_day("event_ts"), utc_day(expiry)
+    days = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
     return sightings.withColumn("event_day", F.explode(days))
 
 
@@ -82,8 +83,8 @@ def meetings(sightings: DataFrame, friends: DataFrame, km: float = NEARBY_KM) ->
     probes = materialize(
         arrivals.withColumns({"event_day": utc_day("event_ts"), **unit_vector()})
         .join(_days_of_friends(sightings, friends), ["user_id", "event_day"])
-        .where(touches_other_box(km) & (F.col("event_ts") >= F.greatest("since", "other_first_ts")))
-        .where(seconds_between("other_last_ts", "event_ts") <= POSITION_LIFETIME_SECONDS)
+        .where(F.col("event_ts") >= F.greatest("since", "other_first_ts"))
+        .where((seconds_between("other_last_ts", "event_ts") <= POSITION_LIFETIME_SECONDS) & touches_other_box(km))
         .select(*user_pair(), F.col("other_user_id").alias("user_id"), "event_day", "event_ts", "lat", "lon", "zone_id")
     )
     sought = splittable(probes.select("user_id", "event_day").distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import utc_day, wall_clock
+from roamlake.operators.skew import lookup_join
 from roamlake.operators.timeline import EVENT_ORDER, runs
 from roamlake.plans.cities import Zones
 from roamlake.plans.staging import MESSAGE, distinct_events, is_located, is_type
@@ -69,13 +70,13 @@ def revised_visits(stored: DataFrame, earlier: DataFrame, fresh: DataFrame, star
     visits, so every stored visit that changes has its number taken by one of the result.
     """
     since, columns = F.col("revised_from"), ["user_id", *EVENT_ORDER, "zone_id"]
-    reopened = earlier.join(starts, "user_id").where(F.col("event_ts") >= since).select(columns)
+    reopened = lookup_join(earlier, starts, ["user_id"]).where(F.col("event_ts") >= since).select(columns)
     began_before = [
         F.max(F.when(F.col("start_ts") < since, F.col(name))).alias(name)
         for name in ("visit_no", "zone_id", "start_ts")
     ]
     under_way = materialize(
-        stored.join(starts, "user_id")
+        lookup_join(stored, starts, ["user_id"])
         .where(F.col("is_last") | (F.col("end_ts") >= since))
         .unionByName(reopened.select("user_id", F.lit(-1).alias("messages")), allowMissingColumns=True)
         .groupBy("user_id")

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlake.functions.times import DayRange, midnight_after
-from roamlake.jobs.corrections import SUGGESTION_LAYOUT, ZONE_MART_LAYOUT, publish_suggestions, repair_zone_mart
+from roamlake.jobs.corrections import publish_suggestions, repair_zone_mart, suggestion_table, zone_mart_table
 from roamlake.jobs.history import IncrementalUserMart
 from roamlake.jobs.marts import MARTS, MartRun, backfill, build_marts, control_totals, read_mart, run_daily
 from roamlake.plans import zone_mart as zone_counts
@@ -17,7 +17,6 @@ from roamlake.plans.staging import EVENT_TYPES, event_rows
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
-from roamlake.sources.tables import Table
 
 BACKFILL_DATES = (date(2022, 3, 15), date(2022, 4, 3), date(2022, 5, 17), date(2022, 5, 18))
 REFRESH_DATES = (date(2022, 5, 17),)
@@ -83,7 +82,7 @@ def user_mart_incremental(spark: SparkSession, data_dir: str, run_date: date = R
 def zone_mart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a stored all-time zone mart that the corrections to the log insert, update or delete."""
     data = Snapshot(spark, data_dir)
-    stored, zones = Table(spark, data.workspace(), ZONE_MART_LAYOUT), data.zones
+    stored, zones = zone_mart_table(spark, data.workspace()), data.zones
     corrected = event_rows(corrected_log(data.raw, materialize(winning_updates(data.updates))))
     _, rebuilt = concurrently(
         spark,
@@ -100,9 +99,15 @@ def friend_mart_changes(
 ) -> DataFrame:
     """The friend suggestions that appeared, lapsed or changed zone since an earlier run."""
     data = Snapshot(spark, data_dir)
-    current = Table(spark, data.workspace(), SUGGESTION_LAYOUT)
-    current.replace(data.suggestions(run_date - timedelta(days=days_between), depth))
-    return publish_suggestions(current, data.suggestions(run_date, depth))
+    current = suggestion_table(spark, data.workspace())
+    _, later = concurrently(
+        spark,
+        [
+            lambda: current.replace(data.suggestions(run_date - timedelta(days=days_between), depth)),
+            lambda: data.suggestions(run_date, depth),
+        ],
+    )
+    return publish_suggestions(current, later)
 
 
 def zone_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from roamlake.functions.times import DayRange
-from roamlake.sources.folders import day_folders, folder_values, read_folders
+from roamlake.sources.folders import day_folders, folder_values, read_days
 
 _PAYLOAD = """
     message_id: bigint, message_from: bigint, message_to: bigint, message_ts: timestamp, datetime: timestamp,
@@ -38,6 +38,7 @@ class SchemaError(ValueError):
 
 
 def _mismatches(expected: StructType, found: StructType, parent: str = "") -> Iterator[str]:
+    """What keeps ``found`` from being read as ``expected``. A time stored without a zone is taken as UTC."""
     for field in expected:
         name = parent + field.name
         if field.name not in found.names:
@@ -47,7 +48,7 @@ def _mismatches(expected: StructType, found: StructType, parent: str = "") -> It
         wanted, stored = field.dataType, found[field.name].dataType
         if isinstance(wanted, StructType) and isinstance(stored, StructType):
             yield from _mismatches(wanted, stored, f"{name}.")
-        elif wanted != stored:
+        elif wanted != stored and (wanted, stored) != (TimestampType(), TimestampNTZType()):
             yield f"{name} is {stored.simpleString()}, not {wanted.simpleString()}"
 
 
@@ -63,21 +64,26 @@ def _check_schema(reader: DataFrameReader, path: str, schema: str) -> None:
         raise SchemaError(f"{path} does not have the expected layout: {'; '.join(problems)}")
 
 
-def read_log(spark: SparkSession, source: str, days: DayRange | None = None, schema: str = LOG_SCHEMA) -> DataFrame:
-    """The raw rows filed under ``days``, or all of them.
-
-    If the source has a folder per ``date``, only the folders of those days are listed and read, and a day
-    without a folder is simply empty. If ``date`` is an ordinary column, the range is pushed to the scan.
-    Raises ``SchemaError`` if the oldest or newest of the folders does not fit the declared schema.
-    """
+def check_layout(spark: SparkSession, source: str, schema: str, days: DayRange | None = None) -> None:
+    """Raise ``SchemaError`` if the source, or the first or last of its folders for ``days``, does not fit."""
     if not folder_values(spark, source, "date"):
         _check_schema(spark.read, source, schema)
-        rows = spark.read.schema(schema).parquet(source)
-        return rows.where(days.covers()) if days else rows
     wanted = day_folders(spark, source, days or DayRange())
     for day in dict.fromkeys(wanted[:1] + wanted[-1:]):
         _check_schema(spark.read.option("basePath", source), f"{source}/date={day}", schema)
-    return read_folders(spark, source, schema, "date", wanted)
+
+
+def read_log(spark: SparkSession, source: str, days: DayRange | None = None, schema: str = LOG_SCHEMA) -> DataFrame:
+    """The raw rows filed under ``days``, or all of them, after ``check_layout``.
+
+    If the source has a folder per ``date``, only the folders of those days are listed and read, and a day
+    without a folder is simply empty. If ``date`` is an ordinary column, the range is pushed to the scan.
+    """
+    check_layout(spark, source, schema, days)
+    if folder_values(spark, source, "date"):
+        return read_days(spark, source, schema, days or DayRange())
+    rows = spark.read.schema(schema).parquet(source)
+    return rows.where(days.covers()) if days else rows
 
 
 def read_updates(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import month_start, utc_day, week_start
-from roamlake.jobs.corrections import ZONE_MART_LAYOUT
+from roamlake.jobs.corrections import zone_mart_table
 from roamlake.jobs.seen import SeenEvents
 from roamlake.operators.changes import diff
 from roamlake.operators.skew import splittable
@@ -94,7 +94,7 @@ class ZoneMartStream(_EventCounter):
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
-        self.mart = Table(spark, f"{target}/zone_mart", ZONE_MART_LAYOUT)
+        self.mart = zone_mart_table(spark, target)
         self._registrations = Journal(spark, f"{target}/registrations", REGISTRATION_SCHEMA, ["user_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:

@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from roamlake.plans.cities import Zones
 from roamlake.scratch import scratch_scope
-from roamlake.sources.event_log import LOG_WITHOUT_TEXTS_SCHEMA
+from roamlake.sources.event_log import LOG_WITHOUT_TEXTS_SCHEMA, check_layout
+
+# By default the file source silently skips a file that was written a week before the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -46,7 +49,8 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.apply(rows, batch)
 
-        reader = self.spark.readStream.schema(self.schema)
+        check_layout(self.spark, source, self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -18,14 +18,14 @@ SCENARIOS = [
     ([f"daily {WINDOW} {INPUTS} --processed-at 2022-06-01T00:00"], f"user_mart/{MART}", 1),
     ([f"backfill --run-dates 2022-05-30 2022-05-31 --depth 30 {INPUTS} --symmetric"], "friend_mart", 4),
     ([f"build-mart --mart zone_mart {WINDOW} {INPUTS}"], f"zone_mart/{MART}", 1),
-    ([f"extend-user-mart --days 2022-05-01..2022-05-31 {INPUTS}"], "user_mart", 1),
-    ([f"repair-zone-mart {INPUTS}"], "", 1),
-    ([f"publish-suggestions --source {{marts}}/friend_mart/{MART}"], "", 1),
-    (["number-log --source {log}"], "", 4),
-    (["stage --source {log}"], "", 3),
-    (["quarantine --source {log}"], "", 1),
+    ([f"extend-user-mart --days 2022-05-01..2022-05-31 {INPUTS}"], "all_time_user_mart", 1),
+    ([f"repair-zone-mart {INPUTS}"], "all_time_zone_mart", 1),
+    ([f"publish-suggestions --source {{marts}}/friend_mart/{MART}"], "current_suggestions", 1),
+    (["number-log --source {log}"], "raw", 4),
+    (["stage --source {log}"], "social_events", 3),
+    (["quarantine --source {log}"], "faulty", 1),
     (["load-days --days 2022-05-10 --source {log}"], "detail", 3),
-    (["load-text --source {tables}/text_events.parquet"], "events", 1),
+    (["load-text --source {tables}/text_events.parquet"], "text_events", 1),
     (["load-places --source {tables}/place_lines.parquet"], "places", 1),
     (["load-cities --cities {cities}", f"zone-events {INPUTS}", "rezone --cities {cities}"], "zoned", 3),
     (["store-log --source {log}", "merge-updates --source {updates}"], "events", 5),

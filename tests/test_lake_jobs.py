@@ -25,6 +25,7 @@ from tests.builders import (
     message,
     tuples,
     update,
+    utc,
     write_city_file,
     write_day_folders,
     write_rows,
@@ -62,20 +63,26 @@ def test_a_log_with_another_layout_is_refused(spark, source, lake):
         read_log(spark, lake)
 
 
+def test_times_stored_without_a_zone_are_utc(spark, source, lake):
+    event = F.col("event").withField("message_ts", F.expr("timestamp_ntz '2022-05-01 12:00:00'"))
+    read_log(spark, source, MAY_1).withColumn("event", event).write.parquet(lake)
+    assert tuples(event_rows(read_log(spark, lake)), "event_ts") == [(utc("2022-05-01 12:00"),)]
+
+
 def test_a_log_without_ids_gets_the_same_ones_every_time(spark, source, lake):
     read_log(spark, source).drop("event_id").write.parquet(f"{lake}/unnumbered", partitionBy="date")
     numberings = []
     for days in (None, MAY_3):
-        layers.number_log(spark, f"{lake}/unnumbered", f"{lake}/log", days)
-        numberings.append(dict(tuples(read_log(spark, f"{lake}/log"), "event_id", "event.message_from")))
+        layers.number_log(spark, f"{lake}/unnumbered", lake, days)
+        numberings.append(dict(tuples(read_log(spark, f"{lake}/raw"), "event_id", "event.message_from")))
     assert numberings[0] == numberings[1]
     assert len(numberings[0]) == 4 and set(numberings[0].values()) == {1, 2, 3, None}
 
 
 def test_staging_and_quarantine_split_the_log_and_can_be_repeated(spark, source, lake):
-    for _ in range(2):
-        staged = layers.stage_log(spark, source, f"{lake}/staged")
-        faulty = layers.quarantine_log(spark, source, f"{lake}/faulty")
+    for days in (MAY_3, None):
+        staged = layers.stage_log(spark, source, lake)
+        faulty = layers.quarantine_log(spark, source, lake, days)
     assert tuples(staged, "event_id") == [(1,), (2,), (3,)]
     assert tuples(faulty, "event_id", "lat", "copies", "reasons") == [(4, 999.0, 3, ["bad_position", "no_user"])]
     assert files_under(f"{lake}/faulty/date=2022-05-03")
@@ -101,8 +108,8 @@ def test_text_events_become_a_log_and_keep_their_bad_text(spark, tmp_path, lake)
         for event_id, lat in ((1, "-33,0"), (2, " north "))
     ]
     layers.load_text_events(spark, write_rows(tmp_path / "text.parquet", "text_events", rows), lake)
-    assert tuples(event_rows(read_log(spark, f"{lake}/events")), "event_id", "user_id", "lat") == [(1, 7, -33.0)]
-    quarantined = spark.read.parquet(f"{lake}/quarantine")
+    assert tuples(event_rows(read_log(spark, f"{lake}/text_events")), "event_id", "user_id", "lat") == [(1, 7, -33.0)]
+    quarantined = spark.read.parquet(f"{lake}/text_faulty")
     assert tuples(quarantined, "event_id", "message_from", "lat", "bad_fields") == [(2, " 007 ", " north ", ["lat"])]
 
 

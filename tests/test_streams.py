@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -72,6 +73,20 @@ def test_ingest_quarantines_every_dropped_row_once(followed, folders):
     assert tuples(followed[ZonedIngest].result().quarantine.read(), "event_id") == dropped
 
 
+def test_a_running_stream_takes_a_file_that_was_written_long_ago(spark, tmp_path):
+    job = LastLocationStream(spark, Snapshot(spark, write_tables(tmp_path / "tables")).zones, str(tmp_path / "target"))
+    write_rows(tmp_path / "inbox" / "new.parquet", "geo_events", [message(1, 1, "2022-05-02", to=9)])
+    late = [message(2, 1, "2022-05-01", WESTON, to=9), message(3, 2, "2022-05-01", WESTON, to=9)]
+    old_file = write_rows(tmp_path / "old.parquet", "geo_events", late)
+    os.utime(old_file, (1, 1))
+    running = job.start(str(tmp_path / "inbox"), interval="1 second")
+    running.processAllAvailable()
+    os.link(old_file, tmp_path / "inbox" / "old.parquet")
+    running.processAllAvailable()
+    running.stop()
+    assert tuples(job.read(), "user_id", "zone_id") == [(1, 1), (2, 2)]
+
+
 def test_friends_are_alerted_once_per_spell_of_meetings(spark, tmp_path):
     close, too_far = north_of(EASTON, 0.9), north_of(EASTON, 1.1)
     events = [
