@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
-from roamlake.functions.geo import AXES, unit_vector, vector_position
+from roamlake.functions.geo import AXES, unit_vector
 from roamlake.functions.times import utc_day
+from roamlake.operators.density import with_dense_areas, with_neighbour_counts
 from roamlake.operators.nearest import nearest
 from roamlake.operators.pairs import PAIR, as_other, user_pair
-from roamlake.operators.proximity import other_is_within, with_dense_areas, with_neighbour_counts
+from roamlake.operators.proximity import other_is_within
 from roamlake.operators.ranking import top_per_group
 from roamlake.operators.skew import lookup_join
 from roamlake.operators.spacetime import followed_by
-from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import with_contact_flag
 from roamlake.plans.friends import NEARBY_KM
 from roamlake.scratch import materialize
 
-# A mean of unit vectors shorter than this is floating-point noise and has no direction.
-MIN_MEAN_LENGTH = 1e-12
-
 
 def neighbour_counts(locations: DataFrame, known: DataFrame, km: float = NEARBY_KM) -> DataFrame:
     """The users within ``km`` of each user, and how many of them are not among the ``known`` contacts.
@@ -88,30 +85,3 @@ def dense_areas(locations: DataFrame, km: float = 0.5, min_neighbours: int = 3)
         .unionByName(users.where(~in_area), allowMissingColumns=True)
         .select("user_id", "zone_id", "is_core", "area_id", "area_users")
     )
-
-
-def _moved_centres(zones: Zones, points: DataFrame) -> Zones:
-    """One step of k-means on the sphere: every centre moves to the mean direction of its points."""
-    pulls = zones.zoned(points).select(F.col("zone_id").alias("city_id"), "lat", "lon").withColumns(unit_vector())
-    # Aggregating each city together with its points takes one shuffle, and keeps the cities that have none.
-    means = (
-        zones.cities.unionByName(pulls, allowMissingColumns=True)
-        .groupBy("city_id")
-        .agg(*[F.avg(name).alias(name) for name in (*AXES, "city_lat", "city_lon")])
-    )
-    has_direction = F.hypot(F.hypot("x", "y"), "z") > MIN_MEAN_LENGTH
-    moved = {f"city_{name}": angle for name, angle in vector_position().items()}
-    centres = {name: F.when(has_direction, angle).otherwise(F.col(name)) for name, angle in moved.items()}
-    return Zones(means.withColumns(centres).drop(*AXES))
-
-
-def refitted_centres(positions: DataFrame, zones: Zones, iterations: int = 10) -> DataFrame:
-    """Each city's centre moved towards the stored ``positions`` of its users, and its users before and after."""
-    points, fitted = positions.select("lat", "lon"), zones
-    for _ in range(iterations):
-        fitted = _moved_centres(fitted, points)
-    centres = fitted.cities.select("city_id", "city_lat", "city_lon").toDF("zone_id", "centre_lat", "centre_lon")
-    for name, zoning in (("users_before", zones), ("users_after", fitted)):
-        users = zoning.zoned(points).groupBy("zone_id").agg(F.count("*").alias(name))
-        centres = centres.join(users, "zone_id", "left").fillna(0, [name])
-    return centres

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlake.plans import audience, growth, maps, places
+from roamlake.plans.centres import refitted_centres
 from roamlake.plans.channels import campaign_plan, top_channels
 from roamlake.plans.contacts import subscribers
-from roamlake.plans.nearby import refitted_centres
 from roamlake.plans.positions import last_positions, registrations
 from roamlake.queries.snapshot import Snapshot
 from roamlake.scratch import materialize

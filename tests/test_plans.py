@@ -8,8 +8,10 @@ from datetime import date
 import pytest
 
 from roamlake.functions.times import DayRange
+from roamlake.operators.graph import MIN_EDGES_PER_TASK, messaging
 from roamlake.queries.catalog import QUERIES
 from roamlake.queries.snapshot import Snapshot
+from roamlake.scratch import materialize
 from roamlake.sources.event_log import read_log
 from tests.builders import message, write_day_folders
 
@@ -50,6 +52,14 @@ def test_zoning_needs_no_join_or_shuffle_and_is_computed_once(snapshot, plan_of)
     assert plan.count("array_position") == 1
 
 
+def test_graph_iterations_do_not_shuffle_the_edges_again(spark, plan_of, no_broadcasts):
+    edges = materialize(spark.range(3 * MIN_EDGES_PER_TASK).selectExpr("id % 1000 AS src", "id AS dst"))
+    with messaging(edges) as send:
+        values = spark.range(1_000).selectExpr("id AS node", "-id AS value")
+        assert send(values).count() == edges.count()
+        assert plan_of(send(values)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_type_and_date_filters_reach_the_scan(snapshot, plan_of):
     recent = snapshot.events.where(DayRange.lookback(date(2022, 5, 31), 30).covers())
     [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of(recent.where("event_type = 'reaction'")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from roamlake.operators import nearest, proximity
+from roamlake.operators import density, nearest, proximity
 from roamlake.plans.cities import CITY_SCHEMA, Zones
 from tests import brute_force
 from tests.builders import frame, tuples
@@ -40,17 +40,17 @@ def test_pairs_within(points, km):
     np.testing.assert_array_equal(found.toArrow(), np.argwhere(DISTANCES <= km))
 
 
-@pytest.mark.parametrize("crowded_from", [proximity.CROWDED_CLUMP_SITES, 3])
+@pytest.mark.parametrize("crowded_from", [density.CROWDED_CLUMP_SITES, 3])
 def test_neighbour_counts(points, monkeypatch, crowded_from):
-    monkeypatch.setattr(proximity, "CROWDED_CLUMP_SITES", crowded_from)
-    found = proximity.with_neighbour_counts(points, km=1.0)
+    monkeypatch.setattr(density, "CROWDED_CLUMP_SITES", crowded_from)
+    found = density.with_neighbour_counts(points, km=1.0)
     assert tuples(found, "id", "neighbours") == list(enumerate((DISTANCES <= 1).sum(axis=1) - 1))
 
 
 def test_dense_areas(points, no_broadcasts):
     expected = brute_force.dense_areas(list(range(len(POSITIONS))), POSITIONS, km=0.5, min_neighbours=3)
     assert {(core, area is None) for _, core, area in expected} == {(True, False), (False, False), (False, True)}
-    assert tuples(proximity.with_dense_areas(points, "id", 0.5, 3), "id", "is_core", "area_id") == expected
+    assert tuples(density.with_dense_areas(points, "id", 0.5, 3), "id", "is_core", "area_id") == expected
 
 
 @pytest.mark.parametrize("k", [1, 6])
