@@ -7,7 +7,7 @@ import functools
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.session import concurrently
@@ -17,15 +17,11 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
 
-def _standardised(mobility: DataFrame) -> DataFrame:
-    """``user_id`` and ``features``, each with mean 0 and variance 1 over all users; a constant one is 0."""
+def _standardised_features(mobility: DataFrame) -> list[Column]:
+    """The features that tell any two users apart, each with mean 0 and variance 1 over all of them."""
     raw = [F.log("zones"), F.log1p("total_km"), F.log1p("reach_km"), F.col("zone_entropy")]
     moments = mobility.agg(*[F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in raw])
-    scaled = [
-        (value - mean) / deviation if varies else F.lit(0.0)
-        for value, (mean, deviation, varies) in zip(raw, moments.first())
-    ]
-    return mobility.select("user_id", array_to_vector(F.array(*scaled)).alias("features"))
+    return [(value - mean) / deviation for value, (mean, deviation, varies) in zip(raw, moments.first()) if varies]
 
 
 def traveller_segments(mobility: DataFrame, segments: int = 5) -> DataFrame:
@@ -33,9 +29,10 @@ def traveller_segments(mobility: DataFrame, segments: int = 5) -> DataFrame:
 
     Segments are numbered from the most settled users, 0, to the most mobile.
     """
-    if mobility.isEmpty():
+    features = _standardised_features(mobility)
+    if not features:
         return mobility.select("user_id", F.lit(0).alias("segment"))
-    users = _standardised(mobility)
+    users = mobility.select("user_id", array_to_vector(F.array(*features)).alias("features"))
     starts = [KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE) for seed in range(RESTARTS)]
     fitted = concurrently(users.sparkSession, [functools.partial(start.fit, users) for start in starts])
     model = min(fitted, key=lambda each: each.summary.trainingCost)

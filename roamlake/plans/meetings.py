@@ -11,11 +11,12 @@ from roamlake.operators.pairs import PAIR, as_other, both_directions, user_pair
 from roamlake.operators.proximity import bounding_box, touches_other_box
 from roamlake.operators.ranking import first_per_group
 from roamlake.operators.sets import common_items
-from roamlake.operators.skew import splittable
+from roamlake.operators.skew import pair_join, splittable
 from roamlake.operators.timeline import as_of_join
 from roamlake.plans.contacts import first_letters
 from roamlake.plans.friends import NEARBY_KM
 from roamlake.scratch import materialize
+from roamlake.session import concurrently
 
 # A position older than this no longer says where somebody is.
 POSITION_LIFETIME_SECONDS = HOUR_SECONDS
@@ -80,9 +81,12 @@ def meetings(sightings: DataFrame, friends: DataFrame, km: float = NEARBY_KM) ->
     """
     hour = time_slot("event_ts", HOUR_SECONDS).alias("hour")
     arrivals = sightings.groupBy("user_id", hour, "lat", "lon", "zone_id").agg(F.min("event_ts").alias("event_ts"))
+    arrived, around = concurrently(
+        sightings.sparkSession, [lambda: materialize(arrivals), lambda: _days_of_friends(sightings, friends)]
+    )
+    placed = arrived.withColumns({"event_day": utc_day("event_ts"), **unit_vector()})
     probes = materialize(
-        arrivals.withColumns({"event_day": utc_day("event_ts"), **unit_vector()})
-        .join(_days_of_friends(sightings, friends), ["user_id", "event_day"])
+        pair_join(placed, around, ["user_id", "event_day"])
         .where(F.col("event_ts") >= F.greatest("since", "other_first_ts"))
         .where((seconds_between("other_last_ts", "event_ts") <= POSITION_LIFETIME_SECONDS) & touches_other_box(km))
         .select(*user_pair(), F.col("other_user_id").alias("user_id"), "event_day", "event_ts", "lat", "lon", "zone_id")

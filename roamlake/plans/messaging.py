@@ -17,6 +17,7 @@ from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import letters
 from roamlake.plans.positions import sighting
 from roamlake.plans.staging import MESSAGE, REACTION, distinct_events, is_located, is_type
+from roamlake.scratch import materialize
 
 MAX_REACTION_DELAY_SECONDS = DAY_SECONDS
 DISTANCE_BANDS_KM = (0, 1, 3, 10, 30, 100, 300, 1_000, 3_000)
@@ -85,22 +86,28 @@ def thread_events(events: DataFrame) -> DataFrame:
     return events.where(is_type(MESSAGE, REACTION) & F.col("message_id").isNotNull())
 
 
-def reaction_reach(threads: DataFrame) -> DataFrame:
-    """The people and cities that reacted to each message, from stored ``thread_events`` with their zones."""
-    columns = ["message_id", "event_id", "user_id", "zone_id", "lat", "lon"]
+def reaction_reach(events: DataFrame, zones: Zones) -> DataFrame:
+    """The people and cities that reacted to each message. Ignores copies.
+
+    The original is the first message with that id, and is zoned only if somebody reacted to it.
+    """
+    threads, columns = thread_events(events), ["message_id", "event_id", "user_id", "lat", "lon"]
+    reactions = materialize(zones.assign(distinct_events(threads.where(is_type(REACTION))).select(columns)))
     messages = threads.where(is_type(MESSAGE)).select(*columns, "event_ts")
     originals = as_other(first_per_group(messages, ["message_id"], EVENT_ORDER), ["message_id"])
-    return (
-        lookup_join(threads.where(is_type(REACTION)).select(columns), originals, ["message_id"])
-        .groupBy("message_id", "other_user_id", "other_zone_id")
-        .agg(
-            F.count("*").alias("reactions"),
-            F.count_distinct("user_id").alias("reactors"),
-            F.count_distinct("zone_id").alias("zones_reached"),
-            F.max(haversine_km("other_lat", "other_lon", "lat", "lon")).alias("farthest_km"),
-        )
-        .withColumnsRenamed({"other_user_id": "author_id", "other_zone_id": "zone_id"})
+    measures = {
+        "reactions": F.count("*"),
+        "reactors": F.count_distinct("user_id"),
+        "zones_reached": F.count_distinct("zone_id"),
+        "farthest_km": F.max(haversine_km("other_lat", "other_lon", "lat", "lon")),
+    }
+    reached = (
+        lookup_join(reactions, originals, ["message_id"])
+        .groupBy("message_id", "other_user_id", "other_lat", "other_lon")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .withColumnsRenamed({"other_user_id": "author_id", "other_lat": "lat", "other_lon": "lon"})
     )
+    return zones.assign(reached).select("message_id", "author_id", "zone_id", *measures)
 
 
 def match_reactions(reactions: DataFrame, messages: DataFrame) -> DataFrame:

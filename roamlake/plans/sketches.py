@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import month_start, utc_day, week_start
-from roamlake.operators.skew import lookup_join
+from roamlake.operators.skew import lookup_join, splittable
 from roamlake.plans.channels import audience_sizes
 from roamlake.plans.staging import REACTION, SUBSCRIPTION, is_type
 from roamlake.scratch import materialize
@@ -19,8 +19,8 @@ SKETCH_BITS = 13
 QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
-# Exact bounds that are this close to each other are a better estimate than a sketch gives.
-TIGHT_BOUNDS = 0.02
+# Guessing the overlap of audiences that add up to this share of a larger one errs less than a sketch does.
+NEGLIGIBLE_SHARE = 0.02
 
 
 def audience_sketches(zoned: DataFrame) -> DataFrame:
@@ -82,24 +82,37 @@ def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
 def co_subscriber_estimates(subscribers: DataFrame) -> DataFrame:
     """How many others share a channel with each user of the stored ``subscribers``.
 
-    The number lies between that of the user's largest channel and the sum over their channels. Where these
-    nearly agree, as for most members of a giant channel, no sketch is moved; otherwise the sketches of the
-    user's channels are merged.
+    A user's minor channels, which together are negligible next to their largest, are taken to overlap the rest by
+    half. The major ones are the same for very many users, so their sketches are merged once per ``mix`` of them.
+    The result is kept between the exact bounds: the largest audience and the sum of all.
     """
-    others = F.col("subscribers") - 1
+    others, is_major = F.col("subscribers") - 1, F.col("is_major")
+    weighed = materialize(_with_major_flag(subscribers))
     users = materialize(
-        lookup_join(subscribers, audience_sizes(subscribers), ["channel_id"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("channels"), F.max(others).alias("low"), F.sum(others).alias("high"))
+        weighed.groupBy("user_id").agg(
+            F.count("*").alias("channels"),
+            F.max(others).alias("largest"),
+            F.sum(F.when(is_major, others)).alias("major"),
+            F.sum(F.when(is_major, 0).otherwise(others)).alias("minor"),
+            F.bit_xor(F.when(is_major, F.xxhash64("channel_id"))).alias("mix"),
+        )
     )
-    low, high = F.col("low"), F.col("high")
-    in_doubt = materialize(subscribers.join(users.where(high - low > TIGHT_BOUNDS * low), "user_id", "left_semi"))
+    examples = users.where("major > largest").groupBy("mix").agg(F.min("user_id").alias("user_id"))
+    mixes = materialize(weighed.where(is_major).join(splittable(examples), "user_id").select("mix", "channel_id"))
     sketches = subscribers.groupBy("channel_id").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
     merged = (
-        lookup_join(in_doubt, sketches, ["channel_id"])
-        .groupBy("user_id")
+        lookup_join(mixes, sketches, ["channel_id"])
+        .groupBy("mix")
         .agg((F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("merged"))
     )
-    estimate = F.least(F.greatest(F.coalesce("merged", F.ceil((low + high) / 2)), low), high)
-    bounded = users.join(merged, "user_id", "left")
-    return bounded.select("user_id", "channels", estimate.alias("co_subscribers_estimate"))
+    estimate = F.least(F.greatest("merged", "largest"), "major") + F.ceil(F.col("minor") / 2)
+    estimated = lookup_join(users, merged, ["mix"], "left")
+    return estimated.select("user_id", "channels", estimate.alias("co_subscribers_estimate"))
+
+
+def _with_major_flag(subscribers: DataFrame) -> DataFrame:
+    """Add each channel's number of ``subscribers``, and whether it ``is_major`` for the user."""
+    sized = lookup_join(subscribers, audience_sizes(subscribers), ["channel_id"])
+    limits = sized.groupBy("user_id").agg((NEGLIGIBLE_SHARE * F.max("subscribers") / F.count("*")).alias("limit"))
+    is_major = F.col("subscribers") > F.col("limit")
+    return sized.join(splittable(limits), "user_id").select(*sized.columns, is_major.alias("is_major"))

@@ -53,7 +53,11 @@ def visits(events: DataFrame, zones: Zones) -> DataFrame:
 
     A visit ends when the next one starts; the last one ends with its last message.
     """
-    trail = zones.zoned(distinct_events(events.where(is_trail_message())))
+    return visits_of_zoned(zones.zoned(distinct_events(events.where(is_trail_message()))))
+
+
+def visits_of_zoned(trail: DataFrame) -> DataFrame:
+    """The ``visits`` of trail messages that are already distinct and zoned."""
     return _cut_into_visits(trail.withColumn("messages", F.lit(1)))
 
 

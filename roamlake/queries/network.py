@@ -25,7 +25,7 @@ def message_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reaction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people and cities each message reached, judged by its reactions."""
     data = Snapshot(spark, data_dir)
-    return messaging.reaction_reach(materialize(data.zones.assign(messaging.thread_events(data.events))))
+    return messaging.reaction_reach(data.rows, data.zones)
 
 
 def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
+from roamlake.jobs.dimensions import zoned_table
 from roamlake.plans.cities import Zones, clean_cities
 from roamlake.plans.friends import suggestions
 from roamlake.plans.places import PLACE_LINE_SCHEMA, clean_places
 from roamlake.plans.positions import last_locations
-from roamlake.plans.staging import distinct_events, event_rows, located_events
-from roamlake.plans.visits import visits
+from roamlake.plans.staging import EVENT_COLUMNS, distinct_events, event_rows, is_located
+from roamlake.plans.visits import is_trail_message, visits_of_zoned
 from roamlake.scratch import materialize, scratch_path
 from roamlake.sources.city_file import CITY_FILE_SCHEMA, write_city_file
 from roamlake.sources.event_log import read_log, read_updates
@@ -24,10 +26,15 @@ DEPTH = 30
 
 
 class Snapshot:
-    """Lazy access to ``geo_events``, ``event_updates``, ``geo_cities`` and the other tables of a folder."""
+    """Lazy access to ``geo_events``, ``event_updates``, ``geo_cities`` and the other tables of a folder.
+
+    If the folder also holds the table of zoned events, it is taken to be current and the distinct events come from
+    there, which saves every query that needs them a shuffle of the whole log.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self._stored = zoned_table(spark, folder)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -69,11 +76,11 @@ class Snapshot:
 
     @cached_property
     def events(self) -> DataFrame:
-        return distinct_events(self.rows)
+        return self._distinct(F.lit(True))
 
     @cached_property
     def located(self) -> DataFrame:
-        return located_events(self.raw)
+        return self._distinct(is_located())
 
     @cached_property
     def tracks(self) -> DataFrame:
@@ -82,7 +89,7 @@ class Snapshot:
 
     @cached_property
     def zoned(self) -> DataFrame:
-        return self.zones.zoned(self.located)
+        return self._zoned(is_located())
 
     @cached_property
     def users(self) -> DataFrame:
@@ -90,7 +97,7 @@ class Snapshot:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return visits(self.rows, self.zones)
+        return visits_of_zoned(self._zoned(is_trail_message()))
 
     @cached_property
     def locations(self) -> DataFrame:
@@ -103,3 +110,13 @@ class Snapshot:
     def suggestions(self, run_date: date, depth: int) -> DataFrame:
         """The friend suggestions of a daily run."""
         return suggestions(self.rows_in(DayRange.lookback(run_date, depth)), self.zones)
+
+    def _distinct(self, wanted: Column) -> DataFrame:
+        if self._stored.exists():
+            return self._stored.read().where(wanted).select(EVENT_COLUMNS)
+        return distinct_events(self.rows.where(wanted)).select(EVENT_COLUMNS)
+
+    def _zoned(self, wanted: Column) -> DataFrame:
+        if self._stored.exists():
+            return self._stored.read().where(wanted & F.col("zone_id").isNotNull()).select(*EVENT_COLUMNS, "zone_id")
+        return self.zones.zoned(self._distinct(wanted))

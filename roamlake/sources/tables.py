@@ -64,6 +64,9 @@ class Table:
         self.columns = [name for name in self._stored_columns if not (layout.derive and name == layout.folder)]
         self._pending, self._applied = Location(spark, f"{path}/_pending"), Location(spark, f"{path}/_applied")
 
+    def exists(self) -> bool:
+        return bool(folder_values(self.spark, self.path, self.layout.folder))
+
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the given folders, or of all. A table that was never written is empty."""
         present = folder_values(self.spark, self.path, self.layout.folder)

@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Most generated code runs on a few rows only, so the JVM's optimising compiler would be wasted on it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").appName("roamlake-tests").config(map=settings).getOrCreate()

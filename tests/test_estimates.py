@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from roamlake.plans.sketches import QUANTILES
+from roamlake.plans.sketches import QUANTILES, co_subscriber_estimates
 from tests.builders import tuples
 from tests.compare import query, sql_rows
 
@@ -42,6 +42,19 @@ def test_co_subscribers(result, data_dir):
     assert_close_counts(tuples(result), sql_rows(exact, data_dir))
 
 
+def test_co_subscribers_of_channels_too_large_to_pair_up(spark):
+    # Channels 2, 3 and 5 hold the multiples of their number, and every user shares a small one with nine others.
+    subscribers = spark.range(300_000).selectExpr(
+        "id AS user_id", "explode(filter(array(2, 3, 5), n -> id % n = 0) || array(10 + id div 10)) AS channel_id"
+    )
+    estimated = tuples(co_subscriber_estimates(subscribers).where("user_id < 30"))
+    everybody, exact = np.arange(300_000), []
+    for user in range(30):
+        audiences = [everybody // 10 == user // 10, *[everybody % n == 0 for n in (2, 3, 5) if user % n == 0]]
+        exact.append((user, len(audiences), np.any(audiences, axis=0).sum() - 1))
+    assert_close_counts(estimated, exact)
+
+
 @query("approx_distance_quantiles", *DATA)
 def test_distance_quantiles(result, data_dir):
     exact = "SELECT zone_id, list(distance_km ORDER BY distance_km) FROM zoned_events GROUP BY zone_id"

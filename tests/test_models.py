@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 
 from roamlake.models.forecast import activity_forecast
+from roamlake.models.segments import traveller_segments
 from roamlake.queries.catalog import QUERIES
 from roamlake.queries.snapshot import RUN_DATE
 from tests import brute_force
-from tests.builders import EASTON, WESTON, message, subscription, tuples, utc, write_tables
+from tests.builders import EASTON, WESTON, frame, message, subscription, tuples, utc, write_tables
 from tests.compare import query, run_sql, sql_rows
 
 TRAINING_PAIRS = """
@@ -169,6 +170,13 @@ def test_segments_are_five_tight_clusters(result, data_dir):
     assert own.sum() <= 0.25 * (features.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize("travellers", [0, 1])
+def test_users_who_move_alike_share_a_segment(spark, travellers):
+    users = [(user, 2, 90.0, 45.0, 0.5) if user < travellers else (user, 1, 0.0, 0.0, 0.0) for user in range(4)]
+    mobility = frame(spark, "user_id int, zones int, total_km double, reach_km double, zone_entropy double", users)
+    assert tuples(traveller_segments(mobility)) == [(user, int(user < travellers)) for user in range(4)]
+
+
 def test_spoof_scores_single_out_planted_fakes(spark, tmp_path):
     rng = random.Random(5)
 

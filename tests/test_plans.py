@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+import shutil
 from datetime import date
 
 import pytest
 
 from roamlake.functions.times import DayRange
+from roamlake.jobs.dimensions import zone_log
 from roamlake.operators.graph import MIN_EDGES_PER_TASK, messaging
 from roamlake.queries.catalog import QUERIES
 from roamlake.queries.snapshot import Snapshot
 from roamlake.scratch import materialize
 from roamlake.sources.event_log import read_log
 from tests.builders import message, write_day_folders
+from tests.compare import assert_same_table, run_definition
 
 
 @pytest.fixture
@@ -52,6 +55,15 @@ def test_zoning_needs_no_join_or_shuffle_and_is_computed_once(snapshot, plan_of)
     assert plan.count("array_position") == 1
 
 
+def test_queries_reuse_stored_zoned_events(spark, snapshot, plan_of, tmp_path):
+    folder = str(shutil.copytree(snapshot.folder, tmp_path / "tables"))
+    zone_log(spark, snapshot.log_path, snapshot.zones, folder)
+    for name in ("visits", "activity_hotspots", "user_sessions"):
+        result = QUERIES[name](spark, folder)
+        assert "hashpartitioning(event_id" not in plan_of(result)
+        assert_same_table(result, run_definition(name, folder))
+
+
 def test_graph_iterations_do_not_shuffle_the_edges_again(spark, plan_of, no_broadcasts):
     edges = materialize(spark.range(3 * MIN_EDGES_PER_TASK).selectExpr("id % 1000 AS src", "id AS dst"))
     with messaging(edges) as send:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -87,6 +88,19 @@ def test_a_running_stream_takes_a_file_that_was_written_long_ago(spark, tmp_path
     assert tuples(job.read(), "user_id", "zone_id") == [(1, 1), (2, 2)]
 
 
+def test_alerts_for_events_in_order_equal_their_definition(spark, folders, tmp_path):
+    data = Snapshot(spark, folders["awkward"])
+    times = dict(sql_rows("SELECT event_id, event_ts AT TIME ZONE 'UTC' FROM social_events", data.folder))
+    cuts, deliveries = [utc("2022-05-02 00:10"), utc("2022-05-30 15:40")], [[], [], []]
+    for event in awkward_data.events():
+        deliveries[bisect.bisect(cuts, times.get(event["event_id"], cuts[0]))].append(event)
+    for number, rows in enumerate(deliveries, start=1):
+        os.utime(write_rows(tmp_path / "inbox" / f"{number}.parquet", "geo_events", rows), (number, number))
+    job = NearbyAlertStream(spark, data.zones, str(tmp_path / "target"))
+    alerts = job.catch_up(str(tmp_path / "inbox"), files_per_batch=1)
+    assert_same_table(alerts, run_definition("timely_alerts", data.folder))
+
+
 def test_friends_are_alerted_once_per_spell_of_meetings(spark, tmp_path):
     close, too_far = north_of(EASTON, 0.9), north_of(EASTON, 1.1)
     events = [
