@@ -2,8 +2,8 @@
 
 The targets are cut into tiles of equal population, so the work per point does not grow as cities get denser.
 Every point is first shuffled to its own tile. The few whose k-th match is farther away than the box of
-another tile are then sent to those tiles too. Only the outline of the tiles, which ``MAX_DEPTH`` bounds,
-is shared between tasks.
+another tile are then sent to those tiles too, and only points with several candidates are shuffled for ranking.
+Nothing but the outline of the tiles, which ``MAX_DEPTH`` bounds, is shared between tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ TARGETS_PER_TILE = 512
 MAX_DEPTH = 16
 SAMPLE_PER_TILE = 16
 POINTS_PER_GROUP = 50_000
+MATCH_SCHEMA = "target_id bigint, target_lat double, target_lon double, is_settled boolean, reach double"
 
 
 def nearest(
@@ -42,15 +43,19 @@ def nearest(
     tiled_targets, tiled_points = materialize_all(
         _with_tile(eligible, cuts), _with_tile(points.withColumns(unit_vector()), cuts)
     )
-    matches = _search(tiled_points, tiled_targets, keys, k)
+    matches = materialize(_search(tiled_points, tiled_targets, cuts, keys, k))
+    contested = matches.where("NOT is_settled")
     if cuts.depth:
-        matches = materialize(matches)
-        searched = matches.where(F.col("reach").isNotNull()).select(*points.columns, "tile", "reach")
-        onward = materialize(_to_other_tiles(searched, _boxes(tiled_targets, cuts.depth), k))
-        matches = matches.unionByName(_search(onward, tiled_targets, keys, k))
-    distance = haversine_km("lat", "lon", "target_lat", "target_lon").alias("distance_km")
-    measured = matches.where(F.col("target_id").isNotNull()).select(*points.columns, "target_id", distance)
-    return top_per_group(measured, keys, ["distance_km", "target_id"], k, "rank")
+        near_a_cut = matches.where(F.col("reach").isNotNull()).select(*tiled_points.columns, "reach")
+        onward = materialize(_to_other_tiles(near_a_cut, _boxes(tiled_targets, cuts.depth), k))
+        contested = contested.unionByName(_search(onward, tiled_targets, cuts, keys, k))
+
+    def measured(found: DataFrame) -> DataFrame:
+        distance = haversine_km("lat", "lon", "target_lat", "target_lon").alias("distance_km")
+        return found.where(F.col("target_id").isNotNull()).select(*points.columns, "target_id", distance)
+
+    ranked = top_per_group(measured(contested), keys, ["distance_km", "target_id"], k, "rank")
+    return ranked.union(measured(matches.where("is_settled")).withColumn("rank", F.lit(1)))
 
 
 def _cut_into_tiles(targets: DataFrame, tile_size: int) -> Cuts:
@@ -68,7 +73,8 @@ def _with_tile(rows: DataFrame, cuts: Cuts) -> DataFrame:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns(AXES).append_column("tile", pa.array(cuts.tile_of(vectors(batch))))
+            tile, _ = cuts.locate(vectors(batch))
+            yield batch.drop_columns(AXES).append_column("tile", pa.array(tile))
 
     return rows.mapInArrow(locate, f"{rows.drop(*AXES).schema.toDDL()}, tile bigint")
 
@@ -96,8 +102,11 @@ def _to_other_tiles(searched: DataFrame, boxes: Boxes, k: int) -> DataFrame:
     return searched.withColumns(unit_vector()).mapInArrow(route, searched.drop("reach").schema)
 
 
-def _search(points: DataFrame, targets: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Match points with the closest targets of their ``tile``; one row of each point has its ``reach``.
+def _search(points: DataFrame, targets: DataFrame, cuts: Cuts, keys: Sequence[str], k: int) -> DataFrame:
+    """Match points with the closest targets of their ``tile``.
+
+    A match in a point's own tile ``is_settled`` if it is the only one and no other tile is as near. If another
+    may be, one of the point's rows has the ``reach`` within which to search on.
 
     The points of a busy tile are split into groups of bounded size that each get a copy of its targets.
     """
@@ -108,12 +117,15 @@ def _search(points: DataFrame, targets: DataFrame, keys: Sequence[str], k: int)
         else:
             row, column = np.arange(group.num_rows), pa.nulls(group.num_rows, pa.int64())
             reach = np.full(group.num_rows, np.inf)
+        _, clearance = cuts.locate(vectors(group))
+        is_clear, is_repeat = (reach < clearance)[row], np.diff(row, prepend=-1) == 0
         matched, found = group.drop_columns([*AXES, "group"]).take(row), tile.take(column)
         return (
             matched.append_column("target_id", found["target_id"])
             .append_column("target_lat", found["lat"])
             .append_column("target_lon", found["lon"])
-            .append_column("reach", pa.array(reach[row], mask=np.diff(row, prepend=-1) == 0))
+            .append_column("is_settled", pa.array(is_clear & (np.bincount(row)[row] == 1)))
+            .append_column("reach", pa.array(reach[row], mask=is_clear | is_repeat))
         )
 
     # One row per tile, so at most 2 ** MAX_DEPTH.
@@ -125,5 +137,5 @@ def _search(points: DataFrame, targets: DataFrame, keys: Sequence[str], k: int)
 
     own_group = F.pmod(F.xxhash64(*keys), F.col("groups"))
     every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-    schema = f"{points.schema.toDDL()}, target_id bigint, target_lat double, target_lon double, reach double"
+    schema = f"{points.schema.toDDL()}, {MATCH_SCHEMA}"
     return grouped(points, own_group).cogroup(grouped(targets, every_group)).applyInArrow(match, schema)

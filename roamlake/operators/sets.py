@@ -77,14 +77,13 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
     both_sizes = size + F.col("other_size")
     differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
     most_shared = F.least("rest", "other_rest", F.floor((both_sizes - differing) / 2))
-    one = F.struct("owner", "size")
-    other = F.struct(F.col("other_owner").alias("owner"), F.col("other_size").alias("size"))
-    is_smaller = (size < F.col("other_size")) | ((size == F.col("other_size")) & (one < other))
-    left, right = F.least(one, other), F.greatest(one, other)
+    owner, other, other_size = F.col("owner"), F.col("other_owner"), F.col("other_size")
+    is_smaller = (size < other_size) | ((size == other_size) & (owner < other))
+    left_size = F.when(owner < other, size).otherwise(other_size)
     candidates = (
         pair_join(as_smaller, as_other(as_larger, ["item"]), ["item"])
         .where(is_smaller & suffices(most_shared, both_sizes - most_shared))
-        .select(left["owner"], right["owner"], left["size"], right["size"])
+        .select(F.least(owner, other), F.greatest(owner, other), left_size, both_sizes - left_size)
         .toDF("left", "right", "left_size", "right_size")
         .distinct()
     )

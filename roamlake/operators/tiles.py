@@ -48,11 +48,14 @@ class Cuts:
             parts[2 * node], parts[2 * node + 1] = points[~above], points[above]
         return cls(depth, axis, offset)
 
-    def tile_of(self, points: np.ndarray) -> np.ndarray:
+    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's tile, and its clearance: a distance within which there is no other tile."""
         node, row = np.ones(len(points), dtype=np.int64), np.arange(len(points))
+        clearance = np.full(len(points), np.inf)
         for _ in range(self.depth):
-            node = 2 * node + (points[row, self.axis[node]] > self.offset[node])
-        return node
+            height = points[row, self.axis[node]] - self.offset[node]
+            node, clearance = 2 * node + (height > 0), np.minimum(clearance, np.abs(height))
+        return node, clearance - SLACK
 
 
 @dataclass(frozen=True)
