@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
@@ -26,7 +26,7 @@ class FriendMartStream(StreamJob):
     """The current suggestions over the whole history.
 
     A suggestion can only change if one of its users acts, so pairs are searched again just for the users
-    of the batch.
+    of the batch and only in their channels.
     """
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
@@ -40,30 +40,40 @@ class FriendMartStream(StreamJob):
         return social_acts(event_rows(arriving))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        acting, *_ = concurrently(
+        acting = materialize(rows.select("user_id").distinct())
+        *_, channels = concurrently(
             self.spark,
             [
-                lambda: materialize(rows.select("user_id").distinct()),
-                lambda: self._locations.upsert(batch, self._newer_locations(rows, batch)),
-                lambda: self._subscribers.upsert(batch, subscribers(rows)),
                 lambda: self._contacts.upsert(batch, contact_pairs(rows)),
+                lambda: self._advance_locations(rows, acting, batch),
+                lambda: self._add_subscriptions(rows, acting, batch),
             ],
         )
-        is_in_question = F.col("user_left").isin(acting) | F.col("user_right").isin(acting)
-        stored = self.suggestions.read(before=batch).where(is_in_question)
-        changes = suggestion_changes(stored, self._suggestions_of(acting))
+        stored = self.suggestions.read(before=batch).where(_involves(acting))
+        changes = suggestion_changes(stored, self._suggestions_of(acting, channels))
         self.suggestions.upsert(batch, changes, removed=F.col("change") == DELETE)
 
-    def _newer_locations(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _advance_locations(self, rows: DataFrame, acting: DataFrame, batch: int) -> None:
         moment = F.struct("act_ts", "event_id")
-        known = self._locations.read(before=batch).select("user_id", moment.alias("known"))
+        known = self._locations.read(before=batch, among=acting).select("user_id", moment.alias("known"))
         offered = last_locations(rows, self.zones).join(known, "user_id", "left")
-        return offered.where(F.col("known").isNull() | (moment > F.col("known")))
+        self._locations.upsert(batch, offered.where(F.col("known").isNull() | (moment > F.col("known"))))
 
-    def _suggestions_of(self, users: DataFrame) -> DataFrame:
-        locations = self._locations.read().join(users.withColumn("acts", F.lit(True)), "user_id", "left")
-        placed = placed_subscribers(self._subscribers.read(), locations.withColumn("acts", is_true("acts")), "acts")
-        return nearby_co_subscribers_of(materialize(placed), "acts").join(self._contacts.read(), PAIR, "left_anti")
+    def _add_subscriptions(self, rows: DataFrame, acting: DataFrame, batch: int) -> DataFrame:
+        """Store the batch's subscriptions and return all the channels that its users now follow."""
+        self._subscribers.upsert(batch, subscribers(rows))
+        return materialize(self._subscribers.read(among=acting).select("channel_id").distinct())
+
+    def _suggestions_of(self, acting: DataFrame, channels: DataFrame) -> DataFrame:
+        flagged = self._locations.read().join(acting.withColumn("acts", F.lit(True)), "user_id", "left")
+        locations = flagged.withColumn("acts", is_true("acts"))
+        placed = materialize(placed_subscribers(self._subscribers.read(among=channels), locations, "acts"))
+        known = self._contacts.read().where(_involves(acting))
+        return nearby_co_subscribers_of(placed, "acts").join(known, PAIR, "left_anti")
 
     def read(self) -> DataFrame:
         return self.suggestions.read()
+
+
+def _involves(users: DataFrame) -> Column:
+    return F.col("user_left").isin(users) | F.col("user_right").isin(users)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from roamlake.jobs.lock import TargetBusyError
 from roamlake.plans.cities import Zones
 from roamlake.scratch import scratch_scope
 from roamlake.sources.event_log import LOG_WITHOUT_TEXTS_SCHEMA, check_layout
+from roamlake.sources.files import Location
 
 # By default the file source silently skips a file that was written a week before the newest one.
 MAX_FILE_AGE = "36500d"
@@ -49,6 +51,7 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.apply(rows, batch)
 
+        self._claim_target()
         check_layout(self.spark, source, self.schema)
         reader = self.spark.readStream.schema(self.schema).option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch:
@@ -67,3 +70,10 @@ class StreamJob(ABC):
         """Process the files that have arrived so far and return the result."""
         self.start(source, files_per_batch).awaitTermination()
         return self.read()
+
+    def _claim_target(self) -> None:
+        """Refuse the target of another kind of stream, whose checkpoint would make this one skip files."""
+        claims, kind = Location(self.spark, f"{self.target}/_stream"), type(self).__name__
+        if others := [name for name in claims.names() if name != kind]:
+            raise TargetBusyError(f"{self.target} belongs to a {others[0]}; give each stream its own target")
+        (claims / kind).touch()

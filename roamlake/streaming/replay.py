@@ -33,7 +33,7 @@ def _write_deliveries(rows: DataFrame, path: str, arrival_column: str, deliverie
     spark, day = rows.sparkSession, F.unix_date(F.col(arrival_column).cast("date"))
     first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
     delivery = F.width_bucket(day, F.lit(first), F.lit(last + 1), deliveries)
-    numbered = rows.repartition("event_id").withColumn("delivery", F.format_string("%06d", delivery))
+    numbered = rows.hint("rebalance").withColumn("delivery", F.format_string("%06d", delivery))
     numbered.write.parquet(path, partitionBy="delivery")
     files, now = sorted(spark.read.schema(rows.schema).parquet(path).inputFiles()), time.time()
     for age, file in enumerate(reversed(files)):

@@ -13,7 +13,7 @@ from roamlake.models.forecast import activity_forecast
 from roamlake.models.segments import traveller_segments
 from roamlake.queries.catalog import QUERIES
 from roamlake.queries.snapshot import RUN_DATE
-from tests import brute_force
+from tests import awkward_data, brute_force
 from tests.builders import EASTON, WESTON, frame, message, subscription, tuples, utc, write_tables
 from tests.compare import query, run_sql, sql_rows
 
@@ -87,6 +87,19 @@ def test_next_city_beats_the_usual_destination(result, moves):
     assert np.mean([(guess == zone) - (usual.get(origin) == zone) for origin, zone, guess in rows]) >= 0.1
 
 
+@query("next_city_model", "awkward")
+def test_next_city_does_not_depend_on_the_move_itself(result, spark, data_dir, tmp_path):
+    later = {event for (event,) in sql_rows("SELECT event_id FROM zoned_events WHERE month(event_ts) = 6", data_dir)}
+    diverted = [
+        event | {"lat": -31.7, "lon": 128.9} if event["event_id"] in later else event for event in awkward_data.events()
+    ]
+    other_future = QUERIES["next_city_model"](spark, write_tables(tmp_path, diverted, awkward_data.CITIES))
+    first_moves = set(tuples(other_future, "user_id", "visit_no", "predicted_zone"))
+    movers = set(result["user_id"].to_pylist())
+    shared = {move for move in first_moves if move[0] in movers}
+    assert len(shared) > 10 and shared <= set(tuples(result, "user_id", "visit_no", "predicted_zone"))
+
+
 @query("channel_recommendations", "awkward", "large")
 def test_every_subscriber_gets_a_full_list_of_new_channels(result, data_dir):
     pairs = sql_rows(TRAINING_PAIRS, data_dir)

@@ -73,9 +73,9 @@ def test_a_journal_stays_right_through_repeats_and_compactions(spark, tmp_path,
 
 
 def test_a_lease_is_kept_while_its_run_lasts(spark, tmp_path):
-    with exclusive_run(spark, str(tmp_path), lease_seconds=1):
-        time.sleep(1.5)
-        with pytest.raises(TargetBusyError), exclusive_run(spark, str(tmp_path), lease_seconds=1):
+    with exclusive_run(spark, str(tmp_path), lease_seconds=3):
+        time.sleep(4)
+        with pytest.raises(TargetBusyError), exclusive_run(spark, str(tmp_path), lease_seconds=3):
             pass
     with exclusive_run(spark, str(tmp_path)):
         pass

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from roamlake.jobs.lock import TargetBusyError
 from roamlake.queries.snapshot import Snapshot
 from roamlake.sources import ledgers
 from roamlake.streaming.alerts import NearbyAlertStream
@@ -74,6 +75,12 @@ def test_ingest_quarantines_every_dropped_row_once(followed, folders):
     assert tuples(followed[ZonedIngest].result().quarantine.read(), "event_id") == dropped
 
 
+def test_a_stream_refuses_the_target_of_another(spark, followed, tmp_path):
+    owner = followed[SlidingCounts].result()
+    with pytest.raises(TargetBusyError, match="SlidingCounts"):
+        VisitStream(spark, owner.zones, owner.target).start(str(tmp_path))
+
+
 def test_a_running_stream_takes_a_file_that_was_written_long_ago(spark, tmp_path):
     job = LastLocationStream(spark, Snapshot(spark, write_tables(tmp_path / "tables")).zones, str(tmp_path / "target"))
     write_rows(tmp_path / "inbox" / "new.parquet", "geo_events", [message(1, 1, "2022-05-02", to=9)])
