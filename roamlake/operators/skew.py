@@ -58,21 +58,28 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", part_rows: int = LOOKUP_PART_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    part_rows: int = LOOKUP_PART_ROWS,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, with a ``table`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the rows are wide or costly to compute,
+    ``like`` is a table with some of their columns and keys about as frequent, which is sampled in their place.
     """
     if _will_be_broadcast(table):
         return rows.join(table, list(keys), how)
     most_parts = BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = _sample(rows, keys, "_load", part_rows).groupBy(*keys).agg(F.sum("_load").alias("_load"))
+    like = rows if like is None else like
+    sizes = _sample(like, keys, "_load", part_rows).groupBy(*keys).agg(F.sum("_load").alias("_load"))
     parts = F.least(F.ceil("_load"), F.lit(most_parts)).alias("_parts")
     crowded = _most_crowded(sizes, keys, F.col("_load"), [parts])
     if crowded is None:
         return rows.join(table, list(keys), how)
-    salted = rows.join(crowded, list(keys), "left").withColumn("_salt", _one_part(rows, "_parts"))
+    salted = rows.join(crowded, list(keys), "left").withColumn("_salt", _one_part(like, "_parts"))
     repeated = table.join(crowded, list(keys), "left").withColumn("_salt", _every_part("_parts"))
     return salted.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
