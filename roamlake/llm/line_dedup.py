@@ -34,14 +34,14 @@ def dedup_lines(
     as one document, and so do all rows with a null id, which ranks lowest; each row is returned. An empty table stays
     empty. Other columns pass through, unless they are named like a result.
     """
-    lines = materialize(hashed_lines(docs, min_chars))
-    runs = LineRuns(docs.sparkSession, scratch_path(docs.sparkSession, "line-runs"))
-    for number, in_batch in enumerate(_descending_batches(lines, batches)):
-        runs.add(number, lines.where(in_batch))
-    repeats = materialize(runs.repeats(lines))
-    holders = repeats.groupBy(*LINE_HASH).agg((F.count_distinct(F.struct("doc_id")) + 1).alias("holders"))
-    widespread = materialize(holders.where(F.col("holders") >= min_documents).select(*LINE_HASH))
-    return _without(docs, lookup_join(repeats, widespread, LINE_HASH, "left_semi", LINES_PER_SALT))
+    return _without(docs, _shared_lines(docs, min_chars, min_documents, batches))
+
+
+def drop_shared_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES
+) -> DataFrame:
+    """Like ``dedup_lines``, but no column is added and only ``text`` changes."""
+    return _without(docs, _shared_lines(docs, min_chars, min_documents, batches), with_counts=False)
 
 
 def dedup_batch(docs: DataFrame, runs: LineRuns, batch: int, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -62,6 +62,18 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return keyed.select(F.col("doc.doc_id").cast("bigint").alias("doc_id"), "doc", "line", *halves)
 
 
+def _shared_lines(docs: DataFrame, min_chars: int, min_documents: int, batches: int) -> DataFrame:
+    """The lines to drop: those that belong to another document, if enough documents repeat them."""
+    lines = materialize(hashed_lines(docs, min_chars))
+    runs = LineRuns(docs.sparkSession, scratch_path(docs.sparkSession, "line-runs"))
+    for number, in_batch in enumerate(_descending_batches(lines, batches)):
+        runs.add(number, lines.where(in_batch))
+    repeats = materialize(runs.repeats(lines))
+    holders = repeats.groupBy(*LINE_HASH).agg((F.count_distinct(F.struct("doc_id")) + 1).alias("holders"))
+    widespread = materialize(holders.where(F.col("holders") >= min_documents).select(*LINE_HASH))
+    return lookup_join(repeats, widespread, LINE_HASH, "left_semi", LINES_PER_SALT)
+
+
 def _descending_batches(lines: DataFrame, batches: int) -> list[Column]:
     """Conditions that deal the lines into ranges of ids, the highest first and null ids with the lowest."""
     doc_id, conditions, is_left = F.col("doc_id"), [], F.lit(True)
@@ -71,7 +83,7 @@ def _descending_batches(lines: DataFrame, batches: int) -> list[Column]:
     return [*conditions, is_left | doc_id.isNull()]
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, with_counts: bool = True) -> DataFrame:
     cuts = materialize(dropped.groupBy("doc").agg(F.collect_set("line").alias("lines")))
     lines = F.split(whole_text(), "\n")
 
@@ -80,10 +92,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
             numbers = F.array_except(F.sequence(F.lit(0), F.size(contents) - 1), cut["lines"])
             return F.array_join(F.transform(numbers, lambda number: F.get(contents, number)), "\n")
 
-        return {
-            "text": F.when(cut.isNull(), F.col("text")).otherwise(let(lines, remaining)),
-            "n_lines": F.size(lines).cast("bigint"),
-            "n_dropped": F.zeroifnull(F.array_size(cut["lines"])).cast("bigint"),
-        }
+        counts = {"n_lines": F.size(lines), "n_dropped": F.zeroifnull(F.array_size(cut["lines"]))}
+        text = F.when(cut.isNull(), F.col("text")).otherwise(let(lines, remaining))
+        return {"text": text} | {name: count.cast("bigint") for name, count in counts.items() if with_counts}
 
     return look_up(docs, document_key(), broadcast_if_small(cuts, 4 * F.size("lines")), results)

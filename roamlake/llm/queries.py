@@ -8,11 +8,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.llm import exact_dedup, line_dedup, mixing, secret_scan
+from roamlake.llm import (
+    bpe,
+    context_mixing,
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    secret_scan,
+    token_counts,
+    unigrams,
+)
 from roamlake.llm.columns import lower_ascii, whole_text
-from roamlake.llm.documents import read_documents
+from roamlake.llm.documents import in_fold, read_documents, tokenizer_file
+from roamlake.llm.minhash import Similarity
 
 SOURCE_WEIGHTS = (5, 2, 1)
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +66,40 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256")
     groups = exact_dedup.exact_groups(read_documents(spark, folder).select("doc_id", "text", digest))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 85% of their three-word shingles."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return near_dedup.near_groups(docs, Similarity(shingle_words=3, percent=85))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each text's number of byte-level tokens, with digests of their ids and of the bytes that these decode to."""
+    vocabulary = bpe.read_vocabulary(tokenizer_file(BYTE_VOCABULARY, tokenizer_folder))
+    coded = bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary)
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def token_lengths(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each text's length in bytes and in tokens, and whether it overflows a context of 2,048 tokens."""
+    counted = token_counts.count_tokens(read_documents(spark, folder), tokenizer_file(WORD_TOKENIZER, tokenizer_folder))
+    n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's predicted language, from a model that has not seen the ``held_out`` quarter of the documents."""
+    docs = read_documents(spark, folder).withColumn("held_out", in_fold(2, 4))
+    identified = language.identify(docs, language.train(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log probability by word counts and by context mixing, both learned without a ``held_out`` fifth."""
+    docs = read_documents(spark, folder).select("doc_id", in_fold(1, 5).alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    scored = unigrams.unigram_scores(context_mixing.score(docs, context_mixing.train(training)), training)
+    return scored.select("doc_id", "held_out", *unigrams.RESULTS, "score", "bits_per_byte")
