@@ -50,7 +50,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = COM
     rare = (
         lookup_join(rows.select("number", F.explode("others").alias("word")), counts, ["word"], "left")
         .groupBy("number")
-        .agg(F.count("count").alias("rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_logs"))
+        .agg(F.count("count").alias("rare"), F.sum(F.log10(F.zeroifnull("count") + PSEUDO_COUNT)).alias("rare_logs"))
     )
     tokens = F.col("words") + 1
     logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(ends + PSEUDO_COUNT)
