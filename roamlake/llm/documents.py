@@ -57,16 +57,16 @@ def look_up(docs: DataFrame, key: Column, table: DataFrame, derive: Callable[[Co
     return docs.withColumn(joint, key).join(packed, joint, "left").withColumns(derive(F.col(found))).drop(joint, found)
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row for each document that stays; ``verdicts`` has ``doc`` (its key) and ``kept`` for every row."""
+def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One row for each key that stays; ``verdicts`` has the key as ``doc``, and ``kept``, for every row."""
     tallies = verdicts.groupBy("doc").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(tallies.where("NOT kept OR rows > 1").drop("rows"))
-    verdict = unused_name()
-    marked = look_up(docs, document_key(), broadcast_if_small(exceptions), lambda found: {verdict: found["kept"]})
+    verdict, own = unused_name(), unused_name()
+    marked = look_up(docs, key, broadcast_if_small(exceptions), lambda found: {verdict: found["kept"], own: key})
     staying = marked.where(F.col(verdict).isNull())
     if not exceptions.where("kept").isEmpty():
-        staying = staying.union(marked.where(verdict).dropDuplicates(["doc_id", "text"]))
-    return staying.drop(verdict)
+        staying = staying.union(marked.where(verdict).dropDuplicates([own]))
+    return staying.drop(verdict, own)
 
 
 def id_range_starts(rows: DataFrame, ranges: int, draws_per_range: int = 16) -> list[int]:

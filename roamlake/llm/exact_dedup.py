@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.llm.columns import exactly, lower_ascii, whole_text
-from roamlake.llm.documents import broadcast_if_small, document_key, keep_once
+from roamlake.llm.documents import broadcast_if_small, keep_once
 from roamlake.scratch import materialize
 from roamlake.session import shuffle_partitions
 
@@ -54,7 +54,9 @@ def exact_groups(docs: DataFrame, ignore_case: bool = True, digit_chars: int = F
 
 def drop_copies(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Exactly one unchanged row for each text: the one that ``exact_groups`` keeps."""
-    return keep_once(docs, exact_groups(docs.select("doc_id", "text", document_key().alias("doc")), ignore_case))
+    # The hash only tells apart different texts under one id.
+    key = F.struct("doc_id", F.xxhash64(lower_ascii(whole_text()) if ignore_case else whole_text()).alias("variant"))
+    return keep_once(docs, key, exact_groups(docs.select("doc_id", "text", key.alias("doc")), ignore_case))
 
 
 def _next_digits(rows: DataFrame, chars: int, ignore_case: bool, most_salts: int) -> DataFrame:
