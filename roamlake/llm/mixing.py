@@ -43,10 +43,22 @@ def with_copies(
     and source get the same number of copies. An empty table stays empty. Other columns pass through, unless they are
     named like a result.
     """
-    key = document_key("source")
+    plan = _plan(docs, weights, volume, max_copies, seed)
+    return look_up(docs, document_key("source"), plan, lambda found: {name: found[name] for name in plan.columns[1:]})
+
+
+def mix(docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+    """The mixed corpus: every row, with all its columns unchanged, as often as ``with_copies`` takes it."""
+    plan, times = _plan(docs, weights, volume, max_copies, seed), unused_name()
+    counted = look_up(docs, document_key("source"), plan, lambda found: {times: found["copies"].cast("int")})
+    return counted.withColumn(times, F.explode(F.array_repeat(F.lit(True), times))).drop(times)
+
+
+def _plan(docs: DataFrame, weights: DataFrame, volume: float, max_copies: int, seed: int) -> DataFrame:
+    """The results of ``with_copies`` by document key. With a row for every document, it is never broadcast."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     units = materialize(
-        docs.groupBy(key.alias("doc"), F.struct("source").alias("origin"), size.alias("size"))
+        docs.groupBy(document_key("source").alias("doc"), F.struct("source").alias("origin"), size.alias("size"))
         .count()
         .select("doc", "origin", "size", (F.col("size") * F.col("count")).alias("words"))
     )
@@ -56,17 +68,7 @@ def with_copies(
     # All documents of a source expect the same number of copies, which turns their prefix sum into a product.
     start = F.col("earlier") * expected + offset
     copies = (F.floor(start + expected) - F.floor(start)).cast("bigint")
-    plan = ranked.select("doc", "size", "source_size", "target", copies.alias("copies")).hint("shuffle_hash")
-    return look_up(docs, key, plan, lambda found: {name: found[name] for name in plan.columns[1:]})
-
-
-def mix(docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
-    """The mixed corpus: every row, with all its columns unchanged, as often as ``with_copies`` takes it."""
-    row = unused_name()
-    packed = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias(row))
-    taken = with_copies(packed, weights, volume, max_copies, seed).where("copies > 0")
-    whole_row = F.col(row).withField("text", F.col("text"))
-    return taken.select(F.inline(F.array_repeat(whole_row, F.col("copies").cast("int"))))
+    return ranked.select("doc", "size", "source_size", "target", copies.alias("copies")).hint("shuffle_hash")
 
 
 def _targets(units: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
