@@ -40,7 +40,8 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one unchanged row of each group of ``near_groups``, one with its least id."""
-    return keep_once(docs, _grouped(docs, ["doc_id"], similarity).selectExpr("doc", "doc = leader AS kept"))
+    verdicts = _grouped(docs, ["doc_id"], similarity).selectExpr("doc", "doc = leader AS kept")
+    return keep_once(docs, document_key(), verdicts)
 
 
 def _grouped(docs: DataFrame, carried: list[str], similarity: Similarity) -> DataFrame:
