@@ -25,7 +25,7 @@ from roamlake.operators.proximity import (
     touches_other_box,
 )
 from roamlake.operators.ranking import top_per_group
-from roamlake.operators.skew import lookup_join, pair_join
+from roamlake.operators.skew import lookup_join, pair_join, pair_semi_join
 from roamlake.scratch import materialize
 
 # Clumps on the rim of a circle are cut into smaller ones while they average more sites than this.
@@ -109,12 +109,8 @@ def _linked_clumps(sites: DataFrame, km: float) -> DataFrame:
         .select(*link, *AXES, other_is_within(km).alias("proven"))
     )
     proven = pairs.where("proven").select(*link).distinct()
-    members = as_other(sites.select(F.col("clump").alias("member_of"), *AXES), ["member_of"])
-    found = (
-        pairs.where(~F.col("proven"))
-        .join(proven, link, "left_anti")
-        .join(members, (F.col("other_clump") == F.col("member_of")) & other_is_within(km), "left_semi")
-    )
+    doubtful = materialize(lookup_join(pairs.where(~F.col("proven")), proven, link, "left_anti"))
+    found = pair_semi_join(doubtful, as_other(sites.select("clump", *AXES)), ["other_clump"], other_is_within(km))
     return proven.union(found.select(*link)).toDF("src", "dst")
 
 

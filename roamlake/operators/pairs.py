@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamlake.operators.skew import lookup_join
+
 PAIR = ["user_left", "user_right"]
 
 
@@ -20,6 +22,13 @@ def as_other(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.toDF(*[name if name in keys else f"other_{name}" for name in rows.columns])
 
 
+def with_both_users(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Add to stored pairs the ``users`` row of the left user and, ``as_other``, of the right. Hubs are salted."""
+    half = lookup_join(pairs, users.withColumnRenamed("user_id", "user_left"), ["user_left"])
+    others = as_other(users).withColumnRenamed("other_user_id", "user_right")
+    return lookup_join(half, others, ["user_right"], like=pairs)
+
+
 def both_directions(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Each pair, given by the first two columns, once as seen from either side."""
     one, other, *rest = map(F.col, pairs.columns)

@@ -7,6 +7,7 @@ hashes of the rows, so a task that runs again after the loss of an executor send
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,10 +52,20 @@ def splittable(table: DataFrame) -> DataFrame:
     return table.hint("rebalance")
 
 
+def _bytes(size: str) -> float:
+    """Read a size as settings and plans write it: ``-1``, ``256k``, ``1.5 MiB`` or ``2.1E+21 B``."""
+    number, unit = re.match(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)", size.lower()).groups()
+    return float(number) * 1024 ** "bkmgtpe".index(unit)
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether the planner's estimate of the size is within the session's broadcast threshold."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    spark = table.sparkSession
+    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
+        return False
+    [(plan,)] = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()
+    return _bytes(re.search(r"sizeInBytes=([^,)]+)", plan)[1]) <= threshold
 
 
 def lookup_join(
@@ -91,18 +102,38 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], part_rows:
     output. Here a crowded key's two sides are each cut into parts, and every combination of parts is a
     block of its own. Filters on the result are evaluated inside the join.
     """
+    left, right, salts = _in_blocks(left, right, keys, part_rows)
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+
+
+def pair_semi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, part_rows: int = PAIR_PART_ROWS
+) -> DataFrame:
+    """The left rows that meet the condition with some right row of their key, in the blocks of ``pair_join``.
+
+    A block's search stops at the first match. A row comes once from every block in which it has one.
+    """
+    left, right, salts = _in_blocks(left, right, keys, part_rows)
+    theirs = {name: f"_their_{name}" for name in [*keys, *salts]}
+    matches = [*(F.col(name) == F.col(their) for name, their in theirs.items()), condition]
+    return left.join(right.withColumnsRenamed(theirs).hint("merge"), matches, "left_semi").drop(*salts)
+
+
+def _in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], part_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides shuffled by their keys and the returned salt columns."""
     tasks = shuffle_partitions(left.sparkSession)
     crowded = _block_counts(left, right, keys, part_rows, BLOCKS_PER_TASK * tasks)
     salts = [] if crowded is None else ["_left_part", "_right_part"]
 
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         if crowded is not None:
             parts = [_one_part(rows, own).alias(f"{own}_part"), _every_part(other).alias(f"{other}_part")]
             rows = rows.join(crowded, list(keys), "left").select(*rows.columns, *parts)
         return rows.repartition(tasks, *keys, *salts)
 
-    left, right = in_blocks(left, "_left", "_right"), in_blocks(right, "_right", "_left")
-    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+    return dealt(left, "_left", "_right"), dealt(right, "_right", "_left"), salts
 
 
 def _block_counts(

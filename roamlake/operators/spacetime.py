@@ -10,7 +10,7 @@ from roamlake.functions.times import seconds_between, time_slot
 from roamlake.operators.grid import Grid
 from roamlake.operators.pairs import as_other
 from roamlake.operators.proximity import bounding_box, holds_other_box, other_is_within, touches_other_box
-from roamlake.operators.skew import pair_join
+from roamlake.operators.skew import pair_join, pair_semi_join
 from roamlake.scratch import materialize
 
 # Cells and slots are this many times the limits, so that an event looks into about three of them.
@@ -47,12 +47,7 @@ def followed_by(events: DataFrame, km: float, seconds: int) -> DataFrame:
         .where(touches_other_box(km))
         .select(*probes.columns, "other_user_id", is_certain.alias("is_certain"))
     )
-    stay_keys = [*keys, "other_user_id"]
-    members = as_other(placed, keys).withColumnsRenamed({name: f"stay_{name}" for name in stay_keys})
-    confirms = [
-        *[F.col(name) == F.col(f"stay_{name}") for name in stay_keys],
-        seconds_between("event_ts", "other_event_ts").between(0, seconds),
-        other_is_within(km),
-    ]
-    confirmed = candidates.where(~F.col("is_certain")).join(members, confirms, "left_semi")
+    confirms = seconds_between("event_ts", "other_event_ts").between(0, seconds) & other_is_within(km)
+    doubtful = candidates.where(~F.col("is_certain"))
+    confirmed = pair_semi_join(doubtful, as_other(placed, keys), [*keys, "other_user_id"], confirms)
     return candidates.where("is_certain").union(confirmed).select("user_id", "event_ts", "other_user_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.geo import haversine_km
 from roamlake.functions.times import DAY_SECONDS, seconds_between, time_slot
-from roamlake.operators.pairs import PAIR, as_other, user_pair
+from roamlake.operators.pairs import PAIR, as_other, user_pair, with_both_users
 from roamlake.operators.ranking import first_per_group
 from roamlake.operators.skew import lookup_join, pair_join
 from roamlake.operators.timeline import EVENT_ORDER, as_of_join, runs
@@ -26,7 +26,7 @@ DISTANCE_BANDS_KM = (0, 1, 3, 10, 30, 100, 300, 1_000, 3_000)
 def message_flows(zoned: DataFrame) -> DataFrame:
     """Direct messages between each two cities, by where the recipient had last been seen at the time."""
     sent = letters(zoned).select(
-        F.col("message_to").alias("user_id"), "event_ts", F.col("user_id").alias("sender"), "zone_id", "lat", "lon"
+        F.col("message_to").alias("user_id"), *EVENT_ORDER, F.col("user_id").alias("sender"), "zone_id", "lat", "lon"
     )
     return (
         as_of_join(sent, zoned, ["zone_id", "lat", "lon"])
@@ -68,9 +68,7 @@ def contact_distances(contacts: DataFrame, locations: DataFrame) -> DataFrame:
     distance = haversine_km("lat", "lon", "other_lat", "other_lon")
     band = F.greatest(*[F.when(F.col("distance_km") >= start, start) for start in DISTANCE_BANDS_KM])
     return (
-        contacts.withColumnsRenamed({"user_left": "user_id", "user_right": "other_user_id"})
-        .join(positions, "user_id")
-        .join(as_other(positions), "other_user_id")
+        with_both_users(materialize(contacts), positions)
         .withColumn("distance_km", distance)
         .groupBy(band.alias("from_km"))
         .agg(

@@ -10,7 +10,7 @@ from roamlake.functions.geo import AXES, unit_vector
 from roamlake.functions.times import utc_day
 from roamlake.operators.density import with_dense_areas, with_neighbour_counts
 from roamlake.operators.nearest import nearest
-from roamlake.operators.pairs import PAIR, as_other, user_pair
+from roamlake.operators.pairs import PAIR, user_pair, with_both_users
 from roamlake.operators.proximity import other_is_within
 from roamlake.operators.ranking import top_per_group
 from roamlake.operators.skew import lookup_join
@@ -27,11 +27,9 @@ def neighbour_counts(locations: DataFrame, known: DataFrame, km: float = NEARBY_
     """
     vectors = locations.withColumns(unit_vector()).select("user_id", *AXES)
     acquainted = (
-        known.toDF("user_id", "other_user_id")
-        .join(vectors, "user_id")
-        .join(as_other(vectors), "other_user_id")
+        with_both_users(materialize(known), vectors)
         .where(other_is_within(km))
-        .select(F.explode(F.array("user_id", "other_user_id")).alias("user_id"))
+        .select(F.explode(F.array(*PAIR)).alias("user_id"))
         .groupBy("user_id")
         .count()
     )
@@ -47,16 +45,14 @@ def nearest_users(locations: DataFrame, size: int = 5) -> DataFrame:
     users = locations.select("user_id", "zone_id", "lat", "lon")
     found = nearest(users, users.withColumnRenamed("user_id", "target_id"), ["user_id"], k=size + 1)
     others = found.where(F.col("target_id") != F.col("user_id"))
-    return (
-        top_per_group(others, ["user_id"], ["rank"], size, "neighbour_rank")
-        .join(users.select("user_id", "zone_id").toDF("target_id", "target_zone"), "target_id")
-        .select(
-            "user_id",
-            "neighbour_rank",
-            F.col("target_id").alias("neighbour_id"),
-            "distance_km",
-            is_true(F.col("zone_id") == F.col("target_zone")).alias("same_zone"),
-        )
+    closest = materialize(top_per_group(others, ["user_id"], ["rank"], size, "neighbour_rank"))
+    zones = users.select("user_id", "zone_id").toDF("target_id", "target_zone")
+    return lookup_join(closest, zones, ["target_id"]).select(
+        "user_id",
+        "neighbour_rank",
+        F.col("target_id").alias("neighbour_id"),
+        "distance_km",
+        is_true(F.col("zone_id") == F.col("target_zone")).alias("same_zone"),
     )
 
 

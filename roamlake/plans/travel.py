@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roamlake.functions.times import HOUR_SECONDS, month_start, seconds_between, utc_day
 from roamlake.operators.pairs import PAIR
 from roamlake.operators.sets import common_items
-from roamlake.operators.skew import lookup_join
+from roamlake.operators.skew import lookup_join, pair_join
 from roamlake.operators.timeline import Timeline, with_lags, with_running_sum
 from roamlake.plans.cities import Zones
 from roamlake.plans.visits import HOME_DAYS, latest_long_stay
@@ -174,10 +174,10 @@ def travel_companions(visits: DataFrame, friendships: DataFrame) -> DataFrame:
     stays = materialize(away.select("user_id", "zone_id", days, F.struct("start_ts", "end_ts").alias("stay")))
     place = ["zone_id", "day"]
     begin, end = F.greatest("left.start_ts", "right.start_ts"), F.least("left.end_ts", "right.end_ts")
+    shared_days = materialize(common_items(friendships, PAIR, stays.drop("stay").distinct(), "user_id"))
+    with_left = materialize(pair_join(shared_days, stays.toDF("user_left", *place, "left"), ["user_left", *place]))
     return (
-        common_items(friendships, PAIR, stays.drop("stay").distinct(), "user_id")
-        .join(stays.toDF("user_left", *place, "left"), ["user_left", *place])
-        .join(stays.toDF("user_right", *place, "right"), ["user_right", *place])
+        pair_join(with_left, stays.toDF("user_right", *place, "right"), ["user_right", *place])
         .where((begin < end) & (utc_day(begin) == F.col("day")))
         .groupBy(*PAIR, "zone_id")
         .agg(
