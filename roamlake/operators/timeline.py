@@ -3,7 +3,8 @@
 A window partitioned by user gives all rows of a service account to a single task. Here each history is cut
 into slices, normally hours. The work is done inside the slices first. Only the rows at their edges then meet
 in one lane per user, which the calendar bounds, to pass on what the next slice needs to know; the other
-rows stay in a lane of their own slice.
+rows stay in a lane of their own slice. An hour that a sample shows to be a burst is cut further, at the sampled
+events, even if they all have one time. The sample decides only where rows go.
 """
 
 from __future__ import annotations
@@ -15,10 +16,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import HOUR_SECONDS, time_slot
+from roamlake.operators.ranking import top_per_group
 
 USER = ("user_id",)
 EVENT_ORDER = ("event_ts", "event_id")
 POSITIONS_PER_SLICE = 4_096
+EVENTS_PER_SAMPLE = 256
+BURST_SAMPLES = 8
+# An hour is cut into at most 2 ** BURST_BITS slices. The cuts of all hours are broadcast, and so are bounded too.
+BURST_BITS = 9
+MOST_CUTS = 200_000
 
 _SLICE, _LANE = "_slice", "_lane"
 # Gives 1 if a run starts between a previous mark and the one in the named column, else 0.
@@ -35,18 +42,50 @@ class Timeline:
 
     @classmethod
     def of_events(cls, order: Sequence[str] = EVENT_ORDER, keys: Sequence[str] = USER) -> Timeline:
-        """Each user's events by time, then id, in slices of an hour."""
-        return cls(keys, order, time_slot("event_ts", HOUR_SECONDS))
+        """Each user's events by time, then id, in slices of an hour or less."""
+        return _EventTimeline(keys, order, time_slot("event_ts", HOUR_SECONDS))
 
     @classmethod
-    def of_positions(cls, position: str) -> Timeline:
+    def of_positions(cls, position: str, keys: Sequence[str] = USER) -> Timeline:
         """Each user's rows by a column that numbers them."""
-        return cls(USER, [position], F.floor(F.col(position) / POSITIONS_PER_SLICE))
+        return cls(keys, [position], F.floor(F.col(position) / POSITIONS_PER_SLICE))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, self.slice)
 
     def within(self, part: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(*self.order)
 
 
+class _EventTimeline(Timeline):
+    """A timeline in hours whose bursts are cut further."""
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        hourly = super().sliced(rows)
+        if (cuts := self._cuts(hourly)) is None:
+            return hourly
+        searched, part = hourly.join(cuts, [*self.keys, _SLICE], "left").withColumn("_part", F.lit(0)), F.col("_part")
+        for step in (2**bit for bit in reversed(range(BURST_BITS))):
+            is_past = F.get("_cuts", part + (step - 1)) <= F.struct(*self.order)
+            searched = searched.withColumn("_part", F.when(is_past, part + step).otherwise(part))
+        return searched.select(*rows.columns, (F.col(_SLICE) * 2**BURST_BITS + part).alias(_SLICE))
+
+    def _cuts(self, hourly: DataFrame) -> DataFrame | None:
+        """A broadcast table of the bursts with their sorted ``_cuts``, or ``None`` if there are none.
+
+        The sample goes by the last column of the order, normally the event's id, so it is drawn at the scan.
+        """
+        hour, lot = [*self.keys, _SLICE], F.xxhash64(self.order[-1])
+        sample = hourly.where(lot % EVENTS_PER_SAMPLE == 0).select(*hour, *self.order)
+        drawn = top_per_group(sample, hour, [lot], 2**BURST_BITS - 1, "_rank")
+        bursts = drawn.withColumn("_rank", F.max("_rank").over(Window.partitionBy(*hour)))
+        found = bursts.where(F.col("_rank") >= BURST_SAMPLES).orderBy(lot).limit(MOST_CUTS).toArrow()
+        if not found.num_rows:
+            return None
+        cuts = F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts")
+        return F.broadcast(hourly.sparkSession.createDataFrame(found).groupBy(*hour).agg(cuts))
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -57,7 +96,7 @@ def with_previous(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     inside, earlier = line.within(_SLICE), F.lag(F.struct(*columns))
     is_inner = F.lag(_SLICE).over(inside).isNotNull() & F.lead(_SLICE).over(inside).isNotNull()
     return (
-        events.withColumn(_SLICE, line.slice)
+        line.sliced(events)
         .withColumns({"previous": earlier.over(inside), _LANE: F.when(is_inner, F.col(_SLICE))})
         .withColumn("previous", F.coalesce("previous", earlier.over(line.within(_LANE))))
         .drop(_SLICE, _LANE)
@@ -72,7 +111,7 @@ def _accumulate(
     closes_slice = F.col(_LANE).isNull()
     earlier_slices = line.within(_LANE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn(_SLICE, line.slice)
+        line.sliced(rows)
         .withColumns({"_inside": aggregate(value).over(_so_far(inside)), _LANE: F.lead(_SLICE).over(inside)})
         .where(wanted | closes_slice)
         .withColumn("_before", F.when(closes_slice, aggregate(F.col("_inside")).over(earlier_slices)))
@@ -94,16 +133,18 @@ def as_of_join(probes: DataFrame, sources: DataFrame, columns: Sequence[str]) ->
     however old; among equal times the greatest ``event_id`` wins. ``source`` is null if there is none.
     """
     keys = ["user_id", "event_ts"]
-    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+    # Probes with one time are put in some order too, so that a burst of them can be cut.
+    tie = F.col("event_id") if "event_id" in probes.columns else F.xxhash64(*probes.columns)
+    both = probes.withColumns({"_is_probe": F.lit(True), "_tie": tie}).unionByName(
         sources.select(
             *keys,
             F.lit(False).alias("_is_probe"),
-            F.col("event_id").alias("_source_id"),
+            F.col("event_id").alias("_tie"),
             F.struct(*columns).alias("_source"),
         ),
         allowMissingColumns=True,
     )
-    line = Timeline.of_events(order=["event_ts", "_is_probe", "_source_id"])
+    line = Timeline.of_events(order=["event_ts", "_is_probe", "_tie"])
     matched = _accumulate(both, line, F.col("_source"), lambda value: F.last(value, True), F.col("_is_probe"))
     return matched.select(*probes.columns, F.coalesce("_inside", "_before").alias("source"))
 
@@ -156,7 +197,7 @@ def _pieces(events: DataFrame, keys: Sequence[str], mark: str, starts_run: _Star
     line = Timeline.of_events(keys=keys)
     inside = line.within(_SLICE)
     return (
-        events.withColumn(_SLICE, line.slice)
+        line.sliced(events)
         .withColumns({"_before": F.lag(mark).over(inside), "_after_ts": F.lead("event_ts").over(inside)})
         .withColumn("_piece", F.sum(starts_run(F.col("_before"), mark)).over(_so_far(inside)))
         .groupBy(*keys, _SLICE, "_piece")

@@ -12,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamlake.operators import timeline
-from tests.builders import frame, tuples, utc
+from roamlake.queries.catalog import QUERIES
+from tests.builders import EASTON, WESTON, frame, message, tuples, utc, write_tables
+from tests.compare import assert_same_table, run_definition
+from tests.metering import metered
 
 
 class Event(NamedTuple):
@@ -35,8 +38,11 @@ EVENTS = _made_up_events()
 HISTORIES = [list(events) for _, events in itertools.groupby(EVENTS, lambda event: event.user_id)]
 
 
-@pytest.fixture
-def events(spark):
+@pytest.fixture(params=["in hours", "in bursts"])
+def events(spark, request, monkeypatch):
+    if request.param == "in bursts":
+        monkeypatch.setattr(timeline, "EVENTS_PER_SAMPLE", 3)
+        monkeypatch.setattr(timeline, "BURST_SAMPLES", 2)
     return frame(spark, "user_id bigint, event_ts timestamp, event_id bigint, mark int", EVENTS).repartition(4)
 
 
@@ -76,3 +82,15 @@ def test_lags_reach_across_slices(spark):
     rows = spark.range(1, size).select(F.lit(1).alias("user_id"), "id")
     found = timeline.with_lags(rows, "id", "id", depth=3)
     assert tuples(found, "id", "id_3") == [(place, place - 3 if place > 3 else None) for place in range(1, size)]
+
+
+@pytest.mark.parametrize("name", ["visits", "user_sessions"])
+def test_a_burst_of_events_with_one_time_is_spread_over_tasks(spark, configure, tmp_path, name):
+    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    start, burst = utc("2022-05-01 12:30"), 8_000
+    events = [message(number, 0, start, WESTON if number % 1_000 == 7 else EASTON) for number in range(burst)]
+    events += [message(number, number % 500, start + timedelta(seconds=number - 10_000)) for number in range(burst, 3 * burst)]
+    tables = write_tables(tmp_path, events)
+    with metered(spark, tmp_path / "log") as work:
+        assert_same_table(QUERIES[name](spark, tables), run_definition(name, tables))
+    assert work.largest_task < burst / 2
