@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -19,9 +21,8 @@ from roamlake.scratch import materialize
 
 CITY_SCHEMA = "city_id bigint, city_name string, city_lat double, city_lon double, timezone string"
 INLINE_CITY_LIMIT = 200
-# A city's cosine is lowered by this much for each city with a lower id. That just outweighs rounding errors, so
-# true ties go to the lowest id; the border between two cities 40 km apart moves by a micrometre per step.
-TIE_BREAK = 1e-15
+# Rounding errors can put cosines that differ by less than this in the wrong order.
+COSINE_DOUBT = 1e-14
 
 
 def _required_fields() -> dict[str, Column]:
@@ -46,6 +47,13 @@ def clean_cities(rows: DataFrame) -> DataFrame:
     return first_per_group(typed.dropna(subset=list(required)), ["city_id"], order)
 
 
+def count_cities(rows: DataFrame) -> tuple[int, int, int]:
+    """How many cities the rows of a city file yield, how many rows are rejected, and how many cities lack a time zone."""
+    kinds = clean_cities(rows).selectExpr("true AS is_city", "timezone IS NULL AS lacks_zone")
+    tallied = kinds.union(rejected_cities(rows).selectExpr("false", "false"))
+    return tuple(tallied.selectExpr("count_if(is_city)", "count_if(NOT is_city)", "count_if(lacks_zone)").first())
+
+
 def _local_table(like: DataFrame, rows: Sequence[Row]) -> DataFrame:
     table = pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(like.schema))
     return like.sparkSession.createDataFrame(table)
@@ -100,23 +108,33 @@ class Zones:
         return ends.select(*rows.columns, haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance_km"))
 
     def _assign_inline(self, points: DataFrame) -> DataFrame:
-        """The nearest city has the greatest cosine, which is a dot product and needs no trigonometry per city."""
+        """The nearest city has the greatest cosine, which is a dot product and needs no trigonometry per city.
+
+        Only where another cosine comes within ``COSINE_DOUBT`` of it are the distances themselves compared.
+        """
         ids = ", ".join(f"{city.city_id}L" for city in self._centres)
-        cosines = ", ".join(
-            f"x * {city.x!r}D + y * {city.y!r}D + z * {city.z!r}D - {place * TIE_BREAK!r}D"
-            for place, city in enumerate(self._centres)
-        )
-        zone = F.expr(f"element_at(array({ids}), int(array_position(_cosines, array_max(_cosines))))")
+        cosines = ", ".join(f"x * {city.x!r}D + y * {city.y!r}D + z * {city.z!r}D" for city in self._centres)
+        best, others = "array_max(_cosines)", "array_remove(_cosines, array_max(_cosines))"
+        is_clear = f"size({others}) = size(_cosines) - 1 AND nvl(array_max({others}), -2) < {best} - {COSINE_DOUBT}D"
+        winner = F.expr(f"if({is_clear}, element_at(array({ids}), int(array_position(_cosines, {best}))), NULL)")
         # Factors that cannot be null keep the generated code small enough for the JVM to compile.
         vector = {axis: F.coalesce(value, F.lit(1.0)) for axis, value in unit_vector().items()}
         # No filter on the zone is pushed through the explode; each would get its own copy of the whole formula.
-        computed_once = F.explode(F.array(F.when(is_located(), zone)))
+        computed_once = F.explode(F.array(F.when(is_located(), F.coalesce("_winner", self._by_distance))))
         return (
             points.withColumns(vector)
             .withColumn("_cosines", F.expr(f"array({cosines})"))
+            .select(*points.columns, winner.alias("_winner"))
             .select(*points.columns, computed_once.alias("zone_id"))
         )
 
+    @cached_property
+    def _by_distance(self) -> Column:
+        listed = json.dumps([{"id": city.city_id, "lat": city.city_lat, "lon": city.city_lon} for city in self._centres])
+        centres = F.from_json(F.lit(listed), "array<struct<id: bigint, lat: double, lon: double>>")
+        measured = F.transform(centres, lambda to: F.struct(haversine_km("lat", "lon", to.lat, to.lon), to.id.alias("id")))
+        return F.array_min(measured)["id"]
+
     def _assign_by_join(self, points: DataFrame) -> DataFrame:
         points, position = materialize(points), ["lat", "lon"]
         located = points.where(is_located())

@@ -8,7 +8,7 @@ import pytest
 from roamlake.operators import density, nearest, proximity
 from roamlake.plans.cities import CITY_SCHEMA, Zones
 from tests import brute_force
-from tests.builders import frame, tuples
+from tests.builders import frame, north_of, tuples
 
 
 def _made_up_positions() -> list[tuple[float, float]]:
@@ -65,7 +65,9 @@ def test_nearest_across_many_tiles(points, monkeypatch, k):
 @pytest.mark.parametrize("inline_limit", [200, 2], ids=["short list", "long list"])
 def test_zones(spark, inline_limit):
     around_a_tie = [(-30.0, 142.0), (-30.0, 140.0), (-30.0, 142.0)]
-    centres, located = around_a_tie + POSITIONS[:500:9], [(-30.0, 141.0), *POSITIONS]
+    a_metre_apart = [north_of((-20.0, 130.0), km) for km in (0, 0.0004, 0.0006, 0.001)]
+    centres = [a_metre_apart[0], *around_a_tie, *POSITIONS[:500:9], a_metre_apart[-1]]
+    located = [(-30.0, 141.0), *a_metre_apart, *POSITIONS]
     cities = frame(spark, CITY_SCHEMA, [(index, "Town", *at, None) for index, at in enumerate(centres)][::-1])
     rows = [(index, *at) for index, at in enumerate([*located, (None, None)])]
     zoned = Zones(cities, inline_limit).assign(frame(spark, "id bigint, lat double, lon double", rows))
