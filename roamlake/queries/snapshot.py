@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
-from roamlake.jobs.dimensions import zoned_table
 from roamlake.plans.cities import Zones, clean_cities
 from roamlake.plans.friends import suggestions
 from roamlake.plans.places import PLACE_LINE_SCHEMA, clean_places
@@ -26,15 +25,10 @@ DEPTH = 30
 
 
 class Snapshot:
-    """Lazy access to ``geo_events``, ``event_updates``, ``geo_cities`` and the other tables of a folder.
-
-    If the folder also holds the table of zoned events, it is taken to be current and the distinct events come from
-    there, which saves every query that needs them a shuffle of the whole log.
-    """
+    """Lazy access to ``geo_events``, ``event_updates``, ``geo_cities`` and the other tables of a folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self._stored = zoned_table(spark, folder)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -89,7 +83,7 @@ class Snapshot:
 
     @cached_property
     def zoned(self) -> DataFrame:
-        return self._zoned(is_located())
+        return self.zones.zoned(self.located)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -97,7 +91,7 @@ class Snapshot:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return visits_of_zoned(self._zoned(is_trail_message()))
+        return visits_of_zoned(self.zones.zoned(self._distinct(is_trail_message())))
 
     @cached_property
     def locations(self) -> DataFrame:
@@ -112,11 +106,4 @@ class Snapshot:
         return suggestions(self.rows_in(DayRange.lookback(run_date, depth)), self.zones)
 
     def _distinct(self, wanted: Column) -> DataFrame:
-        if self._stored.exists():
-            return self._stored.read().where(wanted).select(EVENT_COLUMNS)
         return distinct_events(self.rows.where(wanted)).select(EVENT_COLUMNS)
-
-    def _zoned(self, wanted: Column) -> DataFrame:
-        if self._stored.exists():
-            return self._stored.read().where(wanted & F.col("zone_id").isNotNull()).select(*EVENT_COLUMNS, "zone_id")
-        return self.zones.zoned(self._distinct(wanted))

@@ -55,13 +55,11 @@ def test_zoning_needs_no_join_or_shuffle_and_is_computed_once(snapshot, plan_of)
     assert plan.count("array_position") == 1
 
 
-def test_queries_reuse_stored_zoned_events(spark, snapshot, plan_of, tmp_path):
+def test_queries_ignore_a_stale_table_of_zoned_events(spark, snapshot, tmp_path):
     folder = str(shutil.copytree(snapshot.folder, tmp_path / "tables"))
-    zone_log(spark, snapshot.log_path, snapshot.zones, folder)
+    zone_log(spark, write_day_folders(tmp_path / "older", [message(1, 1, "2022-05-01")]), snapshot.zones, folder)
     for name in ("visits", "activity_hotspots", "user_sessions"):
-        result = QUERIES[name](spark, folder)
-        assert "hashpartitioning(event_id" not in plan_of(result)
-        assert_same_table(result, run_definition(name, folder))
+        assert_same_table(QUERIES[name](spark, folder), run_definition(name, folder))
 
 
 def test_graph_iterations_do_not_shuffle_the_edges_again(spark, plan_of, no_broadcasts):
