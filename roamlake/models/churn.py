@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from roamlake.plans.positions import sighting
 from roamlake.plans.staging import distinct_events, is_located
 from roamlake.scratch import materialize
 
-# Training looks back from the last date whose outcomes are all known, and from these many days before it.
 TRAINING_OFFSETS = (0, 10, 20)
 
 
@@ -31,13 +31,16 @@ def _features(seen: Column, depth: int) -> dict[str, Column]:
     }
 
 
-def churn_scores(events: DataFrame, zones: Zones, run_date: date, depth: int) -> DataFrame:
+def churn_scores(
+    events: DataFrame, zones: Zones, run_date: date, depth: int, training_offsets: Sequence[int] = TRAINING_OFFSETS
+) -> DataFrame:
     """For each user active in the ``depth`` days up to the run date, the chance of no event in as many after it.
 
-    The model learns from earlier dates whose outcomes were known by the run date. Later events only fill
-    ``churned``, against which the ``probability`` can be judged. Ignores copies.
+    The model learns from all users as they were ``training_offsets`` days before the last date whose outcomes were
+    known by the run date. Later events only fill ``churned``, against which the ``probability`` can be judged.
+    Ignores copies.
     """
-    as_of_dates = [run_date, *[run_date - timedelta(days=depth + offset) for offset in TRAINING_OFFSETS]]
+    as_of_dates = [run_date, *[run_date - timedelta(days=depth + offset) for offset in training_offsets]]
     needed = DayRange(DayRange.lookback(min(as_of_dates), depth).first, DayRange.following(run_date, depth).last)
     days_after = F.datediff("date", "as_of")
     seen = days_after <= 0

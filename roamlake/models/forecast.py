@@ -4,31 +4,30 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange, iso_weekday, utc_day
 from roamlake.scratch import materialize
 
-LEVEL_DAYS = 28
-RHYTHM_DAYS = 12 * 7
+# Every earlier day counts for a city's level, with a weight that halves in this time.
+HALF_LIFE_DAYS = 14
+# A weighted median needs whole weights; the latest day has this one.
+FULL_WEIGHT = 10**6
+GROWTH_DAYS = 28
 # A day counts for a city's level with at most this many Poisson deviations above its median.
 SPIKE_DEVIATIONS = 4
 
 
-def _each_day(first: Column, last: date) -> Column:
-    return F.explode(F.sequence(first, F.lit(last))).alias("event_day")
-
-
 def _rhythm(history: DataFrame) -> DataFrame:
     """For each of the seven values of ``weekday``, its ``factor`` against the week around it, and the daily ``growth``.
 
-    Both are medians over all cities, which single busy days do not move. The windows see one row per day.
+    Both are medians over all days and cities, which single busy days do not move. The windows see one row per day.
     """
-    calendar = Window.orderBy("event_day")
-    week = calendar.rowsBetween(-3, 3)
+    calendar = Window.orderBy(F.unix_date("event_day"))
+    week, month_ago = calendar.rangeBetween(-3, 3), calendar.rangeBetween(-GROWTH_DAYS, -GROWTH_DAYS)
     ratio = F.when(F.count("*").over(week) == 7, F.try_divide("events", F.avg("events").over(week)))
-    growth = F.log(F.try_divide("events", F.lag("events", LEVEL_DAYS).over(calendar))) / LEVEL_DAYS
+    growth = F.log(F.try_divide("events", F.sum("events").over(month_ago))) / GROWTH_DAYS
     return (
         history.groupBy("event_day", "weekday")
         .agg(F.sum("known").alias("events"))
@@ -42,8 +41,9 @@ def _rhythm(history: DataFrame) -> DataFrame:
 def activity_forecast(zoned: DataFrame, run_date: date, horizon: int = 14) -> DataFrame:
     """Forecast each zone's events on the ``horizon`` days after the run date, next to what ``actual``ly came.
 
-    The forecast is the zone's recent level, with spikes cut off, times a weekday factor and a trend that all zones
-    share. It learns only from events that had both happened and been filed by the run date.
+    The forecast is the zone's level, with spikes cut off, times a weekday factor and a trend that all zones share.
+    It learns from all events that had both happened and been filed by the run date. A day on which no zone has any is
+    taken for a gap in the log.
     """
     day = utc_day("event_ts")
     daily = materialize(
@@ -51,28 +51,30 @@ def activity_forecast(zoned: DataFrame, run_date: date, horizon: int = 14) -> Da
             F.count("*").alias("actual"), F.count_if(F.greatest("date", day) <= run_date).alias("known")
         )
     )
-    known = daily.where(F.col("known") > 0)
-    rhythm_days = DayRange.lookback(run_date, RHYTHM_DAYS)
-    first_day = F.greatest(known.agg(F.min("event_day")).scalar(), F.lit(rhythm_days.first))
-    zones = known.select("zone_id", first_day.alias("first_day")).distinct()
+    known, coming = daily.where(F.col("known") > 0), DayRange.following(run_date, horizon)
+    days = F.concat(known.agg(F.collect_set("event_day")).scalar(), F.sequence(F.lit(coming.first), F.lit(coming.last)))
     calendar = materialize(
-        zones.select("zone_id", _each_day(F.col("first_day"), DayRange.following(run_date, horizon).last))
+        known.select("zone_id")
+        .distinct()
+        .withColumn("days", days)
+        .select("zone_id", F.explode("days").alias("event_day"))
         .join(daily, ["zone_id", "event_day"], "left")
         .fillna(0)
         .withColumn("weekday", iso_weekday("event_day"))
     )
-    rhythm = _rhythm(calendar.where(F.col("event_day") <= run_date))
+    ahead = F.datediff("event_day", F.lit(run_date))
+    rhythm = _rhythm(calendar.where(ahead <= 0))
 
-    zone, recent = Window.partitionBy("zone_id"), DayRange.lookback(run_date, LEVEL_DAYS).covers("event_day")
-    adjusted, median = F.col("adjusted"), F.col("median")
-    ceiling = median + SPIKE_DEVIATIONS * F.sqrt(median)
-    level = F.avg(F.when(adjusted > ceiling, ceiling).otherwise(adjusted)).over(zone)
+    zone, adjusted, median = Window.partitionBy("zone_id"), F.col("adjusted"), F.col("median")
+    weight = F.when(ahead <= 0, F.ceil(FULL_WEIGHT * F.pow(2.0, ahead / HALF_LIFE_DAYS))).otherwise(0)
+    without_spikes = F.least(adjusted, median + SPIKE_DEVIATIONS * F.sqrt(median + 1))
+    level = F.try_divide(F.sum(weight * without_spikes).over(zone), F.sum(weight).over(zone))
     return (
         calendar.join(F.broadcast(rhythm), "weekday", "left")
         .fillna({"factor": 1.0, "growth": 0.0})
-        .withColumn("factor", F.col("factor") * F.exp(F.col("growth") * F.datediff("event_day", F.lit(run_date))))
-        .withColumn("adjusted", F.when(recent, F.try_divide("known", "factor")))
-        .withColumn("median", F.median(adjusted).over(zone))
+        .withColumn("factor", F.col("factor") * F.exp(F.col("growth") * ahead))
+        .withColumn("adjusted", F.when(weight > 0, F.try_divide("known", "factor")))
+        .withColumn("median", F.percentile(adjusted, 0.5, weight).over(zone))
         .select("zone_id", "event_day", "actual", (F.zeroifnull(level) * F.col("factor")).alias("forecast"))
-        .where(F.col("event_day") > run_date)
+        .where(ahead > 0)
     )

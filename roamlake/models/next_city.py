@@ -10,66 +10,74 @@ from pyspark.sql import functions as F
 from roamlake.functions.times import midnight_after
 from roamlake.models.classifier import learn_probability
 from roamlake.operators.ranking import first_per_group
-from roamlake.operators.timeline import with_lags
+from roamlake.operators.skew import lookup_join
+from roamlake.operators.timeline import Timeline, with_lags, with_running_sum
 from roamlake.plans.cities import Zones
 from roamlake.scratch import materialize
 
-# The model sees this many of a user's earlier visits.
-MEMORY = 10
 # Stands in for the share of a destination that nobody has gone to from a city.
 UNSEEN_SHARE = 0.01
 
 
-def _earlier(back: int) -> Column:
-    return F.col(f"zone_id_{back}")
-
-
-def _count(conditions: list[Column]) -> Column:
-    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
-
-
 def _features() -> dict[str, Column]:
-    candidate, here, memory = F.col("candidate"), _earlier(1), range(2, MEMORY + 1)
-    goes_back = _count([_earlier(2) == candidate])
-    times_here = F.log1p(_count([_earlier(back) == here for back in memory]))
-    times_there = F.log1p(_count([_earlier(back) == candidate for back in memory]))
-    same_move = [(_earlier(back) == here) & (_earlier(back - 1) == candidate) for back in memory]
+    goes_back = F.col("came_from").eqNullSafe(F.col("candidate")).cast("int")
+    times_here, times_there = F.log("visits_here"), F.log1p("visits_there")
     return {
         "popularity": F.log(F.zeroifnull("share") + UNSEEN_SHARE),
         "goes_back": goes_back,
         "goes_back_from_base": goes_back * times_here,
         "times_there": times_there,
         "times_there_from_base": times_there * times_here,
-        "habit": F.log1p(_count(same_move)),
+        "habit": F.log1p("same_moves"),
     }
 
 
+def _choices(steps: DataFrame, usual: DataFrame, zones: Zones) -> DataFrame:
+    """Every move once for each ``candidate``, with counts over all of the user's earlier visits.
+
+    A city has a row at each visit from the user's first to it on, so a running sum of ``chosen`` counts the visits.
+    """
+    candidate, chosen = F.col("candidate"), F.col("chosen").cast("int")
+    firsts = steps.groupBy("user_id", F.col("zone_id").alias("candidate")).agg(F.min("visit_no").alias("first_no"))
+    visited = lookup_join(steps, firsts, ["user_id"]).where("first_no <= visit_no")
+    # Of any two cities one differs from the current one, so a move without any history still has a candidate.
+    anywhere = [F.lit(city.city_id) for city in zones.cities.orderBy("city_id").take(2)]
+    suggested = lookup_join(steps, usual, ["from_zone"], "left").select(
+        *steps.columns, F.explode(F.array("usual", *anywhere)).alias("candidate"), F.lit(True).alias("is_offered")
+    )
+    rows = (
+        suggested.where(candidate.isNotNull())
+        .union(visited.select(*steps.columns, candidate, F.expr("first_no < visit_no")))
+        .groupBy(*steps.columns, candidate)
+        .agg(F.bool_or("is_offered").alias("is_offered"))
+        .withColumn("chosen", candidate == F.col("zone_id"))
+    )
+    for name, keys in (("visits_there", ["candidate"]), ("same_moves", ["from_zone", "candidate"])):
+        line = Timeline.of_positions("visit_no", ["user_id", *keys])
+        rows = with_running_sum(rows, line, chosen, name).withColumn(name, F.col(name) - chosen)
+    is_here = candidate == F.col("from_zone")
+    visits_here = F.max(F.when(is_here, F.col("visits_there"))).over(Window.partitionBy("user_id", "visit_no"))
+    return rows.withColumn("visits_here", visits_here).where(F.col("is_offered") & ~is_here)
+
+
 def next_city_predictions(visits: DataFrame, zones: Zones, run_date: date) -> DataFrame:
-    """Predict each move that starts after the run date from the moves up to it and the user's earlier visits.
+    """Predict each move that starts after the run date from the moves up to it and all the user's earlier visits.
 
-    The candidates are the user's recent cities and everybody's usual destination from here. A logistic
+    The candidates are the cities where the user has been and everybody's usual destination from here. A logistic
     regression weighs returning, habit and popularity, and the most likely candidate is the prediction.
     """
     is_known = F.col("start_ts") < F.lit(midnight_after(run_date))
-    recent = with_lags(visits.select("user_id", "visit_no", "zone_id", "start_ts"), "visit_no", "zone_id", MEMORY)
-    moves = materialize(recent.where(F.col("visit_no") > 1).withColumn("from_zone", _earlier(1)))
+    lagged = with_lags(visits.select("user_id", "visit_no", "zone_id", "start_ts"), "visit_no", "zone_id", 2)
+    steps = materialize(lagged.withColumnsRenamed({"zone_id_1": "from_zone", "zone_id_2": "came_from"}))
     shares = materialize(
-        moves.where(is_known)
+        steps.where(is_known & (F.col("visit_no") > 1))
         .groupBy("from_zone", F.col("zone_id").alias("candidate"))
         .agg((F.count("*") / F.sum(F.count("*")).over(Window.partitionBy("from_zone"))).alias("share"))
     )
     usual = first_per_group(shares, ["from_zone"], [-F.col("share"), "candidate"])
-    # Of any two cities one differs from the current one, so a move without any history still has a candidate.
-    anywhere = [F.lit(city.city_id) for city in zones.cities.orderBy("city_id").take(2)]
-    candidates = F.array(*map(_earlier, range(2, MEMORY + 1)), F.col("usual"), *anywhere)
+    choices = _choices(steps, usual.select("from_zone", F.col("candidate").alias("usual")), zones)
     features = _features()
-    cases = materialize(
-        moves.join(usual.select("from_zone", F.col("candidate").alias("usual")), "from_zone", "left")
-        .withColumn("candidate", F.explode(F.array_distinct(candidates)))
-        .where(F.col("candidate") != F.col("from_zone"))
-        .join(shares, ["from_zone", "candidate"], "left")
-        .withColumns({**features, "chosen": F.col("candidate") == F.col("zone_id")})
-    )
+    cases = materialize(lookup_join(materialize(choices), shares, ["from_zone", "candidate"], "left").withColumns(features))
     probability = learn_probability(cases.where(is_known), list(features), "chosen")
     scored = cases.where(~is_known).select(
         "user_id",

@@ -1,79 +1,106 @@
-"""Which channels to suggest to each user, learned from the channels that others follow together."""
+"""Which channels to suggest to each user, learned from all subscriptions by non-negative implicit ALS.
+
+The factors act as topics (Hu, Koren and Volinsky, 2008). Users are never paired with all channels: their best ones are
+found exactly from the heads of the topics' ranked lists, by the threshold algorithm (Fagin, Lotem and Naor, 2003).
+"""
 
 from __future__ import annotations
 
+import functools
+import math
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.operators.pairs import both_directions
 from roamlake.operators.ranking import top_per_group
 from roamlake.operators.skew import lookup_join
-from roamlake.operators.timeline import Timeline, with_lags, with_running_sum
-from roamlake.plans.channels import audience_sizes
-from roamlake.plans.contacts import channel_subscriptions
-from roamlake.scratch import materialize
-
-# A subscription is related to this many that its user made just before, as words are in a skip-gram model.
-CONTEXT = 8
-# The size of the model: the related channels that it remembers per channel.
-NEIGHBOURS = 25
-# Added to a channel's audience, so that coincidences in tiny channels weigh little.
-SHRINKAGE = 5
-SLICES_PER_SIZE = 1_024
-
-
-def _related_channels(history: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each ``channel_id``, the channels most often taken up near it and the share of its users who did."""
-    context = F.explode(F.array(*[f"channel_id_{back}" for back in range(1, CONTEXT + 1)]))
-    together = with_lags(history, "position", "channel_id", CONTEXT).select("channel_id", context).dropna()
-    counts = both_directions(together, "channel_id", "related_id").groupBy("channel_id", "related_id").count()
-    closest = top_per_group(counts, ["channel_id"], [F.col("count").desc(), "related_id"], NEIGHBOURS, "rank")
-    weight = F.col("count") / (F.col("subscribers") + SHRINKAGE)
-    return closest.join(sizes, "channel_id").select("channel_id", "related_id", weight.alias("score"))
-
-
-def _popularity_ranks(sizes: DataFrame) -> DataFrame:
-    """All channels numbered from the largest, with those of equal size spread over slices by their hash."""
-    place = F.pmod(F.hash("channel_id"), F.lit(SLICES_PER_SIZE)) - F.col("subscribers") * SLICES_PER_SIZE
-    line = Timeline([], ["place", "channel_id"], F.col("place"))
-    return with_running_sum(sizes.withColumn("place", place), line, F.lit(1), "rank").select("channel_id", "rank")
-
-
-def _popular_offers(history: DataFrame, sizes: DataFrame, learned: DataFrame, size: int) -> DataFrame:
-    """For users whose learned list is short, enough of the largest channels to fill it. Scores are negative."""
-    complete = learned.where(F.col("suggestion_rank") == size)
-    wanted = materialize(
-        history.groupBy("user_id")
-        .count()
-        .join(complete, "user_id", "left_anti")
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("rank"))
+from roamlake.operators.timeline import Timeline, with_running_sum
+from roamlake.plans.contacts import subscribers
+from roamlake.scratch import materialize, materialize_all
+from roamlake.session import shuffle_partitions
+from roamlake.sources.folders import no_rows
+
+OFFER_SCHEMA = "user_id bigint, suggestion_rank int, channel_id bigint, score double"
+TOPICS = 16
+# A subscription weighs this much more than a channel that the user does not follow.
+CONFIDENCE = 20.0
+SUBSCRIPTIONS_PER_BLOCK = 1_000_000
+# A channel's audience is one more topic, in which every user has just enough interest to order equal scores.
+INTEREST_IN_SIZE = 1e-6
+NUMBERING_SLICES = 4_096
+DEPTH_GROWTH = 4
+
+
+def channel_recommendations(events: DataFrame, size: int = 10, topics: int = TOPICS) -> DataFrame:
+    """The ``size`` best channels that each subscriber lacks, fewer only if no more exist. Ignores copies."""
+    followed = materialize(subscribers(events))
+    if followed.isEmpty():
+        return no_rows(events.sparkSession, OFFER_SCHEMA)
+    users, channels = _factorise(followed, topics)
+    lists = materialize(_ranked_by_topic(channels))
+    users, offers = users.withColumn("depth", F.col("count") + DEPTH_GROWTH * size), []
+    while not users.isEmpty():
+        best, unsure = _best_within_depth(users, channels, lists, followed, size)
+        offers.append(best.join(unsure, "user_id", "left_anti"))
+        users = unsure.withColumn("depth", F.col("depth") * DEPTH_GROWTH)
+    return functools.reduce(DataFrame.union, offers).select("user_id", "suggestion_rank", "channel_id", "score")
+
+
+def _factorise(followed: DataFrame, topics: int) -> list[DataFrame]:
+    """The users and the channels, each with their ``count`` of subscriptions and their ``factors``."""
+    users, channels = materialize_all(_numbered(followed, "user_id", "user"), _numbered(followed, "channel_id", "item"))
+    pairs = lookup_join(lookup_join(followed, users, ["user_id"]), channels, ["channel_id"], like=followed)
+    blocks = min(math.ceil(followed.count() / SUBSCRIPTIONS_PER_BLOCK), shuffle_partitions(followed.sparkSession))
+    learner = ALS(rank=topics, implicitPrefs=True, nonnegative=True, alpha=CONFIDENCE, seed=0).setNumBlocks(blocks)
+    model = learner.fit(pairs.select("user", "item", F.lit(1.0).alias("rating")))
+    sides = (
+        (users, "user", model.userFactors, F.lit(INTEREST_IN_SIZE)),
+        (channels, "item", model.itemFactors, F.log1p("count")),
+    )
+    return materialize_all(
+        *[
+            rows.join(learned.toDF(number, "factors"), number)
+            .withColumn("factors", F.array_append(F.col("factors").cast("array<double>"), by_size))
+            .drop(number)
+            for rows, number, learned, by_size in sides
+        ]
     )
-    offers = wanted.join(_popularity_ranks(sizes), "rank")
-    return offers.select("user_id", "channel_id", (1 / F.col("rank") - 1).alias("score"))
 
 
-def channel_recommendations(events: DataFrame, size: int = 10) -> DataFrame:
-    """The ``size`` best channels that each subscriber lacks, fewer only if no more exist. Ignores copies.
+def _numbered(followed: DataFrame, key: str, name: str) -> DataFrame:
+    """Each id with its ``count`` and a number that fits the 32 bits which ALS allows."""
+    ids = followed.groupBy(key).count().withColumn("place", F.pmod(F.hash(key), F.lit(NUMBERING_SLICES)))
+    return with_running_sum(ids, Timeline([], ["place", key], F.col("place")), F.lit(1), name).drop("place")
+
+
+def _ranked_by_topic(channels: DataFrame) -> DataFrame:
+    """For each ``topic``, the channels with a positive ``weight`` in it and their ``rank`` from the heaviest."""
+    weights = channels.select("channel_id", F.posexplode("factors").alias("topic", "weight")).where("weight > 0")
+    line = Timeline(["topic"], ["lightness", "channel_id"], F.floor(F.col("lightness") * NUMBERING_SLICES))
+    return with_running_sum(weights.withColumn("lightness", -F.log("weight")), line, F.lit(1), "rank").drop("lightness")
+
+
+def _best_within_depth(
+    users: DataFrame, channels: DataFrame, lists: DataFrame, followed: DataFrame, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best channels among the first ``depth`` of each user's topics, and the users for whom more could be better.
 
-    A channel scores the sum of its weights from the user's own channels. Learning from neighbouring
-    subscriptions rather than from all pairs of a user's channels keeps the work linear in the subscriptions.
+    No channel further down can score more than one that had the last weight read from every list.
     """
-    firsts = channel_subscriptions(events).groupBy("user_id", "channel_id").agg(F.min("event_ts").alias("event_ts"))
-    in_order = Timeline.of_events(order=["event_ts", "channel_id"])
-    history = materialize(with_running_sum(firsts, in_order, F.lit(1), "position").drop("event_ts"))
-    sizes, offer = audience_sizes(history), ["user_id", "channel_id"]
-
-    def best(offers: DataFrame) -> DataFrame:
-        lacking = offers.join(history, offer, "left_anti")
-        ranked = top_per_group(lacking, ["user_id"], [F.col("score").desc(), "channel_id"], size, "suggestion_rank")
-        return ranked.select("user_id", "suggestion_rank", "channel_id", "score")
-
-    learned = materialize(
-        best(
-            lookup_join(history, _related_channels(history, sizes), ["channel_id"])
-            .groupBy("user_id", F.col("related_id").alias("channel_id"))
-            .agg(F.sum("score").alias("score"))
-        )
+    interests = users.select("user_id", "depth", F.posexplode("factors").alias("topic", "interest")).where("interest > 0")
+    wanted = interests.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+    read = materialize(lookup_join(wanted, lists, ["topic", "rank"]))
+    offer = ["user_id", "channel_id"]
+    lacking = materialize(read.select(offer).distinct().join(followed, offer, "left_anti"))
+    products = F.zip_with("factors", "interests", lambda weight, interest: weight * interest)
+    scored = (
+        lookup_join(lacking, channels, ["channel_id"])
+        .join(users.select("user_id", F.col("factors").alias("interests")), "user_id")
+        .select(*offer, F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("score"))
     )
-    filled = learned.drop("suggestion_rank").union(_popular_offers(history, sizes, learned, size))
-    return best(filled.groupBy(*offer).agg(F.max("score").alias("score")))
+    best = materialize(top_per_group(scored, ["user_id"], [F.desc("score"), "channel_id"], size, "suggestion_rank"))
+    limits = read.where("rank = depth").groupBy("user_id").agg(F.expr("sum(weight * interest)").alias("at_most"))
+    last = best.where(F.col("suggestion_rank") == size)
+    doubts = limits.join(last, "user_id", "left").where("score IS NULL OR score < at_most * (1 - 1e-12)")
+    return best, materialize(users.join(doubts, "user_id", "left_semi"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.times import month_start, utc_day, week_start
 from roamlake.operators.skew import lookup_join, splittable
-from roamlake.plans.channels import audience_sizes
 from roamlake.plans.staging import REACTION, SUBSCRIPTION, is_type
 from roamlake.scratch import materialize
 
@@ -19,8 +18,8 @@ SKETCH_BITS = 13
 QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
-# Guessing the overlap of audiences that add up to this share of a larger one errs less than a sketch does.
-NEGLIGIBLE_SHARE = 0.02
+# From about this audience on, a channel's sketch has its full size.
+LARGE_AUDIENCE = 500
 
 
 def audience_sketches(zoned: DataFrame) -> DataFrame:
@@ -82,37 +81,31 @@ def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
 def co_subscriber_estimates(subscribers: DataFrame) -> DataFrame:
     """How many others share a channel with each user of the stored ``subscribers``.
 
-    A user's minor channels, which together are negligible next to their largest, are taken to overlap the rest by
-    half. The major ones are the same for very many users, so their sketches are merged once per ``mix`` of them.
-    The result is kept between the exact bounds: the largest audience and the sum of all.
+    The sketches of all of a user's channels are merged. Very many users follow the same large channels, whose
+    sketches are the bulky ones, so these are merged once per ``mix`` of them. The result is kept between the exact
+    bounds: the largest audience and the sum of all.
     """
-    others, is_major = F.col("subscribers") - 1, F.col("is_major")
-    weighed = materialize(_with_major_flag(subscribers))
+    others, is_large = F.col("audience") - 1, F.col("audience") >= LARGE_AUDIENCE
+    channels = materialize(
+        subscribers.groupBy("channel_id").agg(
+            F.count("*").alias("audience"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
+        )
+    )
     users = materialize(
-        weighed.groupBy("user_id").agg(
+        lookup_join(subscribers, channels.withColumn("sketch", F.when(~is_large, F.col("sketch"))), ["channel_id"])
+        .groupBy("user_id")
+        .agg(
             F.count("*").alias("channels"),
-            F.max(others).alias("largest"),
-            F.sum(F.when(is_major, others)).alias("major"),
-            F.sum(F.when(is_major, 0).otherwise(others)).alias("minor"),
-            F.bit_xor(F.when(is_major, F.xxhash64("channel_id"))).alias("mix"),
+            F.max(others).alias("at_least"),
+            F.sum(others).alias("at_most"),
+            F.bit_xor(F.when(is_large, F.xxhash64("channel_id")).otherwise(0)).alias("mix"),
+            F.when(F.count("sketch") > 0, F.hll_union_agg("sketch")).alias("small"),
         )
     )
-    examples = users.where("major > largest").groupBy("mix").agg(F.min("user_id").alias("user_id"))
-    mixes = materialize(weighed.where(is_major).join(splittable(examples), "user_id").select("mix", "channel_id"))
-    sketches = subscribers.groupBy("channel_id").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-    merged = (
-        lookup_join(mixes, sketches, ["channel_id"])
-        .groupBy("mix")
-        .agg((F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("merged"))
-    )
-    estimate = F.least(F.greatest("merged", "largest"), "major") + F.ceil(F.col("minor") / 2)
-    estimated = lookup_join(users, merged, ["mix"], "left")
-    return estimated.select("user_id", "channels", estimate.alias("co_subscribers_estimate"))
-
-
-def _with_major_flag(subscribers: DataFrame) -> DataFrame:
-    """Add each channel's number of ``subscribers``, and whether it ``is_major`` for the user."""
-    sized = lookup_join(subscribers, audience_sizes(subscribers), ["channel_id"])
-    limits = sized.groupBy("user_id").agg((NEGLIGIBLE_SHARE * F.max("subscribers") / F.count("*")).alias("limit"))
-    is_major = F.col("subscribers") > F.col("limit")
-    return sized.join(splittable(limits), "user_id").select(*sized.columns, is_major.alias("is_major"))
+    examples = users.groupBy("mix").agg(F.min("user_id").alias("user_id"))
+    followed = materialize(subscribers.join(splittable(examples), "user_id").select("mix", "channel_id"))
+    mixed = lookup_join(followed, channels.where(is_large), ["channel_id"])
+    mixes = materialize(mixed.groupBy("mix").agg(F.hll_union_agg("sketch").alias("large")))
+    merged = F.hll_sketch_estimate(F.coalesce(F.hll_union("large", "small"), "large", "small")) - 1
+    estimate = F.least(F.greatest(merged, "at_least"), "at_most").alias("co_subscribers_estimate")
+    return lookup_join(users, mixes, ["mix"], "left").select("user_id", "channels", estimate)

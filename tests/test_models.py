@@ -9,12 +9,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from roamlake.models import recommendations
 from roamlake.models.forecast import activity_forecast
 from roamlake.models.segments import traveller_segments
 from roamlake.queries.catalog import QUERIES
-from roamlake.queries.snapshot import RUN_DATE
+from roamlake.queries.snapshot import RUN_DATE, Snapshot
 from tests import awkward_data, brute_force
-from tests.builders import EASTON, WESTON, frame, message, subscription, tuples, utc, write_tables
+from tests.builders import EASTON, MIDWAY, WESTON, frame, message, subscription, tuples, utc, write_tables
 from tests.compare import query, run_sql, sql_rows
 
 TRAINING_PAIRS = """
@@ -62,6 +63,23 @@ def test_acceptance_scores_rank_well(result):
     assert brute_force.area_under_roc(result["converted"].to_numpy(), result["probability"].to_numpy()) >= 0.6
 
 
+def test_acceptance_scores_rank_well_among_hundreds_of_conversions(spark, tmp_path):
+    # Made-up pairs of neighbours, of whom those with a common contact start writing more often.
+    rng, events = random.Random(6), []
+    for pair in range(1_200):
+        month, one, other, common = 4 + pair % 2, 3 * pair, 3 * pair + 1, 3 * pair + 2
+        is_introduced, where = rng.random() < 0.5, (pair / 20, 100.0)
+        for user in (one, other):
+            events.append(subscription(len(events), user, f"2022-0{month}-15", where, channel=pair))
+            if is_introduced:
+                events.append(message(len(events), common, f"2022-0{month}-16", None, to=user))
+        if rng.random() < (0.6 if is_introduced else 0.2):
+            events.append(message(len(events), one, f"2022-0{month + 1}-15", None, to=other))
+    scores = QUERIES["friend_acceptance_model"](spark, write_tables(tmp_path, events)).toArrow()
+    converted, probability = scores["converted"].to_numpy(), scores["probability"].to_numpy()
+    assert min(converted.sum(), (~converted).sum()) >= 100 and brute_force.area_under_roc(converted, probability) >= 0.65
+
+
 @pytest.fixture
 def moves(data_dir) -> list[tuple]:
     statement = """
@@ -100,6 +118,42 @@ def test_next_city_does_not_depend_on_the_move_itself(result, spark, data_dir, t
     assert len(shared) > 10 and shared <= set(tuples(result, "user_id", "visit_no", "predicted_zone"))
 
 
+def test_visits_far_back_change_the_next_city(spark, tmp_path):
+    # Made-up travellers go from home to a favourite city again and again, then elsewhere for a while, and then back.
+    elsewhere, events = (-31.7, 128.9), []
+    for user in range(20):
+        favourite = [WESTON, MIDWAY][user % 2]
+        route = [EASTON, favourite] * 15 + [elsewhere, (-17.0, 179.5)] * 6 + [EASTON, favourite]
+        last_move = utc("2022-06-01" if user < 2 else "2022-05-30")
+        for back, city in enumerate(reversed(route)):
+            events.append(message(len(events), user, last_move - timedelta(days=back), city))
+    cities = [*awkward_data.CITIES, ("3", "Mid Way", "-35", "138,5", None)]
+    predicted = QUERIES["next_city_model"](spark, write_tables(tmp_path, events, cities))
+    assert tuples(predicted, "user_id", "predicted_zone") == [(0, 2), (1, 3)]
+
+
+def test_subscriptions_far_back_change_the_suggestions_which_are_the_best_of_all(spark, tmp_path, monkeypatch):
+    # Two made-up circles of channels. Users 0 and 1 differ only in what they followed before twelve common ones.
+    rng, learned, factorise = random.Random(7), [], recommendations._factorise
+    circles, common = (range(100, 108), range(200, 208)), range(300, 312)
+    followed = {user: [*circles[user % 2][: 7 if user < 2 else 8], *common] for user in range(60)}
+    followed |= {user: rng.sample(range(60), 6) for user in range(60, 160)}
+    events = [
+        subscription(1_000 * user + step, user, utc("2022-05-01") + timedelta(hours=step), channel=channel)
+        for user, channels in followed.items()
+        for step, channel in enumerate(channels)
+    ]
+    monkeypatch.setattr(recommendations, "_factorise", lambda *given: learned.extend(factorise(*given)) or learned)
+    monkeypatch.setattr(recommendations, "DEPTH_GROWTH", 2)
+    offers = recommendations.channel_recommendations(Snapshot(spark, write_tables(tmp_path, events)).rows, size=3)
+    lists = grouped([(user, (channel, score)) for user, _, channel, score in tuples(offers)])
+    assert [{107, 207}.intersection(dict(lists[user])) for user in (0, 1)] == [{107}, {207}]
+    users, channels = (dict(tuples(side, side.columns[0], "factors")) for side in learned)
+    for user, own in followed.items():
+        scores = sorted((np.dot(users[user], channels[each]) for each in channels.keys() - set(own)), reverse=True)
+        assert [score for _, score in lists[user]] == pytest.approx(scores[:3])
+
+
 @query("channel_recommendations", "awkward", "large")
 def test_every_subscriber_gets_a_full_list_of_new_channels(result, data_dir):
     pairs = sql_rows(TRAINING_PAIRS, data_dir)
@@ -169,6 +223,13 @@ def test_forecast_follows_steady_growth_and_ignores_a_spike(spark):
     assert forecast == pytest.approx(actual, rel=0.01)
 
 
+def test_forecast_learns_from_the_oldest_days_too(spark):
+    rows = [(zone, day.date(), day) for zone, day in ((1, utc("2022-03-01")), (2, utc("2022-05-31")))]
+    forecasts = activity_forecast(frame(spark, "zone_id bigint, date date, event_ts timestamp", rows), RUN_DATE)
+    long_ago, lately = (forecast for _, forecast in sorted(set(tuples(forecasts, "zone_id", "forecast"))))
+    assert 0 < long_ago < 0.1 < lately
+
+
 @query("traveller_segments", "sample", "large")
 def test_segments_are_five_tight_clusters(result, data_dir):
     statement = "SELECT user_id, ln(zones), ln(1 + total_km), ln(1 + reach_km), zone_entropy FROM user_mobility"
