@@ -11,50 +11,61 @@ from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import first_letters, friends_since
 from roamlake.plans.positions import sighting
 from roamlake.plans.staging import REACTION, SUBSCRIPTION, is_direct_message, is_located, is_type
+from roamlake.scratch import materialize
 
 
 def growth_accounting(zoned: DataFrame) -> DataFrame:
     """Each zone's weekly users as new there, retained from the week before or returning, and those it lost.
 
-    The change in active users is thus new plus returning minus lost. The windows see one user's weeks or one
-    zone's. Ignores copies.
+    The change in active users is thus new plus returning minus lost. A week in which a zone loses everybody has a row
+    too, up to the last week of the log. The window sees one user's weeks. Ignores copies.
     """
-    week, last_active = F.col("week"), F.col("last_active")
-    weeks = Window.partitionBy("zone_id").orderBy(week)
-    active_before = F.when(F.lag(week).over(weeks) == week - 7, F.lag("active_users").over(weeks)).otherwise(0)
-    return (
+    week, last_active, is_active = F.col("week"), F.col("last_active"), F.col("is_active")
+    weeks = Window.partitionBy("zone_id", "user_id").orderBy(week)
+    stays = F.lead(week).over(weeks) == week + 7
+    entries = F.when(stays, F.lit([True])).otherwise(F.lit([True, False]))
+    totals = materialize(
         zoned.select("zone_id", "user_id", week_start(utc_day("event_ts")).alias("week"))
         .distinct()
-        .withColumn("last_active", F.lag(week).over(Window.partitionBy("zone_id", "user_id").orderBy(week)))
+        .withColumns({"last_active": F.lag(week).over(weeks), "entries": entries})
+        .withColumn("is_active", F.explode("entries"))
+        .withColumn("week", F.when(is_active, week).otherwise(week + 7))
         .groupBy("zone_id", week)
         .agg(
-            F.count("*").alias("active_users"),
-            F.count_if(last_active.isNull()).alias("new_users"),
-            F.count_if(last_active == week - 7).alias("retained_users"),
-            F.count_if(last_active < week - 7).alias("returning_users"),
+            F.count_if(is_active).alias("active_users"),
+            F.count_if(is_active & last_active.isNull()).alias("new_users"),
+            F.count_if(is_active & (last_active == week - 7)).alias("retained_users"),
+            F.count_if(is_active & (last_active < week - 7)).alias("returning_users"),
+            F.count_if(~is_active).alias("lost_users"),
         )
-        .withColumn("lost_users", active_before - F.col("retained_users"))
     )
+    return totals.where(week < totals.agg(F.max(week)).scalar())
 
 
 def activation_funnel(events: DataFrame, zones: Zones, days: int = 14) -> DataFrame:
-    """How many of the users first seen in a zone and month had reached each milestone ``days`` later.
+    """How many of a zone's and month's new users had reached each milestone ``days`` after their first event.
 
-    The milestones are a reaction, a subscription, a direct message and a mutual contact. Ignores copies.
+    The milestones are a reaction, a subscription, a direct message and a mutual contact. A user belongs to the zone of
+    their first located event. Those whose time is not up by the end of the log's last date are ``pending_users`` and
+    count for no milestone. Ignores copies.
     """
     acts = {"reacted": is_type(REACTION), "subscribed": is_type(SUBSCRIPTION), "wrote": is_direct_message()}
     users = events.groupBy("user_id").agg(
+        F.min("event_ts").alias("joined"),
         F.min(sighting(is_located())).alias("first"),
         *[F.min(F.when(act, F.col("event_ts"))).alias(name) for name, act in acts.items()],
     )
     friends = both_directions(friends_since(first_letters(events)), "user_id", "friend_id")
     befriended = friends.groupBy("user_id").agg(F.min("since").alias("made_friends"))
     milestones = [*acts, "made_friends"]
+    in_time = {name: ~F.col("pending") & (seconds_between("joined", name) <= days * DAY_SECONDS) for name in milestones}
     return (
-        zones.zoned(users.join(befriended, "user_id", "left").select("first.*", *milestones))
-        .groupBy("zone_id", month_start(utc_day("event_ts")).alias("month"))
+        zones.zoned(users.join(befriended, "user_id", "left").select("joined", "first.lat", "first.lon", *milestones))
+        .withColumn("pending", utc_day("joined") + days > events.agg(F.max("date")).scalar())
+        .groupBy("zone_id", month_start(utc_day("joined")).alias("month"))
         .agg(
             F.count("*").alias("new_users"),
-            *[F.count_if(seconds_between("event_ts", name) <= days * DAY_SECONDS).alias(name) for name in milestones],
+            F.count_if("pending").alias("pending_users"),
+            *[F.count_if(reached).alias(name) for name, reached in in_time.items()],
         )
     )

@@ -23,8 +23,8 @@ def _corner(side: float | Column, lat: str = "lat", lon: str = "lon") -> list[Co
 def anonymous_heat_map(positions: DataFrame, min_users: int = 5) -> DataFrame:
     """Users per map square, as fine as it can be without showing fewer than ``min_users`` anywhere.
 
-    The users of a square that has too few are passed up to the next larger one, so everybody is counted exactly
-    once. Only the square of the whole world, which gives no position away, may stay below the limit.
+    The users of a square that has too few are passed up to the next larger one, and nobody is counted twice.
+    If too few are left for even the square of the whole world, those are not shown.
     """
     side, users = F.col("side_degrees"), F.col("users")
     squares = positions.select(F.col("lat").alias("south"), F.col("lon").alias("west"))
@@ -32,7 +32,7 @@ def anonymous_heat_map(positions: DataFrame, min_users: int = 5) -> DataFrame:
     for larger in SQUARE_SIDES:
         resized = squares.withColumn("side_degrees", F.when(users >= min_users, side).otherwise(larger))
         squares = resized.groupBy(side, *_corner(side, "south", "west")).agg(F.sum(users).alias("users"))
-    return squares
+    return squares.where(users >= min_users)
 
 
 def city_list_gaps(events: DataFrame, zones: Zones, km: float = 25.0, min_users: int = 2) -> DataFrame:

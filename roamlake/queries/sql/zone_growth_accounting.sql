@@ -1,10 +1,11 @@
 -- uses: zoned_events
 WITH active AS (SELECT DISTINCT zone_id, user_id, date_trunc('week', event_ts)::DATE AS week FROM zoned_events),
 audiences AS (
-    SELECT w.zone_id, w.week, list(user_id) FILTER (a.week = w.week) AS present,
+    SELECT w.zone_id, w.week, coalesce(list(user_id) FILTER (a.week = w.week), []) AS present,
            coalesce(list(user_id) FILTER (a.week = w.week - 7), []) AS recent,
            coalesce(list(user_id) FILTER (a.week < w.week), []) AS known
-    FROM (SELECT DISTINCT zone_id, week FROM active) w JOIN active a USING (zone_id) GROUP BY 1, 2
+    FROM (SELECT DISTINCT zone_id, unnest([week, week + 7]) AS week FROM active) w JOIN active a USING (zone_id)
+    WHERE w.week <= (SELECT max(week) FROM active) GROUP BY 1, 2
 )
 SELECT zone_id, week, len(present) AS active_users, len(present) - len(list_intersect(present, known)) AS new_users,
        len(list_intersect(present, recent)) AS retained_users,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamlake.plans import mobility, positions
+from roamlake.plans import mobility, positions, stays
 from roamlake.plans.visits import VISIT_COLUMNS, current_cities, homes, user_mart
 from roamlake.queries.snapshot import Snapshot
 
@@ -86,7 +86,7 @@ def step_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spots at which a user stayed for at least 20 minutes, much finer than visits to a city."""
     data = Snapshot(spark, data_dir)
-    return mobility.stay_points(data.located, data.zones)
+    return stays.stay_points(data.located, data.zones)
 
 
 def preferred_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,11 +109,11 @@ def test_campaign_plan(result, data_dir, zone_of):
 
 
 @query("anonymous_heat_map", *DATA)
-def test_heat_map_counts_everybody_once_and_never_a_few(result, position_of):
+def test_heat_map_counts_nobody_twice_and_never_a_few(result, position_of):
     unplaced, expected = list(position_of.values()), []
     for side in SQUARE_SIDES:
         corners = [((lat + 90) // side * side - 90, (lon + 180) // side * side - 180) for lat, lon in unplaced]
-        shown = {corner: users for corner, users in Counter(corners).items() if users >= 5 or side > 360}
+        shown = {corner: users for corner, users in Counter(corners).items() if users >= 5}
         expected += [(side, *corner, users) for corner, users in shown.items()]
         unplaced = [position for position, corner in zip(unplaced, corners) if corner not in shown]
-    assert not unplaced and tuples(result) == sorted(expected)
+    assert len(unplaced) < 5 and tuples(result) == sorted(expected)
