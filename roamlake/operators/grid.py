@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +20,15 @@ def cell_number(row: Column, column: Column) -> Column:
 
 @dataclass(frozen=True)
 class Grid:
-    """Bands of latitude ``cell_km`` high, each cut into as many cells of that width as fit around it."""
+    """Bands of latitude ``cell_km`` high, each cut into as many cells of that width as fit around it.
 
-    cell_km: float
+    Sizes and radii may be columns, for rows that each bring their own scale.
+    """
+
+    cell_km: float | Column
 
     @property
-    def _degrees(self) -> float:
+    def _degrees(self) -> float | Column:
         return self.cell_km / KM_PER_DEGREE
 
     def _band(self, lat: Column) -> Column:
@@ -52,11 +54,11 @@ class Grid:
         """Add the ``cell`` that holds each point's ``lat`` and ``lon``."""
         return self._numbered(points.withColumn("_band", self._band(F.col("lat"))), self._column(F.col("lon")))
 
-    def cover(self, points: DataFrame, km: float) -> DataFrame:
+    def cover(self, points: DataFrame, km: float | Column) -> DataFrame:
         """Repeat each point once for every ``cell`` that may hold something within ``km`` of it."""
         lat, lon, sideways = F.col("lat"), F.col("lon"), F.col("_sideways")
         reach = km / KM_PER_DEGREE + MARGIN_DEGREES
-        widest = F.degrees(F.asin(F.least(math.sin(math.radians(reach)) / F.cos(F.radians(lat)), F.lit(1))))
+        widest = F.degrees(F.asin(F.least(F.sin(F.radians(F.lit(reach))) / F.cos(F.radians(lat)), F.lit(1))))
         holds_pole = F.abs(lat) + reach >= 90
         bands = F.sequence(self._band(lat - reach), self._band(lat + reach))
         banded = points.withColumn("_sideways", F.when(holds_pole, 180).otherwise(widest)).withColumn(

@@ -8,6 +8,7 @@ Nothing but the outline of the tiles, which ``MAX_DEPTH`` bounds, is shared betw
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 
@@ -69,14 +70,16 @@ def _cut_into_tiles(targets: DataFrame, tile_size: int) -> Cuts:
 
 
 def _with_tile(rows: DataFrame, cuts: Cuts) -> DataFrame:
-    """Replace the unit vector by the ``tile`` that it lies in."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tile, _ = cuts.locate(vectors(batch))
-            yield batch.drop_columns(AXES).append_column("tile", pa.array(tile))
-
-    return rows.mapInArrow(locate, f"{rows.drop(*AXES).schema.toDDL()}, tile bigint")
+    """Replace the unit vector by the ``tile`` that it lies in, going down the tree of cuts one level at a time."""
+    tile, columns = F.col("tile"), rows.drop(*AXES).columns
+    rows = rows.withColumn("tile", F.lit(1))
+    for first in (2**level for level in range(cuts.depth)):
+        axis, offset = (
+            F.get(F.from_json(F.lit(json.dumps(values[first : 2 * first].tolist())), "array<double>"), tile - first)
+            for values in (cuts.axis, cuts.offset)
+        )
+        rows = rows.withColumn("tile", 2 * tile + (F.get(F.array(*AXES), axis.cast("int")) > offset).cast("int"))
+    return rows.select(*columns, tile.cast("bigint"))
 
 
 def _boxes(targets: DataFrame, depth: int) -> Boxes:

@@ -12,7 +12,6 @@ from roamlake.functions.times import wall_clock
 from roamlake.operators.changes import DELETE, INSERT, diff
 from roamlake.operators.pairs import PAIR, as_other, both_directions, user_pair
 from roamlake.operators.proximity import pairs_within
-from roamlake.operators.ranking import top_per_group
 from roamlake.operators.skew import pair_join, splittable
 from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import contact_pairs, subscribers, with_contact_flag
@@ -100,14 +99,6 @@ def change_feed(changes: DataFrame) -> DataFrame:
     )
 
 
-def top_suggestions(suggested: DataFrame, size: int = 10) -> DataFrame:
-    """Each user's best suggestions: most shared channels first, then the closest."""
-    offers = both_directions(suggested.select(*PAIR, "shared_channels", "distance_km"), "user_id", "suggested_id")
-    order = [F.col("shared_channels").desc(), "distance_km", "suggested_id"]
-    best = top_per_group(offers, ["user_id"], order, size, "suggestion_rank")
-    return best.select("user_id", "suggestion_rank", "suggested_id", "shared_channels", "distance_km")
-
-
 def suggestion_outcomes(suggested: DataFrame, later_contacts: DataFrame) -> DataFrame:
     """How many suggested pairs went on to write, by shared channels and whether they are in one zone."""
     return (

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from roamlake.functions.columns import is_true
 from roamlake.functions.parsing import parse_degrees, parse_id, parse_timezone, trimmed
 from roamlake.functions.times import utc_day
+from roamlake.operators.catchment import COUNTS, audiences_within
 from roamlake.operators.nearest import nearest
-from roamlake.operators.proximity import pairs_within
 from roamlake.operators.ranking import first_per_group
+from roamlake.operators.skew import lookup_join
 from roamlake.scratch import materialize
 
 PLACE_LINE_SCHEMA = "line_id bigint, line string"
@@ -52,9 +53,10 @@ def _positions(places: DataFrame, key: str) -> DataFrame:
 
 
 def nearest_places(located: DataFrame, places: DataFrame) -> DataFrame:
-    """The nearest venue of each located event, however far away it is."""
-    events = located.select("event_id", "user_id", "lat", "lon")
-    matched = nearest(events, _positions(places, "target_id"), ["event_id"])
+    """The nearest venue of each located event, however far away it is. Each distinct position is searched once."""
+    events, position = materialize(located.select("event_id", "user_id", "lat", "lon")), ["lat", "lon"]
+    found = nearest(events.select(position).distinct(), _positions(places, "target_id"), position)
+    matched = lookup_join(events, found, position)
     return matched.select("event_id", "user_id", F.col("target_id").alias("place_id"), "distance_km")
 
 
@@ -66,15 +68,6 @@ def footfall(located: DataFrame, places: DataFrame, km: float = 0.5) -> DataFram
             F.count("*").alias("events"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
         )
     )
-    audiences = (
-        pairs_within(spots, _positions(places, "place_id"), km)
-        .groupBy(F.col("other_place_id").alias("place_id"), "user_id")
-        .agg(F.sum("events").alias("events"), (F.min("first_day") < F.max("last_day")).alias("returned"))
-        .groupBy("place_id")
-        .agg(
-            F.sum("events").alias("events"),
-            F.count("*").alias("users"),
-            F.count_if("returned").alias("returning_users"),
-        )
-    )
-    return places.select("place_id").join(audiences, "place_id", "left").fillna(0)
+    venues = _positions(places, "place_id")
+    counted = lookup_join(venues, audiences_within(spots, venues, km), ["lat", "lon"], "left")
+    return counted.select("place_id", *COUNTS).fillna(0)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamlake.functions.times import DayRange
 from roamlake.plans import channels, friends, nearby
 from roamlake.plans.contacts import contact_pairs, friendships, subscribers, with_contact_flag
+from roamlake.plans.top_suggestions import top_suggestions
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.scratch import materialize
 
@@ -23,7 +24,8 @@ def friend_top_suggestions(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, depth: int = DEPTH
 ) -> DataFrame:
     """The ten best friend suggestions to show to each user."""
-    return friends.top_suggestions(Snapshot(spark, data_dir).suggestions(run_date, depth))
+    data = Snapshot(spark, data_dir)
+    return top_suggestions(data.rows_in(DayRange.lookback(run_date, depth)), data.zones)
 
 
 def friend_suggestion_outcomes(
