@@ -1,4 +1,4 @@
-"""Carrying later corrections into what is already stored: the log, the zone mart and the suggestions."""
+"""Carrying later corrections into what is already stored: the log and the suggestions."""
 
 from __future__ import annotations
 
@@ -6,27 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.jobs.lock import exclusive_run
-from roamlake.operators.changes import diff
 from roamlake.operators.pairs import PAIR
 from roamlake.plans.corrections import new_versions, winning_updates
 from roamlake.plans.friends import SUGGESTION_SCHEMA, change_feed, suggestion_changes
-from roamlake.plans.zone_mart import ZONE_MART_COUNTS, ZONE_MART_KEYS, ZONE_MART_SCHEMA
+from roamlake.plans.staging import distinct_events
 from roamlake.scratch import materialize, scratch_scope
 from roamlake.sources.event_log import LOG_SCHEMA
 from roamlake.sources.tables import Layout, Table
 
-LOG_LAYOUT = Layout(f"{LOG_SCHEMA}, update_id bigint", ["event_id"], "date")
+LOG_LAYOUT = Layout(f"{LOG_SCHEMA}, update_id bigint", ["event_id"], "date", keeps_replaced=True)
 VERSION_LAYOUT = Layout.bucketed("event_id bigint, update_id bigint, received_at timestamp", ["event_id", "update_id"])
-# Changes mostly concern recent weeks, so a mart that is kept current has a folder per month.
-ZONE_MART_LAYOUT = Layout(ZONE_MART_SCHEMA, ZONE_MART_KEYS, "month")
 SUGGESTION_LAYOUT = Layout.bucketed(SUGGESTION_SCHEMA, PAIR)
 
 
-def zone_mart_table(spark: SparkSession, lake: str) -> Table:
-    """The zone mart of a lake's whole history."""
-    return Table(spark, f"{lake}/all_time_zone_mart", ZONE_MART_LAYOUT)
-
-
 def suggestion_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/current_suggestions", SUGGESTION_LAYOUT)
 
@@ -44,7 +36,7 @@ class StoredLog:
         """Start afresh from raw rows of any type."""
         with exclusive_run(self.spark, self.path):
             self._versions.replace(self._versions.read(folders=()))
-            self.events.replace(raw.distinct().withColumn("update_id", F.lit(None).cast("bigint")))
+            self.events.replace(distinct_events(raw).withColumn("update_id", F.lit(None).cast("bigint")))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw events. Deliveries may be repeated, split or come in any order.
@@ -53,7 +45,7 @@ class StoredLog:
         that was stopped does its work again and one that finished does nothing.
         """
         with exclusive_run(self.spark, self.path), scratch_scope(self.spark):
-            winners = materialize(self._newer_than_applied(winning_updates(updates)))
+            winners = materialize(self._newer_than_applied(materialize(winning_updates(updates))))
             arriving = new_versions(winners)
             leaving = self.events.read_for_update().join(winners, "event_id", "left_semi")
             outdated = materialize(leaving.select("event_id", "date").union(arriving.select("event_id", "date")))
@@ -62,19 +54,12 @@ class StoredLog:
 
     def _newer_than_applied(self, winners: DataFrame) -> DataFrame:
         version = F.struct("received_at", "update_id")
-        applied = self._versions.read_for_update().groupBy("event_id").agg(F.max(version).alias("applied"))
+        delivered = self._versions.read_for_update().join(winners.select("event_id"), "event_id", "left_semi")
+        applied = delivered.groupBy("event_id").agg(F.max(version).alias("applied"))
         is_newer = F.col("applied").isNull() | (version > F.col("applied"))
         return winners.join(applied, "event_id", "left").where(is_newer).drop("applied")
 
 
-def repair_zone_mart(stored: Table, rebuilt: DataFrame) -> DataFrame:
-    """Merge into a stored zone mart the rows in which ``rebuilt`` differs from it, and return those changes."""
-    with exclusive_run(stored.spark, stored.path):
-        changes = materialize(diff(stored.read_for_update(), rebuilt, ZONE_MART_KEYS))
-        stored.apply(changes)
-    return changes.select(*ZONE_MART_KEYS, "change", *ZONE_MART_COUNTS)
-
-
 def publish_suggestions(current: Table, suggested: DataFrame) -> DataFrame:
     """Bring the table of current suggestions in line with a new run, and return only what changed."""
     with exclusive_run(current.spark, current.path):

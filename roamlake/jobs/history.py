@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
 from roamlake.jobs.lock import exclusive_run
-from roamlake.jobs.seen import SeenEvents
+from roamlake.jobs.seen import LAST_DAY, SeenEvents, day_number
 from roamlake.plans.cities import Zones
 from roamlake.plans.staging import event_rows
 from roamlake.plans.visits import (
@@ -23,9 +24,6 @@ from roamlake.scratch import materialize, scratch_scope
 from roamlake.sources.event_log import read_log
 from roamlake.sources.files import Location
 from roamlake.sources.ledgers import Journal
-from roamlake.sources.tables import Layout, Table
-
-USER_MART_LAYOUT = Layout.bucketed(USER_MART_SCHEMA, ["user_id"])
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +42,22 @@ class VisitHistory:
 
     def absorb(self, messages: DataFrame, batch: int) -> DataFrame:
         """Merge in a batch and return the users that it has new messages of. Safe to repeat."""
-        fresh, days = self._seen.admit(batch, messages)
+        fresh = self._seen.admit(batch, messages)
         starts = materialize(revision_starts(fresh))
         users = starts.select("user_id")
         stored = self.visits.read(before=batch, among=users)
-        earlier = self._seen.earlier(batch, DayRange(first=days.first))
+        reopened = starts.withColumns({"first_day": day_number("revised_from"), "last_day": F.lit(LAST_DAY)})
+        earlier = self._seen.earlier(batch, reopened)
         self.visits.upsert(batch, revised_visits(stored, earlier, fresh, starts))
         return users
 
 
 class IncrementalUserMart:
-    """A user mart without a depth limit, into which newly filed days are loaded."""
+    """A user mart without a depth limit, into which newly filed days are loaded. A load writes only its users."""
 
     def __init__(self, spark: SparkSession, source: str, zones: Zones, target: str) -> None:
         self.spark, self.source, self.zones, self.target = spark, source, zones, target
-        self.mart = Table(spark, f"{target}/all_time_user_mart", USER_MART_LAYOUT)
+        self.mart = Journal(spark, f"{target}/all_time_user_mart", USER_MART_SCHEMA, ["user_id"])
         self._history = VisitHistory(spark, target, zones)
         self._started = Location(spark, f"{target}/_loads/started")
         self._finished = Location(spark, f"{target}/_loads/finished")
@@ -80,6 +79,6 @@ class IncrementalUserMart:
         (self._started / str(days)).touch()
         with scratch_scope(self.spark):
             users = self._history.absorb(messages, batch)
-            self.mart.upsert(user_mart(self._history.visits.read(among=users), self.zones), replacing=users)
+            self.mart.upsert(batch, user_mart(self._history.visits.read(among=users), self.zones))
         (self._finished / str(days)).touch()
         log.info("loaded %s into %s", days, self.mart.path)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from roamlake.functions.times import DayRange, utc_day
 from roamlake.jobs.lock import exclusive_run
 from roamlake.plans.quality import all_faults, faulty_rows
-from roamlake.plans.staging import EVENT_COLUMNS, EVENT_SCHEMA, distinct_events, event_rows, with_event_ids
+from roamlake.plans.staging import EVENT_COLUMNS, EVENT_SCHEMA, distinct_events, event_rows
 from roamlake.plans.text_events import as_log_rows, parse_text_events
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
-from roamlake.sources.event_log import LOG_SCHEMA, UNNUMBERED_LOG_SCHEMA, read_log, read_text_log
-from roamlake.sources.folders import read_days, read_table, refresh_folders
+from roamlake.sources.event_log import LOG_SCHEMA, read_log, read_text_log
+from roamlake.sources.folders import day_folders, read_days, read_table, replace_days, values_of
 from roamlake.sources.tables import Layout, Table
 
+STAGED_LAYOUT = Layout(EVENT_SCHEMA, ["event_id"], "date")
 DETAIL_LAYOUT = Layout(f"{EVENT_SCHEMA}, event_day date", ["event_id"], "event_day")
 QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, copies bigint, reasons array<string>"
 
@@ -24,11 +25,6 @@ def _staged_events(spark: SparkSession, source: str, days: DayRange | None) -> D
     return distinct_events(event_rows(read_log(spark, source, days))).select(EVENT_COLUMNS)
 
 
-def number_log(spark: SparkSession, source: str, lake: str, days: DayRange | None = None) -> None:
-    """Copy the ``days``, or all, of a log without ``event_id`` to the lake's ``raw``, giving each distinct row one."""
-    refresh_folders(with_event_ids(read_log(spark, source, days, UNNUMBERED_LOG_SCHEMA)), f"{lake}/raw", "date")
-
-
 def stage_log(spark: SparkSession, source: str, lake: str) -> DataFrame:
     """Replace the lake's ``social_events`` with the whole log, flat and distinct, and return them as stored."""
     _staged_events(spark, source, None).write.parquet(f"{lake}/social_events", "overwrite")
@@ -37,8 +33,14 @@ def stage_log(spark: SparkSession, source: str, lake: str) -> DataFrame:
 
 def quarantine_log(spark: SparkSession, source: str, lake: str, days: DayRange | None = None) -> DataFrame:
     """Replace the ``days``, or all, of the lake's ``faulty`` rows and their reasons, and return them as stored."""
-    refresh_folders(faulty_rows(read_log(spark, source, days), all_faults()), f"{lake}/faulty", "date")
-    return read_days(spark, f"{lake}/faulty", QUARANTINE_SCHEMA, days or DayRange())
+    path, days = f"{lake}/faulty", days or DayRange()
+    replace_days(faulty_rows(read_log(spark, source, days), all_faults()), path, day_folders(spark, path, days))
+    return read_days(spark, path, QUARANTINE_SCHEMA, days)
+
+
+def staged_layer(spark: SparkSession, lake: str) -> Table:
+    """The events of a lake as they were loaded, in one folder per ``date``."""
+    return Table(spark, f"{lake}/staged", STAGED_LAYOUT)
 
 
 def detail_layer(spark: SparkSession, lake: str) -> Table:
@@ -53,8 +55,9 @@ def load_days(spark: SparkSession, source: str, lake: str, days: DayRange) -> No
     and a load can be repeated or restarted at any point.
     """
     with exclusive_run(spark, lake):
-        refresh_folders(_staged_events(spark, source, days), f"{lake}/staged", "date")
-        staged = read_days(spark, f"{lake}/staged", EVENT_SCHEMA, days).withColumn("event_day", utc_day("event_ts"))
+        path = staged_layer(spark, lake).path
+        replace_days(_staged_events(spark, source, days), path, day_folders(spark, path, days))
+        staged = read_days(spark, path, EVENT_SCHEMA, days).withColumn("event_day", utc_day("event_ts"))
         detail = detail_layer(spark, lake)
         detail.append_missing(staged, detail.folders_of(staged), among=days.covers())
 
@@ -65,13 +68,13 @@ def load_text_events(spark: SparkSession, source: str, lake: str) -> DataFrame:
     The dates that the source has rows for are replaced. Returns all its events, flat and typed.
     """
     parsed = materialize(parse_text_events(read_text_log(spark, source)))
-    is_clean = F.size("bad_fields") == 0
+    is_clean, dates = F.size("bad_fields") == 0, values_of(parsed, "date")
     faulty = parsed.where(~is_clean).select("event_id", "event_type", "original.*", "bad_fields", "date")
     concurrently(
         spark,
         [
-            lambda: refresh_folders(as_log_rows(parsed.where(is_clean)), f"{lake}/text_events", "date"),
-            lambda: refresh_folders(faulty, f"{lake}/text_faulty", "date"),
+            lambda: replace_days(as_log_rows(parsed.where(is_clean)), f"{lake}/text_events", dates),
+            lambda: replace_days(faulty, f"{lake}/text_faulty", dates),
         ],
     )
     return parsed.drop("original")

@@ -2,55 +2,64 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange, utc_day
+from roamlake.operators.skew import lookup_join
 from roamlake.plans.cities import Zones
 from roamlake.plans.staging import EVENT_IDENTITY, distinct_events
 from roamlake.sources.files import Location
 from roamlake.sources.ledgers import Ledger
+from roamlake.sources.pruning import Box, boxes_around, in_boxes, slot_of
 
 SEEN_SCHEMA = "event_id bigint, event_type string, user_id bigint, event_ts timestamp, date date"
+# The ``last_day`` of a span that has no end.
+LAST_DAY = 2**31 - 1
 
 
-class Arrival(NamedTuple):
-    """The zoned ``events`` that a batch was the first to bring, and ``days`` that hold all of their times."""
-
-    events: DataFrame
-    days: DayRange
+def day_number(ts: str = "event_ts") -> Column:
+    """The UTC day of a time, counted from 1970."""
+    return F.unix_date(utc_day(ts))
 
 
 class SeenEvents:
     """A ledger of distinct zoned events, with the columns of ``SEEN_SCHEMA`` and the ``extra`` ones.
 
     The days that each batch spans are noted beside it, so old batches are not even opened until a late row
-    asks for them.
+    asks for them. Of those that are, only the pages are read that hold the days and values of ``key`` in question.
     """
 
-    def __init__(self, spark: SparkSession, path: str, zones: Zones, *extra: str) -> None:
-        self._ledger = Ledger(spark, path, ", ".join([SEEN_SCHEMA, *extra, "zone_id bigint"]))
+    def __init__(self, spark: SparkSession, path: str, zones: Zones, *extra: str, key: str = "user_id") -> None:
+        schema = ", ".join([SEEN_SCHEMA, *extra, "zone_id bigint, day int, slot int"])
+        self._ledger = Ledger(spark, path, schema, sort_by=["day", "slot"])
         self._spans = Location(spark, f"{path}/_spans")
-        self._zones = zones
-        self.input_columns = list(dict.fromkeys([*self._ledger.columns[:-1], "lat", "lon"]))
-
-    def admit(self, batch: int, rows: DataFrame) -> Arrival:
-        """Record the events that no earlier batch has brought. Their copies can only be under the same ``date``."""
-        days = (F.unix_date("date"), F.unix_date(utc_day("event_ts")))
-        ends = rows.agg(*[F.zeroifnull(end(day)) for day in days for end in (F.min, F.max)]).first()
-        filed, happened = DayRange.of_day_numbers(*ends[:2]), DayRange.of_day_numbers(*ends[2:])
-        (self._spans / f"{batch}_{DayRange.of_day_numbers(min(ends), max(ends))}").touch()
-        known = self._batches_touching(filed, before=batch).where(filed.covers("date"))
-        fresh = distinct_events(rows).join(known, EVENT_IDENTITY, "left_anti")
-        return Arrival(self._ledger.record(batch, self._zones.assign(fresh)), happened)
-
-    def earlier(self, batch: int, days: DayRange) -> DataFrame:
-        """The events that happened on the given days and were brought before ``batch``."""
-        return self._batches_touching(days, before=batch).where(days.covers(utc_day("event_ts")))
-
-    def _batches_touching(self, days: DayRange, before: int) -> DataFrame:
-        spans = (name.split("_") for name in self._spans.names())
-        numbers = {int(number) for number, span in spans if DayRange.parse(span).overlaps(days)}
-        return self._ledger.read(sorted(number for number in numbers if number < before)).drop("batch")
+        self._zones, self._key = zones, key
+        self.input_columns = list(dict.fromkeys([*self._ledger.columns[:-3], "lat", "lon"]))
+
+    def admit(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Record, and return with their zones, the events that no earlier batch has brought."""
+        boxes = boxes_around(rows, self._key, day_number(), day_number())
+        if boxes:
+            (self._spans / f"{batch}_{DayRange(boxes[0].days.first, boxes[-1].days.last)}").touch()
+        fresh = distinct_events(rows).join(self._inside(boxes, batch), EVENT_IDENTITY, "left_anti")
+        placed = self._zones.assign(fresh).withColumns({"day": day_number(), "slot": slot_of(self._key)})
+        return self._ledger.record(batch, placed).drop("day", "slot")
+
+    def earlier(self, batch: int, spans: DataFrame) -> DataFrame:
+        """The events brought before ``batch`` that lie in stored ``spans``.
+
+        These have one row per value of the key, with a ``first_day`` and a ``last_day`` as of ``day_number``.
+        """
+        has_any = self._ledger.batches(before=batch)
+        boxes = boxes_around(spans, self._key, F.col("first_day"), F.col("last_day")) if has_any else []
+        near = self._inside(boxes, batch)
+        matched = lookup_join(near, spans.select(self._key, "first_day", "last_day"), [self._key])
+        return matched.where("day BETWEEN first_day AND last_day").select(self._ledger.columns[:-2])
+
+    def _inside(self, boxes: Sequence[Box], before: int) -> DataFrame:
+        spans = [(int(number), DayRange.parse(span)) for number, span in (name.split("_") for name in self._spans.names())]
+        numbers = {number for number, span in spans if number < before and any(span.overlaps(box.days) for box in boxes)}
+        return self._ledger.read(sorted(numbers)).where(in_boxes(boxes, by_day=True)).drop("batch")

@@ -12,8 +12,7 @@ from roamlake.operators.proximity import bounding_box, touches_other_box
 from roamlake.operators.ranking import first_per_group
 from roamlake.operators.sets import common_items
 from roamlake.operators.skew import pair_join, splittable
-from roamlake.operators.timeline import as_of_join
-from roamlake.plans.contacts import first_letters
+from roamlake.operators.timeline import as_of_join, with_previous
 from roamlake.plans.friends import NEARBY_KM
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
@@ -28,12 +27,11 @@ MEETING_SCHEMA = """
 """
 
 
-def earlier_first_letters(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``first_letters`` of the pairs for which ``events`` change those that are ``known``."""
+def earlier_first_letters(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``first_letters`` of the pairs for which the ``offered`` ones change those that are ``known``."""
     sides = ["left_ts", "right_ts"]
     return (
-        first_letters(events)
-        .join(known.select(*PAIR, F.struct(*sides).alias("known")), PAIR, "left")
+        offered.join(known.select(*PAIR, F.struct(*sides).alias("known")), PAIR, "left")
         .withColumns({side: F.least(side, f"known.{side}") for side in sides})
         .where(~F.struct(*sides).eqNullSafe(F.col("known")))
         .drop("known")
@@ -51,7 +49,7 @@ def _on_each_day_it_counts(sightings: DataFrame) -> DataFrame:
 def _days_of_friends(sightings: DataFrame, friends: DataFrame) -> DataFrame:
     """For each user and day, the friends seen on it with the time span and box of their sightings.
 
-    Only days on which one of the two has a fresh sighting are listed.
+    Only days on which one of the two has a fresh sighting are listed, unless their friendship ``is_new``.
     """
     days = materialize(
         _on_each_day_it_counts(sightings.withColumns(unit_vector()))
@@ -68,21 +66,30 @@ def _days_of_friends(sightings: DataFrame, friends: DataFrame) -> DataFrame:
         both_directions(both_seen, "user_id", "other_user_id")
         .join(days.select("user_id", "event_day", "is_fresh"), ["user_id", "event_day"])
         .join(as_other(days, ["event_day"]), ["other_user_id", "event_day"])
-        .where("is_fresh OR other_is_fresh")
+        .where("is_fresh OR other_is_fresh OR is_new")
     )
 
 
+def _arrivals(sightings: DataFrame) -> DataFrame:
+    """The sightings that do not just repeat the user's previous one, at the same position in the same clock hour."""
+
+    def place(prefix: str) -> Column:
+        return F.struct(time_slot(f"{prefix}event_ts", HOUR_SECONDS).alias("hour"), f"{prefix}lat", f"{prefix}lon")
+
+    moved = with_previous(sightings, ["event_ts", "lat", "lon"]).where(place("") != place("previous."))
+    return materialize(moved.select("user_id", "event_ts", "lat", "lon", "zone_id"))
+
+
 def meetings(sightings: DataFrame, friends: DataFrame, km: float = NEARBY_KM) -> DataFrame:
     """For each pair of ``friends_since`` and UTC day, the first time that one turned up within ``km`` of the other.
 
-    Users turn up with their first event of an hour at a position. The other is where their latest sighting put
-    them, if that is recent enough; it is looked up only where the other's day comes close in space and time.
-    ``sightings`` is a stored table of located events. Only days on which one of them ``is_fresh`` are searched.
+    Users turn up with every change of position, and with their first event of an hour. The other is where their
+    latest sighting put them, if that is recent enough; it is looked up only where the other's day comes close in space
+    and time. ``sightings`` is a stored table of located events. Only the days on which one of them ``is_fresh`` are
+    searched, and all days of a friendship that ``is_new``.
     """
-    hour = time_slot("event_ts", HOUR_SECONDS).alias("hour")
-    arrivals = sightings.groupBy("user_id", hour, "lat", "lon", "zone_id").agg(F.min("event_ts").alias("event_ts"))
     arrived, around = concurrently(
-        sightings.sparkSession, [lambda: materialize(arrivals), lambda: _days_of_friends(sightings, friends)]
+        sightings.sparkSession, [lambda: _arrivals(sightings), lambda: _days_of_friends(sightings, friends)]
     )
     placed = arrived.withColumns({"event_day": utc_day("event_ts"), **unit_vector()})
     probes = materialize(

@@ -56,9 +56,17 @@ def mart_from_tallies(entries: DataFrame, zones: Zones) -> DataFrame:
 def zone_mart(events: DataFrame, zones: Zones, registering_types: Sequence[str] = (MESSAGE,)) -> DataFrame:
     """The mart of the located events. Ignores copies."""
     located = events.where(is_located())
-    activity = tallies(zones.zoned(distinct_events(located)), F.col("event_type"))
     registered = zones.zoned(first_events(located, ["lat", "lon"], registering_types))
-    return mart_from_tallies(activity.union(tallies(registered, F.lit(REGISTRATION))), zones)
+    return _mart_of(zones.zoned(distinct_events(located)), registered, zones)
+
+
+def zone_mart_of_zoned(zoned: DataFrame, zones: Zones, registering_types: Sequence[str] = (MESSAGE,)) -> DataFrame:
+    """The ``zone_mart`` of stored events that are already distinct and zoned."""
+    return _mart_of(zoned, first_events(zoned, ["zone_id"], registering_types), zones)
+
+
+def _mart_of(zoned: DataFrame, registered: DataFrame, zones: Zones) -> DataFrame:
+    return mart_from_tallies(tallies(zoned, F.col("event_type")).union(tallies(registered, F.lit(REGISTRATION))), zones)
 
 
 def sum_of_marts(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -74,6 +82,23 @@ def sum_of_marts(one: DataFrame, other: DataFrame) -> DataFrame:
     return both.select(*ZONE_MART_KEYS, "zone_name", *counts).distinct()
 
 
+def without_idle_rows(mart: DataFrame) -> DataFrame:
+    """Drop the rows whose own days, those of both their week and their month, have no event left.
+
+    Count a zone's events along the calendar: each week and each month takes up a stretch of that count, and a row has
+    events exactly if its two stretches overlap.
+    """
+    starts, ends = [], []
+    for period, other in (PERIODS, PERIODS[::-1]):
+        events = sum(F.col(f"{period}_{kind}") for kind in EVENT_TYPES)
+        is_first_row = F.row_number().over(Window.partitionBy("zone_id", period).orderBy(other)) == 1
+        mart = mart.withColumn(f"_{period}", F.when(is_first_row, events).otherwise(0))
+        ends.append(F.sum(f"_{period}").over(Window.partitionBy("zone_id").orderBy(period)))
+        starts.append(ends[-1] - events)
+    busy = mart.withColumn("_is_busy", F.greatest(*starts) < F.least(*ends)).where("_is_busy")
+    return busy.select(*ZONE_MART_KEYS, "zone_name", *ZONE_MART_COUNTS)
+
+
 def period_view(mart: DataFrame, period: str) -> DataFrame:
     """The mart with one row per zone and ``week`` or ``month``, so that its counts can be summed."""
     return mart.select(period, "zone_id", "zone_name", *[f"{period}_{metric}" for metric in METRICS]).distinct()

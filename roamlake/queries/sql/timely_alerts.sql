@@ -6,7 +6,8 @@ friends AS (
     FROM firsts a JOIN firsts b ON a.user_id = b.message_to AND a.message_to = b.user_id
 ), arrivals AS (
     SELECT * FROM zoned_events
-    QUALIFY row_number() OVER (PARTITION BY user_id, date_trunc('hour', event_ts), lat, lon ORDER BY event_ts) = 1
+    WINDOW in_hour AS (PARTITION BY user_id, date_trunc('hour', event_ts) ORDER BY event_ts, event_id)
+    QUALIFY lag([lat, lon]) OVER in_hour IS DISTINCT FROM [lat, lon]
 ), measured AS (
     SELECT least(a.user_id, friend_id) AS one, greatest(a.user_id, friend_id) AS other, a.event_day, a.event_ts,
            a.zone_id, great_circle_km(a.lat, a.lon, s.lat, s.lon) AS km

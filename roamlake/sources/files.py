@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import cached_property
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -41,8 +48,11 @@ class Location:
         """The time since the file was last written or touched."""
         return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
-    def set_modified(self, unix_seconds: float) -> None:
-        self._fs.setTimes(self._path, int(unix_seconds * 1000), -1)
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that is still free, making its parent if need be."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def touch(self) -> None:
         """Write an empty marker file."""

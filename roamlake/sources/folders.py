@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamlake.functions.times import DayRange
@@ -38,6 +39,11 @@ def folder_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in Location(spark, path).names() if name.startswith(prefix)]
 
 
+def values_of(rows: DataFrame, column: str) -> list[str]:
+    """The folders that these rows belong in; the calendar or the number of buckets bounds them."""
+    return sorted(name for (name,) in rows.select(F.col(column).cast("string")).distinct().collect())
+
+
 def read_folders(
     spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable[str]
 ) -> DataFrame:
@@ -67,9 +73,15 @@ def write_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str
     folder_writer(rows, column, sort_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
 
 
-def refresh_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace the folders that ``rows`` fall into and leave the others alone."""
-    folder_writer(rows, column, sort_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+def replace_days(rows: DataFrame, path: str, dates: Collection[str]) -> None:
+    """Replace the ``date`` folders that ``rows`` fall into, and empty those of ``dates`` that none falls into."""
+    spark, table = rows.sparkSession, Location(rows.sparkSession, path)
+    folders = [table / f"date={day}" for day in folder_values(spark, path, "date") if day in dates]
+    files = [folder.names() for folder in folders]
+    folder_writer(rows, "date").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    for folder, before in zip(folders, files):
+        if folder.names() == before:
+            no_rows(spark, rows.schema).drop("date").write.parquet(folder.path, "overwrite")
 
 
 def append_to_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> None:

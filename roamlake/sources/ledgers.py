@@ -16,6 +16,7 @@ from roamlake.operators.ranking import last_per_group
 from roamlake.scratch import materialize
 from roamlake.sources.files import Location
 from roamlake.sources.folders import folder_values, read_folders
+from roamlake.sources.pruning import SMALL_PAGES, boxes_around, in_boxes, slot_of
 from roamlake.sources.tables import Layout, Table
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -25,8 +26,8 @@ BATCHES_PER_COMPACTION = 32
 class Ledger:
     """Rows that are only ever appended, in one ``batch=<number>`` folder per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()) -> None:
+        self.spark, self.path, self.schema, self._sort_by = spark, path, schema, sort_by
         self.columns = StructType.fromDDL(schema).names
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -44,7 +45,9 @@ class Ledger:
     def record(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         folder = self._folder(batch)
-        rows.select(self.columns).write.parquet(folder.path, "overwrite")
+        rows = rows.select(self.columns)
+        rows = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        rows.write.options(**SMALL_PAGES).parquet(folder.path, "overwrite")
         (folder / COMPLETE_MARKER).touch()
         return self.spark.read.schema(self.schema).parquet(folder.path)
 
@@ -57,41 +60,47 @@ class Journal:
 
     The users of a batch are scattered over all files of such a table, so changing it in place would rewrite all of
     it every time. Batches therefore write only their changed rows, which readers lay over a base table. Every
-    ``BATCHES_PER_COMPACTION`` batches the changes are merged into the base.
+    ``BATCHES_PER_COMPACTION`` batches the changes are merged into the base. Both are stored for ``pruning`` by the
+    first key, a whole number, so looking up some of its values does not scan the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self._base = Table(spark, f"{path}/base", Layout.bucketed(schema, keys))
-        self._changes = Ledger(spark, f"{path}/changes", f"{schema}, removed boolean")
+        self.path, self.columns, self._keys = path, StructType.fromDDL(schema).names, ["slot", *keys]
+        self._base = Table(spark, f"{path}/base", Layout.bucketed(f"{schema}, slot int", self._keys))
+        self._changes = Ledger(spark, f"{path}/changes", f"{schema}, slot int, removed boolean", ["slot"])
         self._compactions = Location(spark, f"{path}/_compactions")
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows or, for the writer, those that it found ``before`` a batch.
 
-        ``among`` is a stored table of some of the key columns; only the rows that match it are looked at.
+        ``among`` is a stored table of the first key and maybe others; only the rows that match it are looked at.
         """
         batches = self._unmerged(before)
         base = self._base.read() if before is None else self._base.read_for_update()
         changes = self._changes.read(batches)
-        if among is not None:
-            base, changes = (rows.join(among, among.columns, "left_semi") for rows in (base, changes))
-        latest = last_per_group(changes, self.keys, ["batch"]) if len(batches) > 1 else changes
-        unchanged = base.join(changes, self.keys, "left_anti")
-        return latest.where(~F.col("removed")).select(self._base.columns).unionByName(unchanged)
+        if among is not None and (batches or self._base.exists()):
+            is_near = in_boxes(boxes_around(among, self._keys[1]), by_day=False)
+            base, changes = (rows.where(is_near).join(among, among.columns, "left_semi") for rows in (base, changes))
+        latest = last_per_group(changes, self._keys, ["batch"]) if len(batches) > 1 else changes
+        unchanged = base.join(changes, self._keys, "left_anti")
+        return latest.where(~F.col("removed")).select(self.columns).union(unchanged.select(self.columns))
+
+    def last_batch(self) -> int | None:
+        return max(self._changes.batches(), default=None)
 
     def upsert(self, batch: int, rows: DataFrame, removed: Column | bool = False) -> DataFrame:
         """Store ``rows`` in place of those with the same key, or delete the key where ``removed`` holds.
 
         Returns the rows as stored. Frames that were read from this table earlier must not be used afterwards.
         """
-        stored = self._changes.record(batch, rows.withColumn("removed", F.lit(removed)))
+        slot = slot_of(self._keys[1])
+        stored = self._changes.record(batch, rows.withColumns({"removed": F.lit(removed), "slot": slot}))
         settled = self._unmerged(before=batch)
         if len(settled) >= BATCHES_PER_COMPACTION:
-            latest = materialize(last_per_group(self._changes.read(settled), self.keys, ["batch"]))
-            self._base.upsert(latest.where(~F.col("removed")), replacing=latest.select(self.keys))
+            latest = materialize(last_per_group(self._changes.read(settled), self._keys, ["batch"]))
+            self._base.upsert(latest.where(~F.col("removed")), replacing=latest.select(self._keys))
             (self._compactions / str(settled[-1])).touch()
-        return stored.drop("removed")
+        return stored.select(self.columns)
 
     def _unmerged(self, before: int | None) -> list[int]:
         merged = max(map(int, self._compactions.names()), default=None)

@@ -5,7 +5,9 @@ They assume one writer at a time. Readers need nothing from this module: a table
 
 from __future__ import annotations
 
+import itertools
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -22,8 +24,10 @@ from roamlake.sources.folders import (
     folder_writer,
     no_rows,
     read_folders,
+    values_of,
     write_folders,
 )
+from roamlake.sources.pruning import SMALL_PAGES
 
 BUCKETS = 8
 MANY_FILES = 64
@@ -35,26 +39,32 @@ class Layout:
     """A table's columns, its key, and the column that it has one folder per value of.
 
     If that column is not part of the rows themselves, ``derive`` computes it from the key and it is hidden.
+    A table that ``keeps_replaced`` folders has each change written only once; see ``Table``.
     """
 
     schema: str
     keys: Sequence[str]
     folder: str
     derive: Callable[[], Column] | None = None
+    keeps_replaced: bool = False
 
     @classmethod
     def bucketed(cls, schema: str, keys: Sequence[str], buckets: int = BUCKETS) -> Layout:
         """Folders by a hash of the first key. Each can have any number of files and writing tasks."""
-        return cls(f"{schema}, bucket int", keys, "bucket", lambda: F.pmod(F.hash(keys[0]), F.lit(buckets)))
+        return cls(f"{schema}, bucket int", keys, "bucket", lambda: F.pmod(F.hash(keys[0]), F.lit(buckets)), True)
 
 
 class Table:
     """A keyed table in which a change rewrites only the folders that it touches.
 
-    Spark swaps those folders one by one, so a stop at the wrong moment could lose rows. Their new contents
+    Those folders are swapped one by one, so a stop at the wrong moment could lose rows. Their new contents
     are therefore first written in full under ``_pending``, from where the next writer finishes the swap.
     A change with a ``label`` is applied exactly once, however often it is requested.
 
+    If the layout ``keeps_replaced`` folders, the swap only renames: the old ones go to ``_replaced`` and stay there
+    until the storage's own rules expire them. Otherwise Spark overwrites them from ``_pending``, which costs a second
+    write but leaves nothing behind. That suits small tables that change often, and rows that have to be gone.
+
     Rows passed to the methods that change a table are read more than once and should be stored.
     """
 
@@ -63,6 +73,7 @@ class Table:
         self._stored_columns = StructType.fromDDL(layout.schema).names
         self.columns = [name for name in self._stored_columns if not (layout.derive and name == layout.folder)]
         self._pending, self._applied = Location(spark, f"{path}/_pending"), Location(spark, f"{path}/_applied")
+        self._replaced = Location(spark, f"{path}/_replaced")
 
     def exists(self) -> bool:
         return bool(folder_values(self.spark, self.path, self.layout.folder))
@@ -74,18 +85,18 @@ class Table:
         return read_folders(self.spark, self.path, self.layout.schema, self.layout.folder, wanted).select(self.columns)
 
     def read_for_update(self, folders: Collection[str] | None = None) -> DataFrame:
-        """Like ``read``, after finishing a change that an earlier writer left half done."""
-        self._recover()
+        """Like ``read``, after ``recover``."""
+        self.recover()
         return self.read(folders)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
-        """The folders that these rows belong in; the calendar or the number of buckets bounds them."""
-        names = self._with_folder(rows).select(F.col(self.layout.folder).cast("string")).distinct()
-        return sorted(name for (name,) in names.collect())
+        """The folders that these rows belong in."""
+        return values_of(self._with_folder(rows), self.layout.folder)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         write_folders(self._as_stored(rows), self.path, self.layout.folder, self.layout.keys)
+        self._note_applied(label)
 
     def append_missing(self, rows: DataFrame, folders: Collection[str], among: Column | None = None) -> None:
         """Add the rows, distinct by key and all of the given folders, that are not stored yet.
@@ -127,20 +138,44 @@ class Table:
         self.rewrite(folders, totals, label)
 
     def is_applied(self, label: str) -> bool:
-        self._recover()
+        self.recover()
         return (self._applied / label).exists()
 
-    def rewrite(self, folders: Sequence[str], rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole contents of ``folders``. The rows may be computed from the table itself."""
-        if not folders or (label and self.is_applied(label)):
+    def rewrite(
+        self, folders: Sequence[str], rows: DataFrame, label: str | None = None, file_bytes: int | None = None
+    ) -> None:
+        """Make ``rows`` the whole contents of ``folders``. The rows may be computed from the table itself.
+
+        With ``file_bytes`` the folders are overwritten with files of about that size, which the first write tells.
+        """
+        if label and self.is_applied(label):
             return
+        if not folders:
+            return self._note_applied(label)
         change = self._pending.new_folder("change")
-        folder_writer(self._as_stored(rows), self.layout.folder, self.layout.keys).parquet(f"{change.path}/rows")
-        plan = change.new_text_file("plan.json", json.dumps({"folders": list(folders), "label": label}))
+        writer = folder_writer(self._as_stored(rows), self.layout.folder, self.layout.keys)
+        writer.options(**SMALL_PAGES).parquet(f"{change.path}/rows")
+        steps = {"folders": list(folders), "label": label, "file_bytes": file_bytes, "filled": self._staged(change)}
+        plan = change.new_text_file("plan.json", json.dumps(steps))
         self._install(change)
         plan.remove()
         change.remove()
 
+    def recover(self) -> None:
+        """Finish a change that an earlier writer left half done."""
+        for name in self._pending.names():
+            change = self._pending / name
+            if (change / "plan.json").exists() and not (self._applied / name).exists():
+                self._install(change)
+                (self._applied / name).touch()
+
+    def leftovers(self) -> list[Table]:
+        """The replaced folders, and what stopped writers had staged, as tables of their own."""
+        self.recover()
+        paths = [f"{self._replaced.path}/{name}" for name in self._replaced.names()]
+        paths += [f"{self._pending.path}/{name}/rows" for name in self._pending.names()]
+        return [Table(self.spark, path, self.layout) for path in paths]
+
     def _fragmented_folders(self, stored: DataFrame) -> list[str]:
         files = Counter(file.split("/")[-2] for file in stored.inputFiles())
         table = Location(self.spark, self.path)
@@ -150,24 +185,45 @@ class Table:
             if count >= MANY_FILES and (table / name).size_bytes() < count * SMALL_FILE_BYTES
         ]
 
-    def _recover(self) -> None:
-        for name in self._pending.names():
-            change = self._pending / name
-            if (change / "plan.json").exists() and not (self._applied / name).exists():
-                self._install(change)
-                (self._applied / name).touch()
-
     def _install(self, change: Location) -> None:
         plan = json.loads((change / "plan.json").read_text())
-        schema, column, staged = self.layout.schema, self.layout.folder, f"{change.path}/rows"
-        filled = folder_values(self.spark, staged, column)
-        rows = read_folders(self.spark, staged, schema, column, filled).sortWithinPartitions(column, *self.layout.keys)
-        rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        if self.layout.keeps_replaced and not plan["file_bytes"]:
+            self._rename_in(change, plan["folders"], plan["filled"])
+        else:
+            self._overwrite_from(change, plan["folders"], plan["filled"], plan["file_bytes"])
+        self._note_applied(plan["label"])
+
+    def _rename_in(self, change: Location, folders: list[str], filled: list[str]) -> None:
+        """A filled folder that is no longer staged was swapped before a stop."""
+        table, retired = Location(self.spark, self.path), self._replaced / change.path.rpartition("/")[2]
+        waiting = self._staged(change)
+        for value in sorted(set(folders).difference(filled).union(waiting)):
+            name = f"{self.layout.folder}={value}"
+            if (current := table / name).exists():
+                current.move_to(retired / name)
+            if value in waiting:
+                (change / f"rows/{name}").move_to(current)
+
+    def _overwrite_from(self, change: Location, folders: list[str], filled: list[str], file_bytes: int | None) -> None:
+        schema, column, staged = self.layout.schema, self.layout.folder, change / "rows"
+        rows = read_folders(self.spark, staged.path, schema, column, filled)
+        if file_bytes and filled:
+            files = [math.ceil((staged / f"{column}={value}").size_bytes() / file_bytes) for value in filled]
+            place = F.array_position(F.lit(filled), F.col(column).cast("string")).cast("int") - 1
+            first, count = (F.get(F.lit(each), place) for each in ([0, *itertools.accumulate(files)], files))
+            rows = rows.repartitionById(sum(files), first + F.pmod(F.hash(*self.layout.keys), count))
+        writer = rows.sortWithinPartitions(column, *self.layout.keys).write.partitionBy(column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         present = folder_values(self.spark, self.path, column)
-        for emptied in set(plan["folders"]).intersection(present).difference(filled):
+        for emptied in set(folders).intersection(present).difference(filled):
             no_rows(self.spark, schema).drop(column).write.parquet(f"{self.path}/{column}={emptied}", "overwrite")
-        if plan["label"]:
-            (self._applied / plan["label"]).touch()
+
+    def _staged(self, change: Location) -> list[str]:
+        return folder_values(self.spark, f"{change.path}/rows", self.layout.folder)
+
+    def _note_applied(self, label: str | None) -> None:
+        if label:
+            (self._applied / label).touch()
 
     def _with_folder(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.layout.folder, self.layout.derive()) if self.layout.derive else rows

@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.jobs.seen import SeenEvents
-from roamlake.operators.pairs import PAIR
+from roamlake.jobs.seen import LAST_DAY, SeenEvents, day_number
+from roamlake.operators.pairs import PAIR, both_directions, user_pair
+from roamlake.operators.skew import lookup_join
 from roamlake.plans.cities import Zones
-from roamlake.plans.contacts import friends_since
+from roamlake.plans.contacts import first_letters, friends_since
 from roamlake.plans.meetings import (
     FIRST_LETTER_SCHEMA,
     MEETING_SCHEMA,
-    QUIET_DAYS,
     earlier_first_letters,
     meetings,
     new_meetings,
     notifications,
 )
 from roamlake.plans.staging import event_rows, is_located
+from roamlake.scratch import materialize
 from roamlake.session import concurrently
 from roamlake.sources.ledgers import Journal
 from roamlake.streaming.job import StreamJob
 
+FRIEND_SCHEMA = "user_id bigint, friend_id bigint, since timestamp"
+
 
 class NearbyAlertStream(StreamJob):
     """Alerts both friends when one is seen within a kilometre of where the other was in the last hour.
 
     A pair is alerted again only after a week without meeting. Alerts are never taken back, so they reflect what
-    had arrived when they were raised; a late event can still raise one for its own time.
+    had arrived when they were raised; a late event, or a late reply that shows two users to have been friends, can
+    still raise one for its own time. A batch reads the sightings of its own users and their friends around its days.
     """
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
@@ -36,23 +40,46 @@ class NearbyAlertStream(StreamJob):
         self.meetings = Journal(spark, f"{target}/meetings", MEETING_SCHEMA, [*PAIR, "event_day"])
         self._sightings = SeenEvents(spark, f"{target}/sightings", zones, "lat double", "lon double")
         self._letters = Journal(spark, f"{target}/first_letters", FIRST_LETTER_SCHEMA, PAIR)
+        self._friends = Journal(spark, f"{target}/friends", FRIEND_SCHEMA, ["user_id", "friend_id"])
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return event_rows(arriving).select(*self._sightings.input_columns, "message_to")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        (fresh, days), _ = concurrently(
+        fresh, befriended = concurrently(
             self.spark,
-            [
-                lambda: self._sightings.admit(batch, rows.where(is_located())),
-                lambda: self._letters.upsert(batch, earlier_first_letters(rows, self._letters.read(before=batch))),
-            ],
+            [lambda: self._sightings.admit(batch, rows.where(is_located())), lambda: self._befriend(rows, batch)],
         )
-        earlier = self._sightings.earlier(batch, days.widened(1)).withColumn("is_fresh", F.lit(False))
+        searches = materialize(self._searches(fresh, befriended))
+        spans = searches.withColumn("user_id", F.explode(F.array(*PAIR))).groupBy("user_id").agg(*_whole_span())
+        earlier = materialize(self._sightings.earlier(batch, spans)).withColumn("is_fresh", F.lit(False))
         sightings = earlier.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-        found = meetings(sightings, friends_since(self._letters.read()))
-        known = self.meetings.read(before=batch).where(days.widened(QUIET_DAYS + 1).covers("event_day"))
-        self.meetings.upsert(batch, new_meetings(found, known))
+        found = materialize(meetings(sightings, searches.select(*PAIR, "since", "is_new")))
+        self.meetings.upsert(batch, new_meetings(found, self.meetings.read(before=batch, among=found.select(*PAIR))))
+
+    def _befriend(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return, in both directions, the friendships that the batch begins or dates back."""
+        offered = materialize(first_letters(rows))
+        known = self._letters.read(before=batch, among=offered.select(*PAIR))
+        changed = self._letters.upsert(batch, earlier_first_letters(offered, known))
+        return self._friends.upsert(batch, both_directions(friends_since(changed), "user_id", "friend_id"))
+
+    def _searches(self, fresh: DataFrame, befriended: DataFrame) -> DataFrame:
+        """The friends who may have new meetings, with the days of their sightings that can tell."""
+        reach = {"first_day": day_number() - 1, "last_day": day_number() + 1}
+        seen = fresh.withColumns(reach).groupBy("user_id").agg(*_whole_span())
+        of_seen = lookup_join(self._friends.read(among=seen.select("user_id")), seen, ["user_id"])
+        ever_since = {"first_day": day_number("since") - 1, "last_day": F.lit(LAST_DAY), "is_new": F.lit(True)}
+        return (
+            of_seen.withColumn("is_new", F.lit(False))
+            .unionByName(befriended.withColumns(ever_since))
+            .groupBy(*user_pair("user_id", "friend_id"), "since")
+            .agg(F.bool_or("is_new").alias("is_new"), *_whole_span())
+        )
 
     def read(self) -> DataFrame:
         return notifications(self.meetings.read().where("is_alert"))
+
+
+def _whole_span() -> list[Column]:
+    return [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import month_start, utc_day, week_start
-from roamlake.jobs.corrections import zone_mart_table
+from roamlake.jobs.repair import zone_mart_table
 from roamlake.jobs.seen import SeenEvents
 from roamlake.operators.changes import diff
 from roamlake.operators.skew import splittable
@@ -80,7 +80,7 @@ class SlidingCounts(_EventCounter):
         self.windows = Table(spark, f"{target}/windows", WINDOW_LAYOUT)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._seen.admit(batch, rows).events
+        fresh = self._seen.admit(batch, rows)
         counts = fresh.groupBy("zone_id", F.window("event_ts", "1 hour", "15 minutes")).agg(*counts_by_type())
         deltas = counts.select("zone_id", F.col("window.start").alias("window_start"), *TYPE_COUNTS)
         self.windows.add(deltas, label=str(batch))
@@ -98,7 +98,7 @@ class ZoneMartStream(_EventCounter):
         self._registrations = Journal(spark, f"{target}/registrations", REGISTRATION_SCHEMA, ["user_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._seen.admit(batch, rows).events
+        fresh = self._seen.admit(batch, rows)
         registered = self._register(fresh, batch)
         withdrawn = registered.where(F.col("replaced").isNotNull()).select("replaced.*")
         entries = (

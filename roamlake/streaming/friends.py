@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
 from roamlake.operators.changes import DELETE
-from roamlake.operators.pairs import PAIR
+from roamlake.operators.grid import Grid
+from roamlake.operators.pairs import PAIR, both_directions, user_pair
 from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import contact_pairs, social_acts, subscribers
-from roamlake.plans.friends import SUGGESTION_SCHEMA, nearby_co_subscribers_of, placed_subscribers, suggestion_changes
+from roamlake.plans.friends import (
+    NEARBY_KM,
+    SUGGESTION_SCHEMA,
+    nearby_co_subscribers_of,
+    placed_subscribers,
+    suggestion_changes,
+)
 from roamlake.plans.positions import LOCATION_SCHEMA, last_locations
 from roamlake.plans.staging import event_rows
 from roamlake.scratch import materialize
@@ -20,19 +27,24 @@ from roamlake.streaming.job import StreamJob
 
 SUBSCRIBER_SCHEMA = "user_id bigint, channel_id bigint"
 CONTACT_SCHEMA = "user_left bigint, user_right bigint"
+MOVE_SCHEMA = f"{LOCATION_SCHEMA}, cell bigint, former_cell bigint"
+RESIDENT_SCHEMA = "cell bigint, user_id bigint, lat double, lon double, zone_id bigint"
+GRID = Grid(cell_km=2 * NEARBY_KM)
 
 
 class FriendMartStream(StreamJob):
     """The current suggestions over the whole history.
 
-    A suggestion can only change if one of its users acts, so pairs are searched again just for the users
-    of the batch and only in their channels.
+    A suggestion can only change if one of its users acts, so pairs are searched again just for the users of the batch,
+    among the residents of the map cells around them. Every table is looked up by its first key, which is why a
+    suggestion is stored in both directions and a position by user and by cell. No channel's audience is ever read.
     """
 
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
-        self.suggestions = Journal(spark, f"{target}/suggestions", SUGGESTION_SCHEMA, PAIR)
-        self._locations = Journal(spark, f"{target}/locations", LOCATION_SCHEMA, ["user_id"])
+        self._suggestions = Journal(spark, f"{target}/suggestions", SUGGESTION_SCHEMA, PAIR)
+        self._locations = Journal(spark, f"{target}/locations", MOVE_SCHEMA, ["user_id"])
+        self._residents = Journal(spark, f"{target}/residents", RESIDENT_SCHEMA, ["cell", "user_id"])
         self._subscribers = Journal(spark, f"{target}/subscribers", SUBSCRIBER_SCHEMA, ["user_id", "channel_id"])
         self._contacts = Journal(spark, f"{target}/contacts", CONTACT_SCHEMA, PAIR)
 
@@ -41,39 +53,37 @@ class FriendMartStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         acting = materialize(rows.select("user_id").distinct())
-        *_, channels = concurrently(
+        neighbours, *_ = concurrently(
             self.spark,
             [
+                lambda: self._move_and_look_around(rows, acting, batch),
                 lambda: self._contacts.upsert(batch, contact_pairs(rows)),
-                lambda: self._advance_locations(rows, acting, batch),
-                lambda: self._add_subscriptions(rows, acting, batch),
+                lambda: self._subscribers.upsert(batch, subscribers(rows)),
             ],
         )
-        stored = self.suggestions.read(before=batch).where(_involves(acting))
-        changes = suggestion_changes(stored, self._suggestions_of(acting, channels))
-        self.suggestions.upsert(batch, changes, removed=F.col("change") == DELETE)
+        stored = self._suggestions.read(before=batch, among=acting.toDF("user_left"))
+        once = stored.select(*user_pair(*PAIR), "zone_id").distinct()
+        changes = suggestion_changes(once, self._suggestions_among(neighbours))
+        self._suggestions.upsert(batch, both_directions(changes, *PAIR), removed=F.col("change") == DELETE)
 
-    def _advance_locations(self, rows: DataFrame, acting: DataFrame, batch: int) -> None:
+    def _move_and_look_around(self, rows: DataFrame, acting: DataFrame, batch: int) -> DataFrame:
+        """Store the batch's positions. Returns who lives in a cell near an acting user, and whether each ``acts``."""
         moment = F.struct("act_ts", "event_id")
-        known = self._locations.read(before=batch, among=acting).select("user_id", moment.alias("known"))
-        offered = last_locations(rows, self.zones).join(known, "user_id", "left")
-        self._locations.upsert(batch, offered.where(F.col("known").isNull() | (moment > F.col("known"))))
-
-    def _add_subscriptions(self, rows: DataFrame, acting: DataFrame, batch: int) -> DataFrame:
-        """Store the batch's subscriptions and return all the channels that its users now follow."""
-        self._subscribers.upsert(batch, subscribers(rows))
-        return materialize(self._subscribers.read(among=acting).select("channel_id").distinct())
-
-    def _suggestions_of(self, acting: DataFrame, channels: DataFrame) -> DataFrame:
-        flagged = self._locations.read().join(acting.withColumn("acts", F.lit(True)), "user_id", "left")
-        locations = flagged.withColumn("acts", is_true("acts"))
-        placed = materialize(placed_subscribers(self._subscribers.read(among=channels), locations, "acts"))
-        known = self._contacts.read().where(_involves(acting))
-        return nearby_co_subscribers_of(placed, "acts").join(known, PAIR, "left_anti")
+        known = self._locations.read(before=batch, among=acting).select(
+            "user_id", moment.alias("known"), F.col("cell").alias("former_cell")
+        )
+        offered = GRID.place(last_locations(rows, self.zones)).join(known, "user_id", "left")
+        moved = self._locations.upsert(batch, offered.where(F.col("known").isNull() | (moment > F.col("known"))))
+        departed = moved.where("cell != former_cell").withColumns({"cell": F.col("former_cell"), "left": F.lit(True)})
+        self._residents.upsert(batch, moved.withColumn("left", F.lit(False)).union(departed), removed=F.col("left"))
+        cells = materialize(GRID.cover(self._locations.read(among=acting), NEARBY_KM).select("cell").distinct())
+        flagged = self._residents.read(among=cells).join(acting.withColumn("acts", F.lit(True)), "user_id", "left")
+        return materialize(flagged.withColumn("acts", is_true("acts")))
+
+    def _suggestions_among(self, neighbours: DataFrame) -> DataFrame:
+        subscribed = self._subscribers.read(among=neighbours.select("user_id"))
+        pairs = nearby_co_subscribers_of(materialize(placed_subscribers(subscribed, neighbours, "acts")), "acts")
+        return pairs.join(self._contacts.read(among=neighbours.select("user_id").toDF("user_left")), PAIR, "left_anti")
 
     def read(self) -> DataFrame:
-        return self.suggestions.read()
-
-
-def _involves(users: DataFrame) -> Column:
-    return F.col("user_left").isin(users) | F.col("user_right").isin(users)
+        return self._suggestions.read().where("user_left < user_right")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roamlake.jobs.seen import SeenEvents
-from roamlake.operators.skew import splittable
+from roamlake.jobs.seen import SeenEvents, day_number
 from roamlake.plans.cities import Zones
 from roamlake.plans.messaging import match_reactions, thread_events
 from roamlake.plans.staging import MESSAGE, REACTION, event_rows, is_type
@@ -25,15 +25,15 @@ class ReactionMatchStream(StreamJob):
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.matches = Ledger(spark, f"{target}/matches", MATCH_SCHEMA)
-        self._seen = SeenEvents(spark, f"{target}/seen", zones, "message_id bigint")
+        self._seen = SeenEvents(spark, f"{target}/seen", zones, "message_id bigint", key="message_id")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return thread_events(event_rows(arriving)).select(self._seen.input_columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh, days = self._seen.admit(batch, rows)
-        threads = splittable(fresh.select("message_id").distinct())
-        waiting = materialize(self._seen.earlier(batch, days.widened(1)).join(threads, "message_id", "left_semi"))
+        fresh = self._seen.admit(batch, rows)
+        reach = [(F.min(day_number()) - 1).alias("first_day"), (F.max(day_number()) + 1).alias("last_day")]
+        waiting = materialize(self._seen.earlier(batch, fresh.groupBy("message_id").agg(*reach)))
         reaction, message = is_type(REACTION), is_type(MESSAGE)
         with_new_reaction = match_reactions(fresh.where(reaction), fresh.unionByName(waiting).where(message))
         with_new_message = match_reactions(waiting.where(reaction), fresh.where(message))

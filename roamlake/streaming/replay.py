@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
-import math
-import time
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.scratch import scratch_path
 from roamlake.sources.event_log import read_log
 from roamlake.sources.files import Location
+from roamlake.sources.folders import folder_values
 from roamlake.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, table: str, batches: int = 3) -> DataFrame:
-    """Stream a table's files to the job in about so many batches, and return the job's result.
+    """Stream a table to the job in so many equal spans of arrival days, and return the job's result.
 
-    The files are read where they lie. Only a table with too few of them is first cut up by day of arrival.
+    The batches depend on the rows alone, not on how the table is cut into files.
     """
-    rows = read_log(job.spark, table, schema=job.schema)
-    files = rows.inputFiles()
-    if len(files) < batches:
-        table = scratch_path(job.spark, "deliveries")
-        files = _write_deliveries(rows, table, job.arrival_column, batches)
-    return job.catch_up(table, math.ceil(len(files) / batches))
+    folder = Location(job.spark, scratch_path(job.spark, "replay"))
+    waiting, inbox = folder / "waiting", folder / "inbox"
+    _write_deliveries(read_log(job.spark, table, schema=job.schema), waiting.path, job.arrival_column, batches)
+    for number in sorted(map(int, folder_values(job.spark, waiting.path, "delivery"))):
+        (waiting / f"delivery={number}").move_to(inbox / f"delivery={number}")
+        job.start(inbox.path).awaitTermination()
+    return job.read()
 
 
-def _write_deliveries(rows: DataFrame, path: str, arrival_column: str, deliveries: int) -> list[str]:
-    """Write equal spans of days to separate files, dated so that the file source takes them in order."""
-    spark, day = rows.sparkSession, F.unix_date(F.col(arrival_column).cast("date"))
+def _write_deliveries(rows: DataFrame, path: str, arrival_column: str, deliveries: int) -> None:
+    day = F.unix_date(F.col(arrival_column).cast("date"))
     first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
     delivery = F.width_bucket(day, F.lit(first), F.lit(last + 1), deliveries)
-    numbered = rows.hint("rebalance").withColumn("delivery", F.format_string("%06d", delivery))
-    numbered.write.parquet(path, partitionBy="delivery")
-    files, now = sorted(spark.read.schema(rows.schema).parquet(path).inputFiles()), time.time()
-    for age, file in enumerate(reversed(files)):
-        Location(spark, unquote(file)).set_modified(now - age)
-    return files
+    rows.hint("rebalance").withColumn("delivery", delivery).write.parquet(path, partitionBy="delivery")

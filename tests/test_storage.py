@@ -18,15 +18,16 @@ from roamlake.sources.files import Location
 from roamlake.sources.ledgers import Journal
 from roamlake.sources.tables import Layout, Table
 from tests.builders import files_under, frame, tuples
+from tests.metering import metered
 from tests.stops import stopped_at
 
 SCHEMA = "part int, key int, count bigint"
 KEYS = ["part", "key"]
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
-    stored = Table(spark, str(tmp_path), Layout(SCHEMA, KEYS, "part"))
+@pytest.fixture(params=[False, True], ids=["overwriting", "renaming"])
+def table(spark, tmp_path, request) -> Table:
+    stored = Table(spark, str(tmp_path), Layout(SCHEMA, KEYS, "part", keeps_replaced=request.param))
     stored.replace(frame(spark, SCHEMA, [(1, 1, 10), (1, 2, 20), (2, 3, 30), (3, 4, 40)]))
     return stored
 
@@ -58,6 +59,17 @@ def test_a_stopped_addition_counts_once(spark, table, after_it):
     assert tuples(table.read()) == [(1, 1, 20), (1, 2, 20), (3, 4, 40)]
 
 
+@pytest.mark.parametrize("table", [True], indirect=True)
+@pytest.mark.parametrize("move", [1, 2, 3])
+def test_a_swap_by_renaming_writes_once_and_is_finished_after_a_stop(spark, table, tmp_path_factory, move):
+    deltas = frame(spark, SCHEMA, [(1, 1, 5), (2, 3, -30), (4, 5, 50)])
+    with metered(spark, tmp_path_factory.mktemp("work") / "log") as work:
+        with stopped_at(Location, "move_to", call=move, after_it=True):
+            table.add(deltas, "first")
+        table.add(deltas, "first")
+    assert tuples(table.read()) == [(1, 1, 15), (1, 2, 20), (3, 4, 40), (4, 5, 50)] and work.rows_written == 3
+
+
 def test_a_journal_stays_right_through_repeats_and_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledgers, "BATCHES_PER_COMPACTION", 2)
     journal, expected = Journal(spark, str(tmp_path), "key int, value int", ["key"]), {}

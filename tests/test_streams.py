@@ -11,7 +11,8 @@ import pytest
 
 from roamlake.jobs.lock import TargetBusyError
 from roamlake.queries.snapshot import Snapshot
-from roamlake.sources import ledgers
+from roamlake.sources import ledgers, pruning
+from roamlake.sources.event_log import read_log
 from roamlake.streaming.alerts import NearbyAlertStream
 from roamlake.streaming.counts import CorrectedCounts, SlidingCounts, ZoneMartStream
 from roamlake.streaming.friends import FriendMartStream
@@ -21,8 +22,21 @@ from roamlake.streaming.reactions import ReactionMatchStream
 from roamlake.streaming.replay import replay
 from roamlake.streaming.users import LastLocationStream, VisitStream
 from tests import awkward_data
-from tests.builders import EASTON, WESTON, message, north_of, tuples, utc, write_day_folders, write_rows, write_tables
+from tests.builders import (
+    EASTON,
+    WESTON,
+    message,
+    north_of,
+    subscription,
+    tuples,
+    update,
+    utc,
+    write_day_folders,
+    write_rows,
+    write_tables,
+)
 from tests.compare import assert_same_table, run_definition, sql_rows
+from tests.metering import metered
 from tests.stops import stopped_at
 
 BATCH_RESULTS = {
@@ -128,8 +142,63 @@ def test_friends_are_alerted_once_per_spell_of_meetings(spark, tmp_path):
         message(12, 1, "2022-05-30 10:00"),
     ]
     job = NearbyAlertStream(spark, Snapshot(spark, write_tables(tmp_path / "tables")).zones, str(tmp_path / "target"))
-    alerts = replay(job, write_day_folders(tmp_path / "log", events))
+    alerts = replay(job, write_day_folders(tmp_path / "log", events), batches=30)
     times = [utc("2022-05-02 00:10"), utc("2022-05-30 10:00")]
     expected = [(user, contact, time) for user, contact in ((1, 2), (2, 1)) for time in times]
     assert len(list((tmp_path / "target" / "meetings" / "changes").glob("batch=*"))) == 3
     assert tuples(alerts, "user_id", "contact_id", "alert_ts") == expected
+
+
+def test_a_return_to_the_same_point_and_a_late_reply_raise_alerts(spark, tmp_path):
+    events = [
+        # User 1 leaves and comes back within the hour, to where friend 2 has arrived meanwhile.
+        message(1, 1, "2022-05-01 08:00", None, to=2),
+        message(2, 2, "2022-05-01 08:01", None, to=1),
+        message(3, 1, "2022-05-01 10:00"),
+        message(4, 1, "2022-05-01 10:15", north_of(EASTON, 5)),
+        message(5, 2, "2022-05-01 10:30", north_of(EASTON, 0.1)),
+        message(6, 1, "2022-05-01 10:40"),
+        # That users 3 and 4 were friends when they met shows only weeks later.
+        message(7, 3, "2022-05-01 08:00", None, to=4),
+        message(8, 3, "2022-05-05 09:00", WESTON),
+        message(9, 4, "2022-05-05 09:10", WESTON),
+        message(10, 4, "2022-05-01 08:30", None, to=3, filed="2022-05-30"),
+    ]
+    data = Snapshot(spark, write_tables(tmp_path / "tables", events))
+    alerts = replay(NearbyAlertStream(spark, data.zones, str(tmp_path / "target")), data.log_path)
+    times = [utc("2022-05-01 10:40")] * 2 + [utc("2022-05-05 09:10")] * 2
+    assert tuples(alerts, "user_id", "alert_ts") == list(enumerate(times, start=1))
+
+
+@pytest.mark.parametrize("kind", [VisitStream, ReactionMatchStream, NearbyAlertStream, FriendMartStream, CorrectedCounts])
+def test_a_very_late_row_does_not_read_more_of_a_larger_history(spark, tmp_path, monkeypatch, configure, kind):
+    # A lookup reads a page of each file, so both histories are written by the same number of tasks.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setitem(pruning.SMALL_PAGES, "parquet.page.row.count.limit", "50")
+    zones, late = Snapshot(spark, write_tables(tmp_path / "tables")).zones, message(-1, 7, "2022-04-01", (0.7, 0.0), to=6)
+
+    def with_history(users: int) -> StreamJob:
+        """Pairs of friends who live apart, write every ten days, and all follow one channel."""
+        job, rows = kind(spark, zones, str(tmp_path / f"target-{users}")), []
+        for user in range(users):
+            home = (user % 500 / 10, user // 500 / 10)
+            rows.append(subscription(len(rows), user, "2022-04-01", home, channel=1))
+            for day in ("04-01", "04-11", "04-21", "05-01", "05-11", "05-21"):
+                rows.append(message(len(rows), user, f"2022-{day} 12:00", home, to=user ^ 1))
+        inbox = tmp_path / f"inbox-{users}"
+        if isinstance(job, CorrectedCounts):
+            job.start_from(read_log(spark, write_rows(tmp_path / f"{users}.parquet", "geo_events", rows)))
+            write_rows(inbox / "late.parquet", "event_updates", [update(1, "2022-05-21", late | {"event_id": 50})])
+        else:
+            job.catch_up(os.path.dirname(write_rows(inbox / "history.parquet", "geo_events", rows)))
+            write_rows(inbox / "late.parquet", "geo_events", [late | {"date": rows[-1]["date"]}])
+        return job
+
+    sizes, rows_read = (1_000, 10_000), []
+    with ThreadPoolExecutor() as pool:
+        jobs = list(pool.map(with_history, sizes))
+    for users, job in zip(sizes, jobs):
+        with metered(spark, tmp_path / f"log-{users}") as work:
+            job.catch_up(str(tmp_path / f"inbox-{users}"))
+        rows_read.append(work.rows_read)
+    assert 20 < rows_read[1] < 1.5 * rows_read[0]
