@@ -11,15 +11,17 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from roamlake.functions.times import DayRange
-from roamlake.jobs import corrections, dimensions, layers, marts, summaries
+from roamlake.jobs import compaction, corrections, dimensions, erasure, intake, layers, marts, summaries
+from roamlake.jobs.city_history import CityHistory
 from roamlake.jobs.dimensions import load_zones
 from roamlake.jobs.history import IncrementalUserMart
 from roamlake.jobs.marts import MartRules, MartRun
-from roamlake.plans.staging import EVENT_TYPES, event_rows
-from roamlake.plans.zone_mart import zone_mart
+from roamlake.jobs.repair import RepairedZoneMart
+from roamlake.plans.staging import EVENT_TYPES
 from roamlake.queries.catalog import QUERIES
 from roamlake.session import job_session
 from roamlake.sources.event_log import read_log, read_updates
+from roamlake.sources.folders import read_table
 from roamlake.streaming.alerts import NearbyAlertStream
 from roamlake.streaming.counts import CorrectedCounts, SlidingCounts, ZoneMartStream
 from roamlake.streaming.friends import FriendMartStream
@@ -55,6 +57,10 @@ OPTIONS = {
     "log": {"help": "the folder of the uncorrected event log"},
     "cities": {"help": "the semicolon-separated city file"},
     "target": {"help": "the folder that holds the tables to write"},
+    "source_number": {"type": int, "help": "0 to 9; logs with different numbers never share an event id"},
+    "file_bytes": {"type": int, "help": "the size of file to aim at; 128 MiB by default"},
+    "requests": {"help": "the table of erasure requests"},
+    "due_by": {"type": utc_time, "help": "requests up to this time are carried out"},
     "mart": {"choices": marts.MARTS},
     "job": {"choices": list(STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -102,11 +108,11 @@ def extend_user_mart(spark: SparkSession, days, source, cities, target) -> None:
 
 
 @command
-def repair_zone_mart(spark: SparkSession, source, cities, target) -> None:
-    """Bring the zone mart of the whole history in line with a log."""
-    rebuilt = zone_mart(event_rows(read_log(spark, source)), load_zones(spark, cities))
-    changes = corrections.repair_zone_mart(corrections.zone_mart_table(spark, target), rebuilt)
-    changes.groupBy("change").count().show()
+def repair_zone_mart(spark: SparkSession, log, source, cities, target) -> None:
+    """Apply a delivery of corrections to the zone mart of a log's whole history, building it first if need be."""
+    stored = RepairedZoneMart(spark, read_log(spark, log), load_zones(spark, cities), target)
+    stored.create()
+    stored.repair(read_updates(spark, source)).groupBy("change").count().show()
 
 
 @command
@@ -136,9 +142,35 @@ def load_days(spark: SparkSession, days, source, target) -> None:
 
 
 @command
-def number_log(spark: SparkSession, source, target, days=None) -> None:
-    """Give the events of a log that has no event ids the ids that all other jobs need."""
-    layers.number_log(spark, source, target, days)
+def take_in_log(spark: SparkSession, source, target, days=None, source_number=0) -> None:
+    """Store a log that has no event ids, and any of whose fields may be text, in the form that all other jobs read."""
+    intake.take_in_log(spark, source, target, days, source_number)
+
+
+@command
+def take_in_cities(spark: SparkSession, run_date, depth, source, cities, target, **rules) -> None:
+    """Check a new city file and, unless it is unusable, publish a run date's user mart with it."""
+    if refusal := intake.take_in_city_file(spark, MartRun(run_date, depth, source, cities, target, MartRules(**rules))).refusal:
+        raise SystemExit(refusal)
+
+
+@command
+def compact_log(spark: SparkSession, target, file_bytes=compaction.FILE_BYTES) -> None:
+    """Merge the small files in the day folders of a log, and drop copied rows."""
+    compaction.compact_log(spark, target, file_bytes)
+
+
+@command
+def erase_users(spark: SparkSession, requests, due_by, source, cities, target, **rules) -> None:
+    """Remove the users who asked for it from a log, and from the layers and marts that were built from it."""
+    asked = read_table(spark, requests, erasure.REQUEST_SCHEMA)
+    erasure.erase_users(asked, due_by, source, cities, target, MartRules(**rules))
+
+
+@command
+def extend_city_history(spark: SparkSession, run_date, source, target) -> None:
+    """Merge the next run date's user mart into the history of each user's current and home city."""
+    CityHistory(spark, target).merge(marts.read_mart(spark, source, "user_mart"), run_date)
 
 
 @command
@@ -221,7 +253,8 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.kind is parameter.VAR_KEYWORD:
         options = {name: option | {"default": argparse.SUPPRESS} for name, option in RULE_OPTIONS.items()}
     else:
-        options = {parameter.name: OPTIONS[parameter.name] | {"required": parameter.default is parameter.empty}}
+        need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        options = {parameter.name: OPTIONS[parameter.name] | need}
     for name, option in options.items():
         parser.add_argument(f"--{name.replace('_', '-')}", **option)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -49,6 +50,17 @@ class DayRange:
         first, _, last = text.partition("..")
         return cls(date.fromisoformat(first), date.fromisoformat(last or first))
 
+    @classmethod
+    def merged(cls, ranges: Iterable[DayRange]) -> list[DayRange]:
+        """The same days in ranges that do not overlap, in order."""
+        spans: list[DayRange] = []
+        for days in sorted(ranges, key=lambda days: days.first):
+            if spans and spans[-1].overlaps(days):
+                spans[-1] = cls(spans[-1].first, max(spans[-1].last, days.last))
+            else:
+                spans.append(days)
+        return spans
+
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
@@ -58,10 +70,6 @@ class DayRange:
     def overlaps(self, other: DayRange) -> bool:
         return self.first <= other.last and other.first <= self.last
 
-    def widened(self, days: int) -> DayRange:
-        """The range with the given number of days added at both ends."""
-        return self.of_day_numbers((self.first - EPOCH).days - days, (self.last - EPOCH).days + days)
-
     def covers(self, day: ColumnOrName = "date") -> Column:
         """Whether a date column lies in the range."""
         first, last = (F.lit(str(end)).cast("date") for end in (self.first, self.last))

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from roamlake.jobs.lock import exclusive_run
 from roamlake.operators.changes import diff
-from roamlake.plans.cities import CITY_SCHEMA, Zones, clean_cities, rejected_cities
+from roamlake.plans.cities import CITY_SCHEMA, Zones, clean_cities, count_cities, rejected_cities
 from roamlake.plans.places import PLACE_LINE_SCHEMA, PLACE_SCHEMA, clean_places, invalid_place_lines
 from roamlake.plans.staging import EVENT_SCHEMA, distinct_events, event_rows, is_located
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
-from roamlake.sources.city_file import CITY_FILE_SCHEMA, read_city_file
+from roamlake.sources.city_file import CITY_FILE_SCHEMA, UnusableCityFileError, read_city_file
 from roamlake.sources.event_log import read_log
 from roamlake.sources.folders import read_table
 from roamlake.sources.tables import Layout, Table
 
 CITY_LAYOUT = Layout.bucketed(CITY_SCHEMA, ["city_id"], buckets=1)
-ZONED_LAYOUT = Layout(f"{EVENT_SCHEMA}, zone_id bigint, zone_name string, distance_km double", ["event_id"], "date")
+ZONED_SCHEMA = f"{EVENT_SCHEMA}, zone_id bigint, zone_name string, distance_km double"
+ZONED_LAYOUT = Layout(ZONED_SCHEMA, ["event_id"], "date", keeps_replaced=True)
 ZONE_COLUMNS = ["zone_id", "zone_name", "distance_km"]
 
 log = logging.getLogger(__name__)
@@ -51,16 +52,30 @@ def zoned_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/zoned", ZONED_LAYOUT)
 
 
-def load_zones(spark: SparkSession, city_file: str) -> Zones:
-    """The zones of a city file, without storing anything."""
-    return Zones(clean_cities(read_city_file(spark, city_file)))
+def load_zones(spark: SparkSession, city_file: str, allow_no_cities: bool = False) -> Zones:
+    """The zones of a city file, without storing anything. What is wrong with its rows is logged.
+
+    A file that yields no city raises ``UnusableCityFileError``, unless that is allowed.
+    """
+    rows = read_city_file(spark, city_file)
+    zones, (cities, *faults) = concurrently(spark, [lambda: Zones(clean_cities(rows)), lambda: count_cities(rows)])
+    level = logging.WARNING if any(faults) else logging.INFO
+    log.log(level, "%s: %d cities, %d rejected rows, %d cities without a time zone", city_file, cities, *faults)
+    if not cities and not allow_no_cities:
+        raise UnusableCityFileError(f"{city_file} yields no valid city")
+    return zones
+
+
+def set_aside_cities(rows: DataFrame, lake: str) -> int:
+    """Store and count the invalid rows of a city file."""
+    return _set_aside(rejected_cities(rows), f"{lake}/cities_rejected", CITY_FILE_SCHEMA)
 
 
 def load_cities(spark: SparkSession, city_file: str, lake: str) -> Loaded:
     """Store the valid cities of the analysts' file, and the other rows in ``cities_rejected``."""
     rows, table = read_city_file(spark, city_file), city_table(spark, lake)
     table.replace(clean_cities(rows))
-    return Loaded(table.read(), _set_aside(rejected_cities(rows), f"{lake}/cities_rejected", CITY_FILE_SCHEMA))
+    return Loaded(table.read(), set_aside_cities(rows, lake))
 
 
 def load_places(spark: SparkSession, source: str, lake: str) -> Loaded:
@@ -76,13 +91,13 @@ def zone_log(spark: SparkSession, source: str, zones: Zones, lake: str) -> None:
     zoned_table(spark, lake).replace(zones.locate(distinct_events(event_rows(read_log(spark, source)))))
 
 
-def rezone(spark: SparkSession, revised_city_file: str, lake: str) -> DataFrame:
+def rezone(spark: SparkSession, revised_city_file: str, lake: str, allow_no_cities: bool = False) -> DataFrame:
     """Bring a lake's cities and zoned events in line with a new edition of the list.
 
     Only dates on which a zone, its name or a distance changes are rewritten, so a rerun writes nothing.
     Returns the events that moved to another zone.
     """
-    zones = load_zones(spark, revised_city_file)
+    zones = load_zones(spark, revised_city_file, allow_no_cities)
     with exclusive_run(spark, lake):
         changed, _ = concurrently(
             spark,
@@ -101,14 +116,9 @@ def _merge_cities(cities: Table, zones: Zones) -> None:
 
 
 def _relocate(events: Table, zones: Zones) -> DataFrame:
-    """Find the stored events for which anything changes, and zone their dates afresh, which needs no join."""
+    """Zone the stored events once, and merge in and return those for which anything changes."""
     outcome = F.struct(*ZONE_COLUMNS)
     stored = events.read_for_update().where(is_located()).withColumn("old", outcome).drop(*ZONE_COLUMNS)
-    changed = materialize(
-        zones.locate(stored)
-        .where(outcome != F.col("old"))
-        .select("event_id", "date", F.col("old.zone_id").alias("old_zone_id"), *ZONE_COLUMNS)
-    )
-    dates = events.folders_of(changed)
-    events.rewrite(dates, zones.locate(events.read(dates).drop(*ZONE_COLUMNS)))
-    return changed
+    changed = materialize(zones.locate(stored).where(outcome != F.col("old")))
+    events.upsert(changed, replacing=changed.select("event_id", "date"))
+    return changed.withColumn("old_zone_id", F.col("old.zone_id"))

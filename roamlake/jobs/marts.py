@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -18,14 +18,14 @@ from roamlake.operators.pairs import PAIR, both_directions
 from roamlake.operators.skew import lookup_join
 from roamlake.plans.cities import Zones
 from roamlake.plans.friends import FRIEND_MART_SCHEMA, NEARBY_KM, friend_mart, suggestions
-from roamlake.plans.staging import MESSAGE, event_rows
-from roamlake.plans.visits import HOME_DAYS, USER_MART_SCHEMA, user_mart, visits
-from roamlake.plans.zone_mart import ZONE_MART_SCHEMA, zone_mart
+from roamlake.plans.staging import MESSAGE, distinct_events, event_rows
+from roamlake.plans.visits import HOME_DAYS, USER_MART_SCHEMA, is_trail_message, user_mart, visits, visits_of_zoned
+from roamlake.plans.zone_mart import ZONE_MART_SCHEMA, zone_mart, zone_mart_of_zoned
 from roamlake.scratch import materialize, scratch_scope
 from roamlake.session import concurrently
 from roamlake.sources.event_log import read_log
-from roamlake.sources.files import Location
-from roamlake.sources.folders import read_table, write_folders, write_sorted
+from roamlake.sources.files import Location, OwnedLocation
+from roamlake.sources.folders import folder_values, read_table, write_folders, write_sorted
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -39,6 +39,7 @@ class MartRules:
     A stay of more than ``home_days`` makes a home. A user's first event of the ``registering_types`` is their
     registration. Users within ``nearby_km`` are suggested to each other, if ``symmetric`` in a row for each.
     ``spoof_scores`` is the path of a table of such scores, whose suspicious users are then left out.
+    A city file that yields no city is refused, unless ``allow_no_cities`` asks for marts without zones.
     """
 
     home_days: int = HOME_DAYS
@@ -46,6 +47,7 @@ class MartRules:
     nearby_km: float = NEARBY_KM
     symmetric: bool = False
     spoof_scores: str | None = None
+    allow_no_cities: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,44 +64,66 @@ class MartRun:
     def path(self, mart: str) -> str:
         return f"{self.target}/{mart}/run_date={self.run_date}/depth={self.depth}"
 
+    @property
+    def days(self) -> DayRange:
+        return DayRange.lookback(self.run_date, self.depth)
+
 
 @dataclass(frozen=True)
 class _Inputs:
-    """What a mart is built from. The events are a lazy scan, so each mart reads only its own rows and columns."""
+    """What a mart is built from.
+
+    The events are a lazy scan, so each mart reads only its own rows and columns, or they ``are_staged``: distinct,
+    zoned and stored for several runs.
+    """
 
     events: DataFrame
+    are_staged: bool
     zones: Zones
     rules: MartRules
     processed_at: datetime
 
 
-def _write_user_mart(inputs: _Inputs, path: str) -> None:
-    mart = user_mart(visits(inputs.events, inputs.zones), inputs.zones, inputs.rules.home_days)
-    write_sorted(mart, path, ["user_id"])
+def _user_mart(inputs: _Inputs) -> DataFrame:
+    if inputs.are_staged:
+        stays = visits_of_zoned(inputs.events.where(is_trail_message() & inputs.zones.has_zone()))
+    else:
+        stays = visits(inputs.events, inputs.zones)
+    return user_mart(stays, inputs.zones, inputs.rules.home_days)
 
 
-def _write_zone_mart(inputs: _Inputs, path: str) -> None:
-    mart = zone_mart(inputs.events, inputs.zones, inputs.rules.registering_types)
-    write_folders(mart, path, "zone_id", ["month", "week"])
+def _zone_mart(inputs: _Inputs) -> DataFrame:
+    count = zone_mart_of_zoned if inputs.are_staged else zone_mart
+    return count(inputs.events.where(inputs.zones.has_zone()), inputs.zones, inputs.rules.registering_types)
 
 
-def _write_friend_mart(inputs: _Inputs, path: str) -> None:
+def _friend_mart(inputs: _Inputs) -> DataFrame:
     suggested = suggestions(inputs.events, inputs.zones, inputs.rules.nearby_km)
     mart = friend_mart(suggested, inputs.zones, inputs.processed_at)
-    write_sorted(both_directions(mart, *PAIR) if inputs.rules.symmetric else mart, path, PAIR)
+    return both_directions(mart, *PAIR) if inputs.rules.symmetric else mart
 
 
 @dataclass(frozen=True)
 class _Mart:
     schema: str
-    write: Callable[[_Inputs, str], None]
+    build: Callable[[_Inputs], DataFrame]
     control_total: str
+    sort_by: Sequence[str]
+    folder: str | None = None
+
+    def publish(self, rows: DataFrame, path: str) -> None:
+        """Replacing a folder drops its marker, which is set again only at the end."""
+        if self.folder:
+            write_folders(rows, path, self.folder, self.sort_by)
+        else:
+            write_sorted(rows, path, self.sort_by)
+        (Location(rows.sparkSession, path) / PUBLISHED_MARKER).touch()
 
 
 _MARTS = {
-    "user_mart": _Mart(USER_MART_SCHEMA, _write_user_mart, "sum(travel_count)"),
-    "zone_mart": _Mart(ZONE_MART_SCHEMA, _write_zone_mart, "sum(week_message)"),
-    "friend_mart": _Mart(FRIEND_MART_SCHEMA, _write_friend_mart, "count(zone_id)"),
+    "user_mart": _Mart(USER_MART_SCHEMA, _user_mart, "sum(travel_count)", ["user_id"]),
+    "zone_mart": _Mart(ZONE_MART_SCHEMA, _zone_mart, "sum(week_message)", ["month", "week"], folder="zone_id"),
+    "friend_mart": _Mart(FRIEND_MART_SCHEMA, _friend_mart, "count(zone_id)", PAIR),
 }
 MARTS = tuple(_MARTS)
 
@@ -112,40 +136,89 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return (Location(spark, path) / PUBLISHED_MARKER).exists()
 
 
+def _draft_of(path: str) -> str:
+    """Where the next version of a mart is built. Readers of the folders around it skip such a name."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_draft-{name.replace('=', '-')}"
+
+
 def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
-    """The published mart in a run's folder. One that is missing or half written raises ``NotPublishedError``."""
-    if not is_published(spark, path):
-        raise NotPublishedError(path)
-    return read_table(spark, path, _MARTS[mart].schema)
+    """The published mart in a run's folder or, while that is being replaced, its finished draft.
+
+    One that was never written completely raises ``NotPublishedError``.
+    """
+    for folder in (path, _draft_of(path)):
+        if is_published(spark, folder):
+            return read_table(spark, folder, _MARTS[mart].schema)
+    raise NotPublishedError(path)
 
 
-def _events(spark: SparkSession, run: MartRun) -> DataFrame:
-    events = event_rows(read_log(spark, run.source, DayRange.lookback(run.run_date, run.depth)))
-    if run.rules.spoof_scores is None:
+def _events(spark: SparkSession, source: str, days: DayRange, rules: MartRules) -> DataFrame:
+    events = event_rows(read_log(spark, source, days))
+    if rules.spoof_scores is None:
         return events
     # Stored on their own, the few suspects have a known size, so the planner can spare the log a shuffle.
-    suspects = materialize(spark.read.parquet(run.rules.spoof_scores).where("suspicious").select("user_id"))
+    suspects = materialize(spark.read.parquet(rules.spoof_scores).where("suspicious").select("user_id"))
     return lookup_join(events, suspects, ["user_id"], "left_anti")
 
 
+def _replace(mart: _Mart, rows: DataFrame, path: str) -> None:
+    """Publish rows so that, once a version has been published, a complete one can be read at every moment."""
+    spark, draft = rows.sparkSession, _draft_of(path)
+    if not is_published(spark, path):
+        if not is_published(spark, draft):
+            return mart.publish(rows, path)
+        mart.publish(read_table(spark, draft, mart.schema), path)
+    mart.publish(rows, draft)
+    just_written = OwnedLocation(spark, draft)
+    mart.publish(read_table(spark, draft, mart.schema), path)
+    just_written.remove()
+
+
 def _publish(
-    spark: SparkSession, run: MartRun, marts: Sequence[str], zones: Zones, processed_at: datetime | None
+    spark: SparkSession,
+    run: MartRun,
+    marts: Sequence[str],
+    zones: Zones,
+    processed_at: datetime | None,
+    staged: DataFrame | None = None,
 ) -> None:
-    """Write the marts in order. Replacing a folder drops its marker, which is set again only at the end."""
+    """Write the marts in order, from the log or from ``staged`` events that cover the run's days."""
     with scratch_scope(spark):
-        inputs = _Inputs(_events(spark, run), zones, run.rules, processed_at or datetime.now(timezone.utc))
+        events = _events(spark, run.source, run.days, run.rules) if staged is None else staged.where(run.days.covers())
+        inputs = _Inputs(events, staged is not None, zones, run.rules, processed_at or datetime.now(timezone.utc))
         for mart in marts:
-            _MARTS[mart].write(inputs, run.path(mart))
-            (Location(spark, run.path(mart)) / PUBLISHED_MARKER).touch()
+            _replace(_MARTS[mart], _MARTS[mart].build(inputs), run.path(mart))
             log.info("published %s", run.path(mart))
 
 
+def _publish_past_runs(spark: SparkSession, due: Mapping[MartRun, Sequence[str]], zones: Zones) -> None:
+    """Write the marts of runs on one log, as if each had run at the end of its day.
+
+    If their windows overlap, every day is read, deduplicated and zoned once for all of them.
+    """
+    spans = DayRange.merged(run.days for run in due)
+    with scratch_scope(spark):
+        staged = None
+        if len(spans) < len(due):
+            like = next(iter(due))
+            events = functools.reduce(DataFrame.union, [_events(spark, like.source, days, like.rules) for days in spans])
+            staged = materialize(zones.assign(distinct_events(events)).sortWithinPartitions("date"))
+        concurrently(
+            spark,
+            [
+                functools.partial(_publish, spark, run, marts, zones, midnight_after(run.run_date), staged)
+                for run, marts in due.items()
+            ],
+        )
+
+
 def build_marts(
     spark: SparkSession, run: MartRun, marts: Sequence[str] = MARTS, processed_at: datetime | None = None
 ) -> None:
     """Build the named marts, replacing earlier versions. ``processed_at`` defaults to now."""
     with exclusive_run(spark, run.target):
-        _publish(spark, run, marts, load_zones(spark, run.city_file), processed_at)
+        _publish(spark, run, marts, load_zones(spark, run.city_file, run.rules.allow_no_cities), processed_at)
 
 
 def run_daily(
@@ -159,7 +232,7 @@ def run_daily(
         due = MARTS[: MARTS.index(stop_after) + 1]
         missing = [mart for mart in due if not is_published(spark, run.path(mart))]
         if missing:
-            _publish(spark, run, missing, load_zones(spark, run.city_file), processed_at)
+            _publish(spark, run, missing, load_zones(spark, run.city_file, run.rules.allow_no_cities), processed_at)
     return missing
 
 
@@ -175,13 +248,24 @@ def backfill(
     """Rebuild all marts of the listed dates as if each had run at the end of its day; others stay as they are."""
     runs = [MartRun(run_date, depth, source, city_file, target, rules) for run_date in sorted(set(run_dates))]
     with exclusive_run(spark, target):
-        zones = load_zones(spark, city_file)
-        concurrently(
-            spark, [functools.partial(_publish, spark, run, MARTS, zones, midnight_after(run.run_date)) for run in runs]
-        )
+        _publish_past_runs(spark, dict.fromkeys(runs, MARTS), load_zones(spark, city_file, rules.allow_no_cities))
     return runs
 
 
+def rebuild_stored_marts(
+    spark: SparkSession, dates: Collection[date], source: str, zones: Zones, target: str, rules: MartRules
+) -> None:
+    """Rebuild every mart under the target, finished or not, that saw one of the dates. The caller holds the target."""
+    due: dict[MartRun, list[str]] = {}
+    for mart in MARTS:
+        for run_date in folder_values(spark, f"{target}/{mart}", "run_date"):
+            for depth in folder_values(spark, f"{target}/{mart}/run_date={run_date}", "depth"):
+                run = MartRun(date.fromisoformat(run_date), int(depth), source, "", target, rules)
+                if any(day in run.days for day in dates):
+                    due.setdefault(run, []).append(mart)
+    _publish_past_runs(spark, due, zones)
+
+
 def control_totals(spark: SparkSession, runs: Iterable[MartRun]) -> DataFrame:
     """The rows and a control total of every published mart of these runs, to reconcile them with others."""
     totals = [

@@ -19,6 +19,7 @@ EVENT_SCHEMA = """
     message_to bigint, channel_id bigint, lat double, lon double, date date
 """
 IDS_PER_DATE = 10**12
+IDS_PER_SOURCE = 10**11
 SLICES_PER_DATE = 65_536
 
 
@@ -83,16 +84,22 @@ def flat_columns() -> list[Column]:
     ]
 
 
-def with_event_ids(raw: DataFrame) -> DataFrame:
-    """The distinct rows of a log that has no ids, numbered within their ``date``.
+def with_event_ids(raw: DataFrame, source_number: int = 0) -> DataFrame:
+    """The distinct rows of a log that has no ids, with their ``copies``, numbered within their ``date`` and source.
 
     Unlike hashes, such ids never collide. They depend only on the rows of that date, so days can be numbered
     one by one and again. Each slice of a date has its own residue of ids and so needs nothing from the others.
     """
-    part = F.pmod(F.xxhash64(*raw.columns), F.lit(SLICES_PER_DATE))
-    number = F.row_number().over(Window.partitionBy("date", part).orderBy(*raw.columns)).cast("bigint")
-    event_id = F.unix_date("date") * F.lit(IDS_PER_DATE) + number * SLICES_PER_DATE + part
-    return raw.distinct().select(event_id.alias("event_id"), *raw.columns)
+    if source_number not in range(IDS_PER_DATE // IDS_PER_SOURCE):
+        raise ValueError(f"sources are numbered from 0 to {IDS_PER_DATE // IDS_PER_SOURCE - 1}")
+    number = F.row_number().over(Window.partitionBy("date", "_part").orderBy(*raw.columns)).cast("bigint")
+    first_id = F.unix_date("date") * F.lit(IDS_PER_DATE) + source_number * IDS_PER_SOURCE
+    return (
+        raw.groupBy(*raw.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_part", F.pmod(F.xxhash64(*raw.columns), F.lit(SLICES_PER_DATE)))
+        .select((first_id + number * SLICES_PER_DATE + F.col("_part")).alias("event_id"), *raw.columns, "copies")
+    )
 
 
 def event_rows(raw: DataFrame, *extra: str) -> DataFrame:

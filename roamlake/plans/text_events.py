@@ -1,10 +1,10 @@
-"""Typing the events of a source that sends everything as text."""
+"""Typing the events of a source that sends ids, times or coordinates as text."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.parsing import parse_degrees, parse_id, parse_utc_time, trimmed
@@ -20,6 +20,8 @@ PAYLOAD_PARSERS = {
     "subscription_channel": parse_id,
 }
 POSITION_PARSERS = {"lat": partial(parse_degrees, limit=90), "lon": partial(parse_degrees, limit=180)}
+FIELD_TYPES = {parse_id: "bigint", parse_utc_time: "timestamp"}
+FREE_TEXTS = ("reaction_type", "message")
 
 
 def parse_text_events(text: DataFrame) -> DataFrame:
@@ -40,8 +42,30 @@ def parse_text_events(text: DataFrame) -> DataFrame:
     )
 
 
+def typed_log(delivered: DataFrame) -> DataFrame:
+    """Rows in the log's types, whichever of their fields came as text. Those are parsed, and the others cast.
+
+    As in ``parse_text_events``, a row names its ``bad_fields`` and then keeps all that was delivered in ``original``.
+    """
+    kinds = dict(delivered.select("event.*").dtypes) | dict(delivered.select(*POSITION_PARSERS).dtypes)
+    typed, faults = {}, {}
+    for name, parse in (PAYLOAD_PARSERS | POSITION_PARSERS).items():
+        value = F.col(f"event.{name}" if name in PAYLOAD_PARSERS else name)
+        if kinds[name] in ("string", "timestamp_ntz"):
+            value = trimmed(value.cast("string"))
+            typed[name] = parse(value)
+        else:
+            typed[name] = value.try_cast(FIELD_TYPES.get(parse, "double"))
+        faults[name] = typed[name].isNull() & value.isNotNull()
+    texts = [(F.col(f"event.{name}") if name in kinds else F.lit(None)).cast("string").alias(name) for name in FREE_TEXTS]
+    payload = F.when(F.col("event").isNotNull(), F.struct(*[typed[name].alias(name) for name in PAYLOAD_PARSERS], *texts))
+    original = F.when(F.size("bad_fields") > 0, F.struct(*delivered.columns))
+    checked = delivered.withColumn("bad_fields", failed_checks(faults))
+    return checked.withColumns({"original": original, "event": payload, "lat": typed["lat"], "lon": typed["lon"]})
+
+
 def as_log_rows(parsed: DataFrame) -> DataFrame:
     """Parsed events in the nested layout of the log."""
-    not_sent = [F.lit(None).cast("string").alias(name) for name in ("reaction_type", "message")]
+    not_sent = [F.lit(None).cast("string").alias(name) for name in FREE_TEXTS]
     payload = F.struct(*PAYLOAD_PARSERS, *not_sent).alias("event")
     return parsed.select("event_id", payload, "event_type", "lat", "lon", "date")

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roamlake.functions.times import DayRange
+from roamlake.functions.times import DayRange, midnight_after
 from roamlake.jobs.corrections import StoredLog
 from roamlake.jobs.dimensions import ZONE_COLUMNS, load_cities, load_places, rezone, zone_log, zoned_table
+from roamlake.jobs.erasure import REQUEST_SCHEMA, erase_users
 from roamlake.jobs.layers import detail_layer, load_days, load_text_events, quarantine_log, stage_log
+from roamlake.jobs.marts import MartRun, backfill, control_totals
 from roamlake.plans import quality
 from roamlake.plans.cities import Zones
 from roamlake.plans.contacts import social_acts
 from roamlake.plans.staging import EVENT_COLUMNS, distinct_events, event_rows
 from roamlake.plans.visits import is_trail_message
+from roamlake.queries.marts import REPORT_RULES
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
+from roamlake.scratch import materialize
 from roamlake.sources.event_log import read_log
+from roamlake.sources.folders import read_table, write_folders
 
 ZONED_EVENT_COLUMNS = ["event_id", "event_type", "user_id", "event_ts", *ZONE_COLUMNS]
+PUBLISHED_DATES = (RUN_DATE, date(2022, 6, 30))
 
 
 def city_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +115,35 @@ def events_rezone(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     lake = data.workspace()
     zone_log(spark, data.log_path, Zones(load_cities(spark, data.city_file(), lake).table), lake)
-    return rezone(spark, data.city_file("geo_cities_revised"), lake)
+    return rezone(spark, data.city_file("geo_cities_revised"), lake, allow_no_cities=True)
+
+
+def user_erasure(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = PUBLISHED_DATES, depth: int = DEPTH
+) -> DataFrame:
+    """The rows of the log, the detail layer and the marts before and after the erasures due by the last run date."""
+    data = Snapshot(spark, data_dir)
+    lake, cities = data.workspace(), data.city_file()
+    source = f"{lake}/raw"
+    write_folders(data.raw, source, "date")
+    load_days(spark, source, lake, DayRange())
+    runs = backfill(spark, run_dates, depth, source, cities, lake, REPORT_RULES)
+    before = materialize(_store_totals(spark, runs)).select("store", "day", F.col("row_count").alias("rows_before"))
+    requests = read_table(spark, data.path("erasure_requests"), REQUEST_SCHEMA)
+    erase_users(requests, midnight_after(max(run_dates)), source, cities, lake, REPORT_RULES)
+    after = _store_totals(spark, runs).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, ["store", "day"], "left").fillna(0)
+
+
+def _store_totals(spark: SparkSession, runs: Sequence[MartRun]) -> DataFrame:
+    """The ``row_count`` and ``control_total`` of each ``store`` and ``day`` behind these runs."""
+    recipients = {
+        "log": read_log(spark, runs[0].source).select("date", "event.message_to"),
+        "detail": detail_layer(spark, runs[0].target).read().select("event_day", "message_to"),
+    }
+    totals = [
+        rows.groupBy(F.lit(store), rows.columns[0]).agg(F.count("*"), F.count("message_to"))
+        for store, rows in recipients.items()
+    ]
+    marts = control_totals(spark, runs).drop("depth").toDF("store", "day", "row_count", "control_total")
+    return functools.reduce(DataFrame.union, totals, marts)

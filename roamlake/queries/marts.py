@@ -6,24 +6,30 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange, midnight_after
-from roamlake.jobs.corrections import publish_suggestions, repair_zone_mart, suggestion_table, zone_mart_table
+from roamlake.jobs.city_history import CityHistory
+from roamlake.jobs.corrections import publish_suggestions, suggestion_table
 from roamlake.jobs.history import IncrementalUserMart
-from roamlake.jobs.marts import MARTS, MartRun, backfill, build_marts, control_totals, read_mart, run_daily
+from roamlake.jobs.marts import MARTS, MartRules, MartRun, backfill, build_marts, control_totals, read_mart, run_daily
+from roamlake.jobs.repair import RepairedZoneMart
 from roamlake.plans import zone_mart as zone_counts
-from roamlake.plans.corrections import corrected_log, winning_updates
-from roamlake.plans.staging import EVENT_TYPES, event_rows
+from roamlake.plans.city_history import daily_states
+from roamlake.plans.staging import EVENT_TYPES
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
 
 BACKFILL_DATES = (date(2022, 3, 15), date(2022, 4, 3), date(2022, 5, 17), date(2022, 5, 18))
 REFRESH_DATES = (date(2022, 5, 17),)
+HISTORY_DATES = DayRange(date(2022, 3, 1), date(2022, 6, 30))
+# A report has no published mart to protect, so it also answers for tables without a valid city.
+REPORT_RULES = MartRules(allow_no_cities=True)
 
 
 def _mart_run(data: Snapshot, run_date: date, depth: int) -> MartRun:
-    return MartRun(run_date, depth, data.log_path, data.city_file(), data.workspace())
+    return MartRun(run_date, depth, data.log_path, data.city_file(), data.workspace(), REPORT_RULES)
 
 
 def _built(mart: str, data: Snapshot, run_date: date, depth: int) -> DataFrame:
@@ -64,9 +70,9 @@ def marts_backfill(
 ) -> DataFrame:
     """Control totals of all marts after building past run dates and then refreshing some of them."""
     data = Snapshot(spark, data_dir)
-    paths = (data.log_path, data.city_file(), data.workspace())
-    runs = backfill(spark, run_dates, depth, *paths)
-    backfill(spark, refresh_dates, depth, *paths)
+    setup = (data.log_path, data.city_file(), data.workspace(), REPORT_RULES)
+    runs = backfill(spark, run_dates, depth, *setup)
+    backfill(spark, refresh_dates, depth, *setup)
     return control_totals(spark, runs).select("run_date", "mart", "row_count", "control_total")
 
 
@@ -79,19 +85,23 @@ def user_mart_incremental(spark: SparkSession, data_dir: str, run_date: date = R
     return job.mart.read()
 
 
+def user_city_history(
+    spark: SparkSession, data_dir: str, run_dates: DayRange = HISTORY_DATES, depth: int = DEPTH
+) -> DataFrame:
+    """Each user's current and home city by period: stored for all run dates but the last, which is then merged in."""
+    data, is_last = Snapshot(spark, data_dir), F.col("run_date") == run_dates.last
+    states, history = materialize(daily_states(data.rows, data.zones, run_dates, depth)), CityHistory(spark, data.workspace())
+    history.start(states.where(~is_last), run_dates.last - timedelta(days=1))
+    history.merge(states.where(is_last), run_dates.last)
+    return history.read()
+
+
 def zone_mart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a stored all-time zone mart that the corrections to the log insert, update or delete."""
     data = Snapshot(spark, data_dir)
-    stored, zones = zone_mart_table(spark, data.workspace()), data.zones
-    corrected = event_rows(corrected_log(data.raw, materialize(winning_updates(data.updates))))
-    _, rebuilt = concurrently(
-        spark,
-        [
-            lambda: stored.replace(zone_counts.zone_mart(data.rows, zones)),
-            lambda: materialize(zone_counts.zone_mart(corrected, zones)),
-        ],
-    )
-    return repair_zone_mart(stored, rebuilt)
+    stored = RepairedZoneMart(spark, data.raw, data.zones, data.workspace())
+    stored.create()
+    return stored.repair(data.updates)
 
 
 def friend_mart_changes(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # All fields are read as text, because the file is made by hand and is validated afterwards.
 CITY_FILE_SCHEMA = "id string, city string, lat string, lng string, timezone string"
+NEEDED_COLUMNS = ("id", "city", "lat", "lng")
 CITY_FILE_FORMAT = {
     "sep": ";",
     "header": True,
@@ -15,8 +17,21 @@ CITY_FILE_FORMAT = {
 }
 
 
+class UnusableCityFileError(ValueError):
+    """A city file lacks a needed column or yields no city."""
+
+
 def read_city_file(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, CITY_FILE_SCHEMA, multiLine=True, **CITY_FILE_FORMAT)
+    """The columns of ``CITY_FILE_SCHEMA``, found by their names in the header whatever the order, case and padding.
+
+    Unknown columns are ignored. Without ``timezone``, every city's is null.
+    """
+    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, **CITY_FILE_FORMAT)
+    header = [name.strip().lower() for name in rows.columns]
+    if missing := [name for name in NEEDED_COLUMNS if header.count(name) != 1]:
+        raise UnusableCityFileError(f"the header of {path} must name each of these once: {', '.join(missing)}")
+    timezone = F.col("timezone") if "timezone" in header else F.lit(None).cast("string")
+    return rows.toDF(*header).select(*NEEDED_COLUMNS, timezone.alias("timezone"))
 
 
 def write_city_file(rows: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from roamlake.functions.times import DayRange
 from roamlake.sources.folders import day_folders, folder_values, read_days
+from roamlake.sources.tables import Layout, Table
 
 _PAYLOAD = """
     message_id: bigint, message_from: bigint, message_to: bigint, message_ts: timestamp, datetime: timestamp,
@@ -52,15 +53,20 @@ def _mismatches(expected: StructType, found: StructType, parent: str = "") -> It
             yield f"{name} is {stored.simpleString()}, not {wanted.simpleString()}"
 
 
-def _check_schema(reader: DataFrameReader, path: str, schema: str) -> None:
-    """Compare a file footer with the declared schema, which alone would read a missing field as null."""
+def _stored_schema(reader: DataFrameReader, path: str) -> StructType | None:
+    """The schema in a file footer; ``None`` if there is no file."""
     try:
-        found = reader.parquet(path).schema
+        return reader.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
+            return None
         raise
-    if problems := list(_mismatches(StructType.fromDDL(schema), found)):
+
+
+def _check_schema(reader: DataFrameReader, path: str, schema: str) -> None:
+    """Compare a file footer with the declared schema, which alone would read a missing field as null."""
+    found = _stored_schema(reader, path)
+    if problems := list(_mismatches(StructType.fromDDL(schema), found)) if found else None:
         raise SchemaError(f"{path} does not have the expected layout: {'; '.join(problems)}")
 
 
@@ -86,6 +92,24 @@ def read_log(spark: SparkSession, source: str, days: DayRange | None = None, sch
     return rows.where(days.covers()) if days else rows
 
 
+def read_delivered_log(spark: SparkSession, source: str, days: DayRange | None = None) -> DataFrame:
+    """Like ``read_log`` for a source without ids, with its own types and all its fields. It must lack none of the log's."""
+    expected = StructType.fromDDL(UNNUMBERED_LOG_SCHEMA)
+    latest = day_folders(spark, source, days or DayRange())[-1:]
+    found = _stored_schema(spark.read.option("basePath", source), f"{source}/date={latest[0]}") if latest else None
+    found = found or _stored_schema(spark.read, source) or expected
+    if missing := [problem for problem in _mismatches(expected, found) if problem.endswith("is missing")]:
+        raise SchemaError(f"{source} does not have the expected layout: {'; '.join(missing)}")
+    rows = read_log(spark, source, days, found.toDDL()).drop("event_id")
+    return rows.select(sorted(rows.columns)).withColumn("date", rows["date"].cast("date"))
+
+
+def log_table(spark: SparkSession, path: str) -> Table:
+    """A log with one folder per date as a table that can be changed, with every column that any of its files has."""
+    found = _stored_schema(spark.read.option("mergeSchema", True), path) if folder_values(spark, path, "date") else None
+    return Table(spark, path, Layout(found.toDDL() if found else LOG_SCHEMA, ["event_id"], "date"))
+
+
 def read_updates(spark: SparkSession, source: str) -> DataFrame:
     """Corrections to the log: whole new versions of events, or their withdrawal."""
     return read_log(spark, source, schema=UPDATE_SCHEMA)

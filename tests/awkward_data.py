@@ -15,6 +15,7 @@ from tests.builders import message, reaction, subscription, update, utc, write_t
 
 USERS = range(1, 61)
 BUSY_USER = 7
+ERASED = {3, 12, 20, 99}
 DAYS = ["03-01", "03-28", "03-29", "04-02", "04-26", "05-01", "05-02", "05-03", "05-24", "05-30", "05-31", "06-01"]
 SPOTS = [
     (-33.0, 151.0),
@@ -156,4 +157,9 @@ def write(folder: Path) -> str:
         event_updates=updates(),
         text_events=_text_events(rng),
         place_lines=_place_lines(rng),
+        erasure_requests=[
+            *[(user, user, utc("2022-07-01") if user % 2 else None) for user in ERASED] * 2,
+            (100, BUSY_USER, utc("2022-07-01 00:01")),
+            (101, None, None),
+        ],
     )

@@ -41,6 +41,7 @@ SCHEMAS = {
     "geo_cities": CITY,
     "geo_cities_revised": CITY,
     "place_lines": {"line_id": pa.int64(), "line": pa.string()},
+    "erasure_requests": {"request_id": pa.int64(), "user_id": pa.int64(), "requested_at": TIME},
 }
 
 EASTON, WESTON, MIDWAY = (-33.0, 151.0), (-32.0, 116.0), (-35.0, 138.5)

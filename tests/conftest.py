@@ -15,6 +15,14 @@ from tests.builders import write_tables
 pytest.register_assert_rewrite("tests.compare")
 
 QUERIES_AT_ONCE = 6
+SAMPLES = {"sample": "sf0.01", "large": "sf0.1"}
+
+
+class Folders(dict):
+    """Folders by name. Only a test that asks for one of the ``SAMPLES`` needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], SAMPLES[name])
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +30,7 @@ def spark(tmp_path_factory):
     """A local session whose time zone is far from UTC, on which no result may depend."""
     settings = SETTINGS | {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
@@ -64,14 +73,13 @@ def folders(tmp_path_factory) -> dict[str, str]:
     """The folders of input tables that tests choose from with their ``data`` parameter."""
     events = awkward_data.events()
     filed_in_time = [event for event in events if event["date"] <= RUN_DATE]
-    return {
+    generated = {
         "awkward": awkward_data.write(tmp_path_factory.mktemp("awkward")),
         "awkward_past": write_tables(tmp_path_factory.mktemp("past"), filed_in_time, awkward_data.CITIES),
         "no_cities": write_tables(tmp_path_factory.mktemp("no_cities"), events, geo_cities=()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), geo_cities=()),
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
     }
+    return Folders(generated)
 
 
 @pytest.fixture

@@ -12,16 +12,19 @@ from tests.builders import message, subscription, update, write_city_file, write
 
 INPUTS = "--source {log} --cities {cities}"
 WINDOW = "--run-date 2022-05-31 --depth 30"
+ERASURE = "--requests {tables}/erasure_requests.parquet --due-by 2022-07-01 --source {target}/raw --cities {cities}"
 MART = "run_date=2022-05-31/depth=30"
 # The commands of each scenario, and the table that then has so many rows.
 SCENARIOS = [
     ([f"daily {WINDOW} {INPUTS} --processed-at 2022-06-01T00:00"], f"user_mart/{MART}", 1),
     ([f"backfill --run-dates 2022-05-30 2022-05-31 --depth 30 {INPUTS} --symmetric"], "friend_mart", 4),
     ([f"build-mart --mart zone_mart {WINDOW} {INPUTS}"], f"zone_mart/{MART}", 1),
-    ([f"extend-user-mart --days 2022-05-01..2022-05-31 {INPUTS}"], "all_time_user_mart", 1),
-    ([f"repair-zone-mart {INPUTS}"], "all_time_zone_mart", 1),
+    ([f"extend-user-mart --days 2022-05-01..2022-05-31 {INPUTS}"], "all_time_user_mart/changes", 1),
+    (["repair-zone-mart --log {log} --source {updates} --cities {cities}"], "all_time_zone_mart", 1),
+    ([f"extend-city-history --run-date 2022-05-31 --source {{marts}}/user_mart/{MART}"], "user_city_history/changes", 1),
     ([f"publish-suggestions --source {{marts}}/friend_mart/{MART}"], "current_suggestions", 1),
-    (["number-log --source {log}"], "raw", 4),
+    (["take-in-log --source {log}", "compact-log --target {target}/raw", f"erase-users {ERASURE}"], "raw", 3),
+    ([f"take-in-cities {WINDOW} {INPUTS}"], "cities", 3),
     (["stage --source {log}"], "social_events", 3),
     (["quarantine --source {log}"], "faulty", 1),
     (["load-days --days 2022-05-10 --source {log}"], "detail", 3),
@@ -49,20 +52,22 @@ def test_commands(spark, tmp_path):
     text = events[0] | {"event": None, "lat": "1,5", "lon": "2"}
     missed = update(1, "2022-06-01", message(9, 1, "2022-05-11"))
     write_rows(tmp_path / "updates" / "part.parquet", "event_updates", [missed])
+    others = {"text_events": [text], "place_lines": [(1, "1;Pier;1;2;")], "erasure_requests": [(1, 2, None)]}
     paths = {
         "log": write_day_folders(tmp_path / "log", events),
         "cities": write_city_file(tmp_path / "cities.csv"),
-        "tables": write_tables(tmp_path / "tables", events, text_events=[text], place_lines=[(1, "1;Pier;1;2;")]),
+        "tables": write_tables(tmp_path / "tables", events, **others),
         "updates": tmp_path / "updates",
         "marts": tmp_path / "marts",
     }
 
     def stored_rows(name: str, lines: list[str], table: str) -> int:
         for line in lines:
-            main([*line.format(**paths).split(), "--target", str(tmp_path / name)], spark)
+            command, *options = line.format(target=tmp_path / name, **paths).split()
+            main([command, "--target", str(tmp_path / name), *options], spark)
         return spark.read.parquet(str(tmp_path / name / table)).count()
 
-    assert stored_rows("marts", [f"build-mart --mart friend_mart {WINDOW} {INPUTS}"], "friend_mart") == 1
+    assert stored_rows("marts", [f"daily {WINDOW} {INPUTS}"], "friend_mart") == 1
     runs = [functools.partial(stored_rows, str(number), *scenario[:2]) for number, scenario in enumerate(SCENARIOS)]
     assert concurrently(spark, runs) == [rows for _, _, rows in SCENARIOS]
 

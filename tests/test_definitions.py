@@ -21,7 +21,7 @@ DEFINED_AS = {
     "stream_zoned_ingest": "nearest_city",
 }
 DEFINED = [name for name in QUERIES if is_defined(DEFINED_AS.get(name, name))]
-ROWS_WITHOUT_INPUT = {"daily_marts_run": 3, "marts_backfill": 12}
+ROWS_WITHOUT_INPUT = {"daily_marts_run": 3, "marts_backfill": 12, "user_erasure": 6}
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -72,7 +72,8 @@ def test_day_ranges():
     window = DayRange.lookback(date(2022, 5, 31), 30)
     assert window == DayRange.parse("2022-05-02..2022-05-31") == DayRange.parse(str(window))
     assert not window.overlaps(DayRange.following(window.last, 1))
-    assert window.widened(1).overlaps(DayRange.parse("2022-06-01"))
-    assert DayRange().widened(1) == DayRange()
+    june, around = DayRange.parse("2022-06-02..2022-06-09"), DayRange.parse("2022-05-31..2022-06-01")
+    assert DayRange.merged([june, around, window, window]) == [DayRange(window.first, around.last), june]
+    assert DayRange.of_day_numbers(-(2**31), 2**31) == DayRange()
     with pytest.raises(ValueError):
         DayRange.lookback(window.last, 0)

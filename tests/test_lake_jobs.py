@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
-from roamlake.jobs import corrections, dimensions, layers, summaries
+from roamlake.jobs import corrections, dimensions, intake, layers, summaries
 from roamlake.jobs.history import IncrementalUserMart
+from roamlake.jobs.repair import RepairedZoneMart
+from roamlake.plans.corrections import corrected_log, winning_updates
 from roamlake.plans.friends import SUGGESTION_SCHEMA
 from roamlake.plans.sketches import audience_estimates
 from roamlake.plans.staging import event_rows
 from roamlake.plans.zone_mart import zone_mart
 from roamlake.sources.event_log import SchemaError, read_log, read_updates
+from roamlake.sources.ledgers import Journal
 from roamlake.sources.tables import Table
 from tests.builders import (
     CITIES,
@@ -73,7 +76,7 @@ def test_a_log_without_ids_gets_the_same_ones_every_time(spark, source, lake):
     read_log(spark, source).drop("event_id").write.parquet(f"{lake}/unnumbered", partitionBy="date")
     numberings = []
     for days in (None, MAY_3):
-        layers.number_log(spark, f"{lake}/unnumbered", lake, days)
+        intake.take_in_log(spark, f"{lake}/unnumbered", lake, days)
         numberings.append(dict(tuples(read_log(spark, f"{lake}/raw"), "event_id", "event.message_from")))
     assert numberings[0] == numberings[1]
     assert len(numberings[0]) == 4 and set(numberings[0].values()) == {1, 2, 3, None}
@@ -88,6 +91,14 @@ def test_staging_and_quarantine_split_the_log_and_can_be_repeated(spark, source,
     assert files_under(f"{lake}/faulty/date=2022-05-03")
 
 
+def test_a_rerun_clears_a_quarantined_date_that_has_become_clean(spark, tmp_path, source, lake):
+    assert layers.quarantine_log(spark, source, lake).count() == 1
+    corrected = write_day_folders(tmp_path / "corrected", EVENTS[:4])
+    layers.quarantine_log(spark, corrected, lake, MAY_2)
+    assert spark.read.parquet(f"{lake}/faulty").count() == 1
+    assert layers.quarantine_log(spark, corrected, lake).isEmpty()
+
+
 def test_late_events_join_their_own_day_once(spark, source, lake):
     layers.load_days(spark, source, lake, DayRange(last=MAY_2.last))
     files = files_under(f"{lake}/detail")
@@ -161,13 +172,23 @@ def test_updates_merge_in_any_order_and_after_a_stop(spark, tmp_path, source, la
     assert files_under(f"{lake}/events/date=2022-05-02") == untouched
 
 
-def test_a_repeated_repair_changes_nothing(spark, source, lake, zones):
-    events, stored = event_rows(read_log(spark, source)), Table(spark, lake, corrections.ZONE_MART_LAYOUT)
-    stored.replace(zone_mart(events.where("event_id != 1"), zones))
-    rebuilt = zone_mart(events.where("event_id != 2"), zones)
-    assert tuples(corrections.repair_zone_mart(stored, rebuilt), "zone_id", "change") == [(1, "insert"), (2, "delete")]
-    assert corrections.repair_zone_mart(stored, rebuilt).isEmpty()
-    assert tuples(stored.read()) == tuples(rebuilt)
+def test_repairs_equal_a_rebuild_through_stops_overlaps_and_repeats(spark, tmp_path, source, lake, zones):
+    # The first delivery empties the May part of a week that began in April, and the second moves a registration.
+    first = [update(5, "2022-06-02", message(1, 1, "2022-04-30")), update(6, "2022-06-02", message(8, 1, "2022-05-20"))]
+    second = [*first, update(7, "2022-06-03", EVENTS[0], deleted=True), update(4, "2022-06-01", message(8, 1, "2022-03-01"))]
+    first, second = (
+        read_updates(spark, write_rows(tmp_path / f"{number}.parquet", "event_updates", rows))
+        for number, rows in enumerate([first, second])
+    )
+    raw = read_log(spark, source)
+    stored = RepairedZoneMart(spark, raw, zones, lake)
+    stored.create()
+    with stopped_at(Table, "apply"):
+        stored.repair(second)
+    for delivery, changes in ((first, ["delete", "insert", "insert"]), (second, ["delete", "update"])):
+        assert [change for (change,) in tuples(stored.repair(delivery), "change")] == changes
+        assert tuples(stored.mart.read()) == tuples(zone_mart(event_rows(corrected_log(raw, winning_updates(delivery))), zones))
+    assert stored.repair(first).isEmpty()
 
 
 def test_suggestions_published_twice_change_once(spark, lake):
@@ -189,12 +210,13 @@ def test_a_late_message_in_a_stopped_load_splits_a_home(spark, tmp_path, lake, z
     april, columns = DayRange.parse("2022-04-01..2022-04-30"), ["user_id", "home_city", "travel_array"]
     job.load(april)
     assert tuples(job.mart.read(), *columns) == [(1, "Easton", ["Easton"])]
-    with stopped_at(Table, "upsert"):
+    with stopped_at(Journal, "upsert", call=2):
         job.load(MAY_2)
     job.load(MAY_1)
     job.load(april)
     assert job.loaded() == [april, MAY_1, MAY_2]
     assert tuples(job.mart.read(), *columns) == [(1, None, ["Easton", "Weston", "Easton"]), (2, None, ["Easton"])]
+    assert tuples(spark.read.parquet(f"{job.mart.path}/changes/batch=2"), "user_id") == [(2,)]
 
 
 def test_audience_summaries_take_late_and_repeated_loads(spark, tmp_path, lake, zones):

@@ -158,6 +158,25 @@ def test_a_failed_mart_stops_the_run_and_a_restart_finishes_it(spark, run, finis
     assert [stored(spark, run, mart) for mart in MARTS] == [stored(spark, finished, mart) for mart in MARTS]
 
 
+@pytest.mark.parametrize("write, users", [(1, 2), (2, 3)], ids=["while building", "while swapping"])
+def test_a_failed_rerun_leaves_a_mart_published(spark, run, write, users):
+    marts.build_marts(spark, run, ["user_mart"])
+    write_day_folders(Path(run.source), [message(20, 3, "2022-05-20")])
+    with stopped_at(marts, "write_sorted", call=write, after_it=True):
+        marts.build_marts(spark, run, ["user_mart"])
+    assert len(stored(spark, run, "user_mart")) == users
+    marts.build_marts(spark, run, ["user_mart"])
+    assert len(stored(spark, run, "user_mart")) == 3 and files_under(run.target) == files_under(run.path("user_mart"))
+
+
+def test_a_backfill_reads_overlapping_windows_once(spark, run, finished, monkeypatch):
+    read, read_log = [], marts.read_log
+    monkeypatch.setattr(marts, "read_log", lambda *arguments: read.append(str(arguments[-1])) or read_log(*arguments))
+    _, latest = marts.backfill(spark, [date(2022, 5, 30), RUN_DATE], 30, run.source, run.city_file, run.target)
+    assert read == ["2022-05-01..2022-05-31"]
+    assert [stored(spark, latest, mart) for mart in MARTS] == [stored(spark, finished, mart) for mart in MARTS]
+
+
 def test_only_one_run_writes_to_a_target(spark, run):
     with exclusive_run(spark, run.target), pytest.raises(TargetBusyError):
         marts.run_daily(spark, run)
