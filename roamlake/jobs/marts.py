@@ -24,7 +24,7 @@ from roamlake.plans.zone_mart import ZONE_MART_SCHEMA, zone_mart, zone_mart_of_z
 from roamlake.scratch import materialize, scratch_scope
 from roamlake.session import concurrently
 from roamlake.sources.event_log import read_log
-from roamlake.sources.files import Location, OwnedLocation
+from roamlake.sources.files import Location
 from roamlake.sources.folders import folder_values, read_table, write_folders, write_sorted
 
 PUBLISHED_MARKER = "_PUBLISHED"
@@ -136,10 +136,16 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return (Location(spark, path) / PUBLISHED_MARKER).exists()
 
 
-def _draft_of(path: str) -> str:
-    """Where the next version of a mart is built. Readers of the folders around it skip such a name."""
+def _drafts(spark: SparkSession, path: str) -> Location:
+    """Where the next versions of a mart are built. Readers of the folders around it skip such a name."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_draft-{name.replace('=', '-')}"
+    return Location(spark, f"{parent}/_drafts-{name.replace('=', '-')}")
+
+
+def _draft_paths(spark: SparkSession, path: str) -> list[str]:
+    """The drafts that are under way or that stopped runs have left, the newest first."""
+    drafts = _drafts(spark, path)
+    return [f"{drafts.path}/{name}" for name in reversed(drafts.names())]
 
 
 def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
@@ -147,7 +153,7 @@ def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
 
     One that was never written completely raises ``NotPublishedError``.
     """
-    for folder in (path, _draft_of(path)):
+    for folder in (path, *_draft_paths(spark, path)):
         if is_published(spark, folder):
             return read_table(spark, folder, _MARTS[mart].schema)
     raise NotPublishedError(path)
@@ -164,15 +170,16 @@ def _events(spark: SparkSession, source: str, days: DayRange, rules: MartRules)
 
 def _replace(mart: _Mart, rows: DataFrame, path: str) -> None:
     """Publish rows so that, once a version has been published, a complete one can be read at every moment."""
-    spark, draft = rows.sparkSession, _draft_of(path)
+    spark = rows.sparkSession
     if not is_published(spark, path):
-        if not is_published(spark, draft):
-            return mart.publish(rows, path)
-        mart.publish(read_table(spark, draft, mart.schema), path)
-    mart.publish(rows, draft)
-    just_written = OwnedLocation(spark, draft)
-    mart.publish(read_table(spark, draft, mart.schema), path)
-    just_written.remove()
+        return mart.publish(rows, path)
+    draft = _drafts(spark, path).new_folder(f"{len(_draft_paths(spark, path)):06d}")
+    try:
+        mart.publish(rows, draft.path)
+        mart.publish(read_table(spark, draft.path, mart.schema), path)
+    finally:
+        if is_published(spark, path):
+            draft.remove()
 
 
 def _publish(
@@ -202,7 +209,8 @@ def _publish_past_runs(spark: SparkSession, due: Mapping[MartRun, Sequence[str]]
         staged = None
         if len(spans) < len(due):
             like = next(iter(due))
-            events = functools.reduce(DataFrame.union, [_events(spark, like.source, days, like.rules) for days in spans])
+            parts = [_events(spark, like.source, days, like.rules) for days in spans]
+            events = functools.reduce(DataFrame.union, parts)
             staged = materialize(zones.assign(distinct_events(events)).sortWithinPartitions("date"))
         concurrently(
             spark,
@@ -255,7 +263,7 @@ def backfill(
 def rebuild_stored_marts(
     spark: SparkSession, dates: Collection[date], source: str, zones: Zones, target: str, rules: MartRules
 ) -> None:
-    """Rebuild every mart under the target, finished or not, that saw one of the dates. The caller holds the target."""
+    """Rebuild every mart and draft, finished or not, that saw one of the dates. The caller holds the target."""
     due: dict[MartRun, list[str]] = {}
     for mart in MARTS:
         for run_date in folder_values(spark, f"{target}/{mart}", "run_date"):
@@ -264,6 +272,10 @@ def rebuild_stored_marts(
                 if any(day in run.days for day in dates):
                     due.setdefault(run, []).append(mart)
     _publish_past_runs(spark, due, zones)
+    for run, marts in due.items():
+        for mart in marts:
+            for draft in _draft_paths(spark, run.path(mart)):
+                _MARTS[mart].publish(read_mart(spark, run.path(mart), mart), draft)
 
 
 def control_totals(spark: SparkSession, runs: Iterable[MartRun]) -> DataFrame:

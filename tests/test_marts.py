@@ -166,7 +166,8 @@ def test_a_failed_rerun_leaves_a_mart_published(spark, run, write, users):
         marts.build_marts(spark, run, ["user_mart"])
     assert len(stored(spark, run, "user_mart")) == users
     marts.build_marts(spark, run, ["user_mart"])
-    assert len(stored(spark, run, "user_mart")) == 3 and files_under(run.target) == files_under(run.path("user_mart"))
+    assert len(stored(spark, run, "user_mart")) == spark.read.parquet(f"{run.target}/user_mart").count() == 3
+    assert len(list(Path(run.target).rglob("_drafts*/*"))) == write - 1
 
 
 def test_a_backfill_reads_overlapping_windows_once(spark, run, finished, monkeypatch):
