@@ -27,8 +27,8 @@ from roamlake.plans.friends import NEARBY_KM, nearby_co_subscribers, placed_subs
 from roamlake.plans.positions import last_locations
 from roamlake.scratch import materialize, materialize_all
 
-# A group is crowded in a map cell, as wide as the radius, that holds more members than this.
-CROWD = 100
+# A group is crowded in a map cell that more of its members than this are within reach of.
+CROWD = 200
 # Sets of channels multiply with every split, so groups that still are crowded after so many have their pairs listed.
 MOST_SPLITS = 4
 FOUND = ["user_id", "other_user_id", "distance_km"]
@@ -54,7 +54,7 @@ def _promising_pairs(placed: DataFrame, known: DataFrame, size: int, km: float)
         return nearby_co_subscribers(placed, km)
     members, found = materialize(_with_wanted(members, known, size, km)), []
     for _ in range(MOST_SPLITS):
-        flagged = materialize(lookup_join(Grid(km).place(members), crowds, ["group", "cell"], "left"))
+        flagged = materialize(lookup_join(Grid(2 * km).place(members), crowds, ["group", "cell"], "left"))
         found.append(_all_pairs(flagged.where("count IS NULL"), members, km))
         crowded = lookup_join(flagged, crowds.select("group").distinct(), ["group"], "left_semi")
         crowded = materialize(crowded.withColumn("wanted", F.when(F.col("count").isNotNull(), F.col("wanted"))))
@@ -69,7 +69,8 @@ def _promising_pairs(placed: DataFrame, known: DataFrame, size: int, km: float)
 
 
 def _crowds(members: DataFrame, km: float) -> DataFrame:
-    return materialize(Grid(km).place(members).groupBy("group", "cell").count().where(F.col("count") > CROWD))
+    in_reach = Grid(2 * km).cover(members, km).groupBy("group", "cell").count()
+    return materialize(in_reach.where(F.col("count") > CROWD))
 
 
 def _with_wanted(members: DataFrame, known: DataFrame, size: int, km: float) -> DataFrame:
