@@ -150,7 +150,8 @@ def take_in_log(spark: SparkSession, source, target, days=None, source_number=0)
 @command
 def take_in_cities(spark: SparkSession, run_date, depth, source, cities, target, **rules) -> None:
     """Check a new city file and, unless it is unusable, publish a run date's user mart with it."""
-    if refusal := intake.take_in_city_file(spark, MartRun(run_date, depth, source, cities, target, MartRules(**rules))).refusal:
+    run = MartRun(run_date, depth, source, cities, target, MartRules(**rules))
+    if refusal := intake.take_in_city_file(spark, run).refusal:
         raise SystemExit(refusal)
 
 

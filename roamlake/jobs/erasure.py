@@ -49,7 +49,8 @@ def erase_users(
     with exclusive_run(spark, source), exclusive_run(spark, lake), scratch_scope(spark):
         is_due = F.col("requested_at").isNull() | (F.col("requested_at") <= F.lit(due_by))
         due = requests.where(F.col("user_id").isNotNull() & is_due).distinct()
-        users, number, stored = materialize(due.select("user_id").distinct()), len(record.batches()), log_table(spark, source)
+        users, stored = materialize(due.select("user_id").distinct()), log_table(spark, source)
+        number = len(record.batches())
         affected = materialize(_marked_log(stored.read_for_update(), users).where("goes OR addressed").drop("event"))
         dates = Location(spark, f"{record.path}/_dates/{number}")
         for day in stored.folders_of(affected):

@@ -6,7 +6,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
 from roamlake.jobs.dimensions import city_table, set_aside_cities

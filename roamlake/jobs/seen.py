@@ -60,6 +60,7 @@ class SeenEvents:
         return matched.where("day BETWEEN first_day AND last_day").select(self._ledger.columns[:-2])
 
     def _inside(self, boxes: Sequence[Box], before: int) -> DataFrame:
-        spans = [(int(number), DayRange.parse(span)) for number, span in (name.split("_") for name in self._spans.names())]
-        numbers = {number for number, span in spans if number < before and any(span.overlaps(box.days) for box in boxes)}
+        spans = (name.split("_") for name in self._spans.names())
+        near = {int(number) for number, span in spans if any(box.days.overlaps(DayRange.parse(span)) for box in boxes)}
+        numbers = [number for number in near if number < before]
         return self._ledger.read(sorted(numbers)).where(in_boxes(boxes, by_day=True)).drop("batch")

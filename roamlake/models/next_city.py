@@ -77,7 +77,8 @@ def next_city_predictions(visits: DataFrame, zones: Zones, run_date: date) -> Da
     usual = first_per_group(shares, ["from_zone"], [-F.col("share"), "candidate"])
     choices = _choices(steps, usual.select("from_zone", F.col("candidate").alias("usual")), zones)
     features = _features()
-    cases = materialize(lookup_join(materialize(choices), shares, ["from_zone", "candidate"], "left").withColumns(features))
+    weighed = lookup_join(materialize(choices), shares, ["from_zone", "candidate"], "left")
+    cases = materialize(weighed.withColumns(features))
     probability = learn_probability(cases.where(is_known), list(features), "chosen")
     scored = cases.where(~is_known).select(
         "user_id",

@@ -88,7 +88,8 @@ def _best_within_depth(
 
     No channel further down can score more than one that had the last weight read from every list.
     """
-    interests = users.select("user_id", "depth", F.posexplode("factors").alias("topic", "interest")).where("interest > 0")
+    topics = F.posexplode("factors").alias("topic", "interest")
+    interests = users.select("user_id", "depth", topics).where("interest > 0")
     wanted = interests.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
     read = materialize(lookup_join(wanted, lists, ["topic", "rank"]))
     offer = ["user_id", "channel_id"]

@@ -52,8 +52,8 @@ def audiences_within(spots: DataFrame, places: DataFrame, km: float) -> DataFram
 
 def _clump(degrees: float) -> Column:
     """The corner of a position's square with this side; a side of 0 leaves each position on its own."""
-    corner = [(F.floor(F.col(name) / degrees) * degrees if degrees else F.col(name)).alias(name) for name in ("lat", "lon")]
-    return F.struct(*corner).alias("clump")
+    lat, lon = (F.floor(F.col(name) / degrees) * degrees if degrees else F.col(name) for name in ("lat", "lon"))
+    return F.struct(lat.alias("lat"), lon.alias("lon")).alias("clump")
 
 
 def _clumps(sites: DataFrame, degrees: float) -> DataFrame:
@@ -71,11 +71,13 @@ def _tallies(pairs: DataFrame, km: float) -> DataFrame:
     A row without a vector stands for spots that are in range of the whole clump.
     """
     is_held, clump = F.col("x").isNull() | holds_other_box(km), ["clump", "sites"]
-    spans = [F.sum("events").alias("events"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    days = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    spans = [F.sum("events").alias("events"), *days]
     on_rim = F.count("x").over(Window.partitionBy("clump", "user_id")) > 0
     return (
         pairs.where(F.col("x").isNull() | touches_other_box(km))
-        .withColumns({axis: F.when(~is_held, F.col(axis)) for axis in AXES} | {name: F.col(f"other_{name}") for name in clump})
+        .withColumns({axis: F.when(~is_held, F.col(axis)) for axis in AXES})
+        .withColumns({name: F.col(f"other_{name}") for name in clump})
         .groupBy(*clump, "user_id", *AXES)
         .agg(*spans)
         .withColumn("user_id", F.when(on_rim, F.col("user_id")))

@@ -48,7 +48,7 @@ def clean_cities(rows: DataFrame) -> DataFrame:
 
 
 def count_cities(rows: DataFrame) -> tuple[int, int, int]:
-    """How many cities the rows of a city file yield, how many rows are rejected, and how many cities lack a time zone."""
+    """For the rows of a city file, the numbers of cities, of rejected rows and of cities without a time zone."""
     kinds = clean_cities(rows).selectExpr("true AS is_city", "timezone IS NULL AS lacks_zone")
     tallied = kinds.union(rejected_cities(rows).selectExpr("false", "false"))
     return tuple(tallied.selectExpr("count_if(is_city)", "count_if(NOT is_city)", "count_if(lacks_zone)").first())
@@ -130,10 +130,10 @@ class Zones:
 
     @cached_property
     def _by_distance(self) -> Column:
-        listed = json.dumps([{"id": city.city_id, "lat": city.city_lat, "lon": city.city_lon} for city in self._centres])
-        centres = F.from_json(F.lit(listed), "array<struct<id: bigint, lat: double, lon: double>>")
-        measured = F.transform(centres, lambda to: F.struct(haversine_km("lat", "lon", to.lat, to.lon), to.id.alias("id")))
-        return F.array_min(measured)["id"]
+        listed = [{"id": city.city_id, "lat": city.city_lat, "lon": city.city_lon} for city in self._centres]
+        centres = F.from_json(F.lit(json.dumps(listed)), "array<struct<id: bigint, lat: double, lon: double>>")
+        measured = F.transform(centres, lambda to: F.struct(haversine_km("lat", "lon", to.lat, to.lon), to.alias("to")))
+        return F.array_min(measured)["to"]["id"]
 
     def _assign_by_join(self, points: DataFrame) -> DataFrame:
         points, position = materialize(points), ["lat", "lon"]

@@ -30,7 +30,8 @@ def daily_states(events: DataFrame, zones: Zones, run_dates: DayRange, depth: in
     marked = trail.withColumns({"mark": F.struct("zone_id", "date"), "last_ts": F.col("event_ts")})
     measures = {"zone_id": F.min, "last_ts": F.max}
     stretches = materialize(runs(marked, "mark", operator.ne, measures | {"date": F.min}))
-    seen_by = F.sequence(F.greatest("date", F.lit(run_dates.first)), F.least(F.date_add("date", depth - 1), F.lit(filed.last)))
+    last_run = F.least(F.date_add("date", depth - 1), F.lit(run_dates.last))
+    seen_by = F.sequence(F.greatest("date", F.lit(run_dates.first)), last_run)
     repeated = stretches.select(
         "user_id",
         F.explode(seen_by).alias("run_date"),
@@ -52,7 +53,7 @@ def daily_states(events: DataFrame, zones: Zones, run_dates: DayRange, depth: in
 
 
 def periods(states: DataFrame, last_run_date: date) -> DataFrame:
-    """Join consecutive run dates with one state; a period that reaches the last is open. A window sees a user's days."""
+    """Join each user's consecutive run dates with one state. A period that reaches the last date is left open."""
     same_state = Window.partitionBy("user_id", *STATE).orderBy("run_date")
     return (
         states.withColumn("streak", F.col("run_date") - F.row_number().over(same_state))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.parsing import parse_degrees, parse_id, parse_utc_time, trimmed
@@ -57,8 +57,10 @@ def typed_log(delivered: DataFrame) -> DataFrame:
         else:
             typed[name] = value.try_cast(FIELD_TYPES.get(parse, "double"))
         faults[name] = typed[name].isNull() & value.isNotNull()
-    texts = [(F.col(f"event.{name}") if name in kinds else F.lit(None)).cast("string").alias(name) for name in FREE_TEXTS]
-    payload = F.when(F.col("event").isNotNull(), F.struct(*[typed[name].alias(name) for name in PAYLOAD_PARSERS], *texts))
+    for name in FREE_TEXTS:
+        typed[name] = (F.col(f"event.{name}") if name in kinds else F.lit(None)).cast("string")
+    fields = [typed[name].alias(name) for name in (*PAYLOAD_PARSERS, *FREE_TEXTS)]
+    payload = F.when(F.col("event").isNotNull(), F.struct(*fields))
     original = F.when(F.size("bad_fields") > 0, F.struct(*delivered.columns))
     checked = delivered.withColumn("bad_fields", failed_checks(faults))
     return checked.withColumns({"original": original, "event": payload, "lat": typed["lat"], "lon": typed["lon"]})

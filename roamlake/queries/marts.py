@@ -90,7 +90,8 @@ def user_city_history(
 ) -> DataFrame:
     """Each user's current and home city by period: stored for all run dates but the last, which is then merged in."""
     data, is_last = Snapshot(spark, data_dir), F.col("run_date") == run_dates.last
-    states, history = materialize(daily_states(data.rows, data.zones, run_dates, depth)), CityHistory(spark, data.workspace())
+    states = materialize(daily_states(data.rows, data.zones, run_dates, depth))
+    history = CityHistory(spark, data.workspace())
     history.start(states.where(~is_last), run_dates.last - timedelta(days=1))
     history.merge(states.where(is_last), run_dates.last)
     return history.read()

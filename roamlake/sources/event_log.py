@@ -93,7 +93,7 @@ def read_log(spark: SparkSession, source: str, days: DayRange | None = None, sch
 
 
 def read_delivered_log(spark: SparkSession, source: str, days: DayRange | None = None) -> DataFrame:
-    """Like ``read_log`` for a source without ids, with its own types and all its fields. It must lack none of the log's."""
+    """Like ``read_log`` for a source without ids: all its fields in its own types. It must lack none of the log's."""
     expected = StructType.fromDDL(UNNUMBERED_LOG_SCHEMA)
     latest = day_folders(spark, source, days or DayRange())[-1:]
     found = _stored_schema(spark.read.option("basePath", source), f"{source}/date={latest[0]}") if latest else None

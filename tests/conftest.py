@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
+        # Any step of any query that would pair all rows of two tables fails.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         # Most generated code runs on a few rows only, so the JVM's optimising compiler would be wasted on it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -21,7 +21,7 @@ SCENARIOS = [
     ([f"build-mart --mart zone_mart {WINDOW} {INPUTS}"], f"zone_mart/{MART}", 1),
     ([f"extend-user-mart --days 2022-05-01..2022-05-31 {INPUTS}"], "all_time_user_mart/changes", 1),
     (["repair-zone-mart --log {log} --source {updates} --cities {cities}"], "all_time_zone_mart", 1),
-    ([f"extend-city-history --run-date 2022-05-31 --source {{marts}}/user_mart/{MART}"], "user_city_history/changes", 1),
+    (["extend-city-history --run-date 2022-05-31 --source {marts}/user_mart/" + MART], "user_city_history/changes", 1),
     ([f"publish-suggestions --source {{marts}}/friend_mart/{MART}"], "current_suggestions", 1),
     (["take-in-log --source {log}", "compact-log --target {target}/raw", f"erase-users {ERASURE}"], "raw", 3),
     ([f"take-in-cities {WINDOW} {INPUTS}"], "cities", 3),

@@ -175,7 +175,8 @@ def test_updates_merge_in_any_order_and_after_a_stop(spark, tmp_path, source, la
 def test_repairs_equal_a_rebuild_through_stops_overlaps_and_repeats(spark, tmp_path, source, lake, zones):
     # The first delivery empties the May part of a week that began in April, and the second moves a registration.
     first = [update(5, "2022-06-02", message(1, 1, "2022-04-30")), update(6, "2022-06-02", message(8, 1, "2022-05-20"))]
-    second = [*first, update(7, "2022-06-03", EVENTS[0], deleted=True), update(4, "2022-06-01", message(8, 1, "2022-03-01"))]
+    outdated = update(4, "2022-06-01", message(8, 1, "2022-03-01"))
+    second = [*first, update(7, "2022-06-03", EVENTS[0], deleted=True), outdated]
     first, second = (
         read_updates(spark, write_rows(tmp_path / f"{number}.parquet", "event_updates", rows))
         for number, rows in enumerate([first, second])
@@ -187,7 +188,8 @@ def test_repairs_equal_a_rebuild_through_stops_overlaps_and_repeats(spark, tmp_p
         stored.repair(second)
     for delivery, changes in ((first, ["delete", "insert", "insert"]), (second, ["delete", "update"])):
         assert [change for (change,) in tuples(stored.repair(delivery), "change")] == changes
-        assert tuples(stored.mart.read()) == tuples(zone_mart(event_rows(corrected_log(raw, winning_updates(delivery))), zones))
+        corrected = event_rows(corrected_log(raw, winning_updates(delivery)))
+        assert tuples(stored.mart.read()) == tuples(zone_mart(corrected, zones))
     assert stored.repair(first).isEmpty()
 
 

@@ -77,7 +77,8 @@ def test_acceptance_scores_rank_well_among_hundreds_of_conversions(spark, tmp_pa
             events.append(message(len(events), one, f"2022-0{month + 1}-15", None, to=other))
     scores = QUERIES["friend_acceptance_model"](spark, write_tables(tmp_path, events)).toArrow()
     converted, probability = scores["converted"].to_numpy(), scores["probability"].to_numpy()
-    assert min(converted.sum(), (~converted).sum()) >= 100 and brute_force.area_under_roc(converted, probability) >= 0.65
+    assert min(converted.sum(), (~converted).sum()) >= 100
+    assert brute_force.area_under_roc(converted, probability) >= 0.65
 
 
 @pytest.fixture

@@ -170,12 +170,15 @@ def test_a_return_to_the_same_point_and_a_late_reply_raise_alerts(spark, tmp_pat
     assert tuples(alerts, "user_id", "alert_ts") == list(enumerate(times, start=1))
 
 
-@pytest.mark.parametrize("kind", [VisitStream, ReactionMatchStream, NearbyAlertStream, FriendMartStream, CorrectedCounts])
+@pytest.mark.parametrize(
+    "kind", [VisitStream, ReactionMatchStream, NearbyAlertStream, FriendMartStream, CorrectedCounts]
+)
 def test_a_very_late_row_does_not_read_more_of_a_larger_history(spark, tmp_path, monkeypatch, configure, kind):
     # A lookup reads a page of each file, so both histories are written by the same number of tasks.
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setitem(pruning.SMALL_PAGES, "parquet.page.row.count.limit", "50")
-    zones, late = Snapshot(spark, write_tables(tmp_path / "tables")).zones, message(-1, 7, "2022-04-01", (0.7, 0.0), to=6)
+    zones = Snapshot(spark, write_tables(tmp_path / "tables")).zones
+    late = message(-1, 7, "2022-04-01", (0.7, 0.0), to=6)
 
     def with_history(users: int) -> StreamJob:
         """Pairs of friends who live apart, write every ten days, and all follow one channel."""

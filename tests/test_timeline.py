@@ -89,7 +89,7 @@ def test_a_burst_of_events_with_one_time_is_spread_over_tasks(spark, configure,
     configure({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     start, burst = utc("2022-05-01 12:30"), 8_000
     events = [message(number, 0, start, WESTON if number % 1_000 == 7 else EASTON) for number in range(burst)]
-    events += [message(number, number % 500, start + timedelta(seconds=number - 10_000)) for number in range(burst, 3 * burst)]
+    events += [message(n, n % 500, start + timedelta(seconds=n - 10_000)) for n in range(burst, 3 * burst)]
     tables = write_tables(tmp_path, events)
     with metered(spark, tmp_path / "log") as work:
         assert_same_table(QUERIES[name](spark, tables), run_definition(name, tables))

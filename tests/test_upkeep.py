@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import math
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -39,7 +40,8 @@ MAY_1, MAY_2, MAY_3, MAY_31 = (date(2022, 5, day) for day in (1, 2, 3, 31))
 
 
 def test_a_log_with_text_times_and_no_ids_is_taken_in(spark, tmp_path):
-    events = [message(1, 1, "2022-05-01"), *[message(1, 2, "2022-05-01", (math.nan, 0.0))] * 3, message(2, 3, "2022-05-02")]
+    copies = [message(1, 2, "2022-05-01", (math.nan, 0.0))] * 3
+    events = [message(1, 1, "2022-05-01"), *copies, message(2, 3, "2022-05-02")]
     raw, lake = read_log(spark, write_day_folders(tmp_path / "log", events)).drop("event_id"), str(tmp_path / "lake")
 
     def take_in(name: str, second_time: str, days: DayRange | None = None) -> list[tuple]:
@@ -47,11 +49,13 @@ def test_a_log_with_text_times_and_no_ids_is_taken_in(spark, tmp_path):
         delivered = raw.withColumn("event", F.col("event").withField("message_ts", time))
         delivered.write.parquet(str(tmp_path / name), partitionBy="date")
         take_in_log(spark, str(tmp_path / name), lake, days)
-        return tuples(event_rows(spark.read.parquet(f"{lake}/raw"), "copies"), "user_id", "event_ts", "copies", "event_id")
+        stored = event_rows(spark.read.parquet(f"{lake}/raw"), "copies")
+        return tuples(stored, "user_id", "event_ts", "copies", "event_id")
 
     first = take_in("first", "noon")
-    assert [row[:3] for row in first] == [(user, utc("2022-05-01 12:00:00.5"), copies) for user, copies in ((1, 1), (2, 3))]
-    assert tuples(spark.read.parquet(f"{lake}/raw_faulty"), "event.message_ts", "bad_fields") == [("noon", ["message_ts"])]
+    noon, faulty = utc("2022-05-01 12:00:00.5"), spark.read.parquet(f"{lake}/raw_faulty")
+    assert [row[:3] for row in first] == [(1, noon, 1), (2, noon, 3)]
+    assert tuples(faulty, "event.message_ts", "bad_fields") == [("noon", ["message_ts"])]
     corrected = take_in("corrected", "2022-05-02 12:00:00", DayRange(MAY_2, MAY_2))
     assert corrected[:2] == first and len({row[-1] for row in corrected}) == 3
     assert spark.read.parquet(f"{lake}/raw_faulty").isEmpty() and read_log(spark, f"{lake}/raw").count() == 3
@@ -93,7 +97,8 @@ def test_compaction_sizes_the_files_survives_a_stop_and_skips_compact_folders(sp
     assert 1 < len(sizes) <= math.ceil(2 * sum(sizes) / target) and max(sizes) < 2 * target
 
     untouched = files_under(tmp_path / "date=2022-05-01")
-    pq.write_table(pq.read_table(next(iter(files_under(tmp_path / "date=2022-05-02"))), partitioning=None), tmp_path / "date=2022-05-02/again.parquet")
+    [file] = files_under(tmp_path / "date=2022-05-02")
+    shutil.copy(file, tmp_path / "date=2022-05-02" / "again.parquet")
     assert [compact_log(spark, path, target) for _ in range(2)] == [["2022-05-02"], []]
     assert files_under(tmp_path / "date=2022-05-01") == untouched and tuples(read_log(spark, path)) == expected
 
@@ -127,18 +132,20 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, tmp_path):
     layers.load_days(spark, source, lake, DayRange())
     for each in (run, dataclasses.replace(run, depth=1)):
         marts.build_marts(spark, each, ["user_mart"])
-    untouched = {file: time for file, time in files_under(lake).items() if "2022-05-03" in file and "depth=30" not in file}
+    of_last_day = {file: time for file, time in files_under(lake).items() if "2022-05-03" in file}
+    untouched = {file: time for file, time in of_last_day.items() if "depth=30" not in file}
     asked = [(1, erased, None), (1, erased, None), (2, 2, utc("2022-06-01 00:01")), (3, None, None)]
     arguments = (frame(spark, erasure.REQUEST_SCHEMA, asked), utc("2022-06-01"), source, cities, lake)
     with stopped_at(erasure, "rebuild_stored_marts"):
         erasure.erase_users(*arguments)
     erasure.erase_users(*arguments)
 
-    assert tuples(read_log(spark, source), "event_id", "event.message_to", "event.message") == [(2, None, None), (3, 1, "stays")]
+    logged = tuples(read_log(spark, source), "event_id", "event.message_to", "event.message")
+    assert logged == [(2, None, None), (3, 1, "stays")]
     assert tuples(layers.detail_layer(spark, lake).read(), "event_id", "message_to") == [(2, None), (3, 1)]
     assert tuples(erasure.carried_out(spark, lake).read(), "request_id", "batch") == [(1, 0)]
     assert len(untouched) == 4 and untouched.items() <= files_under(lake).items()
-    contents = [str(pq.read_table(file, partitioning=None).to_pylist()) for file in files_under(lake) if "/erasures/" not in file]
+    contents = [str(pq.ParquetFile(file).read().to_pylist()) for file in files_under(lake) if "/erasures/" not in file]
     assert not any(str(erased) in text or "made-up" in text for text in contents)
 
 
@@ -156,7 +163,10 @@ def test_stores_after_an_erasure_equal_those_of_a_cleaned_log(result, data_dir,
         """
         return {(store, day): counts for store, day, *counts in sql_rows(statement, folder)}
 
-    rows = [row for row in awkward_data.events() if awkward_data.ERASED.isdisjoint(map((row["event"] or {}).get, ["user", "message_from"]))]
+    def stays(row: dict) -> bool:
+        return awkward_data.ERASED.isdisjoint(map((row["event"] or {}).get, ["user", "message_from"]))
+
+    rows = filter(stays, awkward_data.events())
     before, after = totals(data_dir), totals(write_tables(tmp_path, map(cleaned, rows), awkward_data.CITIES))
     expected = sorted((*key, counts[0], *after.get(key, (0, 0))) for key, counts in before.items())
     assert [row for row in tuples(result) if row[1] != date(2022, 6, 30)] == expected and before != after
