@@ -23,7 +23,8 @@ SHINGLES_PER_STEP = 256
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The upper half of factor * x + addend, modulo 2 ** 64, is a strongly universal hash of a 32-bit x.
 FACTORS, ADDENDS = (
-    np.array([xxhash.xxh64_intdigest(name, seed) for seed in range(HASHES)], np.uint64) for name in (b"factor", b"addend")
+    np.array([xxhash.xxh64_intdigest(name, seed) for seed in range(HASHES)], np.uint64)
+    for name in (b"factor", b"addend")
 )
 
 
@@ -60,7 +61,8 @@ def sketch(similarity: Similarity) -> Column:
         hashes = shingle_hashes(text, similarity.shingle_words)
         return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), signature(hashes).tobytes()
 
-    return per_value(whole_text().cast("binary"), lambda: summarise, "n_shingles bigint, digest binary, signature binary")
+    fields = "n_shingles bigint, digest binary, signature binary"
+    return per_value(whole_text().cast("binary"), lambda: summarise, fields)
 
 
 def shingles(similarity: Similarity) -> Column:

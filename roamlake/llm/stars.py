@@ -44,4 +44,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node with a parent has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1").alias("bent")).where("bent").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1").alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()

@@ -21,8 +21,8 @@ SYLLABLES = {
 }
 # Names that the operators use for their own purposes, and one that needs quoting.
 CLASHING_COLUMNS = (
-    "row doc group digit salt rest count line key lines node other component bucket shingles signature digest slot block"
-    " start bytes origin words lot part number word label shard place tally sketch leader col a.b`c"
+    "row doc group digit salt rest count line key lines node other component bucket shingles signature digest slot"
+    " block start bytes origin words lot part number word label shard place tally sketch leader col a.b`c"
 ).split()
 CLASH = "untouched"
 
@@ -63,7 +63,8 @@ def table(rows: Iterable[Sequence]) -> pa.Table:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], *results: str) -> DataFrame:
     """The rows with all the clashing columns, and with more that are named like these results."""
-    return spark.createDataFrame(table(rows)).withColumns({name: F.lit(CLASH) for name in (*CLASHING_COLUMNS, *results)})
+    clashes = dict.fromkeys([*CLASHING_COLUMNS, *results], F.lit(CLASH))
+    return spark.createDataFrame(table(rows)).withColumns(clashes)
 
 
 def outcome(result: DataFrame, *columns: str) -> list[tuple]:

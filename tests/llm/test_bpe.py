@@ -38,7 +38,8 @@ def library_ids(text, name="byte_bpe_50k"):
 
 
 def test_round_trip(spark):
-    rows = [(1, "a" * 20_001), (2, prose(3_000, "run").replace(" ", "")), (3, "-" * 999 + " " * 999 + "0" * 999), *odd_rows()]
+    long_pieces = ["a" * 20_001, prose(3_000, "run").replace(" ", ""), "-" * 999 + " " * 999 + "0" * 999]
+    rows = [*enumerate(long_pieces), *odd_rows()]
     results = ("token_ids", "n_tokens", "decoded")
     coded = bpe.decode(bpe.encode(documents(spark, rows, *results), vocabulary()), vocabulary())
     expected = [(n, library_ids(text), len(library_ids(text)) // 4, (text or "").encode()) for n, text, *_ in rows]
@@ -54,7 +55,8 @@ def test_stored_tables_take_an_append_and_then_an_edit(spark):
     rows = [(1, "The understa"), (2, None), (3, "spaces  "), (4, "we'l")]
     stored = bpe.encode_revisable(documents(spark, rows), vocabulary())
     longer = bpe.revise(stored, F.concat_ws("", "text", F.lit("lnding more")), vocabulary())
-    for text, ids in outcome(bpe.revise(longer, F.overlay("text", F.lit("é "), 3, 1), vocabulary()), "text", "token_ids"):
+    edited = bpe.revise(longer, F.overlay("text", F.lit("é "), 3, 1), vocabulary())
+    for text, ids in outcome(edited, "text", "token_ids"):
         assert text[2] == "é" and text.endswith("more") and ids == library_ids(text)
 
 
@@ -76,7 +78,12 @@ def test_revising_equals_encoding_afresh(head, removed, inserted, tail):
 def test_only_changed_prefixes_are_solved(monkeypatch):
     text, solved, extend = f"{prose(200, 'head')} middle {prose(200, 'tail')}", [], encoder().extend
     _, table = encoder().revise("", b"", text)
-    monkeypatch.setattr(encoder(), "extend", lambda piece, last: solved.append(piece[len(last) :]) or extend(piece, last))
+
+    def watched(piece, last):
+        solved.append(piece[len(last) :])
+        return extend(piece, last)
+
+    monkeypatch.setattr(encoder(), "extend", watched)
     encoder().revise(text, table, text + "xy")
     encoder().revise(text, table, text.replace("middle", "midday"))
     assert b"".join(solved) == b"xyay"

@@ -52,10 +52,11 @@ def test_sources_come_near_their_targets(spark):
 
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark, configure):
     docs = documents(spark, corpus(), "copies")
-    weights = spark.createDataFrame([("a", 1.0), ("src10", 1.0), ("b", 0.0), (None, 3.0)], "source string, weight double")
+    weights = spark.createDataFrame([("a", 1), ("src10", 1), ("b", 0), (None, 3)], "source string, weight int")
     planned = outcome(with_copies(docs, weights), "doc_id", "text", "source", "copies")
     assert {source for *_, source, copies in planned if copies} == {"a", "src10", None}
-    assert Counter(outcome(with_copies(docs, weights, seed=1), "doc_id", "text", "source", "copies")) != Counter(planned)
+    redrawn = outcome(with_copies(docs, weights, seed=1), "doc_id", "text", "source", "copies")
+    assert Counter(redrawn) != Counter(planned)
     configure({"spark.sql.shuffle.partitions": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     mixed = mix(docs.repartition(5), weights)
     assert mixed.columns == docs.columns

@@ -30,7 +30,7 @@ def compared_in_pairs(rows, similarity):
     sets = [shingle_set(text, similarity.shingle_words) for _, text, *_ in rows]
     pairs = itertools.combinations([number for number, each in enumerate(sets) if each], 2)
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in pairs}
-    links = [(a, b) for (a, b), n in shared.items() if 100 * n >= similarity.percent * (len(sets[a]) + len(sets[b]) - n)]
+    links = [(a, b) for (a, b), n in shared.items() if 100 * n >= similarity.percent * len(sets[a] | sets[b])]
     for number, group in reachable(range(len(rows)), links).items():
         least = min({rows[member][0] for member in group} - {None}, default=None)
         yield rows[number][0], len(sets[number]), least, rows[number][0] == least
@@ -48,7 +48,8 @@ def corpus():
     texts += [" ".join(ribbon[start : start + 100]) for start in range(0, 300, 6)]
     texts += [f"{prose(60, 'passage')} {prose(chance.randint(3, 25), number, 'de')}" for number in range(80)]
     texts += [prose(count, seed) for seed, counts in (("on", (102, 87)), ("under", (102, 86))) for count in counts]
-    texts += ["Two words", "two\tWORDS", "words two", "two", "la la la la", "la la la", "É", "é", *[prose(50, "copy")] * 40]
+    texts += ["Two words", "two\tWORDS", "words two", "two", "la la la la", "la la la", "É", "é"]
+    texts += [prose(50, "copy")] * 40
     chance.shuffle(texts)
     return [*enumerate(texts), *odd_rows(), (None, "two words")]
 
@@ -57,7 +58,12 @@ def corpus():
 def checked_pairs(monkeypatch):
     """How many pairs each step hands in for confirmation."""
     counts, confirm = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: counts.append(pairs.count()) or confirm(pairs, *rest))
+
+    def watched(pairs, *tables):
+        counts.append(pairs.count())
+        return confirm(pairs, *tables)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", watched)
     return counts
 
 
@@ -72,7 +78,8 @@ def test_one_row_of_a_crowd_stays_and_its_pairs_are_not_listed(spark, checked_pa
     chance, base = random.Random(6), words(200, "base")
     crowd = [(number, edited(base, 1, chance)) for number in range(1_000, 2_000)]
     strays = [(number, edited(base, 14, chance)) for number in range(100)]
-    stayed = outcome(near_dedup.drop_near_copies(documents(spark, crowd * 2 + strays + odd_rows(), "kept")), "doc_id", "text")
+    docs = documents(spark, crowd * 2 + strays + odd_rows(), "kept")
+    stayed = outcome(near_dedup.drop_near_copies(docs), "doc_id", "text")
     same_rows(stayed, {crowd[0], *strays, *[row[:2] for row in odd_rows()]})
     assert sum(checked_pairs) < 5 * len(crowd)
 

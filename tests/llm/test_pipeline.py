@@ -21,7 +21,8 @@ OPERATOR_RESULTS = ("score", "n_lines", "kept", "size", "copies")
 @pytest.fixture(scope="module")
 def stages(spark):
     """The input and each stage's result."""
-    frames = {"input": documents(spark, CLEAN + WITH_FOOTER + COPIES + UNKNOWN + odd_rows(), "n_chars", *OPERATOR_RESULTS)}
+    rows = CLEAN + WITH_FOOTER + COPIES + UNKNOWN + odd_rows()
+    frames = {"input": documents(spark, rows, "n_chars", *OPERATOR_RESULTS)}
     for name, stage in corpus_pipeline.STAGES:
         frames[name] = materialize(stage(spark, next(reversed(frames.values())), "unused"))
     return frames

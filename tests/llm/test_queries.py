@@ -36,7 +36,8 @@ def remainder(doc, folds):
 def test_equals_its_definition(spark, name):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_folder()}/documents.parquet").create_view("documents")
-        assert_same_table(getattr(queries, name)(spark, sample_folder()), database.sql(definition(name)).to_arrow_table())
+        expected = database.sql(definition(name)).to_arrow_table()
+        assert_same_table(getattr(queries, name)(spark, sample_folder()), expected)
 
 
 def test_secret_spans(spark):

@@ -66,7 +66,9 @@ def test_the_chances_of_all_bytes_add_up_to_one(model):
 def test_learning_pays_on_unseen_text(model):
     text, untrained = prose(3_000, "unseen"), bit_mixer.initial_cells()
     [learned], [averaged] = bits(model, text), bits(model._replace(cells=untrained), text)
-    assert learned < 0.97 * averaged and learned < 0.75 * 8 * len(zlib.compress(text.encode(), 9))
+    # A word takes two bits for its number of syllables, and each of 2.5 syllables is one of twelve.
+    entropy = 3_000 * (2 + 2.5 * math.log2(12))
+    assert learned < 1.05 * entropy < averaged and learned < 0.75 * 8 * len(zlib.compress(text.encode(), 9))
     assert all(bits(model, text[::-1], prose(3_000, "unseen", "fi")[: len(text)]) > 2 * learned)
 
 
@@ -77,7 +79,8 @@ def test_a_score_depends_on_the_text_alone(spark, model, monkeypatch):
     monkeypatch.setattr(context_mixing, "SLICE_BYTES", 10_000)
     for text, score, rate in found:
         [alone] = bits(model, folded(text))
-        assert score < 0 and (score, rate) == pytest.approx((-alone * math.log10(2), alone / (len(folded(text).encode()) + 1)))
+        assert score < 0 and score == pytest.approx(-alone * math.log10(2))
+        assert rate == pytest.approx(alone / (len(folded(text).encode()) + 1))
 
 
 def test_empty_tables(spark):

@@ -32,7 +32,8 @@ def winnowed(text, gram, window):
 
 @pytest.mark.parametrize("gram, window", [(5, 8), (1, 1), (20, 3)])
 def test_equals_brute_force(spark, gram, window):
-    rows = [(count, prose(count, count)) for count in range(1, 60)] + [(70, "tie " * 40), (71, "a B " * 30), *odd_rows()]
+    rows = [(count, prose(count, count)) for count in range(1, 60)]
+    rows += [(70, "tie " * 40), (71, "a B " * 30), *odd_rows()]
     found = outcome(with_fingerprints(documents(spark, rows, "fingerprint"), gram, window), "text", "fingerprint")
     assert len(found) == len(rows)
     for text, marks in found:
@@ -44,7 +45,7 @@ def test_a_shared_passage_of_twelve_words_is_always_found_and_located(spark):
         passage = prose(shared, ("passage", number))
         return shared, f"{prose(9, number, 'de')} {passage} ende", f"{prose(20, number, 'fi')} {passage.upper()} loppu"
 
-    pairs = spark.createDataFrame([pair(number, shared) for number in range(100) for shared in (4, 12)], ["n", "a", "b"])
+    pairs = spark.createDataFrame([pair(seed, shared) for seed in range(100) for shared in (4, 12)], ["n", "a", "b"])
     for shared, ours, theirs in pairs.select("n", fingerprint("a"), fingerprint("b")).collect():
         shifts = {other.position - mark.position for mark in ours for other in theirs if mark.hash == other.hash}
         assert shifts == ({11} if shared == 12 else set())
