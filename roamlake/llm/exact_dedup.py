@@ -20,6 +20,7 @@ from roamlake.session import shuffle_partitions
 
 FIRST_DIGIT_CHARS = 128
 DIGIT_GROWTH = 12
+LONGEST_DIGIT_CHARS = 2**28
 ROWS_PER_SALT = 64
 BRANCH = ["group", "digit", "ended"]
 
@@ -41,7 +42,8 @@ def exact_groups(docs: DataFrame, ignore_case: bool = True, digit_chars: int = F
     )
     settled = []
     while not settled or not open_rows.isEmpty():
-        digits = _next_digits(open_rows, digit_chars * DIGIT_GROWTH ** len(settled), ignore_case, salts)
+        chars = min(digit_chars * DIGIT_GROWTH ** len(settled), LONGEST_DIGIT_CHARS)
+        digits = _next_digits(open_rows, chars, ignore_case, salts)
         branches = materialize(_shared_branches(digits))
         # Only the first pass meets the whole corpus with short digits; later ones have two sides of similar size.
         branches = branches.hint("merge") if settled else broadcast_if_small(branches, F.length("digit"))
