@@ -48,16 +48,17 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = COM
         )
     )
     rare = (
-        lookup_join(rows.select("number", F.explode("others").alias("word")), counts, ["word"], "left")
+        lookup_join(rows.select("number", F.explode("others").alias("word")), counts, ["word"])
         .groupBy("number")
-        .agg(F.count("count").alias("rare"), F.sum(F.log10(F.zeroifnull("count") + PSEUDO_COUNT)).alias("rare_logs"))
+        .agg(F.count("count").alias("rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_logs"))
     )
-    tokens = F.col("words") + 1
-    logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(ends + PSEUDO_COUNT)
+    tokens, known = F.col("words") + 1, F.col("common") + F.zeroifnull("rare")
+    unknown_logs = (F.col("words") - known) * math.log10(PSEUDO_COUNT)
+    logs = F.col("common_logs") + F.zeroifnull("rare_logs") + unknown_logs + math.log10(ends + PSEUDO_COUNT)
     return rows.join(rare, "number", "left").select(
         "row.*",
         tokens.alias("n_tokens"),
-        (F.col("common") + F.zeroifnull("rare") + min(ends, 1)).alias("n_known"),
+        (known + min(ends, 1)).alias("n_known"),
         F.lit(words + ends).cast("bigint").alias("train_tokens"),
         (logs - tokens * math.log10(mass)).alias("base_score"),
     )
@@ -105,4 +106,5 @@ def _common_word_tallies(common: pa.Table) -> Column:
         others = pa.ListArray.from_arrays(np.append(0, np.cumsum(totals - found)), words.filter(places.is_null()))
         return pa.StructArray.from_arrays([totals, found, sums, others], ["words", "common", "common_logs", "others"])
 
-    return per_slice(whole_text(), lambda: tally, "words bigint, common bigint, common_logs double, others array<string>")
+    fields = "words bigint, common bigint, common_logs double, others array<string>"
+    return per_slice(whole_text(), lambda: tally, fields)
