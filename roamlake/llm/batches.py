@@ -5,31 +5,56 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from roamlake.llm.columns import whole_text
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
 SLICE_BYTES = 4 << 20
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 400_000
 MEMO_KEY_LENGTH = 64
 
 
-def slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: Spark's own would have each worker and the JVM hold hundreds of MB."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The same values in order, in non-empty arrays of at most ``SLICE_BYTES`` or else of one value."""
     for array in arrays:
         if len(array) > 1 and array.nbytes > SLICE_BYTES:
-            yield from slices([array[: len(array) // 2], array[len(array) // 2 :]])
+            yield from _slices([array[: len(array) // 2], array[len(array) // 2 :]])
         elif len(array):
             yield array
 
 
+def map_texts(
+    docs: DataFrame, summarise: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that a function makes of each task's slices of texts, null ones being empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from summarise(_slices(batch.column(0) for batch in batches))
+        pa.default_memory_pool().release_unused()
+
+    _ask_for_small_batches(docs.sparkSession)
+    return docs.select(whole_text().alias("text")).mapInArrow(run, schema)
+
+
 def per_slice(column: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
     """Apply a function of arrays, which ``prepare`` makes once per task."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(prepare(), slices(batches))
+        yield from map(prepare(), _slices(batches))
+        pa.default_memory_pool().release_unused()
 
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)
 
 

@@ -55,22 +55,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the bytes that ``token_ids`` stand for as ``decoded``; null gives null, and an unknown id is an error."""
+    return encoded.withColumn("decoded", per_value(F.col("token_ids"), lambda: _decoder(vocabulary), "binary"))
 
-    def prepare() -> Callable[[bytes | None], bytes | None]:
-        by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-        tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-        def joined(ids: bytes | None) -> bytes | None:
-            if not ids:
-                return ids
-            chosen = tokens.take(np.frombuffer(ids, ID_TYPE))
-            if chosen.null_count:
-                raise IndexError("a token id is not in the vocabulary")
-            return chosen.buffers()[2][: chosen.total_values_length].to_pybytes()
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
 
-        return joined
+    def prepare() -> Callable[[str], tuple[bytes, bytes]]:
+        encoder, decoder = PrefixEncoder(vocabulary), _decoder(vocabulary)
+        return lambda text: (ids := encoder.encode(text), decoder(ids))
 
-    return encoded.withColumn("decoded", per_value(F.col("token_ids"), prepare, "binary"))
+    both = per_value(whole_text(), prepare, "token_ids binary, decoded binary")
+    return _counted(docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]}))
 
 
 def encode_revisable(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,13 +87,30 @@ def _revised(
         return lambda change: encoder.revise(**change)
 
     change = F.struct(
-        F.coalesce(old, F.lit("")).alias("old"), as_column(table).alias("table"), F.coalesce(new, F.lit("")).alias("new")
+        F.coalesce(old, F.lit("")).alias("old"),
+        as_column(table).alias("table"),
+        F.coalesce(new, F.lit("")).alias("new"),
     )
     result = per_value(change, prepare, "token_ids binary, last_tokens binary")
     columns = {"token_ids": result["token_ids"], "last_tokens": result["last_tokens"], "text": as_column(new)}
     return _counted(docs.withColumns(columns))
 
 
+def _decoder(vocabulary: Vocabulary) -> Callable[[bytes | None], bytes | None]:
+    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
+    tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+
+    def joined(ids: bytes | None) -> bytes | None:
+        if not ids:
+            return ids
+        chosen = tokens.take(np.frombuffer(ids, ID_TYPE))
+        if chosen.null_count:
+            raise IndexError("a token id is not in the vocabulary")
+        return chosen.buffers()[2][: chosen.total_values_length].to_pybytes()
+
+    return joined
+
+
 def _counted(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("bigint"))
 
@@ -171,7 +184,9 @@ class PrefixEncoder:
         wanted = [self._tokens[each] for each in ids]
         parts = [bytes([byte]) for byte in b"".join(wanted)]
         while merges := [
-            (self._ranks[pair], at) for at, pair in enumerate(map(bytes.__add__, parts, parts[1:])) if pair in self._ranks
+            (self._ranks[pair], at)
+            for at, pair in enumerate(map(bytes.__add__, parts, parts[1:]))
+            if pair in self._ranks
         ]:
             _, at = min(merges)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.llm.batches import SLICE_BYTES, per_slice, slices
+from roamlake.llm.batches import SLICE_BYTES, map_texts, per_slice
 from roamlake.llm.bit_mixer import CONTEXT_BYTES, ORDERS, TABLE_STARTS, code_lengths, initial_cells, learn, slot
 from roamlake.llm.columns import whole_text
 from roamlake.scratch import materialize
@@ -68,12 +68,12 @@ def train(docs: DataFrame) -> MixingModel:
 def gram_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of every ``gram`` in the texts."""
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in slices(batch.column(0) for batch in batches):
+    def count_blocks(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for texts in slices:
             for block in _gram_blocks(texts):
                 yield pa.record_batch(pc.value_counts(block).flatten(), ["gram", "count"])
 
-    per_block = docs.select(whole_text().alias("text")).mapInArrow(count_blocks, "gram bigint, count bigint")
+    per_block = map_texts(docs, count_blocks, "gram bigint, count bigint")
     return per_block.groupBy("gram").agg(F.sum("count").alias("count"))
 
 

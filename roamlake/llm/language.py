@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.llm.batches import per_value, slices
+from roamlake.llm.batches import map_texts, per_value
 from roamlake.llm.ftrl import Ftrl, fit_temperature, softmax
 from roamlake.operators.ranking import top_per_group
 from roamlake.scratch import materialize
@@ -129,14 +129,14 @@ def _has_letter() -> Column:
 
 
 def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_holders(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(FEATURES, np.int64)
-        for texts in slices(batch["text"] for batch in batches):
+        for texts in slices:
             for text in texts.to_pylist():
                 holders[gram_counts(text)[0]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    per_task = docs.select("text").mapInArrow(count_holders, "feature bigint, holders bigint")
+    per_task = map_texts(docs, count_holders, "feature bigint, holders bigint")
     summed = per_task.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(summed["feature"].to_numpy(), summed["holders"].to_numpy(), FEATURES)
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
@@ -165,7 +165,8 @@ def _epoch(examples: DataFrame, idf: np.ndarray, learner: Ftrl, start: np.ndarra
         change = (state - start).ravel()
         return pa.table({"cell": np.flatnonzero(change), "change": change[change != 0]})
 
-    changes = examples.repartition(SHARDS, "shard").groupBy("shard").applyInArrow(learn_shard, "cell long, change float")
+    shards = examples.repartition(SHARDS, "shard").groupBy("shard")
+    changes = shards.applyInArrow(learn_shard, "cell long, change float")
     summed = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
     state = start.copy()
     state.flat[summed["cell"].to_numpy()] += summed["change"].to_numpy() / SHARDS

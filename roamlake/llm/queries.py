@@ -77,9 +77,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each text's number of byte-level tokens, with digests of their ids and of the bytes that these decode to."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(BYTE_VOCABULARY, tokenizer_folder))
-    coded = bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(read_documents(spark, folder), vocabulary)
     return coded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

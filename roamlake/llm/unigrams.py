@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.llm.batches import per_slice, slices
+from roamlake.llm.batches import map_texts, per_slice
 from roamlake.llm.columns import exactly, whole_text
 from roamlake.operators.skew import lookup_join
 from roamlake.scratch import materialize
@@ -67,11 +67,11 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = COM
 def word_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of every ``word`` in the texts."""
 
-    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in slices(batch.column(0) for batch in batches):
+    def count_slices(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for texts in slices:
             yield pa.record_batch(pc.value_counts(_words(texts)[0]).flatten(), ["word", "count"])
 
-    per_slice_counts = docs.select(whole_text().alias("text")).mapInArrow(count_slices, "word string, count bigint")
+    per_slice_counts = map_texts(docs, count_slices, "word string, count bigint")
     return per_slice_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
