@@ -56,7 +56,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text has no tokens. Input columns with these names, or named ``decoded``, give way.
     """
     vocabulary = bpe.read_vocabulary(tokenizer_file(BYTE_VOCABULARY))
-    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(docs, vocabulary)
     return coded.withColumn("round_trip", F.col("decoded") == whole_text().cast("binary")).drop("text", "decoded")
 
 
