@@ -13,7 +13,7 @@ from roamlake.llm import bpe, language, line_dedup, mixing, near_dedup
 from roamlake.llm.columns import whole_text
 from roamlake.llm.documents import read_documents, tokenizer_file
 from roamlake.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS
-from roamlake.scratch import materialize
+from roamlake.scratch import scratch_path, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -72,6 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
