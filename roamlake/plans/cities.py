@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -25,6 +25,7 @@ INLINE_CITY_LIMIT = 200
 COSINE_DOUBT = 1e-14
 
 
+@cache
 def _required_fields() -> dict[str, Column]:
     return {
         "city_id": parse_id("id"),
@@ -40,9 +41,13 @@ def rejected_cities(rows: DataFrame) -> DataFrame:
 
 
 def clean_cities(rows: DataFrame) -> DataFrame:
-    """One typed row per city id. Of several valid rows the least is kept, so the file's order plays no part."""
+    """One typed row per city id. Of several valid rows the least is kept, so the file's order plays no part.
+
+    The list is made by hand, so one task takes all of it and nothing is shuffled.
+    """
     required = _required_fields()
-    typed = rows.withColumns({**required, "timezone": parse_timezone("timezone")}).select(*required, "timezone")
+    fields = required | {"timezone": parse_timezone("timezone")}
+    typed = rows.coalesce(1).select(*[field.alias(name) for name, field in fields.items()])
     order = ["city_name", "city_lat", "city_lon", F.col("timezone").isNull(), "timezone"]
     return first_per_group(typed.dropna(subset=list(required)), ["city_id"], order)
 
@@ -50,7 +55,7 @@ def clean_cities(rows: DataFrame) -> DataFrame:
 def count_cities(rows: DataFrame) -> tuple[int, int, int]:
     """For the rows of a city file, the numbers of cities, of rejected rows and of cities without a time zone."""
     kinds = clean_cities(rows).selectExpr("true AS is_city", "timezone IS NULL AS lacks_zone")
-    tallied = kinds.union(rejected_cities(rows).selectExpr("false", "false"))
+    tallied = kinds.union(rejected_cities(rows).selectExpr("false", "false")).coalesce(1)
     return tuple(tallied.selectExpr("count_if(is_city)", "count_if(NOT is_city)", "count_if(lacks_zone)").first())
 
 
