@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.llm.batches import SLICE_BYTES, map_texts, per_slice
@@ -54,8 +54,13 @@ def score(docs: DataFrame, model: MixingModel) -> DataFrame:
     The end of a text is coded like one more byte, so a null or empty text has a score too. Only the text matters, so
     ids may be null or repeated. An empty table stays empty. Other columns pass through, unless named like a result.
     """
+    return docs.withColumns(score_columns(model))
+
+
+def score_columns(model: MixingModel) -> dict[str, Column]:
+    """The results of ``score`` as expressions on the ``text`` column."""
     bits = per_slice(whole_text(), lambda: model.bits, "double")
-    return docs.withColumns({"score": -math.log10(2) * bits, "bits_per_byte": bits / (F.octet_length(whole_text()) + 1)})
+    return {"score": -math.log10(2) * bits, "bits_per_byte": bits / (F.octet_length(whole_text()) + 1)}
 
 
 def train(docs: DataFrame) -> MixingModel:

@@ -104,5 +104,5 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's log probability by word counts and by context mixing, both learned without a ``held_out`` fifth."""
     docs = read_documents(spark, folder).select("doc_id", in_fold(1, 5).alias("held_out"), "text")
     training = docs.where("NOT held_out")
-    scored = unigrams.unigram_scores(context_mixing.score(docs, context_mixing.train(training)), training)
+    scored = unigrams.unigram_scores(docs, training, **context_mixing.score_columns(context_mixing.train(training)))
     return scored.select("doc_id", "held_out", *unigrams.RESULTS, "score", "bits_per_byte")

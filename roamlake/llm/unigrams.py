@@ -26,12 +26,15 @@ COMMON_WORD_BYTES = 64
 RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
-def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS, **beside: Column
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and ``base_score``.
 
     The tokens of a text are its words, with A to Z in lower case, and one end mark. The score is their log10
     probability under the counts of all ``training`` texts, each raised by a half, with one more type for unknown words.
-    ``common_words`` changes only how much is shuffled.
+    ``common_words`` changes only how much is shuffled. Other scores of the text can be added ``beside`` these, and then
+    share their Python worker.
 
     A null or empty text has the end mark alone, and a long one is read to its end. Every row counts and is returned,
     also with a null or repeated id. Without training rows all scores are 0; an empty table stays empty. Other columns
@@ -40,7 +43,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = COM
     counts, ends = materialize(word_counts(training)), training.count()
     types, words = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     mass = words + ends + PSEUDO_COUNT * (types + bool(ends) + 1)
-    carried = F.struct(*map(exactly, docs.drop("text", *RESULTS).columns))
+    added = [column.alias(name) for name, column in beside.items()]
+    carried = F.struct(*map(exactly, docs.drop("text", *RESULTS, *beside).columns), *added)
     tallies = _common_word_tallies(_common_words(counts, common_words))
     rows = materialize(
         docs.select(carried.alias("row"), tallies.alias("tally")).select(
