@@ -3,7 +3,7 @@
 1. Documents with the same set of shingles become one node, however many they are.
 2. Nodes that agree in a band share a bucket. Each is paired only with the bucket's most central member.
 3. A pair is linked if its signatures agree and its full sets confirm it. Stars turn the links into components.
-4. A bucket that still spans several components may hide a link between two members that are not central. Their sets
+4. If a bucket's other members still span several components, there may be a link between two of them. Their sets
    are searched exactly, with prefix and position filters (Xiao and others, 2008), across components only.
 
 So no bucket is capped and none has its pairs listed, and only documents that share a bucket are shingled twice.
@@ -11,7 +11,7 @@ So no bucket is capped and none has its pairs listed, and only documents that sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.llm import minhash
@@ -22,7 +22,7 @@ from roamlake.llm.stars import star_components
 from roamlake.operators.skew import lookup_join, pair_join
 from roamlake.scratch import materialize, materialize_all
 
-PAIRS_PER_SALT = 256
+PAIRS_PER_SALT = 128
 
 
 def near_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,13 +65,21 @@ def _grouped(docs: DataFrame, carried: list[str], similarity: Similarity) -> Dat
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = _bucket_members(nodes, similarity)
-    sets, pairs = materialize_all(_shingle_sets(docs, nodes, members, similarity), _pairs_with_centres(members))
-    labels = star_components(_confirmed(pairs, nodes, sets, similarity))
-    undecided = _labelled(sets.join(_in_mixed_buckets(members, labels), "node", "left_semi"), labels)
-    missed = materialize(_confirmed(_pairs_across(undecided, similarity), nodes, sets, similarity))
+    involved = materialize(_among(nodes.drop("digest"), members))
+    signatures = involved.select("node", "signature")
+    sets, followers = materialize_all(_shingle_sets(docs, involved, similarity), _with_centres(members))
+    pairs = materialize(followers.select("node", "other").distinct())
+    labels = star_components(_confirmed(pairs, signatures, sets, similarity))
+    undecided = _among(sets, _in_mixed_buckets(followers, labels))
+    further = _pairs_across(_labelled(undecided, labels), similarity)
+    missed = materialize(_confirmed(further, signatures, undecided, similarity))
     return labels if missed.isEmpty() else star_components(labels.union(missed))
 
 
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(materialize(members.select("node").distinct())), "node", "left_semi")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     joined = rows.join(broadcast_if_small(labels), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -84,21 +92,21 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(lookup_join(entries, shared, ["bucket"]))
 
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair the members of a bucket with the one that has the most company in all its buckets together."""
+def _with_centres(members: DataFrame) -> DataFrame:
+    """All members of a bucket but its centre, the ``other``, which has the most company in all its buckets together."""
     ranked = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
     centres = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("other"))
-    return lookup_join(members, materialize(centres), ["bucket"]).where("node != other").select("node", "other").distinct()
+    return lookup_join(members, materialize(centres), ["bucket"]).where("node != other").drop("count")
 
 
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = broadcast_if_small(materialize(nodes.join(members, "node", "left_semi").select("doc", "node")))
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    wanted = broadcast_if_small(nodes.select("doc", "node"))
     texts = look_up(docs.select("doc_id", "text"), document_key(), wanted, lambda found: {"node": found["node"]})
     once = texts.where("node IS NOT NULL").select("node", "text").distinct()
     return once.select("node", minhash.shingles(similarity).alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the stored pairs that pass first on signatures and then on full sets."""
 
     def with_both(candidates: DataFrame, table: DataFrame) -> DataFrame:
@@ -106,16 +114,19 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similarity:
         return lookup_join(half, table.toDF("other", "theirs"), ["other"], "left", PAIRS_PER_SALT, like=candidates)
 
     ours, theirs = F.col("ours"), F.col("theirs")
-    likely = with_both(pairs, nodes.select("node", "signature")).where(minhash.agree(ours, theirs, similarity))
+    likely = with_both(pairs, signatures).where(minhash.agree(ours, theirs, similarity))
     is_linked = similarity.is_reached(F.size(F.array_intersect(ours, theirs)), F.size(ours), F.size(theirs))
     return with_both(materialize(likely.select("node", "other")), sets).where(is_linked).select("node", "other")
 
 
+def _is_mixed() -> Column:
+    return (F.min("component") != F.max("component")).alias("mixed")
+
+
 def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with a node of another component."""
-    spans = _labelled(members, labels).groupBy("bucket").agg(F.expr("min(component) != max(component)").alias("mixed"))
-    inside = lookup_join(members, materialize(spans.where("mixed")), ["bucket"], "left_semi")
-    return broadcast_if_small(materialize(inside.select("node").distinct()))
+    """The members that share a bucket with one of another component."""
+    spans = _labelled(members, labels).groupBy("bucket").agg(_is_mixed())
+    return lookup_join(members, materialize(spans.where("mixed")), ["bucket"], "left_semi")
 
 
 def _pairs_across(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,16 +136,14 @@ def _pairs_across(sets: DataFrame, similarity: Similarity) -> DataFrame:
     on. Under each shingle only the sets outside its largest component look for partners, so a crowd of near copies is
     never joined with itself.
     """
-    entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg(F.count("*").alias("count"), F.expr("min(component) != max(component)").alias("mixed"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    entries = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    spread = entries.groupBy("shingle").agg(F.count("*").alias("count"), _is_mixed())
     shared = lookup_join(entries, materialize(spread.where("mixed")), ["shingle"])
     left, size = F.col("left"), F.col("size")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    prefixes = materialize(
-        shared.select("shingle", "node", "component", "size", F.row_number().over(commonest_first).alias("left")).where(
-            similarity.is_reached(left, size, left)
-        )
-    )
+    ranked = shared.withColumn("left", F.row_number().over(commonest_first)).drop("count", "mixed")
+    prefixes = materialize(ranked.where(similarity.is_reached(left, size, left)))
     crowds = materialize(
         prefixes.groupBy("shingle", "component")
         .agg(F.count("*").alias("count"), F.min("size").alias("size"))
@@ -143,7 +152,8 @@ def _pairs_across(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     is_seeker = (F.col("component") != F.col("crowd")) & similarity.is_reached(left, size, F.col("least_size"))
     seekers = materialize(lookup_join(prefixes, crowds, ["shingle"]).where(is_seeker).select(prefixes.columns))
-    met = pair_join(seekers, prefixes.toDF("shingle", "other", "other_component", "other_size", "other_left"), ["shingle"])
+    partners = prefixes.toDF("shingle", "other", "other_component", "other_size", "other_left")
     is_possible = similarity.is_reached(F.least("left", "other_left"), size, F.col("other_size"))
-    pairs = met.where("component != other_component").where(is_possible)
-    return materialize(pairs.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other").distinct())
+    pairs = pair_join(seekers, partners, ["shingle"], PAIRS_PER_SALT).where("component != other_component")
+    ordered = pairs.where(is_possible).select(F.greatest("node", "other"), F.least("node", "other"))
+    return materialize(ordered.toDF("node", "other").distinct())
