@@ -7,6 +7,7 @@ runs again after a stop.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self.path, self.columns, self._keys = path, StructType.fromDDL(schema).names, ["slot", *keys]
-        self._base = Table(spark, f"{path}/base", Layout.bucketed(f"{schema}, slot int", self._keys))
+        layout = replace(Layout.bucketed(f"{schema}, slot int", self._keys), options=SMALL_PAGES)
+        self._base = Table(spark, f"{path}/base", layout)
         self._changes = Ledger(spark, f"{path}/changes", f"{schema}, slot int, removed boolean", ["slot"])
         self._compactions = Location(spark, f"{path}/_compactions")
 

@@ -9,8 +9,8 @@ import itertools
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from roamlake.sources.folders import (
     values_of,
     write_folders,
 )
-from roamlake.sources.pruning import SMALL_PAGES
 
 BUCKETS = 8
 MANY_FILES = 64
@@ -39,7 +38,7 @@ class Layout:
     """A table's columns, its key, and the column that it has one folder per value of.
 
     If that column is not part of the rows themselves, ``derive`` computes it from the key and it is hidden.
-    A table that ``keeps_replaced`` folders has each change written only once; see ``Table``.
+    A table that ``keeps_replaced`` folders has each change written only once, with these Parquet ``options``.
     """
 
     schema: str
@@ -47,6 +46,7 @@ class Layout:
     folder: str
     derive: Callable[[], Column] | None = None
     keeps_replaced: bool = False
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def bucketed(cls, schema: str, keys: Sequence[str], buckets: int = BUCKETS) -> Layout:
@@ -154,7 +154,7 @@ class Table:
             return self._note_applied(label)
         change = self._pending.new_folder("change")
         writer = folder_writer(self._as_stored(rows), self.layout.folder, self.layout.keys)
-        writer.options(**SMALL_PAGES).parquet(f"{change.path}/rows")
+        writer.options(**self.layout.options).parquet(f"{change.path}/rows")
         steps = {"folders": list(folders), "label": label, "file_bytes": file_bytes, "filled": self._staged(change)}
         plan = change.new_text_file("plan.json", json.dumps(steps))
         self._install(change)
