@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from roamlake.llm.columns import WORD, unused_name, whole_text
 from roamlake.llm.documents import document_key, look_up
 from roamlake.scratch import materialize
+from roamlake.session import shuffle_partitions
 
-# Documents of one source and size are dealt into 2 ** PART_BITS parts, each of which is ranked on its own.
-PART_BITS = 12
 # Decimals make neighbouring documents agree exactly on their common end, in whichever tasks they are.
 COPIES_TYPE = "decimal(16, 12)"
 OFFSET_STEPS = 10**9
@@ -98,6 +97,7 @@ def _ranked(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Add the source's target and the number of its documents that lie ``earlier``, by size and then by lot.
 
     That number is summed on three levels (sizes, parts of a size, documents of a part), so no task sees a whole source.
+    There are about as many parts as tasks. They are ranges of lots, so their number does not change the order.
     """
     stratum, part = ["origin", "words"], ["origin", "words", "part"]
 
@@ -105,8 +105,8 @@ def _ranked(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         window = Window.partitionBy(*keys[:-1]).orderBy(keys[-1])
         return F.sum("count").over(window) - F.col("count")
 
-    lot = F.xxhash64("doc", F.lit(seed))
-    drawn = units.withColumns({"lot": lot, "part": F.shiftright(lot, 64 - PART_BITS)})
+    lot, part_bits = F.xxhash64("doc", F.lit(seed)), shuffle_partitions(units.sparkSession).bit_length()
+    drawn = units.withColumns({"lot": lot, "part": F.shiftright(lot, 64 - part_bits)})
     strata = drawn.groupBy(*stratum).count().select(*stratum, counted_before(stratum).alias("smaller"))
     parts = drawn.groupBy(*part).count().select(*part, counted_before(part).alias("in_earlier_parts"))
     starts = parts.join(strata.join(targets, "origin"), stratum)
