@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roamlake.llm.columns import WORD, unused_name, whole_text
 from roamlake.llm.documents import document_key, look_up
+from roamlake.operators.timeline import Timeline, with_running_sum
 from roamlake.scratch import materialize
 from roamlake.session import shuffle_partitions
 
@@ -24,9 +25,12 @@ OFFSET_STEPS = 10**9
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Give each ``source``, in code point order with null last, the next ``weight`` of a repeating pattern."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(each) for each in pattern]), place % len(pattern))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    # These ids rise with the order but leave gaps between tasks, which a running count closes.
+    sources = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    numbered = with_running_sum(sources, Timeline.of_positions("id", keys=[]), F.lit(1), "place")
+    weight = F.get(F.lit([float(each) for each in pattern]), ((F.col("place") - 1) % len(pattern)).cast("int"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def with_copies(
@@ -71,26 +75,26 @@ def _plan(docs: DataFrame, weights: DataFrame, volume: float, max_copies: int, s
 
 
 def _targets(units: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
-    """Each source's ``source_size`` and ``target``. The windows see one row per source.
+    """Each source's ``source_size`` and ``target``.
 
-    Sources fill up in order of size per weight. Supposing that the first k are full gives a number of words per
-    unit of weight for the others, and the greatest of these numbers is the true one.
+    The words per unit of weight rise in steps: the sources that are full at the present level take what they can, and
+    the rest is shared among the others, until no more become full.
     """
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
-    sources = (
+    sources = materialize(
         units.groupBy("origin")
         .agg(F.sum("words").alias("source_size"))
         .join(positive.agg(F.sum("weight").cast("double").alias("weight")), "origin", "left")
+        .fillna({"weight": 0})
     )
-    room = F.when(F.col("weight").isNotNull(), F.col("source_size") * float(max_copies)).otherwise(0.0)
-    filling = Window.orderBy(room / F.col("weight"), "origin")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = volume * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(room).over(before))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(before))
-    target = F.least(room, F.col("weight") * F.max("level").over(everything))
-    levelled = sources.withColumn("level", F.when(F.col("weight").isNotNull(), F.try_divide(words_left, weight_left)))
-    return levelled.select("origin", "source_size", target.alias("target"))
+    room, weight, level = F.col("source_size") * max_copies, F.col("weight"), 0.0
+    while True:
+        is_full = room <= level * weight
+        words_left = volume * F.sum("source_size") - F.sum(F.when(is_full, room).otherwise(0))
+        raised = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or raised <= level:
+            return sources.select("origin", "source_size", F.least(room, level * weight).alias("target"))
+        level = raised
 
 
 def _ranked(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
