@@ -15,7 +15,6 @@ from roamlake.llm.columns import whole_text
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 << 20
 SLICE_BYTES = 4 << 20
-MEMO_ENTRIES = 400_000
 MEMO_KEY_LENGTH = 64
 
 
@@ -70,16 +69,20 @@ def per_value(column: Column, prepare: Callable[[], Callable], result_type: str)
 
 
 class Memo(dict):
-    """Remembers a function's results for short keys. It starts afresh when full, which bounds its memory."""
+    """Remembers a function's results for at most so many short keys.
 
-    def __init__(self, function: Callable) -> None:
+    When full, it forgets its newest quarter: frequent keys tend to be among the first that it met.
+    """
+
+    def __init__(self, function: Callable, entries: int) -> None:
         super().__init__()
-        self._function = function
+        self._function, self._entries = function, entries
 
     def __missing__(self, key: Hashable) -> object:
         value = self._function(key)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
+        if len(self) >= self._entries:
+            for _ in range(self._entries // 4):
+                self.popitem()
         if len(key) <= MEMO_KEY_LENGTH:
             self[key] = value
         return value

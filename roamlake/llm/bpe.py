@@ -28,6 +28,9 @@ from roamlake.llm.columns import whole_text
 # The customary split of a text into contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
+MEMO_ENTRIES = 170_000
+# Pieces that begin with the same so many bytes share that part of their table.
+HEAD_BYTES = 5
 
 
 class Vocabulary(NamedTuple):
@@ -124,14 +127,15 @@ def _common_start(ours: Sequence, theirs: Sequence) -> int:
 
 
 class PrefixEncoder:
-    """One task's encoder. It remembers the pieces and pairs of tokens that it has met."""
+    """One task's encoder. It remembers the pieces, heads and pairs of tokens that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
         self._tokens = {rank: token for token, rank in vocabulary.ranks.items()}
         self._pattern = regex.compile(vocabulary.pattern)
-        self._is_valid = Memo(self._survives_merging)
-        self._piece_ids = Memo(self._encode_piece)
+        self._is_valid = Memo(self._survives_merging, MEMO_ENTRIES)
+        self._head_tables = Memo(lambda head: self.extend(head, []), MEMO_ENTRIES // 2)
+        self._piece_ids = Memo(self._encode_piece, MEMO_ENTRIES)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self._piece_ids.__getitem__, self._pattern.findall(text, concurrent=False)))
@@ -168,7 +172,8 @@ class PrefixEncoder:
 
     def _encode_piece(self, match: str) -> bytes:
         piece = match.encode()
-        return _packed(self._read_back(piece, self.extend(piece, [])))
+        last = self.extend(piece, self._head_tables[piece[:HEAD_BYTES]].copy())
+        return _packed(self._read_back(piece, last))
 
     def _read_back(self, piece: bytes, last: list[int]) -> list[int]:
         if piece in self._ranks:

@@ -22,6 +22,7 @@ from roamlake.llm.columns import whole_text
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
+REMEMBERED_WORDS = 500_000
 # How far a pre-tokenizer may look beyond a match, besides the length of a special token.
 LOOKAHEAD_CHARS = 8
 # A tokenizer that gives this the tokens of its single words is taken to ignore white space.
@@ -80,7 +81,7 @@ class TokenCounter:
         self._margin = LOOKAHEAD_CHARS + max((len(token.content) for token in specials), default=0)
         by_word = [each for word in SPACING_PROBE.split() for each in self._encode(word).ids]
         self._ignores_spacing = by_word == self._encode(SPACING_PROBE).ids
-        self._word_counts = Memo(lambda word: len(self._encode(word.decode())))
+        self._word_counts = Memo(lambda word: len(self._encode(word.decode())), REMEMBERED_WORDS)
 
     def count(self, text: str) -> int:
         if len(text) <= self._chunk_chars and self._ignores_spacing:
