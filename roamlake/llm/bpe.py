@@ -10,6 +10,7 @@ Token ids are stored the way that training jobs read them, as little-endian unsi
 from __future__ import annotations
 
 import base64
+import math
 import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -126,13 +127,22 @@ def _common_start(ours: Sequence, theirs: Sequence) -> int:
     return next((at for at, (a, b) in enumerate(zip(ours, theirs)) if a != b), min(len(ours), len(theirs)))
 
 
+class Merge(NamedTuple):
+    """A step on the way from a token's bytes to the token: its rank, and the outermost parts before it."""
+
+    rank: float
+    first_part: bytes
+    last_part: bytes
+
+
 class PrefixEncoder:
-    """One task's encoder. It remembers the pieces, heads and pairs of tokens that it has met."""
+    """One task's encoder. It remembers the pieces, heads, tokens and pairs of tokens that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
         self._tokens = {rank: token for token, rank in vocabulary.ranks.items()}
         self._pattern = regex.compile(vocabulary.pattern)
+        self._merges = Memo(self._merges_of, MEMO_ENTRIES // 8)
         self._is_valid = Memo(self._survives_merging, MEMO_ENTRIES)
         self._head_tables = Memo(lambda head: self.extend(head, []), MEMO_ENTRIES // 2)
         self._piece_ids = Memo(self._encode_piece, MEMO_ENTRIES)
@@ -185,14 +195,36 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _survives_merging(self, ids: tuple[int, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens, lowest rank and leftmost first, gives these tokens."""
-        wanted = [self._tokens[each] for each in ids]
-        parts = [bytes([byte]) for byte in b"".join(wanted)]
-        while merges := [
-            (self._ranks[pair], at)
-            for at, pair in enumerate(map(bytes.__add__, parts, parts[1:]))
-            if pair in self._ranks
-        ]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == wanted
+        """Whether merging the bytes of a token, or of a valid token and the next, gives these tokens.
+
+        Each of the two takes the steps that it would take alone, unless a merge across their border comes first.
+        """
+        right = self._tokens[ids[-1]]
+        theirs = self._merges[right]
+        is_reachable = theirs[-1].first_part == right
+        if len(ids) == 1 or not is_reachable:
+            return is_reachable
+        ours, our_step, their_step = self._merges[self._tokens[ids[0]]], 0, 0
+        while True:
+            (our_rank, _, before), (their_rank, after, _) = ours[our_step], theirs[their_step]
+            across = self._ranks.get(before + after, math.inf)
+            if across < our_rank and across <= their_rank:
+                return False
+            if their_rank < our_rank:
+                their_step += 1
+            elif our_rank < math.inf:
+                our_step += 1
+            else:
+                return True
+
+    def _merges_of(self, token: bytes) -> list[Merge]:
+        """The merges of a token's bytes, lowest rank and leftmost first, and then one of infinite rank."""
+        parts, merges = [token[at : at + 1] for at in range(len(token))], []
+        while True:
+            ranks = [self._ranks.get(pair, math.inf) for pair in map(bytes.__add__, parts, parts[1:])]
+            rank = min(ranks, default=math.inf)
+            merges.append(Merge(rank, parts[0], parts[-1]))
+            if rank == math.inf:
+                return merges
+            at = ranks.index(rank)
+            parts[at : at + 2] = [self._tokens[rank]]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 
 import numpy as np
 import pytest
@@ -67,6 +68,17 @@ def test_equals_the_library(name, text):
     assert encoder(name).encode(text) == library_ids(text, name)
 
 
+@EXAMPLES
+@given(st.lists(st.text("ab", min_size=2, max_size=4), min_size=3, max_size=20, unique=True))
+def test_ranks_may_be_in_any_order_and_tokens_out_of_reach(merged):
+    tokens = [*(bytes([byte]) for byte in range(256)), *map(str.encode, merged)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    expected = tiktoken.Encoding("shuffled", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "\n".join(map("".join, itertools.product("ab", repeat=8)))
+    ids = bpe.PrefixEncoder(bpe.Vocabulary(ranks)).encode(text)
+    assert np.frombuffer(ids, bpe.ID_TYPE).tolist() == expected.encode_ordinary(text)
+
+
 @EXAMPLES
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
 def test_revising_equals_encoding_afresh(head, removed, inserted, tail):
