@@ -22,22 +22,24 @@ from roamlake.scratch import materialize
 class Rule(NamedTuple):
     """The secret is ``group`` of the pattern, which must end the match; a shorter one than ``min_chars`` is ignored.
 
-    The pattern must not match the empty string.
+    Its span is that of the secret or, with ``whole_match``, of the match. The pattern must not match the empty string.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
-# Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
+# Assignments to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -135,14 +137,18 @@ def _spans(rule: Rule, number: int) -> Column:
     """Where the rule matches, or null. A match ends where the matches and gaps up to it add up to."""
     text, pattern = whole_text(), F.lit(rule.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def span_chars(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_chars, F.length(match if rule.whole_match else secret))
+
+    def span(chars: Column, end: Column) -> Column:
+        start = (end - chars).alias("start")
         fields = F.struct(start, F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.when(F.length(secret) >= rule.min_chars, fields)
+        return F.when(chars.isNotNull(), fields)
 
     def located(matches: Column) -> Column:
         steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(secrets, running_sums(steps), span)))
+        lengths = F.zip_with(matches, secrets, span_chars)
+        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(lengths, running_sums(steps), span)))
 
     return let(F.regexp_extract_all(text, pattern, 0), located)

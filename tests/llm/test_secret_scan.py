@@ -24,7 +24,7 @@ FRAGMENTS = [
 
 def spans_in(text, rules=RULES):
     found = [
-        (match.start(rule.group), number, rule.kind, match.end())
+        (match.start(0 if rule.kind == "assign" else rule.group), number, rule.kind, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -56,7 +56,14 @@ def test_equals_a_full_scan(spark):
 
 def test_spans_count_code_points_and_ties_follow_the_rules(spark, no_broadcasts):
     found = scanned(find_secrets(documents(spark, [(1, f'😀 Token = "{HEX}" {ACCESS}')])))
-    assert found == [(1, (("assign", 11, 43), ("hex", 11, 43), ("access", 45, 65)))]
+    assert found == [(1, (("assign", 2, 43), ("hex", 11, 43), ("access", 45, 65)))]
+    tied = scanned(find_secrets(documents(spark, [(1, f"Authorization: Bearer {HEX}")])))
+    assert tied == [(1, (("hex", 22, 54), ("bearer", 22, 54)))]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    docs = documents(spark, [(1, "password = abcde; API_KEY': 'abcdef' token=123456")])
+    assert scanned(find_secrets(docs)) == [(1, (("assign", 18, 35), ("assign", 37, 49)))]
 
 
 def test_a_stored_index_narrows_the_search_for_a_new_rule(spark):
