@@ -1,7 +1,8 @@
 """Which channels to suggest to each user, learned from all subscriptions by non-negative implicit ALS.
 
-The factors act as topics (Hu, Koren and Volinsky, 2008). Users are never paired with all channels: their best ones are
+The factors act as topics (Hu, Koren and Volinsky, 2008). Users are never joined with channels: their best ones are
 found exactly from the heads of the topics' ranked lists, by the threshold algorithm (Fagin, Lotem and Naor, 2003).
+The heads are scored inside tasks, so only a few rows per user are stored however deep the lists are read.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.operators.ranking import top_per_group
+from roamlake.models.scoring import SLACK, best_channels
 from roamlake.operators.skew import lookup_join
 from roamlake.operators.timeline import Timeline, with_running_sum
 from roamlake.plans.contacts import subscribers
@@ -38,12 +39,17 @@ def channel_recommendations(events: DataFrame, size: int = 10, topics: int = TOP
     if followed.isEmpty():
         return no_rows(events.sparkSession, OFFER_SCHEMA)
     users, channels = _factorise(followed, topics)
-    lists = materialize(_ranked_by_topic(channels))
-    users, offers = users.withColumn("depth", F.col("count") + DEPTH_GROWTH * size), []
+    own = followed.groupBy("user_id").agg(F.collect_list("channel_id").alias("followed"))
+    ranks = _ranked_by_topic(channels).groupBy("channel_id").agg(F.min("rank").alias("rank"))
+    # The planner underrates the size of arrays and of exploded rows, and would gather them for a broadcast.
+    users, channels = materialize_all(
+        users.join(own.hint("merge"), "user_id"), channels.join(ranks.hint("merge"), "channel_id")
+    )
+    depth, offers = DEPTH_GROWTH**2 * size, []
     while not users.isEmpty():
-        best, unsure = _best_within_depth(users, channels, lists, followed, size)
+        best, unsure = _best_within_depth(users, channels, depth, size)
         offers.append(best.join(unsure, "user_id", "left_anti"))
-        users = unsure.withColumn("depth", F.col("depth") * DEPTH_GROWTH)
+        users, depth = unsure, depth * DEPTH_GROWTH
     return functools.reduce(DataFrame.union, offers).select("user_id", "suggestion_rank", "channel_id", "score")
 
 
@@ -81,27 +87,15 @@ def _ranked_by_topic(channels: DataFrame) -> DataFrame:
     return with_running_sum(weights.withColumn("lightness", -F.log("weight")), line, F.lit(1), "rank").drop("lightness")
 
 
-def _best_within_depth(
-    users: DataFrame, channels: DataFrame, lists: DataFrame, followed: DataFrame, size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The best channels among the first ``depth`` of each user's topics, and the users for whom more could be better.
+def _best_within_depth(users: DataFrame, channels: DataFrame, depth: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """The best channels among the first ``depth`` of any topic, and the users for whom others could be better.
 
-    No channel further down can score more than one that had the last weight read from every list.
+    No channel further down can score more than one that had the greatest remaining weight of every topic.
     """
-    topics = F.posexplode("factors").alias("topic", "interest")
-    interests = users.select("user_id", "depth", topics).where("interest > 0")
-    wanted = interests.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    read = materialize(lookup_join(wanted, lists, ["topic", "rank"]))
-    offer = ["user_id", "channel_id"]
-    lacking = materialize(read.select(offer).distinct().join(followed, offer, "left_anti"))
-    products = F.zip_with("factors", "interests", lambda weight, interest: weight * interest)
-    scored = (
-        lookup_join(lacking, channels, ["channel_id"])
-        .join(users.select("user_id", F.col("factors").alias("interests")), "user_id")
-        .select(*offer, F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("score"))
-    )
-    best = materialize(top_per_group(scored, ["user_id"], [F.desc("score"), "channel_id"], size, "suggestion_rank"))
-    limits = read.where("rank = depth").groupBy("user_id").agg(F.expr("sum(weight * interest)").alias("at_most"))
-    last = best.where(F.col("suggestion_rank") == size)
-    doubts = limits.join(last, "user_id", "left").where("score IS NULL OR score < at_most * (1 - 1e-12)")
-    return best, materialize(users.join(doubts, "user_id", "left_semi"))
+    is_read = F.col("rank") <= depth
+    best = materialize(best_channels(users, channels.where(is_read), size))
+    remaining = channels.where(~is_read).select(F.posexplode("factors")).groupBy("pos").max("col").collect()
+    at_most = sum(F.col("factors")[topic] * weight for topic, weight in sorted(remaining))
+    in_doubt = F.lit(bool(remaining)) & (F.col("score").isNull() | (F.col("score") < at_most * (1 - SLACK)))
+    last = best.where(F.col("suggestion_rank") == size).select("user_id", "score")
+    return best, materialize(users.join(last.hint("merge"), "user_id", "left").where(in_doubt).drop("score"))
