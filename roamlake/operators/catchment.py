@@ -1,29 +1,27 @@
 """Counting the distinct users within a radius of each of many places, without pairing a crowd with its places.
 
-Places are gathered into clumps, the squares of ever finer maps. If each of a user's spots has a clump's bounding box
-wholly in or wholly out of range, the user counts alike for all its places and is tallied for the clump. Only users with
-a spot on its rim go on to its parts, with their spots that are in range as one row.
+Spots and places meet in the cells of a grid, in one shuffle. A crowded cell is cut into blocks by user and by place.
+A user's spots in a cell stay together, so the counts of a place's blocks add up. A task counts a block by ``clumps``.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import AXES, KM_PER_DEGREE, unit_vector
-from roamlake.operators.pairs import as_other
-from roamlake.operators.proximity import bounding_box, candidate_pairs, holds_other_box, touches_other_box
-from roamlake.operators.skew import lookup_join, pair_join
+from roamlake.functions.geo import squared_chord
+from roamlake.operators.clumps import COUNTS, MASK_BITS, count_block
+from roamlake.operators.grid import Grid
 from roamlake.scratch import materialize
 
-CLUMP_SPLIT = 4
-# Clumps on a rim are cut into smaller squares while they average more positions than this, and then into those.
-CROWDED_CLUMP_SITES = 16
-COUNTS = ("events", "users", "returning_users")
-SMALLEST_CLUMP_DEGREES = 2.0**-24
+# With cells this many radii wide, a spot reaches about one and a half of them.
+RADII_PER_CELL = 8
+SPOTS_PER_BLOCK = 200_000
+SITES_PER_BLOCK = 100_000
+# Quiet cells share a block, which then has about this many spots.
+SPOTS_PER_BUNDLE = 25_000
+# A clump with more positions than this is halved.
+CROWDED_CLUMP_SITES = MASK_BITS
 
 
 def audiences_within(spots: DataFrame, places: DataFrame, km: float) -> DataFrame:
@@ -32,55 +30,30 @@ def audiences_within(spots: DataFrame, places: DataFrame, km: float) -> DataFram
     The stored ``spots`` have a ``user_id``, a position, ``events``, a ``first_day`` and a ``last_day``. A user returns
     if their spots in range span more than one day.
     """
-    sites = materialize(places.select("lat", "lon").distinct()).withColumns(unit_vector())
-    degrees = 2.0 ** math.floor(math.log2(km / KM_PER_DEGREE))
-    reach_km = km + degrees * KM_PER_DEGREE * 0.75
-    pairs = candidate_pairs(spots.withColumns(unit_vector()), materialize(_clumps(sites, degrees)), reach_km)
-    shares = []
-    while True:
-        tallies = materialize(_tallies(pairs, km))
-        settled = _summed(tallies.where("user_id IS NULL"), "clump")
-        shares.append(lookup_join(sites.select("lat", "lon", _clump(degrees)), settled, ["clump"]))
-        on_rim = tallies.where("user_id IS NOT NULL")
-        if (crowding := on_rim.agg(F.avg("sites")).first()[0]) is None:
-            return _summed(functools.reduce(DataFrame.union, shares), "lat", "lon")
-        finer = degrees / CLUMP_SPLIT if crowding > CROWDED_CLUMP_SITES and degrees > SMALLEST_CLUMP_DEGREES else 0
-        parts = as_other(_clumps(sites, finer).withColumn("parent", _clump(degrees)))
-        pairs = pair_join(on_rim, materialize(parts.withColumnRenamed("other_parent", "clump")), ["clump"])
-        degrees = finer
-
-
-def _clump(degrees: float) -> Column:
-    """The corner of a position's square with this side; a side of 0 leaves each position on its own."""
-    lat, lon = (F.floor(F.col(name) / degrees) * degrees if degrees else F.col(name) for name in ("lat", "lon"))
-    return F.struct(lat.alias("lat"), lon.alias("lon")).alias("clump")
-
-
-def _clumps(sites: DataFrame, degrees: float) -> DataFrame:
-    middle = [((F.min(name) + F.max(name)) / 2).alias(name) for name in ("lat", "lon")]
-    return sites.groupBy(_clump(degrees)).agg(*middle, *bounding_box(), F.count("*").alias("sites"))
-
-
-def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in COUNTS])
-
-
-def _tallies(pairs: DataFrame, km: float) -> DataFrame:
-    """For each ``clump``, one row without a ``user_id`` for all its settled users, and the rows of the others.
-
-    A row without a vector stands for spots that are in range of the whole clump.
-    """
-    is_held, clump = F.col("x").isNull() | holds_other_box(km), ["clump", "sites"]
-    days = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
-    spans = [F.sum("events").alias("events"), *days]
-    on_rim = F.count("x").over(Window.partitionBy("clump", "user_id")) > 0
+    grid, bundles = Grid(cell_km=RADII_PER_CELL * km), 1 + spots.count() // SPOTS_PER_BUNDLE
+    reaching, sites = grid.cover(spots, km), materialize(grid.place(places.select("lat", "lon").distinct()))
+    by_user, by_site = _cuts(reaching, SPOTS_PER_BLOCK, "user_parts"), _cuts(sites, SITES_PER_BLOCK, "site_parts")
+    crowded = F.broadcast(materialize(by_user.join(by_site, "cell", "full")))
+
+    def in_blocks(rows: DataFrame, lot: Column, own: str, other: str) -> GroupedData:
+        bundle = F.pmod(F.hash("cell"), F.lit(bundles)).alias("bundle")
+        one = F.pmod(lot, F.coalesce(f"{own}_parts", F.lit(1))).alias(f"{own}_part")
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}_parts", F.lit(1)) - 1)).alias(f"{other}_part")
+        dealt = rows.join(crowded, "cell", "left").select(*rows.columns, bundle, one, every)
+        return dealt.groupBy("bundle", "user_part", "site_part")
+
+    limit, clump_sites = squared_chord(km), CROWDED_CLUMP_SITES
+    schema = ", ".join(["lat double", "lon double", *[f"{name} bigint" for name in COUNTS]])
     return (
-        pairs.where(F.col("x").isNull() | touches_other_box(km))
-        .withColumns({axis: F.when(~is_held, F.col(axis)) for axis in AXES})
-        .withColumns({name: F.col(f"other_{name}") for name in clump})
-        .groupBy(*clump, "user_id", *AXES)
-        .agg(*spans)
-        .withColumn("user_id", F.when(on_rim, F.col("user_id")))
-        .groupBy(*clump, "user_id", *AXES)
-        .agg(*spans, F.count("*").alias("users"), F.count_if(F.expr("first_day < last_day")).alias("returning_users"))
+        in_blocks(reaching, F.hash("user_id"), "user", "site")
+        .cogroup(in_blocks(sites, F.hash("lat", "lon"), "site", "user"))
+        .applyInArrow(lambda left, right: count_block(left, right, limit, clump_sites), schema)
+        .groupBy("lat", "lon")
+        .agg(*[F.sum(name).alias(name) for name in COUNTS])
     )
+
+
+def _cuts(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
+    """The cells that are too full for one block, with their number of parts."""
+    parts = F.ceil(F.count("*") / rows_per_part).cast("int")
+    return rows.groupBy("cell").agg(parts.alias(name)).where(F.col(name) > 1)

@@ -50,3 +50,33 @@ def test_pruning_is_exact_at_the_poles_and_across_longitude_180(spark, folders,
     monkeypatch.setattr(top_suggestions, "CROWD", 1)
     monkeypatch.setattr(top_suggestions, "MOST_SPLITS", 2)
     assert_same_table(QUERIES[name](spark, folders["awkward"]), run_definition(name, folders["awkward"]))
+
+
+def market(folder) -> str:
+    """Users who come back on several days to an area about two kilometres wide, which is full of venues."""
+    chance = random.Random(4)
+
+    def position() -> tuple[float, float]:
+        return chance.gauss(EASTON[0], 0.004), chance.gauss(EASTON[1], 0.004)
+
+    haunts = [(user, position()) for user in range(200) for _ in range(1 + user % 12)]
+    visits = enumerate(chance.choices(haunts, k=2_000))
+    events = [message(number, user, f"2022-05-1{chance.randrange(9)}", where) for number, (user, where) in visits]
+    venues = [(venue, "{};Stall;{:.7f};{:.7f};".format(venue, *position())) for venue in range(1_000)]
+    return write_tables(folder, events, place_lines=venues)
+
+
+def test_footfall_shuffles_each_event_and_venue_only_a_few_times(spark, tmp_path):
+    tables = market(tmp_path / "tables")
+    with metered(spark, tmp_path / "log") as work:
+        result = QUERIES["place_footfall"](spark, tables).toArrow()
+    assert_same_table(result, run_definition("place_footfall", tables))
+    assert work.rows_shuffled < 6 * (2_000 + 1_000)
+
+
+def test_footfall_adds_up_over_the_blocks_of_a_crowded_cell(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catchment, "SPOTS_PER_BLOCK", 150)
+    monkeypatch.setattr(catchment, "SITES_PER_BLOCK", 200)
+    monkeypatch.setattr(catchment, "SPOTS_PER_BUNDLE", 300)
+    tables = market(tmp_path)
+    assert_same_table(QUERIES["place_footfall"](spark, tables), run_definition("place_footfall", tables))
