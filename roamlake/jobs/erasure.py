@@ -15,11 +15,12 @@ from roamlake.jobs.dimensions import load_zones
 from roamlake.jobs.layers import detail_layer, staged_layer
 from roamlake.jobs.lock import exclusive_run
 from roamlake.jobs.marts import MartRules, rebuild_stored_marts
-from roamlake.operators.skew import lookup_join
+from roamlake.operators.skew import lookup_join, will_be_broadcast
 from roamlake.scratch import materialize, scratch_scope
 from roamlake.session import concurrently
 from roamlake.sources.event_log import log_table
 from roamlake.sources.files import Location
+from roamlake.sources.folders import DENSE_FILES
 from roamlake.sources.ledgers import Ledger
 from roamlake.sources.tables import Table
 
@@ -49,27 +50,31 @@ def erase_users(
     with exclusive_run(spark, source), exclusive_run(spark, lake), scratch_scope(spark):
         is_due = F.col("requested_at").isNull() | (F.col("requested_at") <= F.lit(due_by))
         due = requests.where(F.col("user_id").isNotNull() & is_due).distinct()
-        users, stored = materialize(due.select("user_id").distinct()), log_table(spark, source)
+        users, stored = materialize(due.select("user_id").distinct()), log_table(spark, source, **DENSE_FILES)
         number = len(record.batches())
-        affected = materialize(_marked_log(stored.read_for_update(), users).where("goes OR addressed").drop("event"))
+        marked = _marked_log(stored.read_for_update(), users).where("goes OR addressed")
+        names_two = F.col("event.message_from") != F.col("event.user")
+        affected = materialize(marked.select("event_id", "date", (F.col("goes") & names_two).alias("goes_by_id")))
         dates = Location(spark, f"{record.path}/_dates/{number}")
         for day in stored.folders_of(affected):
             (dates / day).touch()
 
-        mark_events = functools.partial(_marked_events, users=users, gone=affected.where("goes").select("event_id"))
+        gone = materialize(affected.where("goes_by_id").select("event_id").distinct())
         layers = (staged_layer(spark, lake), detail_layer(spark, lake))
-        concurrently(spark, [functools.partial(_clean, layer, mark_events) for layer in layers])
-        _clean(stored, functools.partial(_marked_log, users=users))
+        concurrently(spark, [functools.partial(_clean, layer, _marked_events, users, gone) for layer in layers])
+        _clean(stored, _marked_log, users)
         rebuild_stored_marts(spark, list(map(date.fromisoformat, dates.names())), source, zones, lake, rules)
         done = record.record(number, due.join(record.read(range(number)), "request_id", "left_anti"))
     log.info("carried out %d new requests", done.count())
 
 
-def _clean(table: Table, mark: Callable[[DataFrame], DataFrame]) -> None:
+def _clean(table: Table, mark: Callable[..., DataFrame], *lists: DataFrame) -> None:
+    """Rewrite the folders with marked rows. If the ``lists`` are broadcast, no row leaves the task that read it."""
+    in_place = all(map(will_be_broadcast, lists))
     for version in (*table.leftovers(), table):
-        folders = version.folders_of(mark(version.read_for_update()).where("goes OR addressed"))
+        folders = version.folders_of(mark(version.read_for_update(), *lists).where("goes OR addressed"))
         if folders:
-            version.rewrite(folders, mark(version.read(folders)).where("NOT goes"))
+            version.rewrite(folders, mark(version.read(folders), *lists).where("NOT goes"), gathered=in_place)
 
 
 def _marked_log(raw: DataFrame, users: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def _marked_log(raw: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _marked_events(events: DataFrame, users: DataFrame, gone: DataFrame) -> DataFrame:
-    """The same for flat events. They have lost a field that may name a user, so they also go if their raw row does."""
+    """The same for flat events. These keep one user, so those whose raw row named two and is ``gone`` go by id."""
     marked = _flagged(_flagged(events, ["user_id"], users, "acts"), ["message_to"], users)
     return marked.join(gone.withColumn("goes", F.lit(True)), "event_id", "left").withColumns(
         {"goes": F.coalesce("goes", "acts"), "message_to": _unless_addressed("message_to")}

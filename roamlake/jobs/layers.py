@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange, utc_day
 from roamlake.jobs.lock import exclusive_run
+from roamlake.operators.days import distinct_by_day
 from roamlake.plans.quality import all_faults, faulty_rows
-from roamlake.plans.staging import EVENT_COLUMNS, EVENT_SCHEMA, distinct_events, event_rows
+from roamlake.plans.staging import EVENT_COLUMNS, EVENT_IDENTITY, EVENT_SCHEMA, distinct_events, event_rows
 from roamlake.plans.text_events import as_log_rows, parse_text_events
 from roamlake.scratch import materialize
 from roamlake.session import concurrently
 from roamlake.sources.event_log import LOG_SCHEMA, read_log, read_text_log
-from roamlake.sources.folders import day_folders, read_days, read_table, replace_days, values_of
+from roamlake.sources.folders import DENSE_FILES, day_folders, read_days, read_table, replace_days, values_of
 from roamlake.sources.tables import Layout, Table
 
-STAGED_LAYOUT = Layout(EVENT_SCHEMA, ["event_id"], "date")
-DETAIL_LAYOUT = Layout(f"{EVENT_SCHEMA}, event_day date", ["event_id"], "event_day")
+STAGED_LAYOUT = Layout(EVENT_SCHEMA, ["event_id"], "date", options=DENSE_FILES)
+DETAIL_LAYOUT = Layout(f"{EVENT_SCHEMA}, event_day date", ["event_id"], "event_day", options=DENSE_FILES)
 QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, copies bigint, reasons array<string>"
 
 
@@ -56,10 +57,11 @@ def load_days(spark: SparkSession, source: str, lake: str, days: DayRange) -> No
     """
     with exclusive_run(spark, lake):
         path = staged_layer(spark, lake).path
-        replace_days(_staged_events(spark, source, days), path, day_folders(spark, path, days))
+        events = distinct_by_day(event_rows(read_log(spark, source, days)), EVENT_IDENTITY).select(EVENT_COLUMNS)
+        replace_days(events, path, day_folders(spark, path, days), STAGED_LAYOUT.keys, gathered=True, **DENSE_FILES)
         staged = read_days(spark, path, EVENT_SCHEMA, days).withColumn("event_day", utc_day("event_ts"))
-        detail = detail_layer(spark, lake)
-        detail.append_missing(staged, detail.folders_of(staged), among=days.covers())
+        detail, is_on_time = detail_layer(spark, lake), F.col("event_day").eqNullSafe(F.col("date"))
+        detail.append_missing(staged, detail.folders_of(staged), among=days.covers(), gathered=is_on_time)
 
 
 def load_text_events(spark: SparkSession, source: str, lake: str) -> DataFrame:

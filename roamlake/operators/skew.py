@@ -58,7 +58,7 @@ def _bytes(size: str) -> float:
     return float(number) * 1024 ** "bkmgtpe".index(unit)
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the planner's estimate of the size is within the session's broadcast threshold."""
     spark = table.sparkSession
     threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
@@ -81,7 +81,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the rows are wide or costly to compute,
     ``like`` is a table with some of their columns and keys about as frequent, which is sampled in their place.
     """
-    if _will_be_broadcast(table):
+    if will_be_broadcast(table):
         return rows.join(table, list(keys), how)
     most_parts = BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
     like = rows if like is None else like

@@ -24,7 +24,7 @@ from roamlake.queries.marts import REPORT_RULES
 from roamlake.queries.snapshot import DEPTH, RUN_DATE, Snapshot
 from roamlake.scratch import materialize
 from roamlake.sources.event_log import read_log
-from roamlake.sources.folders import read_table, write_folders
+from roamlake.sources.folders import DENSE_FILES, is_gathered, read_table, write_folders
 
 ZONED_EVENT_COLUMNS = ["event_id", "event_type", "user_id", "event_ts", *ZONE_COLUMNS]
 PUBLISHED_DATES = (RUN_DATE, date(2022, 6, 30))
@@ -125,7 +125,7 @@ def user_erasure(
     data = Snapshot(spark, data_dir)
     lake, cities = data.workspace(), data.city_file()
     source = f"{lake}/raw"
-    write_folders(data.raw, source, "date")
+    write_folders(data.raw, source, "date", ["event_id"], is_gathered(data.raw, "date"), **DENSE_FILES)
     load_days(spark, source, lake, DayRange())
     runs = backfill(spark, run_dates, depth, source, cities, lake, REPORT_RULES)
     before = materialize(_store_totals(spark, runs)).select("store", "day", F.col("row_count").alias("rows_before"))

@@ -104,10 +104,10 @@ def read_delivered_log(spark: SparkSession, source: str, days: DayRange | None =
     return rows.select(sorted(rows.columns)).withColumn("date", rows["date"].cast("date"))
 
 
-def log_table(spark: SparkSession, path: str) -> Table:
+def log_table(spark: SparkSession, path: str, **options: str) -> Table:
     """A log with one folder per date as a table that can be changed, with every column that any of its files has."""
     found = _stored_schema(spark.read.option("mergeSchema", True), path) if folder_values(spark, path, "date") else None
-    return Table(spark, path, Layout(found.toDDL() if found else LOG_SCHEMA, ["event_id"], "date"))
+    return Table(spark, path, Layout(found.toDDL() if found else LOG_SCHEMA, ["event_id"], "date", options=options))
 
 
 def read_updates(spark: SparkSession, source: str) -> DataFrame:

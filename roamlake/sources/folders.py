@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from roamlake.functions.times import DayRange
 from roamlake.sources.files import Location
 
+# Writer options for large tables of events: rising ids and times are stored as differences, and pages packed tightly.
+DENSE_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+FEW_FILES = 4
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
@@ -63,32 +67,58 @@ def day_folders(spark: SparkSession, path: str, days: DayRange) -> list[str]:
     return [day for day in folder_values(spark, path, "date") if date.fromisoformat(day) in days]
 
 
-def folder_writer(rows: DataFrame, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that makes few, sorted files per folder and still splits a huge folder between tasks."""
-    return rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by).write.partitionBy(column)
+def folder_writer(
+    rows: DataFrame, column: str, sort_by: Sequence[str] = (), gathered: bool = False, **options: str
+) -> DataFrameWriter:
+    """A writer that makes few, sorted files per folder and still splits a huge folder between tasks.
 
+    Rows that are already ``gathered``, each folder's in few tasks, are not shuffled.
+    """
+    dealt = rows if gathered else rows.hint("rebalance", column)
+    return dealt.sortWithinPartitions(column, *sort_by).write.partitionBy(column).options(**options)
 
-def write_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace the whole table."""
-    folder_writer(rows, column, sort_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
 
+def is_gathered(rows: DataFrame, column: str) -> bool:
+    """Whether a scan of these stored rows finds each value in few of its tasks, as in a log that is in order."""
+    files = rows.select(F.spark_partition_id().alias("_task"), column).distinct()
+    count, tasks, folders = files.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(column)).first()
+    return count <= FEW_FILES * max(tasks, folders)
 
-def replace_days(rows: DataFrame, path: str, dates: Collection[str]) -> None:
+
+def write_folders(
+    rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = (), gathered: bool = False, **options: str
+) -> None:
+    """Replace the whole table."""
+    writer = folder_writer(rows, column, sort_by, gathered, **options)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+
+
+def replace_days(
+    rows: DataFrame,
+    path: str,
+    dates: Collection[str],
+    sort_by: Sequence[str] = (),
+    gathered: bool = False,
+    **options: str,
+) -> None:
     """Replace the ``date`` folders that ``rows`` fall into, and empty those of ``dates`` that none falls into."""
     spark, table = rows.sparkSession, Location(rows.sparkSession, path)
     folders = [table / f"date={day}" for day in folder_values(spark, path, "date") if day in dates]
     files = [folder.names() for folder in folders]
-    folder_writer(rows, "date").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    writer = folder_writer(rows, "date", sort_by, gathered, **options)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
     for folder, before in zip(folders, files):
         if folder.names() == before:
             no_rows(spark, rows.schema).drop("date").write.parquet(folder.path, "overwrite")
 
 
-def append_to_folders(rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()) -> None:
+def append_to_folders(
+    rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = (), gathered: bool = False, **options: str
+) -> None:
     """Add files to the folders that ``rows`` fall into.
 
     Appends normally share one temporary folder, so each would also commit the files that a killed job left
     there. An attempt number of its own prevents that.
     """
-    writer = folder_writer(rows, column, sort_by)
+    writer = folder_writer(rows, column, sort_by, gathered, **options)
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)).parquet(path, "append")

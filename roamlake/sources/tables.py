@@ -38,7 +38,7 @@ class Layout:
     """A table's columns, its key, and the column that it has one folder per value of.
 
     If that column is not part of the rows themselves, ``derive`` computes it from the key and it is hidden.
-    A table that ``keeps_replaced`` folders has each change written only once, with these Parquet ``options``.
+    A table that ``keeps_replaced`` folders has each change written only once. Changes get the Parquet ``options``.
     """
 
     schema: str
@@ -98,15 +98,22 @@ class Table:
         write_folders(self._as_stored(rows), self.path, self.layout.folder, self.layout.keys)
         self._note_applied(label)
 
-    def append_missing(self, rows: DataFrame, folders: Collection[str], among: Column | None = None) -> None:
+    def append_missing(
+        self, rows: DataFrame, folders: Collection[str], among: Column | None = None, gathered: Column | None = None
+    ) -> None:
         """Add the rows, distinct by key and all of the given folders, that are not stored yet.
 
         ``among`` is a condition that all the rows meet; it narrows the search of the stored ones. Existing files
-        are rewritten only to merge them, once a folder has collected many small ones.
+        are rewritten only to merge them, once a folder has collected many small ones. ``gathered``, never null, marks
+        rows that already lie together by folder; if all the folders are new, only the others are shuffled.
         """
         stored = self.read_for_update(folders)
-        missing = rows.join(stored if among is None else stored.where(among), list(self.layout.keys), "left_anti")
-        append_to_folders(self._as_stored(missing), self.path, self.layout.folder, self.layout.keys)
+        column, keys = self.layout.folder, list(self.layout.keys)
+        if in_place := gathered is not None and not stored.inputFiles():
+            missing = rows.where(gathered).union(rows.where(~gathered).hint("rebalance", column))
+        else:
+            missing = rows.join(stored if among is None else stored.where(among), keys, "left_anti")
+        append_to_folders(self._as_stored(missing), self.path, column, keys, in_place, **self.layout.options)
         if fragmented := self._fragmented_folders(stored):
             self.rewrite(fragmented, self.read(fragmented))
 
@@ -142,18 +149,24 @@ class Table:
         return (self._applied / label).exists()
 
     def rewrite(
-        self, folders: Sequence[str], rows: DataFrame, label: str | None = None, file_bytes: int | None = None
+        self,
+        folders: Sequence[str],
+        rows: DataFrame,
+        label: str | None = None,
+        file_bytes: int | None = None,
+        gathered: bool = False,
     ) -> None:
         """Make ``rows`` the whole contents of ``folders``. The rows may be computed from the table itself.
 
         With ``file_bytes`` the folders are overwritten with files of about that size, which the first write tells.
+        Rows that are already ``gathered`` by folder are written by the tasks that hold them.
         """
         if label and self.is_applied(label):
             return
         if not folders:
             return self._note_applied(label)
         change = self._pending.new_folder("change")
-        writer = folder_writer(self._as_stored(rows), self.layout.folder, self.layout.keys)
+        writer = folder_writer(self._as_stored(rows), self.layout.folder, self.layout.keys, gathered)
         writer.options(**self.layout.options).parquet(f"{change.path}/rows")
         steps = {"folders": list(folders), "label": label, "file_bytes": file_bytes, "filled": self._staged(change)}
         plan = change.new_text_file("plan.json", json.dumps(steps))
@@ -212,7 +225,7 @@ class Table:
             place = F.array_position(F.lit(filled), F.col(column).cast("string")).cast("int") - 1
             first, count = (F.get(F.lit(each), place) for each in ([0, *itertools.accumulate(files)], files))
             rows = rows.repartitionById(sum(files), first + F.pmod(F.hash(*self.layout.keys), count))
-        writer = rows.sortWithinPartitions(column, *self.layout.keys).write.partitionBy(column)
+        writer = folder_writer(rows, column, self.layout.keys, gathered=True, **self.layout.options)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         present = folder_values(self.spark, self.path, column)
         for emptied in set(folders).intersection(present).difference(filled):
