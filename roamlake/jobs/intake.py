@@ -6,19 +6,19 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange
 from roamlake.jobs.dimensions import city_table, set_aside_cities
 from roamlake.jobs.lock import exclusive_run
 from roamlake.jobs.marts import MartRun, build_marts
 from roamlake.plans.cities import clean_cities, count_cities
-from roamlake.plans.staging import with_event_ids
+from roamlake.plans.staging import id_slice, with_event_ids
 from roamlake.plans.text_events import typed_log
 from roamlake.scratch import materialize, scratch_scope
-from roamlake.session import concurrently
 from roamlake.sources.city_file import UnusableCityFileError, read_city_file
 from roamlake.sources.event_log import LOG_SCHEMA, read_delivered_log
-from roamlake.sources.folders import read_days, replace_days, values_of
+from roamlake.sources.folders import DENSE_FILES, read_days, replace_days, values_of
 
 NUMBERED_LOG_SCHEMA = f"{LOG_SCHEMA}, copies bigint"
 
@@ -35,19 +35,23 @@ def take_in_log(
     replaced. Logs with different numbers, from 0 to 9, never share an event id.
     """
     with exclusive_run(spark, lake), scratch_scope(spark):
-        events = materialize(typed_log(with_event_ids(read_delivered_log(spark, source, days), source_number)))
-        dates = values_of(events, "date")
-        faulty = events.where("original IS NOT NULL").select("original.*", "bad_fields")
-        concurrently(
-            spark,
-            [
-                lambda: replace_days(events.drop("original", "bad_fields"), f"{lake}/raw", dates),
-                lambda: replace_days(faulty, f"{lake}/raw_faulty", dates),
-            ],
-        )
+        delivered = read_delivered_log(spark, source, days)
+        dates = values_of(delivered, "date")
+        replace_days(_faulty_events(delivered, source_number), f"{lake}/raw_faulty", dates)
+        events = typed_log(with_event_ids(delivered, source_number)).drop("original", "bad_fields")
+        replace_days(events, f"{lake}/raw", dates, gathered=True, **DENSE_FILES)
     return read_days(spark, f"{lake}/raw", NUMBERED_LOG_SCHEMA, days or DayRange())
 
 
+def _faulty_events(delivered: DataFrame, source_number: int) -> DataFrame:
+    """The events with ``bad_fields`` as delivered. To tell their ids, only the slices that hold them are numbered."""
+    sliced, keys = delivered.withColumn("_slice", id_slice(delivered)), ["date", "_slice"]
+    slices = materialize(typed_log(sliced).where(F.size("bad_fields") > 0).select(keys).distinct())
+    near = sliced.limit(0) if slices.isEmpty() else materialize(sliced.join(slices, keys, "left_semi"))
+    events = typed_log(with_event_ids(near.select(delivered.columns), source_number))
+    return events.where("original IS NOT NULL").select("original.*", "bad_fields")
+
+
 class CityFileReport(NamedTuple):
     """Why a city file was refused, if it was, and what it holds; the counts are ``None`` if it lacks a column."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.columns import is_true
 from roamlake.functions.geo import is_position
+from roamlake.operators.days import SLICES_PER_DATE, TASK, merged_by_day, slice_of
 
 MESSAGE, REACTION, SUBSCRIPTION = EVENT_TYPES = ("message", "reaction", "subscription")
 TYPE_COUNTS = ("messages", "reactions", "subscriptions")
@@ -20,7 +21,6 @@ EVENT_SCHEMA = """
 """
 IDS_PER_DATE = 10**12
 IDS_PER_SOURCE = 10**11
-SLICES_PER_DATE = 65_536
 
 
 def is_type(*event_types: str) -> Column:
@@ -84,20 +84,29 @@ def flat_columns() -> list[Column]:
     ]
 
 
+def id_slice(raw: DataFrame) -> Column:
+    """The slice of its date in which a row without an id is numbered."""
+    return slice_of(F.xxhash64(*raw.columns))
+
+
 def with_event_ids(raw: DataFrame, source_number: int = 0) -> DataFrame:
     """The distinct rows of a log that has no ids, with their ``copies``, numbered within their ``date`` and source.
 
     Unlike hashes, such ids never collide. They depend only on the rows of that date, so days can be numbered
     one by one and again. Each slice of a date has its own residue of ids and so needs nothing from the others.
+    The rows, which should be stored, are shuffled once and come out gathered by date.
     """
     if source_number not in range(IDS_PER_DATE // IDS_PER_SOURCE):
         raise ValueError(f"sources are numbered from 0 to {IDS_PER_DATE // IDS_PER_SOURCE - 1}")
-    number = F.row_number().over(Window.partitionBy("date", "_part").orderBy(*raw.columns)).cast("bigint")
+    number = F.row_number().over(Window.partitionBy("date", "_part", TASK).orderBy(*raw.columns)).cast("bigint")
     first_id = F.unix_date("date") * F.lit(IDS_PER_DATE) + source_number * IDS_PER_SOURCE
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*raw.columns, TASK).agg(F.sum("copies").alias("copies"))
+
     return (
-        raw.groupBy(*raw.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_part", F.pmod(F.xxhash64(*raw.columns), F.lit(SLICES_PER_DATE)))
+        merged_by_day(raw.withColumn("copies", F.lit(1)), F.xxhash64(*raw.columns), counted)
+        .withColumn("_part", id_slice(raw))
         .select((first_id + number * SLICES_PER_DATE + F.col("_part")).alias("event_id"), *raw.columns, "copies")
     )
 
