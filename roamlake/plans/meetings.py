@@ -20,6 +20,7 @@ from roamlake.session import concurrently
 # A position older than this no longer says where somebody is.
 POSITION_LIFETIME_SECONDS = HOUR_SECONDS
 QUIET_DAYS = 7
+SIGHTING = ["user_id", "event_ts", "event_id", "lat", "lon", "zone_id"]
 FIRST_LETTER_SCHEMA = "user_left bigint, user_right bigint, left_ts timestamp, right_ts timestamp"
 MEETING_SCHEMA = """
     user_left bigint, user_right bigint, event_day date, event_ts timestamp, zone_id bigint, distance_km double,
@@ -46,28 +47,45 @@ def _on_each_day_it_counts(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("event_day", F.explode(days))
 
 
-def _days_of_friends(sightings: DataFrame, friends: DataFrame) -> DataFrame:
-    """For each user and day, the friends seen on it with the time span and box of their sightings.
+def _hour_bit(later: int = 0) -> Column:
+    """One of 64 bits for the stretch of time, as long as a position lasts, of a sighting or for a ``later`` one."""
+    place = F.pmod(time_slot("event_ts", POSITION_LIFETIME_SECONDS) + later, F.lit(64))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
+def _shared_days(sightings: DataFrame, friends: DataFrame) -> DataFrame:
+    """The friends with each day on which one was seen in an hour for which the other has a position.
 
     Only days on which one of the two has a fresh sighting are listed, unless their friendship ``is_new``.
     """
     days = materialize(
-        _on_each_day_it_counts(sightings.withColumns(unit_vector()))
+        _on_each_day_it_counts(sightings)
         .groupBy("user_id", "event_day")
         .agg(
             F.bool_or("is_fresh").alias("is_fresh"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            *bounding_box(),
+            F.bit_or(_hour_bit()).alias("seen"),
+            F.bit_or(_hour_bit().bitwiseOR(_hour_bit(later=1))).alias("placed"),
         )
     )
-    both_seen = common_items(friends, PAIR, days.select("user_id", "event_day"), "user_id")
+    other_days = as_other(days, ["event_day"]).withColumnRenamed("other_user_id", "user_right")
     return materialize(
-        both_directions(both_seen, "user_id", "other_user_id")
-        .join(days.select("user_id", "event_day", "is_fresh"), ["user_id", "event_day"])
-        .join(as_other(days, ["event_day"]), ["other_user_id", "event_day"])
-        .where("is_fresh OR other_is_fresh OR is_new")
+        common_items(friends, PAIR, days.select("user_id", "event_day"), "user_id")
+        .join(days.withColumnRenamed("user_id", "user_left"), ["user_left", "event_day"])
+        .join(other_days, ["user_right", "event_day"])
+        .where("(is_fresh OR other_is_fresh OR is_new) AND (seen & other_placed | other_seen & placed) != 0")
+        .select(*PAIR, "since", "event_day")
+    )
+
+
+def _days_of_friends(sightings: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each user and ``shared`` day, the friends with the time span and box of their sightings that count on it."""
+    days = (
+        sightings.withColumns(unit_vector())
+        .groupBy("user_id", "event_day")
+        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), *bounding_box())
     )
+    others = splittable(as_other(days, ["event_day"]))
+    return materialize(both_directions(shared, "user_id", "other_user_id").join(others, ["other_user_id", "event_day"]))
 
 
 def _arrivals(sightings: DataFrame) -> DataFrame:
@@ -86,10 +104,15 @@ def meetings(sightings: DataFrame, friends: DataFrame, km: float = NEARBY_KM) ->
     Users turn up with every change of position, and with their first event of an hour. The other is where their
     latest sighting put them, if that is recent enough; it is looked up only where the other's day comes close in space
     and time. ``sightings`` is a stored table of located events. Only the days on which one of them ``is_fresh`` are
-    searched, and all days of a friendship that ``is_new``.
+    searched, and all days of a friendship that ``is_new``. Days on which no friend is seen at about the same time
+    are set aside first, by narrow summaries, so their sightings are never sorted.
     """
+    shared = _shared_days(sightings, friends)
+    wanted = materialize(shared.select(F.explode(F.array(*PAIR)).alias("user_id"), "event_day").distinct())
+    telling = materialize(_on_each_day_it_counts(sightings.select(SIGHTING)).join(wanted, wanted.columns, "left_semi"))
+    on_own_day = telling.where(F.col("event_day") == utc_day("event_ts"))
     arrived, around = concurrently(
-        sightings.sparkSession, [lambda: _arrivals(sightings), lambda: _days_of_friends(sightings, friends)]
+        sightings.sparkSession, [lambda: _arrivals(on_own_day), lambda: _days_of_friends(telling, shared)]
     )
     placed = arrived.withColumns({"event_day": utc_day("event_ts"), **unit_vector()})
     probes = materialize(
@@ -99,7 +122,7 @@ def meetings(sightings: DataFrame, friends: DataFrame, km: float = NEARBY_KM) ->
         .select(*user_pair(), F.col("other_user_id").alias("user_id"), "event_day", "event_ts", "lat", "lon", "zone_id")
     )
     sought = splittable(probes.select("user_id", "event_day").distinct())
-    sources = _on_each_day_it_counts(sightings).join(sought, sought.columns, "left_semi")
+    sources = telling.join(sought, sought.columns, "left_semi")
     near = (
         as_of_join(probes, sources, ["event_ts", "lat", "lon"])
         .where(seconds_between("source.event_ts", "event_ts") <= POSITION_LIFETIME_SECONDS)
