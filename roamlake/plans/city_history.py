@@ -2,56 +2,75 @@
 
 from __future__ import annotations
 
-import operator
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.functions.times import DayRange, utc_day
-from roamlake.operators.timeline import runs
 from roamlake.plans.cities import Zones
-from roamlake.plans.staging import distinct_events
 from roamlake.plans.visits import HOME_DAYS, is_trail_message
-from roamlake.scratch import materialize
 
 PERIOD_SCHEMA = "user_id bigint, valid_from date, valid_to date, act_city string, home_city string"
 STATE = ["act_city", "home_city"]
+RUN_DATES_PER_BLOCK = 128
 
 
 def daily_states(events: DataFrame, zones: Zones, run_dates: DayRange, depth: int) -> DataFrame:
     """The ``STATE`` that the user mart of each ``run_date`` gives each of its users. Ignores copies.
 
-    Messages are zoned once and reduced to stretches in one zone that were filed under one date. A window holds such a
-    stretch whole or not at all, so only the stretches are repeated for the runs that see them.
+    Stays are measured in whole UTC days. Of the messages that a user sent on one day and that were filed under one
+    date, only the zone of the last therefore matters, and whether they were in several. A window holds such a summary
+    whole or not at all. The summaries, which the calendar bounds however busy the user is, are gathered once for a
+    block of run dates, whose windows are then cut from them without a further shuffle.
     """
+    first, last = F.lit(run_dates.first), F.lit(run_dates.last)
     filed = DayRange(DayRange.lookback(run_dates.first, depth).first, run_dates.last)
-    trail = zones.zoned(distinct_events(events.where(is_trail_message() & filed.covers())))
-    marked = trail.withColumns({"mark": F.struct("zone_id", "date"), "last_ts": F.col("event_ts")})
-    measures = {"zone_id": F.min, "last_ts": F.max}
-    stretches = materialize(runs(marked, "mark", operator.ne, measures | {"date": F.min}))
-    last_run = F.least(F.date_add("date", depth - 1), F.lit(run_dates.last))
-    seen_by = F.sequence(F.greatest("date", F.lit(run_dates.first)), last_run)
-    repeated = stretches.select(
-        "user_id",
-        F.explode(seen_by).alias("run_date"),
-        F.col("start_ts").alias("event_ts"),
-        F.col("run_no").alias("event_id"),
-        *measures,
-    )
-    stay_days = F.datediff(utc_day(F.coalesce("next_ts", "last_ts")), utc_day("start_ts"))
-    states = (
-        runs(repeated, "zone_id", operator.ne, measures, keys=["user_id", "run_date"])
-        .groupBy("user_id", "run_date")
+    summaries = (
+        zones.zoned(events.where(is_trail_message() & filed.covers()))
+        .groupBy("user_id", "date", utc_day("event_ts").alias("day"))
         .agg(
-            F.max_by("zone_id", "run_no").alias("zone_id"),
-            F.max_by("zone_id", F.when(stay_days > HOME_DAYS, F.col("run_no"))).alias("home_zone"),
+            F.max(F.struct("event_ts", "event_id", "zone_id")).alias("latest"),
+            (F.min("zone_id") != F.max("zone_id")).alias("moved"),
         )
     )
+    seen_by = (F.greatest("date", first), F.least(F.date_add("date", depth - 1), last))
+    blocks = F.sequence(*[(F.datediff(run_date, first) / RUN_DATES_PER_BLOCK).cast("int") for run_date in seen_by])
+    summary = F.struct("latest.event_ts", "latest.event_id", "latest.zone_id", "moved", "day", "date")
+    block_start = F.date_add(first, F.col("block") * RUN_DATES_PER_BLOCK)
+    block_dates = F.sequence(block_start, F.least(F.date_add(block_start, RUN_DATES_PER_BLOCK - 1), last))
+    in_window = F.filter("days", lambda day: (day["date"] <= F.col("run_date")) & (day["date"] > F.col("expired")))
+    states = (
+        summaries.withColumn("block", F.explode(blocks))
+        .repartition("user_id", "block")
+        .groupBy("user_id", "block")
+        .agg(F.sort_array(F.collect_list(summary)).alias("days"))
+        .withColumn("run_date", F.explode(block_dates))
+        .withColumn("expired", F.date_sub("run_date", depth))
+        .select("user_id", "run_date", F.inline(F.array(_current_and_home_zone(in_window))))
+        .where(F.col("zone_id").isNotNull())
+    )
     named = zones.describe(zones.describe(states, act_city="city_name"), "home_zone", home_city="city_name")
     return named.select("user_id", "run_date", *STATE)
 
 
+def _current_and_home_zone(days: Column) -> Column:
+    """The ``zone_id`` and ``home_zone`` after summaries in the order of their last messages; null without any."""
+
+    def stay(zone: Column, since: Column, home: Column) -> Column:
+        return F.struct(zone.alias("zone_id"), since.alias("since"), home.alias("home_zone"))
+
+    def after(before: Column, day: Column) -> Column:
+        # Whether the stay goes on or ends, it has lasted until this day.
+        is_long = F.datediff(day["day"], before["since"]) > HOME_DAYS
+        goes_on = ~day["moved"] & (day["zone_id"] == before["zone_id"])
+        since = F.when(goes_on, before["since"]).otherwise(day["day"])
+        return stay(day["zone_id"], since, F.when(is_long, before["zone_id"]).otherwise(before["home_zone"]))
+
+    nowhere = F.lit(None).cast("bigint")
+    return F.aggregate(days, stay(nowhere, F.lit(None).cast("date"), nowhere), after)
+
+
 def periods(states: DataFrame, last_run_date: date) -> DataFrame:
     """Join each user's consecutive run dates with one state. A period that reaches the last date is left open."""
     same_state = Window.partitionBy("user_id", *STATE).orderBy("run_date")
