@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from roamlake.jobs.lock import exclusive_run
+from roamlake.operators.days import distinct_by_day
 from roamlake.sources.event_log import log_table
 from roamlake.sources.files import Location
 from roamlake.sources.folders import folder_values
@@ -32,7 +33,8 @@ def compact_log(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) ->
         table = log_table(spark, path)
         table.recover()
         due = [day for day in folder_values(spark, path, "date") if not marker(day).exists()]
-        table.rewrite(due, table.read(due).dropDuplicates(["date", "event_id"]), file_bytes=file_bytes)
+        events = distinct_by_day(table.read(due), ["date", "event_id"])
+        table.rewrite(due, events, file_bytes=file_bytes, gathered=True)
         for day in due:
             marker(day).touch()
     log.info("compacted %d folders of %s", len(due), path)
