@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 import logging
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def carried_out(spark: SparkSession, lake: str) -> Ledger:
 
 def erase_users(
     requests: DataFrame, due_by: datetime, source: str, city_file: str, lake: str, rules: MartRules = MartRules()
-) -> None:
+) -> DataFrame:
     """Erase the users whose request has no time or is due from the log in ``source`` and from the ``lake``.
 
     Rows that they sent go. Rows addressed to them stay without recipient and body. Only day folders with such a row
@@ -44,6 +45,8 @@ def erase_users(
     the marts whose window has such a day are rebuilt. Other tables that were derived from the log are not touched.
 
     The log is changed after the layers and its affected dates are noted first, so a stopped erasure can be repeated.
+
+    Returns what was searched: the ``row_count`` that each ``store`` (log, staged, detail) had for each ``day`` before.
     """
     spark, record = requests.sparkSession, carried_out(requests.sparkSession, lake)
     zones = load_zones(spark, city_file, rules.allow_no_cities)
@@ -52,29 +55,55 @@ def erase_users(
         due = requests.where(F.col("user_id").isNotNull() & is_due).distinct()
         users, stored = materialize(due.select("user_id").distinct()), log_table(spark, source, **DENSE_FILES)
         number = len(record.batches())
-        marked = _marked_log(stored.read_for_update(), users).where("goes OR addressed")
-        names_two = F.col("event.message_from") != F.col("event.user")
-        affected = materialize(marked.select("event_id", "date", (F.col("goes") & names_two).alias("goes_by_id")))
-        dates = Location(spark, f"{record.path}/_dates/{number}")
-        for day in stored.folders_of(affected):
+        marked = _marked_log(stored.read_for_update(), users)
+        goes_by_id = F.col("goes") & (F.col("event.message_from") != F.col("event.user"))
+        found = materialize(_tally(marked, F.col("date"), F.when(goes_by_id, F.col("event_id")).alias("event_id")))
+        affected, dates = stored.folders_of(found.where("affected")), Location(spark, f"{record.path}/_dates/{number}")
+        for day in affected:
             (dates / day).touch()
+        logged = dict(found.groupBy(F.col("date").cast("string")).sum("row_count").collect())
 
-        gone = materialize(affected.where("goes_by_id").select("event_id").distinct())
+        gone = materialize(found.select("event_id").dropna().distinct())
         layers = (staged_layer(spark, lake), detail_layer(spark, lake))
-        concurrently(spark, [functools.partial(_clean, layer, _marked_events, users, gone) for layer in layers])
-        _clean(stored, _marked_log, users)
+        for leftover in (leftover for layer in layers for leftover in layer.leftovers()):
+            _clean(leftover, _marked_events, users, gone)
+        staged, detail = concurrently(
+            spark, [functools.partial(_clean, layer, _marked_events, users, gone) for layer in layers]
+        )
+        for leftover in stored.leftovers():
+            _clean(leftover, _marked_log, users)
+        _rewrite(stored, affected, marked, users)
         rebuild_stored_marts(spark, list(map(date.fromisoformat, dates.names())), source, zones, lake, rules)
         done = record.record(number, due.join(record.read(range(number)), "request_id", "left_anti"))
     log.info("carried out %d new requests", done.count())
+    return _row_counts(spark, {"log": logged, "staged": staged, "detail": detail})
+
+
+def _tally(marked: DataFrame, *keys: Column) -> DataFrame:
+    """The ``row_count`` of each group of marked rows, and whether any of them is ``affected``."""
+    is_affected = F.col("goes") | F.col("addressed")
+    return marked.groupBy(*keys).agg(F.count("*").alias("row_count"), F.bool_or(is_affected).alias("affected"))
+
+
+def _clean(table: Table, mark: Callable[..., DataFrame], *lists: DataFrame) -> dict[str, int]:
+    """Rewrite the folders with marked rows, and return how many rows each folder of the table had."""
+    marked, folder = mark(table.read_for_update(), *lists), F.col(table.layout.folder)
+    found = _tally(marked, folder).withColumn("folder", folder.cast("string")).collect()
+    _rewrite(table, sorted(row.folder for row in found if row.affected), marked, *lists)
+    return {row.folder: row.row_count for row in found}
+
+
+def _rewrite(table: Table, folders: Sequence[str], marked: DataFrame, *lists: DataFrame) -> None:
+    """Store these folders as they are to be. If the ``lists`` are broadcast, no row leaves the task that read it."""
+    if folders:
+        kept = marked.where(F.col(table.layout.folder).cast("string").isin(*folders)).where("NOT goes")
+        table.rewrite(folders, kept, gathered=all(map(will_be_broadcast, lists)))
 
 
-def _clean(table: Table, mark: Callable[..., DataFrame], *lists: DataFrame) -> None:
-    """Rewrite the folders with marked rows. If the ``lists`` are broadcast, no row leaves the task that read it."""
-    in_place = all(map(will_be_broadcast, lists))
-    for version in (*table.leftovers(), table):
-        folders = version.folders_of(mark(version.read_for_update(), *lists).where("goes OR addressed"))
-        if folders:
-            version.rewrite(folders, mark(version.read(folders), *lists).where("NOT goes"), gathered=in_place)
+def _row_counts(spark: SparkSession, stores: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    schema = pa.schema({"store": pa.string(), "day": pa.string(), "row_count": pa.int64()})
+    rows = [dict(zip(schema.names, (store, *day))) for store, days in stores.items() for day in days.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).withColumn("day", F.col("day").cast("date"))
 
 
 def _marked_log(raw: DataFrame, users: DataFrame) -> DataFrame:

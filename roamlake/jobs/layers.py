@@ -61,7 +61,9 @@ def load_days(spark: SparkSession, source: str, lake: str, days: DayRange) -> No
         replace_days(events, path, day_folders(spark, path, days), STAGED_LAYOUT.keys, gathered=True, **DENSE_FILES)
         staged = read_days(spark, path, EVENT_SCHEMA, days).withColumn("event_day", utc_day("event_ts"))
         detail, is_on_time = detail_layer(spark, lake), F.col("event_day").eqNullSafe(F.col("date"))
-        detail.append_missing(staged, detail.folders_of(staged), among=days.covers(), gathered=is_on_time)
+        detail.recover()
+        to_search = detail.folders_of(staged) if detail.exists() else []
+        detail.append_missing(staged, to_search, among=days.covers(), gathered=is_on_time)
 
 
 def load_text_events(spark: SparkSession, source: str, lake: str) -> DataFrame:

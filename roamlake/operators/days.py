@@ -1,10 +1,12 @@
 """Dealing rows to tasks of bounded size by their ``date``, so that one shuffle both merges copies and fills folders.
 
-Sizes and samples decide only where rows go. They take further scans, so the rows should be stored.
+Sizes and samples decide only where rows go. They take a further scan, so the rows should be stored.
 """
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import math
 from collections.abc import Callable, Sequence
 
@@ -24,13 +26,22 @@ def slice_of(lot: Column) -> Column:
     return F.pmod(lot, F.lit(SLICES_PER_DATE))
 
 
-def with_day_tasks(rows: DataFrame, lot: Column, shares: int = 1) -> tuple[DataFrame, int]:
+def day_tally(rows: DataFrame, lot: Column) -> DataFrame:
+    """The ``count`` of the rows by ``date``. Those of a sample are counted apart, with their lot in ``drawn``."""
+    drawn = F.when(F.rand(seed=0) < SAMPLES_PER_TASK / ROWS_PER_TASK, lot)
+    return rows.select("date", drawn.alias("drawn")).groupBy("date", "drawn").count()
+
+
+def with_day_tasks(
+    rows: DataFrame, lot: Column, shares: int = 1, days: pa.Table | None = None
+) -> tuple[DataFrame, int]:
     """The rows with the number of their ``TASK``, and how many tasks there are.
 
     Small days share a task, and a large one is cut by the ``slice_of`` the hash ``lot``. A task has the rows for
-    ``shares`` tasks, if the caller is going to cut it further.
+    ``shares`` tasks, if the caller is going to cut it further. ``days`` has the ``count`` of each ``date``, if known.
     """
-    spark, days = rows.sparkSession, rows.groupBy("date").count().toArrow().sort_by("date")
+    spark = rows.sparkSession
+    days = (rows.groupBy("date").count().toArrow() if days is None else days).sort_by("date")
     sizes, most = days["count"].to_pylist(), shares * ROWS_PER_TASK
     fair = min(most, shares * sum(sizes) / spark.sparkContext.defaultParallelism)
     parts, firsts, tasks, room = [math.ceil(size / most) for size in sizes], [], 0, 0
@@ -51,11 +62,14 @@ def merged_by_day(rows: DataFrame, lot: Column, merge: Callable[[DataFrame], Dat
     ``merge`` groups by ``TASK`` among its keys, keeps the columns and can be applied to its own result. Crowds of
     copies are merged before they are dealt, so that they collapse in the map tasks.
     """
-    dealt, tasks = with_day_tasks(rows, lot)
-    drawn = rows.sample(min(SAMPLES_PER_TASK / ROWS_PER_TASK, 1.0), seed=0).groupBy(lot).count()
-    crowds = drawn.where(F.col("count") > SAMPLES_PER_TASK / 4).orderBy(F.desc("count")).take(MOST_CROWDS)
+    is_crowd = F.col("drawn").isNotNull() & (F.col("count") > SAMPLES_PER_TASK / 4)
+    largest_first = F.sort_array(F.collect_list(F.when(is_crowd, F.array("count", "drawn"))), asc=False)
+    totals = [F.sum("count").alias("count"), F.slice(largest_first, 1, MOST_CROWDS).alias("crowds")]
+    days = day_tally(rows, lot).groupBy("date").agg(*totals).toArrow()
+    dealt, tasks = with_day_tasks(rows, lot, days=days)
+    crowds = heapq.nlargest(MOST_CROWDS, itertools.chain.from_iterable(days["crowds"].to_pylist()))
     if crowds:
-        is_crowded = lot.isin([value for value, _ in crowds])
+        is_crowded = lot.isin([value for _, value in crowds])
         dealt = dealt.where(~is_crowded).unionByName(merge(dealt.where(is_crowded)))
     return merge(dealt.repartitionById(tasks, TASK))
 

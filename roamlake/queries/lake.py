@@ -128,9 +128,10 @@ def user_erasure(
     write_folders(data.raw, source, "date", ["event_id"], is_gathered(data.raw, "date"), **DENSE_FILES)
     load_days(spark, source, lake, DayRange())
     runs = backfill(spark, run_dates, depth, source, cities, lake, REPORT_RULES)
-    before = materialize(_store_totals(spark, runs)).select("store", "day", F.col("row_count").alias("rows_before"))
+    published = materialize(_mart_totals(spark, runs).drop("control_total"))
     requests = read_table(spark, data.path("erasure_requests"), REQUEST_SCHEMA)
-    erase_users(requests, midnight_after(max(run_dates)), source, cities, lake, REPORT_RULES)
+    searched = erase_users(requests, midnight_after(max(run_dates)), source, cities, lake, REPORT_RULES)
+    before = published.union(searched.where("store != 'staged'")).withColumnRenamed("row_count", "rows_before")
     after = _store_totals(spark, runs).withColumnRenamed("row_count", "rows_after")
     return before.join(after, ["store", "day"], "left").fillna(0)
 
@@ -145,5 +146,8 @@ def _store_totals(spark: SparkSession, runs: Sequence[MartRun]) -> DataFrame:
         rows.groupBy(F.lit(store), rows.columns[0]).agg(F.count("*"), F.count("message_to"))
         for store, rows in recipients.items()
     ]
-    marts = control_totals(spark, runs).drop("depth").toDF("store", "day", "row_count", "control_total")
-    return functools.reduce(DataFrame.union, totals, marts)
+    return functools.reduce(DataFrame.union, totals, _mart_totals(spark, runs))
+
+
+def _mart_totals(spark: SparkSession, runs: Sequence[MartRun]) -> DataFrame:
+    return control_totals(spark, runs).drop("depth").toDF("store", "day", "row_count", "control_total")
