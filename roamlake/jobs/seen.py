stream_reaction_match: read only the part of a batch that each step needs

Symptom: Matching a stream of 2.4 million rows read 29.2 million rows and shuffled 407 MB.
Evidence: Each stored batch was scanned whole up to eight times: messages and reactions shared their pages, so every side of both joins read all of them, and all new events were looked up in the past although few are old enough to have a match there.
Fix: Seen events are stored by type first, so a join side skips the other type's pages, and only new events at most a day later than the earlier batches are looked up and joined with waiting reactions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1290 s, shuffle 4.42 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.38 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 5725 -> 4786 s, shuffle 27.56 -> 19.21 GB, spill 0.00 -> 0.00 GB, read 41.38 -> 26.42 GB, longest task 55 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1315 -> 1228 s, shuffle 4.42 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.38 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.functions.times import DayRange, utc_day
+from roamlake.functions.times import EPOCH, DayRange, utc_day
 from roamlake.operators.skew import lookup_join
 from roamlake.plans.cities import Zones
 from roamlake.plans.staging import EVENT_IDENTITY, distinct_events
@@ -30,11 +31,15 @@ class SeenEvents:
 
     The days that each batch spans are noted beside it, so old batches are not even opened until a late row
     asks for them. Of those that are, only the pages are read that hold the days and values of ``key`` in question.
+    If they are stored ``by_type``, a filter on the type of event skips the pages of the other types too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, zones: Zones, *extra: str, key: str = "user_id") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, zones: Zones, *extra: str, key: str = "user_id", by_type: bool = False
+    ) -> None:
         schema = ", ".join([SEEN_SCHEMA, *extra, "zone_id bigint, day int, slot int"])
-        self._ledger = Ledger(spark, path, schema, sort_by=["day", "slot"])
+        order = ["event_type", "day", "slot"] if by_type else ["day", "slot"]
+        self._ledger = Ledger(spark, path, schema, sort_by=order)
         self._spans = Location(spark, f"{path}/_spans")
         self._zones, self._key = zones, key
         self.input_columns = list(dict.fromkeys([*self._ledger.columns[:-3], "lat", "lon"]))
@@ -59,8 +64,23 @@ class SeenEvents:
         matched = lookup_join(near, spans.select(self._key, "first_day", "last_day"), [self._key])
         return matched.where("day BETWEEN first_day AND last_day").select(self._ledger.columns[:-2])
 
-    def _inside(self, boxes: Sequence[Box], before: int) -> DataFrame:
+    def bordering(self, batch: int, days: int) -> DataFrame | None:
+        """The events admitted by ``batch`` up to so many ``days`` after the last day that earlier batches have.
+
+        In a stream that is roughly in order these are few, and only their pages are read. ``None`` if no event came
+        before the batch.
+        """
+        if not (spans := self._spans_before(batch)):
+            return None
+        last = max(span.last for _, span in spans)
+        last_day = LAST_DAY if last == date.max else (last - EPOCH).days + days
+        return self._ledger.read([batch]).where(F.col("day") <= last_day).select(self._ledger.columns[:-2])
+
+    def _spans_before(self, batch: int) -> list[tuple[int, DayRange]]:
         spans = (name.split("_") for name in self._spans.names())
-        near = {int(number) for number, span in spans if any(box.days.overlaps(DayRange.parse(span)) for box in boxes)}
-        numbers = [number for number in near if number < before]
+        return [(int(number), DayRange.parse(span)) for number, span in spans if int(number) < batch]
+
+    def _inside(self, boxes: Sequence[Box], before: int) -> DataFrame:
+        spans = self._spans_before(before)
+        numbers = {number for number, span in spans if any(box.days.overlaps(span) for box in boxes)}
         return self._ledger.read(sorted(numbers)).where(in_boxes(boxes, by_day=True)).drop("batch")

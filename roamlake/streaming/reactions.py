@@ -25,18 +25,23 @@ class ReactionMatchStream(StreamJob):
     def __init__(self, spark: SparkSession, zones: Zones, target: str) -> None:
         super().__init__(spark, zones, target)
         self.matches = Ledger(spark, f"{target}/matches", MATCH_SCHEMA)
-        self._seen = SeenEvents(spark, f"{target}/seen", zones, "message_id bigint", key="message_id")
+        self._seen = SeenEvents(spark, f"{target}/seen", zones, "message_id bigint", key="message_id", by_type=True)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return thread_events(event_rows(arriving)).select(self._seen.input_columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._seen.admit(batch, rows)
+        fresh, reaction, message = self._seen.admit(batch, rows), is_type(REACTION), is_type(MESSAGE)
+        # New events that are more than a day later than all earlier ones can match only each other.
+        bordering = self._seen.bordering(batch, days=1)
+        if bordering is None:
+            self.matches.record(batch, match_reactions(fresh.where(reaction), fresh.where(message)))
+            return
         reach = [(F.min(day_number()) - 1).alias("first_day"), (F.max(day_number()) + 1).alias("last_day")]
-        waiting = materialize(self._seen.earlier(batch, fresh.groupBy("message_id").agg(*reach)))
-        reaction, message = is_type(REACTION), is_type(MESSAGE)
+        spans = materialize(bordering.groupBy("message_id").agg(*reach))
+        waiting = materialize(self._seen.earlier(batch, spans))
         with_new_reaction = match_reactions(fresh.where(reaction), fresh.unionByName(waiting).where(message))
-        with_new_message = match_reactions(waiting.where(reaction), fresh.where(message))
+        with_new_message = match_reactions(waiting.where(reaction), bordering.where(message))
         self.matches.record(batch, with_new_reaction.union(with_new_message))
 
     def read(self) -> DataFrame:
