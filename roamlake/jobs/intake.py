@@ -12,8 +12,9 @@ from roamlake.functions.times import DayRange
 from roamlake.jobs.dimensions import city_table, set_aside_cities
 from roamlake.jobs.lock import exclusive_run
 from roamlake.jobs.marts import MartRun, build_marts
+from roamlake.operators.days import day_tally
 from roamlake.plans.cities import clean_cities, count_cities
-from roamlake.plans.staging import id_slice, with_event_ids
+from roamlake.plans.staging import id_slice, row_hash, with_event_ids
 from roamlake.plans.text_events import typed_log
 from roamlake.scratch import materialize, scratch_scope
 from roamlake.sources.city_file import UnusableCityFileError, read_city_file
@@ -36,18 +37,27 @@ def take_in_log(
     """
     with exclusive_run(spark, lake), scratch_scope(spark):
         delivered = read_delivered_log(spark, source, days)
-        dates = values_of(delivered, "date")
-        replace_days(_faulty_events(delivered, source_number), f"{lake}/raw_faulty", dates)
-        events = typed_log(with_event_ids(delivered, source_number)).drop("original", "bad_fields")
+        tally = materialize(_checked_tally(delivered))
+        dates = values_of(tally, "date")
+        replace_days(_faulty_events(delivered, tally, source_number), f"{lake}/raw_faulty", dates)
+        events = typed_log(with_event_ids(delivered, source_number, tally)).drop("original", "bad_fields")
         replace_days(events, f"{lake}/raw", dates, gathered=True, **DENSE_FILES)
     return read_days(spark, f"{lake}/raw", NUMBERED_LOG_SCHEMA, days or DayRange())
 
 
-def _faulty_events(delivered: DataFrame, source_number: int) -> DataFrame:
+def _checked_tally(delivered: DataFrame) -> DataFrame:
+    """The ``day_tally`` of a log, in which rows with bad fields are also counted by their ``_slice``."""
+    checked = typed_log(delivered.withColumns({"_hash": row_hash(delivered), "_slice": id_slice(delivered)}))
+    return day_tally(checked, F.col("_hash"), F.when(F.size("bad_fields") > 0, F.col("_slice")).alias("_slice"))
+
+
+def _faulty_events(delivered: DataFrame, tally: DataFrame, source_number: int) -> DataFrame:
     """The events with ``bad_fields`` as delivered. To tell their ids, only the slices that hold them are numbered."""
     sliced, keys = delivered.withColumn("_slice", id_slice(delivered)), ["date", "_slice"]
-    slices = materialize(typed_log(sliced).where(F.size("bad_fields") > 0).select(keys).distinct())
-    near = sliced.limit(0) if slices.isEmpty() else materialize(sliced.join(slices, keys, "left_semi"))
+    slices, near = tally.where(F.col("_slice").isNotNull()).select(keys), sliced.limit(0)
+    if dates := values_of(slices, "date"):
+        on_faulty_days = sliced.where(F.col("date").cast("string").isin(dates))
+        near = materialize(on_faulty_days.join(materialize(slices.distinct()), keys, "left_semi"))
     events = typed_log(with_event_ids(near.select(delivered.columns), source_number))
     return events.where("original IS NOT NULL").select("original.*", "bad_fields")
 

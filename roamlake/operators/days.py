@@ -26,10 +26,11 @@ def slice_of(lot: Column) -> Column:
     return F.pmod(lot, F.lit(SLICES_PER_DATE))
 
 
-def day_tally(rows: DataFrame, lot: Column) -> DataFrame:
-    """The ``count`` of the rows by ``date``. Those of a sample are counted apart, with their lot in ``drawn``."""
+def day_tally(rows: DataFrame, lot: Column, *keys: Column) -> DataFrame:
+    """The ``count`` of the rows by ``date`` and further ``keys``. Sampled ones are counted by their lot, ``drawn``."""
     drawn = F.when(F.rand(seed=0) < SAMPLES_PER_TASK / ROWS_PER_TASK, lot)
-    return rows.select("date", drawn.alias("drawn")).groupBy("date", "drawn").count()
+    keyed = rows.select("date", drawn.alias("drawn"), *keys)
+    return keyed.groupBy(*keyed.columns).count()
 
 
 def with_day_tasks(
@@ -56,16 +57,20 @@ def with_day_tasks(
     return planned.withColumn(TASK, task).drop(*plan), max(tasks, 1)
 
 
-def merged_by_day(rows: DataFrame, lot: Column, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def merged_by_day(
+    rows: DataFrame, lot: Column, merge: Callable[[DataFrame], DataFrame], tally: DataFrame | None = None
+) -> DataFrame:
     """Deal the rows ``with_day_tasks`` and ``merge`` their copies, which have the same ``lot``, in those tasks.
 
     ``merge`` groups by ``TASK`` among its keys, keeps the columns and can be applied to its own result. Crowds of
-    copies are merged before they are dealt, so that they collapse in the map tasks.
+    copies are merged before they are dealt, so that they collapse in the map tasks. A caller that has stored the
+    ``day_tally`` of the rows saves its scan by passing it.
     """
+    tally = day_tally(rows, lot) if tally is None else tally
     is_crowd = F.col("drawn").isNotNull() & (F.col("count") > SAMPLES_PER_TASK / 4)
     largest_first = F.sort_array(F.collect_list(F.when(is_crowd, F.array("count", "drawn"))), asc=False)
     totals = [F.sum("count").alias("count"), F.slice(largest_first, 1, MOST_CROWDS).alias("crowds")]
-    days = day_tally(rows, lot).groupBy("date").agg(*totals).toArrow()
+    days = tally.groupBy("date").agg(*totals).toArrow()
     dealt, tasks = with_day_tasks(rows, lot, days=days)
     crowds = heapq.nlargest(MOST_CROWDS, itertools.chain.from_iterable(days["crowds"].to_pylist()))
     if crowds:

@@ -84,17 +84,23 @@ def flat_columns() -> list[Column]:
     ]
 
 
+def row_hash(raw: DataFrame) -> Column:
+    """A hash that the copies of a row without an id share."""
+    return F.xxhash64(*raw.columns)
+
+
 def id_slice(raw: DataFrame) -> Column:
     """The slice of its date in which a row without an id is numbered."""
-    return slice_of(F.xxhash64(*raw.columns))
+    return slice_of(row_hash(raw))
 
 
-def with_event_ids(raw: DataFrame, source_number: int = 0) -> DataFrame:
+def with_event_ids(raw: DataFrame, source_number: int = 0, tally: DataFrame | None = None) -> DataFrame:
     """The distinct rows of a log that has no ids, with their ``copies``, numbered within their ``date`` and source.
 
     Unlike hashes, such ids never collide. They depend only on the rows of that date, so days can be numbered
     one by one and again. Each slice of a date has its own residue of ids and so needs nothing from the others.
-    The rows, which should be stored, are shuffled once and come out gathered by date.
+    The rows, which should be stored, are shuffled once and come out gathered by date. ``tally`` is their stored
+    ``day_tally`` by ``row_hash``, if there is one.
     """
     if source_number not in range(IDS_PER_DATE // IDS_PER_SOURCE):
         raise ValueError(f"sources are numbered from 0 to {IDS_PER_DATE // IDS_PER_SOURCE - 1}")
@@ -105,7 +111,7 @@ def with_event_ids(raw: DataFrame, source_number: int = 0) -> DataFrame:
         return rows.groupBy(*raw.columns, TASK).agg(F.sum("copies").alias("copies"))
 
     return (
-        merged_by_day(raw.withColumn("copies", F.lit(1)), F.xxhash64(*raw.columns), counted)
+        merged_by_day(raw.withColumn("copies", F.lit(1)), row_hash(raw), counted, tally)
         .withColumn("_part", id_slice(raw))
         .select((first_id + number * SLICES_PER_DATE + F.col("_part")).alias("event_id"), *raw.columns, "copies")
     )

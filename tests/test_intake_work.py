@@ -26,3 +26,31 @@ def test_the_log_is_shuffled_once_and_its_ids_do_not_depend_on_the_tasks(spark,
 
     monkeypatch.setattr(days, "ROWS_PER_TASK", 300)
     assert tuples(take_in_log(spark, source, str(tmp_path / "again")), *identity) == tuples(stored, *identity)
+
+
+def test_a_log_is_read_twice_and_only_its_faulty_days_once_more(spark, tmp_path):
+    events = [message(number, number % 50, f"2022-05-{1 + number % 10:02d}") for number in range(3_000)]
+    raw, source = read_log(spark, write_day_folders(tmp_path / "raw", events)), str(tmp_path / "sent")
+    # One latitude is corrupted for the test.
+    lat = F.when(F.col("event_id") == 7, "north").otherwise(F.col("lat").cast("string"))
+    raw.withColumn("lat", lat).drop("event_id").write.parquet(source, partitionBy="date")
+    with metered(spark, tmp_path / "log") as work:
+        stored = take_in_log(spark, source, str(tmp_path / "lake"))
+    assert work.rows_read < 2.2 * len(events) and stored.count() == len(events)
+    assert tuples(spark.read.parquet(str(tmp_path / "lake" / "raw_faulty")), "event.message_id") == [(7,)]
+
+
+def test_null_fields_and_a_crowd_of_faulty_copies_are_merged_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(days, "SAMPLES_PER_TASK", 20)
+    blank = message(2, 1, "2022-05-02", None) | {"event": None, "event_type": None}
+    events = [*[message(1, 1, "2022-05-01")] * 2_000, blank, blank, message(3, None, "2022-05-02", None)]
+    raw, source = read_log(spark, write_day_folders(tmp_path / "raw", events)), str(tmp_path / "sent")
+    # The crowd's latitude is corrupted for the test; the other rows have none.
+    raw.withColumn("lat", F.when(F.col("event_id") == 1, "north")).drop("event_id").write.parquet(source)
+    with metered(spark, tmp_path / "log") as work:
+        stored = take_in_log(spark, source, str(tmp_path / "lake"))
+    assert tuples(stored, "event.message_id", "lat", "copies") == [(1, None, 2_000), (3, None, 1), (None, None, 2)]
+    [(crowd_id,)] = tuples(stored.where("copies = 2000"), "event_id")
+    faulty = spark.read.parquet(str(tmp_path / "lake" / "raw_faulty"))
+    assert tuples(faulty, "event_id", "lat", "copies") == [(crowd_id, "north", 2_000)] and work.largest_task <= 500
